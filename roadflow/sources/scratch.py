@@ -1,0 +1,37 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if shared is None:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            shared = tempfile.mkdtemp(prefix="roadflow-")
+        context.setCheckpointDir(shared)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a shared folder that nothing has used yet."""
+    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows now and cut their lineage. They survive the loss of executors."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_observing(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize` rows and get named aggregates over them from the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *metrics)), observation.get
