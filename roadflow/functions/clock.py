@@ -47,8 +47,8 @@ def wall_clock_text(event_time: str) -> Column:
 def wall_clock_micros(wall_clock: str) -> Column:
     """Epoch microseconds of a wall-clock text read as UTC; null for an impossible date or time."""
     return F.expr(
-        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', "
-        f"try_cast({wall_clock} AS TIMESTAMP_NTZ))"
+        f"(try_cast({wall_clock} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+        " div INTERVAL '0.000001' SECOND"
     )
 
 

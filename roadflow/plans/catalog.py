@@ -2,12 +2,14 @@
 
 A definition states a query's result in plain DuckDB SQL over the input tables, with no regard for
 scale. The tests hold the Spark implementations to them. A ``-- uses:`` line names the other
-definitions that one builds on.
+definitions that one builds on; ``a(b = c) as d`` gives it ``a``, computed from ``c`` in place of
+``b``, under the name ``d``.
 """
 
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -32,25 +34,23 @@ def all_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in queries(area).items()}
 
 
-def _definitions() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+@cache
+def _definitions() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("*/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def has_sql(name: str) -> bool:
     return name in _definitions()
 
 
-def sql(name: str) -> str:
+def sql(name: str, **substitutes: str) -> str:
     """A definition as one self-contained statement."""
-    paths, steps = _definitions(), {}
-
-    def include(step: str) -> None:
-        text = paths[step].read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in line.split(", "):
-                include(used)
-        steps.setdefault(step, text)
-
-    include(name)
-    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    if name in substitutes:
+        return substitutes[name]
+    text, clauses = _definitions()[name], []
+    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used, old, new, alias in re.findall(r"(\w+)(?:\((\w+) = (\w+)\) as (\w+))?", line):
+            swapped = {old: sql(new, **substitutes)} if old else {}
+            clauses.append(f"{alias or used} AS MATERIALIZED (\n{sql(used, **substitutes | swapped)})")
+    return f"WITH {', '.join(clauses)}\nSELECT * FROM (\n{text})" if clauses else text

@@ -11,6 +11,20 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Split even small inputs and shuffles over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Without Hadoop's native library each local file costs a child process, so skip checksum files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -18,7 +32,9 @@ def open_session(
     name: str = "roadflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.split("[")[0] == "local":
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
