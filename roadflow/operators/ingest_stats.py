@@ -1,6 +1,6 @@
 """Reports on the quality, rate and shape of incoming messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, payload
@@ -8,7 +8,7 @@ from roadflow.functions.numbers import percentage
 from roadflow.operators.messages import classify
 from roadflow.operators.sequences import running_totals
 from roadflow.schemas import READING_TYPES
-from roadflow.sources.scratch import materialize
+from roadflow.sources.scratch import materialize, materialize_observing
 
 AUDIT_BATCH_SIZE = 100
 _BATCHES_PER_BLOCK = 10_000
@@ -104,20 +104,19 @@ def landing_audit(assessed: DataFrame, batch_size: int = AUDIT_BATCH_SIZE) -> Da
 
 def validator_disagreement(assessed: DataFrame) -> DataFrame:
     """Cross-tabulate the two validators' verdicts."""
-    # There are at most as many rows as pairs of rules, so one window can hold them all.
-    everything = Window.partitionBy(F.col("messages").isNull())
-    return (
+    pairs, seen = materialize_observing(
         assessed.fillna("ok", ["strict_reason", "storage_reason"])
         .groupBy("strict_reason", "storage_reason")
-        .agg(F.expr("count(*) AS messages"), F.expr("min(message_id) AS first_message_id"))
-        .select(
-            "strict_reason",
-            "storage_reason",
-            "messages",
-            (F.col("messages") / F.sum("messages").over(everything)).alias("share"),
-            "first_message_id",
-            F.expr("(strict_reason = 'ok') <> (storage_reason = 'ok') AS disagree"),
-        )
+        .agg(F.expr("count(*) AS messages"), F.expr("min(message_id) AS first_message_id")),
+        F.expr("coalesce(sum(messages), 0) AS total"),
+    )
+    return pairs.selectExpr(
+        "strict_reason",
+        "storage_reason",
+        "messages",
+        f"messages / {seen['total']} AS share",
+        "first_message_id",
+        "(strict_reason = 'ok') <> (storage_reason = 'ok') AS disagree",
     )
 
 

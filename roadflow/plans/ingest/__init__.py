@@ -100,7 +100,7 @@ def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message rate, volume and busiest minute of each topic partition and of the whole topic."""
-    return ingest_stats.throughput(inputs.raw_messages(spark, data_dir))
+    return ingest_stats.throughput(inputs.topic(data_dir).retained(spark))
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

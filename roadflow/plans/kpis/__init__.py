@@ -149,7 +149,7 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str, batches: int = 3) ->
     topic = FolderTopic(new_folder(spark, "topic"))
     lake, history = Lake(spark, new_folder(spark, "lake")), inputs.history(spark, data_dir)
     refresher = KpiRefresher(spark, topic, new_folder(spark, "kpis"), lake, history)
-    for _ in replay(inputs.raw_messages(spark, data_dir), topic, batches):
+    for _ in replay(inputs.topic(data_dir).retained(spark), topic, batches):
         refresher.drain()
     return refresher.kpis.read("zone_metrics").drop("processing_time")
 

@@ -11,8 +11,9 @@ from roadflow.jobs.merges import KeyedMessages, ReadingHistory
 from roadflow.operators import lake_audit
 from roadflow.plans import inputs
 from roadflow.schemas import READING_FIELDS
-from roadflow.sources.lake import Lake, typed_readings
+from roadflow.sources.lake import Lake, PackedLake, typed_readings
 from roadflow.sources.scratch import new_folder
+from roadflow.sources.tables import read_table
 from roadflow.sources.topic import instalments
 from roadflow.streaming.consumers import LakeWriter
 
@@ -52,7 +53,7 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, file count and last write of the lake root and of every folder beneath it."""
-    return lake_audit.storage_stats(inputs.packed_lake(spark, data_dir).files())
+    return lake_audit.storage_stats(PackedLake(read_table(spark, data_dir, "lake_files")).files())
 
 
 def lake_misplaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Stop and restart both consumers along the topic, and account for every message per partition."""
     topic, folder = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "consumers")
-    for _ in replay(inputs.raw_messages(spark, data_dir), topic, runs):
+    for _ in replay(inputs.topic(data_dir).retained(spark), topic, runs):
         drain_together(*_consumers(spark, topic, folder))
     standings = (
         positions(consumer.receipts.read()).select(F.lit(consumer.name).alias("consumer"), "*")
@@ -87,8 +87,8 @@ def consumer_lag_monitor(spark: SparkSession, data_dir: str, bursts: int = 2) ->
     """Both consumers' flushes, rate and backlog per partition, as the topic arrives in bursts."""
     topic, folder = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "consumers")
     consumers = _consumers(spark, topic, folder)
-    monitor = LagMonitor.of(consumers, f"{folder}/lag")
-    for _ in replay(inputs.raw_messages(spark, data_dir), topic, bursts):
+    monitor = LagMonitor(spark, topic, {each.name: each.folder for each in consumers}, f"{folder}/lag")
+    for _ in replay(inputs.topic(data_dir).retained(spark), topic, bursts):
         monitor.check()
         drain_together(*consumers)
     monitor.check()

@@ -27,6 +27,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files beneath a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def matches_any(self, pattern: str) -> bool:
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 

@@ -1,14 +1,14 @@
 """The output folder of the KPI jobs: four Parquet tables and the run reports."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.kpis import latest_versions
+from roadflow.session import side_by_side
 from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable, PartitionedTable
 
@@ -91,15 +91,11 @@ class KpiStore:
         return PartitionedTable(self.spark, f"{self.root}/{name}", schema, ["date"])
 
     def _each(self, results: Mapping[str, DataFrame], store: Callable) -> None:
-        """Stamp and store the tables side by side; no one of them fills a cluster."""
-
-        def stamp_and_store(name: str) -> None:
-            store(self.tables[name], results[name].withColumn("processing_time", F.current_timestamp()))
-
-        with ThreadPoolExecutor(len(results)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            for write in [pool.submit(in_session(stamp_and_store), name) for name in results]:
-                write.result()
+        writes = (
+            partial(store, self.tables[name], rows.withColumn("processing_time", F.current_timestamp()))
+            for name, rows in results.items()
+        )
+        side_by_side(self.spark, *writes)
 
 
 class KpiHistory(KpiStore):

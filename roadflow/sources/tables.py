@@ -1,10 +1,14 @@
-"""The input tables of a data folder."""
+"""Reading Parquet inputs, as tables and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.schemas import TABLES
 from roadflow.sources.filesystem import FileSystem
 
+# Spark gives a scan task at least this many bytes; JSON text is worth a task at far fewer.
+_SMALLEST_SPLIT = 4 * 2**20
+_JSON_BYTES_PER_TASK = 64 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them, called ``<name>.parquet``."""
@@ -27,3 +31,15 @@ def stream_parquet(
         # The file source watches folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Share a small table of JSON text, read from ``path``, among the cores.
+
+    Such text compresses tenfold and is slow to parse, so a few megabytes keep one core busy for
+    seconds while the others idle. A table that splits well by itself is not shuffled.
+    """
+    spark = rows.sparkSession
+    size = FileSystem(spark, path).size(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks >= 2 * (size // _SMALLEST_SPLIT + 1) else rows

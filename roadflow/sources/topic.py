@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadflow.schemas import MESSAGE
 from roadflow.sources.filesystem import FileSystem
-from roadflow.sources.tables import stream_parquet
+from roadflow.sources.tables import spread_if_small, stream_parquet
 
 DEFAULT_TOPIC = "traffic-events"
 _PARTITION_BITS = 22
@@ -90,7 +90,8 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, batch_size)
+        messages = stream_parquet(spark, self.path, MESSAGE, batch_size)
+        return spread_if_small(messages, self.path, "message_id")
 
     def retained(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)

@@ -1,6 +1,6 @@
 """The two main consumers of the topic, and the writer that also keeps the KPI tables current."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators import kpis, messages
 from roadflow.operators.readings import prepare
 from roadflow.schemas import READING_FIELDS
+from roadflow.session import side_by_side
 from roadflow.sources.kpi_store import KpiStore
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.stores import BatchTable, PartitionedTable
@@ -88,7 +89,10 @@ class KpiRefresher(LakeWriter):
         return super().start(until_idle)
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
-        super().deliver(assessed, batch_id)
+        steps = (super().deliver, self._refresh)
+        side_by_side(self.spark, *(partial(step, assessed, batch_id) for step in steps))
+
+    def _refresh(self, assessed: DataFrame, batch_id: int) -> None:
         landed = typed_readings(assessed.where("lands").selectExpr("payload AS line"))
         fresh = kpis.condense(prepare(landed)).persist()
         try:

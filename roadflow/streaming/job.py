@@ -3,7 +3,9 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from threading import Event
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event, Lock
 from typing import Self
 from uuid import uuid4
 
@@ -26,6 +28,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 RECEIPT = (
     "message_id bigint, topic_partition int, topic_offset bigint, broker_time timestamp, "
@@ -33,6 +36,20 @@ RECEIPT = (
 )
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session :data:`_STATE_SETTINGS` while a query starts and takes its own copy."""
+    with _starting:
+        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
+
 class StreamJob(ABC):
     """A job that reads a topic and keeps its checkpoint and outputs together in ``folder``.
 
@@ -80,16 +97,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
-
-        settings = self.spark.conf
-        lent = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        try:
-            for key in lent:
-                settings.set(key, _STATE_SETTINGS[key])
+        with _state_defaults(self.spark):
             return writer.start()
-        finally:
-            for key in lent:
-                settings.unset(key)
 
     def drain(self) -> Self:
         """Process the messages now in the topic, then stop."""
@@ -135,6 +144,11 @@ def drain_together(*jobs: StreamJob) -> None:
             query.stop()
 
 
+def receipts_in(spark: SparkSession, folder: str) -> BatchTable:
+    """The receipts of the :class:`Consumer` that works in ``folder``."""
+    return BatchTable(spark, f"{folder}/receipts", RECEIPT)
+
+
 class Consumer(StreamJob):
     """A job that accepts or rejects every message and keeps a receipt for each.
 
@@ -147,7 +161,7 @@ class Consumer(StreamJob):
 
     @property
     def receipts(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/receipts", RECEIPT)
+        return receipts_in(self.spark, self.folder)
 
     @abstractmethod
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:

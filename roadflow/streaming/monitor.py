@@ -1,7 +1,7 @@
 """Watching whether the consumers keep up with the topic."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 from threading import Event
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock
 from roadflow.sources.stores import BatchTable
 from roadflow.sources.topic import Topic
-from roadflow.streaming.job import Consumer
+from roadflow.streaming.job import receipts_in
 
 log = logging.getLogger(__name__)
 
@@ -25,31 +25,25 @@ LAG = (
 class LagMonitor:
     """Compares consumers' receipts with the topic, and logs each check to a table in ``folder``.
 
-    It needs only their folders, so it can run in another application and sees a consumer that has
-    died. A consumer is behind in a partition when its oldest unread message arrived more than
-    ``max_lag_seconds`` before the newest.
+    ``consumers`` gives their folders by name. Nothing else is needed, so the monitor can run in
+    another application and sees a consumer that has died. A consumer is behind in a partition when
+    its oldest unread message arrived more than ``max_lag_seconds`` before the newest.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         topic: Topic,
-        receipts: dict[str, BatchTable],
+        consumers: Mapping[str, str],
         folder: str,
         max_lag_seconds: float = 600,
     ) -> None:
         self.spark = spark
         self.topic = topic
         self.checks = BatchTable(spark, folder, LAG, number_column="check_no")
-        self._receipts = receipts
+        self._receipts = {name: receipts_in(spark, path) for name, path in consumers.items()}
         self._max_lag_seconds = max_lag_seconds
 
-    @classmethod
-    def of(cls, consumers: Sequence[Consumer], folder: str, **limits) -> "LagMonitor":
-        """A monitor for consumers of one topic in this application."""
-        receipts = {consumer.name: consumer.receipts for consumer in consumers}
-        return cls(consumers[0].spark, consumers[0].topic, receipts, folder, **limits)
-
     def check(self) -> DataFrame:
         """Record where every consumer stands in every partition, warn of those behind, return it."""
         number = 1 + max(self.checks.numbers(), default=0)

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,3 +40,28 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def background():
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request, background):
+    """``overlapped(work)`` returns ``work(**parameters)`` for this case of a parametrized test.
+
+    A query on small tables keeps one core busy, so the first case starts the work of all of them.
+    """
+    pool, started = background
+
+    def result(work: Callable):
+        if request.node.nodeid not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case.nodeid] = pool.submit(work, **case.callspec.params)
+        return started[request.node.nodeid].result()
+
+    return result

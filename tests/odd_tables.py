@@ -171,6 +171,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     payloads = sent + odd_payloads()
     chance.shuffle(payloads)
 
+    ends = [*ROADS, "U1", "U2", "unlisted", None]
+    links = [chance.choices(ends, k=2) for _ in range(40)]
+    links += [("ROCADE-1", "R1"), ("R1", "R2"), ("R2", "U1"), ("ROCADE-1", "R3"), ("R3", "U1")]
+
     def sometime():
         return chance.choice([None, at(days=-400), *(at(minutes=chance.randrange(0, 13000, 5)) for _ in "12345")])
 
@@ -192,10 +196,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
                 ("", "rue", "Sud", 10, 30),
             ]
         ],
-        "road_links": [
-            {"from_road_id": chance.choice(ends), "to_road_id": chance.choice(ends)}
-            for ends in [[*ROADS, "U1", "U2", "unlisted", None]] * 40
-        ],
+        "road_links": [{"from_road_id": source, "to_road_id": target} for source, target in links],
         "sensor_installs": [
             {
                 "install_id": number,

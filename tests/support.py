@@ -2,17 +2,22 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from roadflow.plans import catalog
 from roadflow.schemas import TABLES
+from roadflow.sources.filesystem import FileSystem
 
 MONDAY = datetime(2024, 2, 12, tzinfo=UTC)
 ABSENT = object()
@@ -132,3 +137,27 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         if got.keys() != wanted.keys() or not all(_close(got[key], wanted[key]) for key in wanted):
             raise AssertionError(f"first difference:\n   got {got}\nwanted {wanted}")
     assert len(actual) == len(expected)
+
+
+class Stop(Exception):
+    """Stands in for the death of a job."""
+
+
+@contextmanager
+def stopping_at_move(number: int) -> Iterator[None]:
+    """Let ``number`` renames through, then fail every further one; the block must be stopped."""
+    move, moves = FileSystem.move, count()
+
+    def fragile(files: FileSystem, source: str, target: str) -> None:
+        if next(moves) >= number:
+            raise Stop
+        move(files, source, target)
+
+    with patch.object(FileSystem, "move", fragile), pytest.raises(Stop):
+        yield
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    """The content of every file beneath a folder, checksum files aside."""
+    paths = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}

@@ -19,19 +19,23 @@ OPEN_COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(catalog.sql(name), data_dir)
-    result = QUERIES[name](spark, data_dir).drop(OPEN_COLUMNS.get(name, ""))
+def test_query_matches_its_definition(spark, overlapped, sample_dir, odd_dir, name, tables):
+    def compare(name, tables):
+        data_dir = {"sample": sample_dir, "odd": odd_dir}[tables]
+        expected = run_sql(catalog.sql(name), data_dir)
+        result = QUERIES[name](spark, data_dir).drop(OPEN_COLUMNS.get(name, ""))
 
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert len(expected) > 0
-    assert_same_rows(result, expected.to_pylist())
+        assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+        assert len(expected) > 0
+        assert_same_rows(result, expected.to_pylist())
+
+    overlapped(compare)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+def test_empty_tables_give_no_rows(spark, overlapped, empty_dir, name):
+    rows = overlapped(lambda name: len(QUERIES[name](spark, empty_dir).collect()))
     # A route always has its start.
-    assert QUERIES[name](spark, empty_dir).count() == (name == "peak_travel_times")
+    assert rows == (name == "peak_travel_times")
