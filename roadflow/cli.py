@@ -16,6 +16,7 @@ from roadflow.operators import lake_audit
 from roadflow.plans import catalog
 from roadflow.schemas import TABLES
 from roadflow.session import open_session
+from roadflow.sources import scratch
 from roadflow.sources.kpi_store import KpiHistory, KpiStore
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.tables import stream_parquet
@@ -215,7 +216,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(spark or open_session(master=args.master), args)
+        spark = spark or open_session(master=args.master)
+        with scratch.tidied(spark):
+            args.run(spark, args)
     except Exception:
         log.exception("the job failed")
         return 1

@@ -21,9 +21,10 @@ MORNING_PEAK = TIME_PERIODS["Matin (7h-9h)"]
 
 # YYYY-MM-DD, alone or with HH[:MM[:SS[.fff[fff]]]] and an optional offset of at most 18 hours.
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d\d\d(?:\d\d\d)?)?)?)?"
-_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_EVENT_TIME = rf"\A({_DATE}(?:{_CLOCK}|\z))(?:{_OFFSET})?\z"
+_SECONDS = r":\d\d(?:\.\d\d\d(?:\d\d\d)?)?"
+_OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?"
+_ANY_TIME = rf"\A({_DATE}(?:[T ]\d\d(?::\d\d(?:{_SECONDS})?)?|\z)){_OFFSET}\z"
+_TIME_WITH_SECONDS = rf"\A{_DATE}[T ]\d\d:\d\d{_SECONDS}{_OFFSET}\z"
 
 
 def epoch_micros(moment: date | datetime) -> int:
@@ -39,27 +40,20 @@ def instant(moment: date | datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def wall_clock_text(event_time: str) -> Column:
-    """An ISO time without its offset, or the empty string if it is not well formed."""
-    return F.regexp_extract(event_time, _EVENT_TIME, 1)
+def event_instant(event_time: Column) -> Column:
+    """The instant that an ISO time names, in UTC if it has no offset; null if it is ill-formed.
 
-
-def wall_clock_micros(wall_clock: str) -> Column:
-    """Epoch microseconds of a wall-clock text read as UTC; null for an impossible date or time."""
-    return F.expr(
-        f"(try_cast({wall_clock} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-        " div INTERVAL '0.000001' SECOND"
-    )
-
-
-def offset_micros(event_time: str, wall_clock: str) -> Column:
-    """The ``+HH:MM`` that follows the wall clock in an ISO time; zero for ``Z`` or nothing."""
-    return F.expr(
-        f"""CASE WHEN {wall_clock} <> ''
-                  AND octet_length({event_time}) - octet_length({wall_clock}) = 6
-            THEN bigint(try_cast(right({event_time}, 6) AS INTERVAL HOUR TO MINUTE)) * {MINUTE}
-            ELSE 0 END"""
+    Spark's cast accepts too much, needs seconds before an offset, and assumes the session's zone.
+    So the text is checked and completed first, which the usual time in a UTC session can skip.
+    """
+    wall_clock = F.regexp_extract(event_time, _ANY_TIME, 1)
+    rest = F.nullif(F.length(wall_clock), F.lit(0)) + 1
+    offset = F.substr(event_time, rest)
+    completed = F.concat(
+        wall_clock, F.substr(F.lit("0001-01-01T00:00:00"), rest), F.when(offset == "", "Z").otherwise(offset)
     )
+    ready = F.current_timezone().isin("UTC", "Etc/UTC", "GMT") & event_time.rlike(_TIME_WITH_SECONDS)
+    return F.when(ready, event_time).otherwise(completed).try_cast("timestamp")
 
 
 def slot(time: str, width: int) -> Column:

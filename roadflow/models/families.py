@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize, materialize_observing
+from roadflow.sources.scratch import checkpoint, materialize
 
 _SEEDS = range(10)
 
@@ -17,7 +17,7 @@ def cluster_profiles(profiles: DataFrame, families: int = 5) -> DataFrame:
     the others out of the starting centres. A run that leaves a family empty is started afresh.
     """
     profiles = materialize(profiles)
-    distinct, seen = materialize_observing(
+    distinct, seen = checkpoint(
         profiles.groupBy("profile").agg(F.count("*").alias("weight")),
         F.expr("count(*) AS profiles"),
         F.expr("max(size(profile)) AS length"),
@@ -32,7 +32,7 @@ def cluster_profiles(profiles: DataFrame, families: int = 5) -> DataFrame:
         model = k_means.fit(distinct.withColumn("features", vector))
         members = model.transform(profiles.withColumn("features", vector)).drop("features")
         means = ", ".join(f"avg(profile[{place}])" for place in range(seen["length"]))
-        centres, found = materialize_observing(
+        centres, found = checkpoint(
             members.groupBy("cluster_id").agg(F.expr(f"array({means}) AS centre")),
             F.expr("count(*) AS families"),
         )

@@ -8,7 +8,7 @@ from roadflow.operators.readings import attributable, deduplicate
 from roadflow.operators.sensors import REPORTING_INTERVAL, with_installation
 from roadflow.operators.sequences import running_totals, with_previous
 from roadflow.schemas import MEASURES
-from roadflow.sources.scratch import materialize, materialize_observing
+from roadflow.sources.scratch import checkpoint, materialize
 
 SYMPTOMS = {
     "missing_values": "share of readings that lack a measure",
@@ -101,7 +101,7 @@ def rank_faults(sensors: DataFrame) -> DataFrame:
     90th percentile as the unit. ``fault_score`` is the length of a sensor's vector of excesses over
     normal, and ``main_symptom`` the greatest of them, if it exceeds one unit.
     """
-    sensors, fleet = materialize_observing(
+    sensors, fleet = checkpoint(
         sensors,
         *(
             F.expr(f"coalesce(percentile_approx({name}, {fraction}), 0) AS {name}_{label}")
@@ -124,7 +124,7 @@ def rank_faults(sensors: DataFrame) -> DataFrame:
     # Equal scores share a rank, so only the distinct scores need ordering.
     ranks = running_totals(
         scored.groupBy("fleet", "fault_score").agg(F.count("*").alias("ties")),
-        keys=["fleet"],
+        key="fleet",
         block=F.expr("floor(-1000 * log1p(fault_score))"),
         order=[F.desc("fault_score")],
         amounts={"through": "ties"},

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize_observing
+from roadflow.sources.scratch import checkpoint
 
 _RIDGE = 1e-4
 _ROWS_PER_FEATURE = 3
@@ -39,7 +39,7 @@ class LinearModel:
 
 def fit(rows: DataFrame, label: str, features: Sequence[str], logistic: bool = False) -> LinearModel | None:
     """Fit ``label`` on ``features``; ``None`` if the rows are too few or the label never varies."""
-    examples, seen = materialize_observing(
+    examples, seen = checkpoint(
         rows.selectExpr(f"double({label}) AS label", f"array({', '.join(map(_defined, features))}) AS inputs"),
         F.expr("count(*) AS rows"),
         F.expr("min(label) < max(label) AS varies"),

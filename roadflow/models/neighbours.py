@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize, materialize_observing
+from roadflow.sources.scratch import checkpoint, materialize
 
 MAX_CELLS = 1024
 TILE = 2048
@@ -25,7 +25,7 @@ def similar_roads(profiles: DataFrame, count: int = 3, slack: float = 1.2, tile:
     The road at each ``position`` is at most ``slack`` times as far as the true one at that position;
     a slack of 1 gives exact neighbours. A task compares about ``tile`` roads with as many at a time.
     """
-    profiles, seen = materialize_observing(profiles, F.expr("count(*) AS roads"))
+    profiles, seen = checkpoint(profiles, F.expr("count(*) AS roads"))
     cells = min(math.isqrt(seen["roads"] // 4) + 1, MAX_CELLS)
     sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(cells)
     centres = np.array([profile for (profile,) in sample.collect()])

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregates.
 
-Every pass ends in a reliable checkpoint, so plans stay short and a lost executor costs one pass at
+Every pass ends on shared storage, so plans stay short and a lost executor costs one pass at the
 most. Only a few totals per pass leave the executors. Neighbourhoods are always reduced by partial
 aggregates and never gathered, so a hub needs no special care.
 """
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize, materialize_observing
+from roadflow.sources.scratch import checkpoint, materialize
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame, limit: float | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, limit: float | None = No
     offers = starts.selectExpr("origin", "node", "cost", "true AS improved", "previous")
     while True:
         best = offers.groupBy("origin", "node").agg(F.expr("min(struct(cost, improved, previous)) AS path"))
-        paths, seen = materialize_observing(
+        paths, seen = checkpoint(
             best.select("origin", "node", "path.*"), F.expr("count_if(improved) AS improved")
         )
         if not seen["improved"]:
@@ -62,8 +62,9 @@ def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             .groupBy(*scope, F.expr("if(other = least, node, other) AS node"), F.expr("least AS other"))
             .agg(F.expr("bool_or(moved OR other <> least) AS moved"))
         )
-        pointers, seen = materialize_observing(gathered, F.expr("count_if(moved) AS moved"))
-        if not seen["moved"]:
+        # A checkpoint would carry on its size estimate, which self-joins square on every pass.
+        pointers = materialize(gathered)
+        if pointers.where("moved").isEmpty():
             return pointers.selectExpr(*keys, "other AS root")
         pointers = pointers.drop("moved")
 
@@ -77,14 +78,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, passes: int) -
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     shares = materialize(edges.join(degrees, "source"))
-    state, seen = materialize_observing(
+    state, seen = checkpoint(
         nodes.select("node", "weight"), F.expr("sum(weight) AS weight"), F.expr("count(*) AS nodes")
     )
     weight = F.col("weight") / seen["weight"] if seen["weight"] else F.lit(1 / max(seen["nodes"], 1))
     scores = state.select("node", weight.alias("weight"), weight.alias("score"))
     for _ in range(passes):
         passed = scores.join(shares, F.expr("node = source")).selectExpr("target", "0D", "score * share")
-        state, seen = materialize_observing(
+        state, seen = checkpoint(
             scores.selectExpr("node", "weight", "0D AS received")
             .union(passed)
             .groupBy("node")
@@ -125,7 +126,7 @@ def harmonic_fill(known: DataFrame, edges: DataFrame, tolerance: float = 1e-7) -
             "target AS node", "residual / degree AS inflow", "reached AS touched"
         )
         own = [F.expr(f"max({name}) AS {name}") for name in state.columns[1:]]
-        state, seen = materialize_observing(
+        state, seen = checkpoint(
             state.unionByName(sent, allowMissingColumns=True)
             .groupBy("node")
             .agg(

@@ -1,6 +1,6 @@
 """Reported incidents set against what the sensors measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
@@ -33,7 +33,7 @@ def impact(current: DataFrame, periods: DataFrame) -> DataFrame:
         "road_id",
         "stack(3, 'earlier', earlier, 'started', started_at, 'ended', ended_at) AS (mark, moment)",
     )
-    readings = current.join(periods.select("road_id").distinct(), "road_id", "semi").select(
+    readings = current.select(
         "road_id",
         F.col("event_timestamp").alias("moment"),
         F.lit(1).alias("readings"),
@@ -44,18 +44,18 @@ def impact(current: DataFrame, periods: DataFrame) -> DataFrame:
     amounts = readings.columns[2:]
     totals = running_totals(
         readings.unionByName(marks, allowMissingColumns=True),
-        keys=["road_id"],
+        key="road_id",
         block=clock.slot("moment", clock.HOUR),
         order=["moment", F.asc_nulls_last("mark")],
         amounts={name: name for name in amounts},
+        wanted="mark IS NOT NULL",
     )
 
-    def mean_speed(since: str, until: str):
+    def mean_speed(since: str, until: str) -> Column:
         return mean_of_billionths(f"{until}.speeds - {since}.speeds", f"({until}.known - {since}.known)")
 
     return (
-        totals.where("mark IS NOT NULL")
-        .groupBy("incident_id", "road_id")
+        totals.groupBy("incident_id", "road_id")
         .pivot("mark", ["earlier", "started", "ended"])
         .agg(F.first(F.struct("moment", *amounts), ignorenulls=True))
         .select(

@@ -8,7 +8,7 @@ from roadflow.functions.numbers import percentage
 from roadflow.operators.messages import classify
 from roadflow.operators.sequences import running_totals
 from roadflow.schemas import READING_TYPES
-from roadflow.sources.scratch import materialize, materialize_observing
+from roadflow.sources.scratch import checkpoint, materialize
 
 AUDIT_BATCH_SIZE = 100
 _BATCHES_PER_BLOCK = 10_000
@@ -89,8 +89,8 @@ def landing_audit(assessed: DataFrame, batch_size: int = AUDIT_BATCH_SIZE) -> Da
         F.expr("count(DISTINCT if(lands, folder, NULL)) AS folders"),
     )
     return running_totals(
-        materialize(batches),
-        keys=["topic_partition"],
+        batches,
+        key="topic_partition",
         block=F.expr(f"batch_no div {_BATCHES_PER_BLOCK}"),
         order=["batch_no"],
         amounts={
@@ -104,7 +104,7 @@ def landing_audit(assessed: DataFrame, batch_size: int = AUDIT_BATCH_SIZE) -> Da
 
 def validator_disagreement(assessed: DataFrame) -> DataFrame:
     """Cross-tabulate the two validators' verdicts."""
-    pairs, seen = materialize_observing(
+    pairs, seen = checkpoint(
         assessed.fillna("ok", ["strict_reason", "storage_reason"])
         .groupBy("strict_reason", "storage_reason")
         .agg(F.expr("count(*) AS messages"), F.expr("min(message_id) AS first_message_id")),

@@ -5,12 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.sources.scratch import materialize
+
 _BANDS_PER_DOUBLING = 8
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often (``weight``) each ``value`` occurs in each group."""
-    return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    """How often (``weight``) each ``value`` occurs in each group, stored for repeated use."""
+    counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    return materialize(counts)
 
 
 def exact_percentiles(

@@ -1,6 +1,8 @@
 """Times, grades and de-duplication of readings: the base of every analysis."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, grading
@@ -11,16 +13,18 @@ from roadflow.schemas import MEASURES
 # What a sensor reports for one instant, and a correction can change.
 REPORTED = ("road_id", "road_type", "zone", "lane", *MEASURES)
 
+# The instant leads because it sorts much faster than sensor ids, which begin alike.
+_READING_KEY = ("event_timestamp", "sensor_id")
+
+
+@cache
+def _event_timestamp() -> Column:
+    return clock.event_instant(F.col("event_time"))
+
 
 def with_event_timestamp(rows: DataFrame) -> DataFrame:
     """Add the instant that ``event_time`` names: UTC without an offset, null if ill-formed."""
-    micros = clock.wall_clock_micros("wall_clock") - clock.offset_micros("event_time", "wall_clock")
-    timed = (
-        rows.withColumn("wall_clock", clock.wall_clock_text("event_time"))
-        .withColumn("event_timestamp", F.timestamp_micros(micros))
-        .drop("wall_clock")
-    )
-    return evaluated_once(timed, "event_timestamp")
+    return evaluated_once(rows.withColumn("event_timestamp", _event_timestamp()), "event_timestamp")
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -53,28 +57,26 @@ def attributable(readings: DataFrame) -> DataFrame:
 def deduplicate(readings: DataFrame) -> DataFrame:
     """The current reading of each sensor and instant: the last one landed, prepared.
 
-    ``copies`` counts the retries and corrections it stands for. Each column is its own aggregate,
-    so those that a later step does not use are never read or shuffled; rows that tie on
-    ``reading_id`` are identical. The instant leads the key because it sorts much faster than
-    sensor ids, which share their first characters.
+    Spark applies the filter on the row number within each input task first, so however many copies
+    a reading has, at most one per task is shuffled. Columns that no later step uses are never read.
     """
+    last_landed_first = Window.partitionBy(*_READING_KEY).orderBy(F.desc("reading_id"))
     current = (
         attributable(readings)
-        .groupBy("event_timestamp", "sensor_id")
-        .agg(
-            F.max("reading_id").alias("reading_id"),
-            *(F.max_by(name, "reading_id").alias(name) for name in REPORTED),
-            F.count("*").alias("copies"),
-        )
+        .withColumn("copy", F.row_number().over(last_landed_first))
+        .where("copy = 1")
+        .select("sensor_id", "event_timestamp", "reading_id", *REPORTED)
     )
-    return with_grade(with_calendar(current)).select(
-        "sensor_id",
-        "event_timestamp",
-        "reading_id",
-        *REPORTED,
-        "date",
-        "hour_of_day",
-        "congestion_level",
-        "is_congested",
-        "copies",
+    return with_grade(with_calendar(current))
+
+
+def deduplicate_and_count(readings: DataFrame) -> DataFrame:
+    """:func:`deduplicate`, with the number of ``copies`` that each current reading stands for."""
+    current = (
+        attributable(readings)
+        .groupBy(*_READING_KEY)
+        .agg(F.max(F.struct("reading_id", *REPORTED)).alias("last"), F.count("*").alias("copies"))
+        .select("sensor_id", "event_timestamp", "last.*", "copies")
     )
+    prepared = with_grade(with_calendar(current))
+    return prepared.select(*prepared.drop("copies").columns, "copies")

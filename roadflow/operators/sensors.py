@@ -12,6 +12,7 @@ from roadflow.functions import clock
 from roadflow.operators.quantiles import exact_percentiles, histogram
 from roadflow.operators.sequences import as_of, runs, with_previous
 from roadflow.schemas import MEASURES
+from roadflow.sources.scratch import materialize
 
 REPORTING_INTERVAL = clock.QUARTER
 
@@ -61,8 +62,7 @@ def outages(current: DataFrame, silence_minutes: int = 45) -> DataFrame:
 def stuck_runs(current: DataFrame, min_readings: int = 4) -> DataFrame:
     """The runs in which a sensor sent the same three measures again and again."""
     return (
-        runs(current, "sensor_id", "event_timestamp", MEASURES)
-        .where(f"rows >= {min_readings}")
+        runs(current, "sensor_id", "event_timestamp", MEASURES, min_readings)
         .dropna(subset=list(MEASURES))
         .selectExpr(
             "sensor_id", "first_time AS run_start", "last_time AS run_end", "rows AS readings", *MEASURES
@@ -172,7 +172,7 @@ def installation_timeline(installs: DataFrame) -> DataFrame:
 def with_installation(current: DataFrame, installs: DataFrame) -> DataFrame:
     """Add the ``install`` in force at each reading, and the ``problem`` with it, if any."""
     always = installs.where("sensor_id IS NOT NULL").select("sensor_id").distinct()
-    changes = (
+    changes = materialize(
         installation_timeline(installs)
         .unionByName(always.withColumn("moment", F.lit(-(1 << _TIME_BITS))), allowMissingColumns=True)
         .selectExpr("sensor_id", "timestamp_micros(moment) AS event_timestamp", "struct(install) AS state")
@@ -189,7 +189,7 @@ def with_installation(current: DataFrame, installs: DataFrame) -> DataFrame:
 
 def registry_mismatches(current: DataFrame, installs: DataFrame) -> DataFrame:
     """The readings that disagree with the installation log."""
-    readings = current.select("sensor_id", "event_timestamp", "road_id", "lane")
+    readings = materialize(current.select("sensor_id", "event_timestamp", "road_id", "lane"))
     return (
         with_installation(readings, installs)
         .where("problem IS NOT NULL")

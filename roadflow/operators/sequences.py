@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
+from roadflow.sources.scratch import materialize
 
 SLICE = 6 * clock.HOUR
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -23,48 +24,73 @@ def with_previous(rows: DataFrame, key: str, time: str, width: int = SLICE) -> D
     A key's times must be distinct. Select only the columns that are needed first.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
-    inside = Window.partitionBy(key, "slice").orderBy(time)
-    marked = rows.withColumn("slice", clock.slot(time, width)).withColumns(
-        {"previous": F.lag(row).over(inside), "closes": F.lead(time).over(inside).isNull()}
-    )
+    inside = Window.partitionBy("slice", key).orderBy("at")
+    # Both parts of the union use this step whole, so Spark shuffles once and reads that twice.
+    marked = rows.select(
+        key, clock.slot(time, width).alias("slice"), F.col(time).alias("at"), row.alias("row")
+    ).withColumns({"previous": F.lag("row").over(inside), "next_at": F.lead("at").over(inside)})
     openers = (
-        marked.where("previous IS NULL OR closes")
-        .withColumn("across", F.lag(row).over(Window.partitionBy(key).orderBy(time)))
+        marked.where("previous IS NULL OR next_at IS NULL")
+        .withColumn("across", F.lag("row").over(Window.partitionBy(key).orderBy("at")))
         .where("previous IS NULL")
-        .select(*rows.columns, F.col("across").alias("previous"))
+        .select(key, "row.*", "across")
     )
-    return marked.where("previous IS NOT NULL").select(*rows.columns, "previous").union(openers)
+    return marked.where("previous IS NOT NULL").select(key, "row.*", "previous").union(openers)
 
 
-def runs(rows: DataFrame, key: str, time: str, values: Sequence[str], width: int = SLICE) -> DataFrame:
-    """One row per maximal run of a key's successive rows with equal ``values``, nulls being equal.
+def runs(
+    rows: DataFrame, key: str, time: str, values: Sequence[str], min_rows: int = 1, width: int = SLICE
+) -> DataFrame:
+    """The maximal runs of ``min_rows`` or more of a key's successive rows with equal ``values``.
 
-    Gives the key, the values, ``run`` (counted from 1), ``first_time``, ``last_time``, ``rows``, and
-    ``next_time``, the start of the key's next run. A key's times must be distinct.
+    Gives the key, the values, ``run`` (all the key's runs counted from 1), ``first_time``,
+    ``last_time``, ``rows``, and ``next_time``, when the values next changed. Nulls equal each other.
+    A key's times must be distinct.
     """
-    inside = Window.partitionBy(key, "slice").orderBy("first_time")
-    across = Window.partitionBy(key).orderBy("slice")
-    pieces = (
+    inside = Window.partitionBy("slice", key).orderBy("first_time")
+    pieces = materialize(
         rows.select(
             key,
             clock.slot(time, width).alias("slice"),
             F.col(time).alias("first_time"),
             F.struct(*values).alias("value"),
         )
-        .withColumn("changes", ~F.col("value").eqNullSafe(F.lag("value").over(inside)))
-        .withColumn("piece", F.count_if("changes").over(inside.rowsBetween(*_SO_FAR)))
-        .groupBy(key, "slice", "piece", "value")
-        .agg(
-            F.expr("min(first_time) AS first_time"),
-            F.expr("max(first_time) AS last_time"),
-            F.expr("count(*) AS rows"),
+        .withColumns(
+            {
+                "place": F.row_number().over(inside),
+                "opens": ~F.col("value").eqNullSafe(F.lag("value").over(inside)),
+                "closes": ~F.col("value").eqNullSafe(F.lead("value").over(inside)),
+                "next_time": F.lead("first_time").over(inside),
+            }
+        )
+        .where("opens OR closes")
+        .withColumn("end", F.struct("place", "first_time", "next_time"))
+        .withColumns(
+            {
+                "piece": F.count_if("opens").over(inside.rowsBetween(*_SO_FAR)),
+                "end": F.when(F.col("closes"), F.col("end")).otherwise(F.lead("end").over(inside)),
+            }
         )
+        .where("opens")
+        .selectExpr(
+            key,
+            "slice",
+            "piece",
+            "value",
+            "first_time",
+            "end.first_time AS last_time",
+            "end.place - place + 1 AS rows",
+            "end.next_time",
+        )
+        # A short piece matters only at the edge of its slice, where it may be part of a longer run.
+        .where(f"rows >= {min_rows} OR piece = 1 OR next_time IS NULL")
     )
+    across = Window.partitionBy(key).orderBy("slice")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(across)).cast("int")
     slices = (
-        pieces.groupBy(key, "slice")
+        pieces.groupBy("slice", key)
         .agg(
-            F.expr("count(*) AS pieces"),
+            F.expr("max(piece) AS pieces"),
             F.expr("min(first_time) AS first_time"),
             F.expr("min_by(value, piece) AS opening"),
             F.expr("max_by(value, piece) AS closing"),
@@ -78,8 +104,7 @@ def runs(rows: DataFrame, key: str, time: str, values: Sequence[str], width: int
         )
     )
     return (
-        pieces.withColumn("next_time", F.lead("first_time").over(inside))
-        .join(slices, [key, "slice"])
+        pieces.join(slices, ["slice", key])
         .groupBy(key, F.expr("offset + piece AS run"), "value")
         .agg(
             F.expr("min(first_time) AS first_time"),
@@ -87,38 +112,41 @@ def runs(rows: DataFrame, key: str, time: str, values: Sequence[str], width: int
             F.expr("sum(rows) AS rows"),
             F.expr("max_by(coalesce(next_time, next_slice_time), slice) AS next_time"),
         )
+        .where(f"rows >= {min_rows}")
         .select(key, "value.*", "run", "first_time", "last_time", "rows", "next_time")
     )
 
 
 def running_totals(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     block: Column,
     order: Sequence[Column | str],
     amounts: Mapping[str, Column | str],
+    wanted: str = "true",
 ) -> DataFrame:
     """Add, under the names in ``amounts``, each key's sums over its rows up to and including this.
 
-    ``block`` slices a key's rows; it must not be null and never decrease along ``order``. The keys
-    must not be null. Null amounts count as zero.
+    ``block`` slices a key's rows and must never decrease along ``order``; neither it nor the key may
+    be null. Null amounts count as zero. All rows count, but only the ``wanted`` ones are returned.
     """
-    blocked = rows.withColumns(
-        {"block": block, **{name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}}
-    )
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(*_BEFORE)
-    carried = (
-        blocked.groupBy(*keys, "block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumn("carried", F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)))
-        .select(*keys, "block", "carried")
+    inside = Window.partitionBy("block", key).orderBy(*order)
+    sums = {
+        name: F.sum(F.coalesce(amount, F.lit(0))).over(inside.rowsBetween(*_SO_FAR))
+        for name, amount in amounts.items()
+    }
+    partial = materialize(
+        rows.withColumn("block", block)
+        .withColumns({**sums, "closes": F.lead("block").over(inside).isNull()})
+        .where(f"closes OR {wanted}")
     )
-    inside = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*_SO_FAR)
+    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(*_BEFORE)
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     return (
-        blocked.withColumns({name: F.sum(name).over(inside) for name in amounts})
-        .join(carried, [*keys, "block"])
+        partial.where(wanted)
+        .join(partial.where("closes").select(key, "block", carried.alias("carried")), [key, "block"])
         .withColumns({name: F.expr(f"coalesce(carried.{name}, 0) + {name}") for name in amounts})
-        .drop("block", "carried")
+        .drop("block", "closes", "carried")
     )
 
 
@@ -126,24 +154,26 @@ def as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, width: int =
     """Add to each row the ``state`` of its key's last change at or before its time, or null.
 
     ``changes`` has the key, the time and a non-null ``state``, once per key and time. Rows are never
-    paired with changes: both are sorted together, and each slice is told the state it opens with.
+    paired with changes: both are sorted together, after the state that their slice opens with. Both
+    inputs are read twice.
     """
-    sliced_rows = rows.withColumns({"slice": clock.slot(time, width), "is_row": F.lit(True)})
-    sliced_changes = changes.select(key, time, "state", clock.slot(time, width).alias("slice"))
-    mixed = sliced_rows.unionByName(sliced_changes, allowMissingColumns=True)
-
-    inside = Window.partitionBy(key, "slice").orderBy(time, F.asc_nulls_first("is_row"))
-    filled = mixed.withColumn("state", F.last("state", True).over(inside.rowsBetween(*_SO_FAR)))
+    sliced = rows.withColumn("slice", clock.slot(time, width))
+    changes = changes.select(key, clock.slot(time, width).alias("slice"), time, "state")
     earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(*_BEFORE)
     openings = (
-        mixed.groupBy(key, "slice")
-        .agg(F.expr(f"max_by(state, {time}) FILTER (WHERE is_row IS NULL) AS closing"))
-        .select(key, "slice", F.last("closing", True).over(earlier).alias("opening"))
+        changes.groupBy("slice", key)
+        .agg(F.max_by("state", time).alias("closing"))
+        .join(sliced.select("slice", key).distinct(), ["slice", key], "full")
+        .select("slice", key, F.last("closing", ignorenulls=True).over(earlier).alias("state"))
     )
+    inside = Window.partitionBy("slice", key).orderBy(time, "is_row").rowsBetween(*_SO_FAR)
     return (
-        filled.where("is_row")
-        .join(openings, [key, "slice"])
-        .select(*rows.columns, F.coalesce("state", "opening").alias("state"))
+        sliced.withColumn("is_row", F.lit(True))
+        .unionByName(changes, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("state", F.last("state", ignorenulls=True).over(inside))
+        .where("is_row")
+        .select(*rows.columns, "state")
     )
 
 

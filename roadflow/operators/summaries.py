@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize_observing
+from roadflow.sources.scratch import checkpoint
 
 SPEED_QUANTILES = {"p15_speed": 0.15, "p50_speed": 0.5, "p85_speed": 0.85, "p95_speed": 0.95}
 ACTIVITY = "zone string, date string, readings bigint, sensors binary, roads binary"
@@ -55,7 +55,7 @@ def heavy_roads(graded: DataFrame, one_in: int = 500) -> DataFrame:
 
     A count per road is already a small summary that tasks combine, so the figures are exact.
     """
-    counts, seen = materialize_observing(
+    counts, seen = checkpoint(
         graded.where("is_congested AND road_id <> ''")
         .groupBy("road_id")
         .agg(F.count("*").alias("approx_congested")),

@@ -11,7 +11,7 @@ from roadflow.sources.tables import read_table
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per sensor and instant, in place of its retries and corrections."""
-    return inputs.current(spark, data_dir)
+    return readings.deduplicate_and_count(inputs.history(spark, data_dir))
 
 
 def sensor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,19 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roadflow.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_handed_out: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,16 +29,38 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that nothing has used yet."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    folder = f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    _handed_out.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block, whose results must be used up by then."""
+    folders = []
+    token = _handed_out.set(folders)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).remove_own(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and cut their lineage. They survive the loss of executors."""
-    _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write rows that are needed more than once to a scratch table, and read them back.
+
+    Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it is compressed,
+    can be read by column, and tells Spark its true size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_observing(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize` rows and get named aggregates over them from the same pass."""
+def checkpoint(rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
+    """Reliably checkpoint aggregated rows, and get named ``totals`` over them from the same pass."""
+    _checkpoint_folder(rows.sparkSession)
     observation = Observation()
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *totals).checkpoint(), observation.get

@@ -18,7 +18,14 @@ def column_of(spark, transform, name, readings):
     return [row[name] for row in rows_of(result.orderBy("reading_id").select(name))]
 
 
-def test_event_times(spark):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def zoned(spark, request):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", request.param)
+    return session
+
+
+def test_event_times(zoned):
     cases = {
         "2024-03-01": (2024, 3, 1),
         "2024-03-01T08": (2024, 3, 1, 8),
@@ -32,17 +39,17 @@ def test_event_times(spark):
         "0001-01-01": (1, 1, 1),
         "9999-12-31T23:59:59.999999": (9999, 12, 31, 23, 59, 59, 999_999),
     }
-    got = column_of(spark, prepare, "event_timestamp", [reading(event_time=text) for text in cases])
+    got = column_of(zoned, prepare, "event_timestamp", [reading(event_time=text) for text in cases])
     assert got == [datetime(*parts, tzinfo=UTC) for parts in cases.values()]
 
 
-def test_ill_formed_event_times_are_null(spark):
+def test_ill_formed_event_times_are_null(zoned):
     texts = [
         *(None, "", "2024", "2024-3-1", "2023-02-29", "0000-01-01", "2024-03-01Z", "2024-03-01T"),
         *("2024-03-01T24", "2024-03-01T08:60", "2024-03-01T08:00:60", "2024-03-01T08:00:00.5"),
         *("2024-03-01_08", "2024-03-01T08+18:01", "2024-03-01T08+0100", "2024-03-01\n", "today"),
     ]
-    assert set(column_of(spark, prepare, "date", [reading(event_time=text) for text in texts])) == {None}
+    assert set(column_of(zoned, prepare, "date", [reading(event_time=text) for text in texts])) == {None}
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from roadflow.plans import catalog
+from roadflow.plans import catalog, inputs
 from roadflow.sources.stores import PartitionedTable
 
 QUERIES = catalog.all_queries()
@@ -33,7 +33,7 @@ def test_a_kpi_is_one_pruned_scan_and_one_shuffle(spark, odd_dir, name):
 
 def test_filters_do_not_repeat_the_parsing(spark, odd_dir):
     plan = plan_of(QUERIES["enrich_calendar"](spark, odd_dir))
-    assert plan.count("from_json") == plan.count("parseJson") == plan.count("regexp_extract") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == plan.count("0001-01-01T") == 1
 
 
 def test_deduplication_reads_only_what_is_used_and_filters_in_the_scan(spark, odd_dir):
@@ -44,6 +44,11 @@ def test_deduplication_reads_only_what_is_used_and_filters_in_the_scan(spark, od
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(sensor_id,\)\)", plan)
 
 
+def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, odd_dir):
+    tree = plan_of(inputs.current(spark, odd_dir)).split("\n\n")[0]
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit", tree)
+
+
 def test_touched_partitions_are_pruned_in_the_scan(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, date string", ["date"])
     table.replace(spark.range(3).selectExpr("id", "string(id) AS date"))

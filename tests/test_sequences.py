@@ -42,8 +42,9 @@ def test_with_previous(spark, width):
     assert_same_rows(result.withColumn("previous", F.col("previous.time")), expected)
 
 
+@pytest.mark.parametrize("min_rows", [1, 4])
 @pytest.mark.parametrize("width", WIDTHS)
-def test_runs(spark, width):
+def test_runs(spark, width, min_rows):
     by_key, expected = histories(2), []
     for key, history in by_key.items():
         found = [list(rows) for _, rows in groupby(history, lambda row: row["level"])]
@@ -51,14 +52,15 @@ def test_runs(spark, width):
             times = {"first_time": run[0]["time"], "last_time": run[-1]["time"]}
             times["next_time"] = following and following[0]["time"]
             expected.append({"key": key, "level": run[0]["level"], "run": number, "rows": len(run), **times})
-    assert_same_rows(sequences.runs(table(spark, by_key), "key", "time", ["level"], width), expected)
+    result = sequences.runs(table(spark, by_key), "key", "time", ["level"], min_rows, width)
+    assert_same_rows(result, [run for run in expected if run["rows"] >= min_rows])
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_running_totals(spark, width):
     by_key = histories(3)
     block = clock.slot("time", width)
-    result = sequences.running_totals(table(spark, by_key), ["key"], block, ["time"], {"total": "level"})
+    result = sequences.running_totals(table(spark, by_key), "key", block, ["time"], {"total": "level"})
     expected = [
         {**row, "total": sum(earlier["level"] or 0 for earlier in history[: place + 1])}
         for history in by_key.values()

@@ -8,6 +8,7 @@ from roadflow.jobs import replays
 from roadflow.operators.messages import valid_readings
 from roadflow.schemas import MESSAGE, READING_FIELDS
 from roadflow.sources import scratch
+from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable, PartitionedTable
 from roadflow.sources.topic import FolderTopic, KafkaTopic, instalments, open_topic
 from tests.support import (
@@ -120,6 +121,14 @@ def test_kafka_addresses_options_and_records(spark):
     assert messages.select("message_id").distinct().count() == 3
 
 
+def test_tidying_removes_only_the_folders_of_its_block(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.tidied(spark):
+        inside = scratch.materialize(spark.range(1))
+    files = FileSystem(spark, outside.inputFiles()[0])
+    assert [files.exists(rows.inputFiles()[0]) for rows in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
