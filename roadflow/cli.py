@@ -40,6 +40,7 @@ _STREAM_INPUTS = {
     "history": lambda spark, path: _table(spark, "lake_readings", path),
     "reports": lambda spark, path: stream_parquet(spark, path, TABLES["incident_reports"]),
 }
+_STREAM_OPTIONS = ("batch_size", "interval_seconds", "validated_topic", "error_topic")
 _STREAMS = {
     "ingest": (consumers.Ingestor,),
     "land": (consumers.LakeWriter, "lake"),
@@ -71,8 +72,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _stream(kind: type[StreamJob], needs: Sequence[str], spark: SparkSession, args: Namespace) -> None:
     inputs = (_STREAM_INPUTS[name](spark, getattr(args, name)) for name in needs)
-    pace = {"batch_size": args.batch_size, "interval_seconds": args.interval}
-    job = kind(spark, args.topic, args.folder, *inputs, **pace)
+    options = {name: value for name, value in vars(args).items() if name in _STREAM_OPTIONS}
+    job = kind(spark, args.topic, args.folder, *inputs, **options)
     if args.once:
         job.drain()
     else:
@@ -178,12 +179,15 @@ def build_parser() -> argparse.ArgumentParser:
         stream = add(name, partial(_stream, kind, needs), "topic", "folder", *needs, about=kind)
         stream.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
         stream.add_argument(
-            "--interval",
+            "--interval-seconds",
             type=float,
             default=kind.default_interval_seconds,
             help="seconds between batches (default: %(default)s)",
         )
         stream.add_argument("--once", action="store_true", help="stop when the topic is used up")
+        if kind is consumers.Ingestor:
+            stream.add_argument("--validated-topic", type=open_topic, help="pass valid readings on")
+            stream.add_argument("--error-topic", type=open_topic, help="pass dead letters on")
 
     kpis = add("kpis", _kpis, "lake", "folder")
     kpis.add_argument("--append", action="store_true", help="keep the rows of every run")

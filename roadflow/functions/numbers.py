@@ -3,7 +3,7 @@
 Sensors send decimals, and a KPI of 49.975 must be published as 49.98 whatever the order of the
 rows. Adding doubles cannot promise that, and Spark's wide decimals are slow and can overflow.
 Measures are therefore added as whole numbers of billionths, which doubles add exactly. One
-division then gives the double nearest to the true mean, and Spark rounds its decimal spelling.
+division then gives the double nearest to the true mean, whose decimal spelling is rounded.
 """
 
 from pyspark.sql import Column

@@ -152,10 +152,12 @@ def single_line(text: Column) -> Column:
     return F.trim(F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
 
 
+def as_payload(*columns: Column | str) -> Column:
+    """A ``payload`` holding the columns as one JSON object, with the keys of nulls kept."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("payload")
+
+
 def wire_payload() -> Column:
-    """A row's ten reading columns as one JSON object, with null for missing and non-finite."""
-    fields = [
-        finite(F.col(name)).alias(name) if kind == "double" else name
-        for name, kind in READING_TYPES.items()
-    ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """A row's ten reading columns as a sensor sends them; JSON has only null for NaN and infinity."""
+    fields = READING_TYPES.items()
+    return as_payload(*(finite(F.col(n)).alias(n) if kind == "double" else n for n, kind in fields))

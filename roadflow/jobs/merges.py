@@ -74,7 +74,7 @@ class ReadingHistory:
             .selectExpr(*self.KEYS, f"{values} AS new")
             .withColumn("date", clock.utc_date("event_timestamp"))
         )
-        stored = self.table.read(self.table.partitions_of(source))
+        stored = self.table.read_for_update(self.table.partitions_of(source))
         merged = (
             stored.selectExpr(*self.KEYS, "date", f"{values} AS old", "action", "merge_id")
             .join(source, [*self.KEYS[::-1], "date"], "full")

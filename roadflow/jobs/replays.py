@@ -13,7 +13,7 @@ REPAIR_FLAGS = ("road_type_repaired", "zone_repaired")
 
 def publish(readings: DataFrame, topic: Topic) -> None:
     """Send every row to the topic in the wire format, valid or not."""
-    topic.publish(readings.select(wire_payload().alias("payload")))
+    topic.publish(readings.select(wire_payload()))
 
 
 def repair_rejects(raw_messages: DataFrame, roads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -27,11 +27,11 @@ def cluster_profiles(profiles: DataFrame, families: int = 5) -> DataFrame:
         return profiles.selectExpr("*", "0 AS cluster_id", "0D AS distance")
 
     vector = array_to_vector(F.col("profile"))
+    k_means = KMeans(k=k, maxIter=100, tol=0.01, weightCol="weight", predictionCol="cluster_id")
+    means = ", ".join(f"avg(profile[{place}])" for place in range(seen["length"]))
     for seed in _SEEDS:
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, weightCol="weight", predictionCol="cluster_id")
-        model = k_means.fit(distinct.withColumn("features", vector))
+        model = k_means.setSeed(seed).fit(distinct.withColumn("features", vector))
         members = model.transform(profiles.withColumn("features", vector)).drop("features")
-        means = ", ".join(f"avg(profile[{place}])" for place in range(seen["length"]))
         centres, found = checkpoint(
             members.groupBy("cluster_id").agg(F.expr(f"array({means}) AS centre")),
             F.expr("count(*) AS families"),

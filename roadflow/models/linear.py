@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from roadflow.sources.scratch import checkpoint
 
 _RIDGE = 1e-4
+_BOUND = 1000
 _ROWS_PER_FEATURE = 3
 
 
 def _defined(feature: str) -> str:
-    return f"coalesce(double({feature}), 0)"
+    """A feature with null as zero, held within bounds so that no wild reading can overflow a fit."""
+    return f"greatest(least(coalesce(double({feature}), 0), {_BOUND}), -{_BOUND})"
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,9 @@ class LinearModel:
 
 def fit(rows: DataFrame, label: str, features: Sequence[str], logistic: bool = False) -> LinearModel | None:
     """Fit ``label`` on ``features``; ``None`` if the rows are too few or the label never varies."""
+    inputs = ", ".join(map(_defined, features))
     examples, seen = checkpoint(
-        rows.selectExpr(f"double({label}) AS label", f"array({', '.join(map(_defined, features))}) AS inputs"),
+        rows.selectExpr(f"{_defined(label)} AS label", f"array({inputs}) AS inputs"),
         F.expr("count(*) AS rows"),
         F.expr("min(label) < max(label) AS varies"),
     )

@@ -70,7 +70,9 @@ def _search(seekers: DataFrame, targets: DataFrame, count: int, tile: int) -> Da
 
     def tiled(roads: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
         for name, rows in ((side, roads), (other_side, others)):
-            roads = roads.join(rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile}) AS {name}s")), "cell")
+            # One row per cell, so at most MAX_CELLS.
+            tiles = rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile}) AS {name}s"))
+            roads = roads.join(F.broadcast(tiles), "cell")
         return roads.selectExpr(
             "road_id",
             "profile",

@@ -140,7 +140,10 @@ def harmonic_fill(known: DataFrame, edges: DataFrame, tolerance: float = 1e-7) -
             F.expr("count_if(touched AND NOT reached) AS spreading"),
         )
         if not seen["unsettled"] and not seen["spreading"]:
-            return state.where("reached").select("node", "value")
+            # The exact solution stays within the known values; so should its approximation.
+            least, greatest = map(F.lit, open_edges.agg(F.min("fixed"), F.max("fixed")).first())
+            value = F.least(F.greatest("value", least), greatest)
+            return state.where("reached").select("node", value.alias("value"))
 
         keep = 0.0
         if seen["unsettled"]:

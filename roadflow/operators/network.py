@@ -82,7 +82,8 @@ def road_importance(
     current: DataFrame, roads: DataFrame, links: DataFrame, damping: float = 0.85, passes: int = 20
 ) -> DataFrame:
     """Score every listed road by how much of the measured traffic would flow through it."""
-    volumes = current.where("vehicle_count > 0").groupBy("road_id").agg(F.avg("vehicle_count").alias("volume"))
+    counted = current.where("vehicle_count > 0")
+    volumes = counted.groupBy("road_id").agg(F.avg("vehicle_count").alias("volume"))
     nodes = materialize(
         roads.join(volumes, "road_id", "left").selectExpr("road_id AS node", "coalesce(volume, 0) AS weight")
     )
@@ -101,8 +102,9 @@ def upstream_reach(reports: DataFrame, roads: DataFrame, links: DataFrame, metre
     feeders = against.join(reports.selectExpr("road_id AS source").distinct(), "source").selectExpr(
         "source AS origin", "target AS node", "0L AS cost", "source AS previous"
     )
-    lengths = roads.where("length_m >= 0").selectExpr("road_id AS source", "length_m AS weight")
-    reach = graphs.shortest_paths(feeders, against.join(lengths.where(f"weight <= {metres}"), "source"), metres)
+    passable = roads.where(f"length_m BETWEEN 0 AND {metres}")
+    edges = against.join(passable.selectExpr("road_id AS source", "length_m AS weight"), "source")
+    reach = graphs.shortest_paths(feeders, edges, limit=metres)
     return reports.join(reach.where("node <> origin"), F.expr("road_id = origin")).selectExpr(
         "incident_id", "node AS upstream_road_id", "cost AS distance_m"
     )

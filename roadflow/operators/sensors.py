@@ -136,23 +136,22 @@ def installation_timeline(installs: DataFrame) -> DataFrame:
     by aligned blocks whose lengths are powers of two, the best entry of each block is kept, and a
     moment looks only at the one block of each length that contains it.
     """
-    periods = installs.where("sensor_id IS NOT NULL").selectExpr(
+    end = f"coalesce(until, {1 << _TIME_BITS})"
+    periods = installs.selectExpr(
         "sensor_id",
         "unix_micros(installed_at) AS since",
         "unix_micros(removed_at) AS until",
         "struct(installed_at, install_id, road_id, lane) AS install",
-    )
-    periods = periods.where(f"since < coalesce(until, {1 << _TIME_BITS})")
+    ).where(f"sensor_id IS NOT NULL AND since < {end}")
     level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS)))
+    # Blocks low to high - 1 lie inside the period. Only an unpaired one at either end is needed,
+    # as the pairs between make up the blocks of the next level.
+    unpaired = "array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))"
     blocks = (
         periods.withColumn("level", level)
-        .selectExpr(
-            "*",
-            "shiftright(since - 1, level) + 1 AS low",
-            f"shiftright(coalesce(until, {1 << _TIME_BITS}), level) AS high",
-        )
+        .selectExpr("*", "shiftright(since - 1, level) + 1 AS low", f"shiftright({end}, level) AS high")
         .where("low < high")
-        .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
+        .selectExpr("*", f"explode({unpaired}) AS block")
         .where("block IS NOT NULL")
         .groupBy("block", "level", "sensor_id")
         .agg(F.max("install").alias("install"))

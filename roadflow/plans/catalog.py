@@ -19,6 +19,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("ingest", "lake", "kpis", "sensors", "congestion", "roads", "network", "live", "learned")
 
+# Columns that a definition leaves out, as they depend on when or how the query ran.
+OPEN_COLUMNS = {
+    "stream_ingest": "ingestion_time",
+    "dead_letters": "timestamp",
+    "congestion_alerts": "alert_time",
+    "publish_readings": "payload",
+    "lake_compaction": "files_after",
+}
+
 
 def queries(area: str) -> dict[str, Query]:
     """The queries of one of :data:`AREAS`."""

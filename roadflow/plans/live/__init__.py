@@ -11,10 +11,10 @@ from roadflow.schemas import TABLES
 from roadflow.sources.lake import Lake
 from roadflow.sources.scratch import new_folder
 from roadflow.sources.tables import stream_parquet, table_path
-from roadflow.sources.topic import FolderTopic, replay
+from roadflow.sources.topic import FolderTopic, instalments, replay
 from roadflow.streaming import boards, feeds
 from roadflow.streaming.consumers import Ingestor, LakeWriter
-from roadflow.streaming.job import Consumer, drain_together
+from roadflow.streaming.job import Consumer, drain_together, step_together
 from roadflow.streaming.monitor import LagMonitor
 
 
@@ -22,10 +22,10 @@ def _final(job: type[feeds.Feed | boards.Board], spark: SparkSession, data_dir:
     return job(spark, inputs.topic(data_dir), new_folder(spark, "stream"), *more).drain().result()
 
 
-def _consumers(spark: SparkSession, topic: FolderTopic, folder: str) -> list[Consumer]:
+def _consumers(spark: SparkSession, topic: FolderTopic, folder: str, **pace) -> list[Consumer]:
     return [
-        Ingestor(spark, topic, f"{folder}/ingestor"),
-        LakeWriter(spark, topic, f"{folder}/writer", Lake(spark, f"{folder}/lake")),
+        Ingestor(spark, topic, f"{folder}/ingestor", **pace),
+        LakeWriter(spark, topic, f"{folder}/writer", Lake(spark, f"{folder}/lake"), **pace),
     ]
 
 
@@ -71,14 +71,19 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final(feeds.SlowTraffic, spark, data_dir, inputs.history(spark, data_dir))
 
 
-def stream_resume(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Stop and restart both consumers along the topic, and account for every message per partition."""
+def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop both consumers halfway, restart them, and account for every message per partition."""
     topic, folder = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "consumers")
-    for _ in replay(inputs.topic(data_dir).retained(spark), topic, runs):
-        drain_together(*_consumers(spark, topic, folder))
+    for segment in instalments(inputs.topic(data_dir).retained(spark), 2):
+        topic.append(segment)
+    half = len(topic.retained(spark).inputFiles()) // 2
+    step_together(*_consumers(spark, topic, folder, batch_size=half, interval_seconds=86_400))
+
+    restarted = _consumers(spark, topic, folder)
+    drain_together(*restarted)
     standings = (
         positions(consumer.receipts.read()).select(F.lit(consumer.name).alias("consumer"), "*")
-        for consumer in _consumers(spark, topic, folder)
+        for consumer in restarted
     )
     return reduce(DataFrame.union, standings)
 

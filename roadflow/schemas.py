@@ -8,6 +8,11 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names in a schema string of flat columns."""
+    return tuple(column.split()[0] for column in schema.split(", "))
+
+
 # The ten fields of a sensor reading, in wire order.
 READING_TYPES = {
     "sensor_id": "string",

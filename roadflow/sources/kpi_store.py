@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.kpis import latest_versions
+from roadflow.schemas import column_names
 from roadflow.session import side_by_side
 from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable, PartitionedTable
+from roadflow.sources.tables import no_rows
 
 
 class KpiTable(NamedTuple):
@@ -18,10 +20,6 @@ class KpiTable(NamedTuple):
     figures: str
     size_column: str = "total_measurements"
 
-    @property
-    def key_names(self) -> tuple[str, ...]:
-        return tuple(column.split()[0] for column in self.keys.split(", "))
-
     @property
     def schema(self) -> str:
         return f"{self.keys}, {self.figures}, processing_time timestamp"
@@ -84,7 +82,7 @@ class KpiStore:
 
     def reports(self) -> DataFrame:
         if not FileSystem(self.spark, self.root).exists(f"{self.root}/reports"):
-            return self.spark.createDataFrame([], REPORT)
+            return no_rows(self.spark, REPORT)
         return self.spark.read.schema(REPORT).json(f"{self.root}/reports")
 
     def _open(self, name: str, schema: str) -> PartitionedTable | BatchTable:
@@ -109,7 +107,7 @@ class KpiHistory(KpiStore):
     def read(self, name: str) -> DataFrame:
         """The latest version of each row; all versions are in ``tables[name].read()``."""
         table = KPI_TABLES[name]
-        return latest_versions(self.tables[name].read(), table.key_names, table.size_column)
+        return latest_versions(self.tables[name].read(), column_names(table.keys), table.size_column)
 
     def _open(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}", schema, number_column="run")

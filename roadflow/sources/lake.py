@@ -17,12 +17,21 @@ from pyspark.sql import functions as F
 from roadflow.functions import layout, payload
 from roadflow.operators.common import evaluated_once
 from roadflow.sources.filesystem import FileSystem, Journal
+from roadflow.sources.tables import no_rows
 
 Batches = Iterator[pa.RecordBatch]
 
 # A staged file's target folder is flattened into one name, with characters Spark leaves alone.
 _NESTED, _FLAT = "/=%", ";@,"
 
+# Files up to this size are read whole, which costs far less than setting up a line reader for each.
+# Larger ones are streamed by line, and can be split between tasks.
+_WHOLE_FILE_BYTES = 4 * 2**20
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_path", r"explode(split(replace(content, '\r\n', '\n'), '\n')) AS line")
+
 
 def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(F.btrim("line", F.lit(" \t")) != "")
@@ -54,19 +63,26 @@ class Lake:
             patterns = [layout.DATED_FOLDER % (*day.isoformat().split("-"), "*") for day in days]
         paths = list(filter(self._files.matches_any, (f"{self.root}/{p}" for p in patterns)))
         if not paths:
-            return self.spark.createDataFrame([], "file_path string, line string")
+            return no_rows(self.spark, "file_path string, line string")
 
-        text = self.spark.read.text(
-            paths, lineSep="\n", pathGlobFilter=f"*{layout.DATA_SUFFIX}", recursiveFileLookup=True
-        )
         url = F.col("_metadata.file_path")
         depth = len(list(filter(None, self.root.split("/")))) + layout.SCAN_DEPTH
         stored = layout.plain_path(F.substring_index(url, "/", -layout.SCAN_DEPTH - 1))
-        live = text.where(url.rlike(rf"\A(?:[^/]++/++){{{depth}}}[^/]++\z")).select(
-            layout.plain_path(stored).alias("file_path"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+        file_path = layout.plain_path(stored).alias("file_path")
+
+        def scan(file_format: str, sizes: str, **options: str) -> DataFrame:
+            listing = {"pathGlobFilter": f"*{layout.DATA_SUFFIX}", "recursiveFileLookup": "true"}
+            return (
+                self.spark.read.load(paths, file_format, **listing, **options)
+                .where(f"_metadata.file_size {sizes} {_WHOLE_FILE_BYTES}")
+                .where(url.rlike(rf"\A(?:[^/]++/++){{{depth}}}[^/]++\z"))
+            )
+
+        small = scan("binaryFile", "<=").select(file_path, F.col("content").cast("string"))
+        large = scan("text", ">", lineSep="\n").select(
+            file_path, F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
         )
-        return _non_blank(live)
+        return _non_blank(_split_lines(small).union(large))
 
     def files(self) -> DataFrame:
         """Every file, hidden and empty ones too, with its ``stored_path``.
@@ -194,10 +210,7 @@ class PackedLake:
         )
 
     def lines(self) -> DataFrame:
-        live = self.table.where(layout.is_scanned("file_path"))
-        return _non_blank(
-            live.selectExpr("file_path", r"explode(split(replace(content, '\r\n', '\n'), '\n')) AS line")
-        )
+        return _non_blank(_split_lines(self.table.where(layout.is_scanned("file_path"))))
 
     def unpack(self, root: str) -> Lake:
         """Write every file into the new folder ``root``, on the executors."""

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.common import latest
+from roadflow.schemas import column_names
 from roadflow.sources.filesystem import FileSystem, Journal
+from roadflow.sources.tables import no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,7 +59,8 @@ class BatchTable:
             self._files.move(draft, target)
 
     def read(self) -> DataFrame:
-        self._files.make_folder(self.path)
+        if not self._files.exists(self.path):
+            return no_rows(self.spark, self._schema)
         return self.spark.read.load(self.path, format=self._format, schema=self._schema)
 
 
@@ -66,7 +69,7 @@ class PartitionedTable:
 
     Spark's dynamic overwrite deletes a partition before the new one is in place, so a stop can lose
     rows that exist nowhere else. Here the new partitions are complete before the first swap, and an
-    interrupted swap is finished on the next use. A replaced partition is deleted only if this same
+    interrupted swap is finished by the next writer. A replaced partition is deleted only if this same
     object wrote it; one from an earlier run is kept under ``_superseded``.
     """
 
@@ -80,17 +83,19 @@ class PartitionedTable:
         self._own_loads: set[str] = set()
         self._own_partitions: set[str] = set()
 
-    def has_load(self, load: str) -> bool:
-        return self._journal.is_done(load)
+    def read(self) -> DataFrame:
+        if not self._files.exists(self.path):
+            return no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(self.path).select(*column_names(self._schema))
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or only the partitions named as by :func:`partition_names`."""
+    def read_for_update(self, partitions: Sequence[str]) -> DataFrame:
+        """Finish any interrupted load, then read the partitions named as by :func:`partition_names`."""
         self._journal.recover()
-        self._files.make_folder(self.path)
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(_partition_name(self._partitions).isin(*partitions))
-        return rows.select(*(column.split()[0] for column in self._schema.split(", ")))
+        return self.read().where(_partition_name(self._partitions).isin(*partitions))
+
+    def has_load(self, load: str) -> bool:
+        """Finish any interrupted load, then tell whether ``load`` has been applied."""
+        return self._journal.is_done(load)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         return partition_names(rows, self._partitions)
@@ -120,7 +125,7 @@ class PartitionedTable:
         """
         changes.persist()
         try:
-            stored = self.read(self.partitions_of(changes))
+            stored = self.read_for_update(self.partitions_of(changes))
             self.replace(latest(stored.unionByName(changes), keys, order), load)
         finally:
             changes.unpersist()

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty without running a job."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -41,5 +46,9 @@ def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     size = FileSystem(spark, path).size(path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-    return rows.repartition(tasks, key) if tasks >= 2 * (size // _SMALLEST_SPLIT + 1) else rows
+    cores = spark.sparkContext.defaultParallelism
+    useful = min(cores, size // _JSON_BYTES_PER_TASK)
+    if useful < 2 * (size // _SMALLEST_SPLIT + 1):
+        return rows
+    # A stream's later batches may be larger than its first.
+    return rows.repartition(cores if rows.isStreaming else useful, key)

@@ -131,7 +131,7 @@ class AlertSessions(Board):
         spans = congestion.alert_spans(batch, gap).withColumn("date", date).persist()
         try:
             dates = self.table.partitions_of(spans.unionByName(self._reachable(spans, gap)))
-            merged = congestion.merge_spans(self.table.read(dates).unionByName(spans), gap)
+            merged = congestion.merge_spans(self.table.read_for_update(dates).unionByName(spans), gap)
             self.table.replace(merged.withColumn("date", date), load, covering=dates)
         finally:
             spans.unpersist()
@@ -140,9 +140,12 @@ class AlertSessions(Board):
         """The stored sessions that share a road and a day with a span or its margins."""
 
         def days(rows: DataFrame, margin: int) -> DataFrame:
-            reach = {"since": clock.shifted("first_alert", -margin), "until": clock.shifted("last_alert", margin)}
             covered = F.sequence(clock.slot("since", clock.DAY), clock.slot("until", clock.DAY))
-            return rows.withColumns(reach).withColumn("day", F.explode(covered))
+            return (
+                rows.withColumn("since", clock.shifted("first_alert", -margin))
+                .withColumn("until", clock.shifted("last_alert", margin))
+                .withColumn("day", F.explode(covered))
+            )
 
         (earliest,) = spans.selectExpr(f"coalesce(unix_micros(min(first_alert)), 0) - {gap}").first()
         recent = self.table.read().where(f"last_alert >= timestamp_micros({earliest})")

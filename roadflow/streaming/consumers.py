@@ -1,10 +1,11 @@
 """The two main consumers of the topic, and the writer that also keeps the KPI tables current."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.functions.payload import as_payload
 from roadflow.operators import kpis, messages
 from roadflow.operators.readings import prepare
 from roadflow.schemas import READING_FIELDS
@@ -17,23 +18,39 @@ from roadflow.streaming.job import Consumer
 
 
 class Ingestor(Consumer):
-    """Applies the strict rules, and sends each message to ``validated`` or to ``dead_letters``."""
+    """Applies the strict rules, and sends each message to ``validated`` or to ``dead_letters``.
+
+    The same rows can be passed on as JSON to a ``validated_topic`` and an ``error_topic``. The tables
+    get each row exactly once; the topics may get the last batch before a crash twice.
+    """
 
     name = "ingestor"
     verdict = "is_valid"
     needs = ("strict_reason", *READING_FIELDS)
 
-    @cached_property
-    def validated(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/validated", messages.VALIDATED)
-
-    @cached_property
-    def dead_letters(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/dead_letters", messages.DEAD_LETTER, "json")
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        folder: str,
+        validated_topic: Topic | None = None,
+        error_topic: Topic | None = None,
+        **pace,
+    ) -> None:
+        super().__init__(spark, topic, folder, **pace)
+        self.validated = BatchTable(spark, f"{folder}/validated", messages.VALIDATED)
+        self.dead_letters = BatchTable(spark, f"{folder}/dead_letters", messages.DEAD_LETTER, "json")
+        self._routes = (
+            (messages.enrich, self.validated, validated_topic),
+            (messages.dead_letters, self.dead_letters, error_topic),
+        )
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
-        self.validated.add(messages.enrich(assessed), batch_id)
-        self.dead_letters.add(messages.dead_letters(assessed), batch_id)
+        for select, table, onward in self._routes:
+            rows = select(assessed)
+            table.add(rows, batch_id)
+            if onward:
+                onward.publish(rows.select(as_payload(*rows.columns)))
 
 
 class LakeWriter(Consumer):
@@ -83,7 +100,7 @@ class KpiRefresher(LakeWriter):
 
     def start(self, until_idle: bool = False) -> StreamingQuery:
         if not all(table.has_load("history") for table in self.kpis.tables.values()):
-            history = self._history or typed_readings(self.lake.lines())
+            history = typed_readings(self.lake.lines()) if self._history is None else self._history
             self._tallies.replace(kpis.condense(prepare(history)), "history")
             self.kpis.write(kpis.kpi_tables(self._tallies.read()), load="history")
         return super().start(until_idle)
@@ -98,7 +115,7 @@ class KpiRefresher(LakeWriter):
         try:
             load, dates = f"batch-{batch_id}", self._tallies.partitions_of(fresh)
             if dates:
-                self._tallies.replace(kpis.combine(self._tallies.read(dates), fresh), load)
-                self.kpis.write(kpis.kpi_tables(self._tallies.read(dates)), load=load)
+                self._tallies.replace(kpis.combine(self._tallies.read_for_update(dates), fresh), load)
+                self.kpis.write(kpis.kpi_tables(self._tallies.read_for_update(dates)), load=load)
         finally:
             fresh.unpersist()

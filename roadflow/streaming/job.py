@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Event, Lock
 from typing import Self
@@ -29,6 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = Lock()
+_POLL_SECONDS = 0.1
 
 RECEIPT = (
     "message_id bigint, topic_partition int, topic_offset bigint, broker_time timestamp, "
@@ -107,12 +108,9 @@ class StreamJob(ABC):
 
     def run_until(self, shutdown: Event) -> None:
         """Run until ``shutdown`` is set, then write out what has arrived since the last batch."""
-        query = self.start()
-        try:
-            while not shutdown.is_set() and not query.awaitTermination(1):
+        with _running([self], until_idle=False) as (query,):
+            while not query.awaitTermination(_POLL_SECONDS) and not shutdown.is_set():
                 pass
-        finally:
-            query.stop()
         self.drain()
 
     def _claim_folder(self) -> str:
@@ -131,19 +129,33 @@ class StreamJob(ABC):
         return names[0]
 
 
-def drain_together(*jobs: StreamJob) -> None:
-    """Let several jobs work through what is in their topics, side by side."""
+@contextmanager
+def _running(jobs: Sequence[StreamJob], until_idle: bool) -> Iterator[list[StreamingQuery]]:
     queries = []
     try:
         for job in jobs:
-            queries.append(job.start(until_idle=True))
-        for query in queries:
-            query.awaitTermination()
+            queries.append(job.start(until_idle))
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
+def drain_together(*jobs: StreamJob) -> None:
+    """Let several jobs work through what is in their topics, side by side."""
+    with _running(jobs, until_idle=True) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def step_together(*jobs: StreamJob) -> None:
+    """Run several jobs side by side, and stop them once each has finished a batch."""
+    with _running(jobs, until_idle=False) as queries:
+        for query in queries:
+            while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
+                pass
+
+
 def receipts_in(spark: SparkSession, folder: str) -> BatchTable:
     """The receipts of the :class:`Consumer` that works in ``folder``."""
     return BatchTable(spark, f"{folder}/receipts", RECEIPT)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import reduce
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
@@ -16,10 +16,38 @@ from roadflow.streaming.job import receipts_in
 log = logging.getLogger(__name__)
 
 LAG = (
-    "checked_at timestamp, consumer string, topic_partition int, flushes bigint, "
-    "last_flush_at timestamp, messages bigint, messages_per_second double, next_offset bigint, "
-    "backlog bigint, lag_seconds double, is_behind boolean"
+    "checked_at timestamp, consumer string, topic_partition int, flushes bigint, messages bigint, "
+    "busy_seconds double, last_batch bigint, last_flush_at timestamp, next_offset bigint, "
+    "messages_per_second double, backlog bigint, lag_seconds double, is_behind boolean"
 )
+_TOTALS = ("flushes", "messages", "busy_seconds")
+_LATEST = ("last_batch", "last_flush_at", "next_offset")
+
+
+def _seconds(start: str, end: str) -> Column:
+    return clock.micros_between(start, end) / clock.SECOND
+
+
+def _progress(receipts: BatchTable, before: DataFrame) -> DataFrame:
+    """A consumer's work per partition: that of the check ``before``, plus the batches since."""
+    (counted,) = before.selectExpr("coalesce(max(last_batch), -1)").first()
+    flushes = (
+        receipts.read()
+        .where(f"batch_id > {counted}")
+        .groupBy("topic_partition", F.col("batch_id").alias("last_batch"))
+        .agg(
+            F.expr("1L AS flushes"),
+            F.expr("count(*) AS messages"),
+            _seconds("min(started_at)", "max(flushed_at)").alias("busy_seconds"),
+            F.expr("max(flushed_at) AS last_flush_at"),
+            F.expr("max(topic_offset) + 1 AS next_offset"),
+        )
+    )
+    return (
+        flushes.union(before.select(*flushes.columns))
+        .groupBy("topic_partition")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS), *(F.max(name).alias(name) for name in _LATEST))
+    )
 
 
 class LagMonitor:
@@ -46,10 +74,14 @@ class LagMonitor:
 
     def check(self) -> DataFrame:
         """Record where every consumer stands in every partition, warn of those behind, return it."""
-        number = 1 + max(self.checks.numbers(), default=0)
-        standings = (self._standing(name, table.read()) for name, table in self._receipts.items())
-        self.checks.add(reduce(DataFrame.union, standings), number)
-        recorded = self.checks.read().where(f"check_no = {number}")
+        last = max(self.checks.numbers(), default=0)
+        before = self.checks.read().where(f"check_no = {last}")
+        standings = (
+            self._standing(name, _progress(receipts, before.where(F.col("consumer") == name)))
+            for name, receipts in self._receipts.items()
+        )
+        self.checks.add(reduce(DataFrame.union, standings), last + 1)
+        recorded = self.checks.read().where(f"check_no = {last + 1}")
         behind = recorded.where("is_behind").groupBy("consumer").agg(F.sum("backlog"), F.max("lag_seconds"))
         for consumer, backlog, seconds in behind.collect():
             log.warning("%s is behind by %d messages and up to %.0f s", consumer, backlog, seconds)
@@ -60,44 +92,31 @@ class LagMonitor:
         while not shutdown.wait(interval_seconds):
             self.check()
 
-    def _standing(self, consumer: str, receipts: DataFrame) -> DataFrame:
-        progress = (
-            receipts.groupBy("topic_partition", "batch_id", "started_at", "flushed_at")
-            .agg(F.expr("count(*) AS messages"), F.expr("max(topic_offset) + 1 AS next_offset"))
-            .groupBy("topic_partition")
-            .agg(
-                F.expr("count(*) AS flushes"),
-                F.expr("max(flushed_at) AS last_flush_at"),
-                F.expr("sum(messages) AS messages"),
-                F.sum(clock.micros_between("started_at", "flushed_at")).alias("busy"),
-                F.expr("max(next_offset) AS next_offset"),
-            )
-        )
+    def _standing(self, consumer: str, progress: DataFrame) -> DataFrame:
+        # There is one position per topic partition.
+        positions = F.broadcast(progress.select("topic_partition", "next_offset"))
         unread = (
             self.topic.retained(self.spark)
-            .join(progress.select("topic_partition", "next_offset"), "topic_partition", "left")
+            .join(positions, "topic_partition", "left")
             .where("next_offset IS NULL OR topic_offset >= next_offset")
             .groupBy("topic_partition")
             .agg(
                 F.count("*").alias("backlog"),
-                clock.micros_between("min(broker_time)", "max(broker_time)").alias("lag"),
+                _seconds("min(broker_time)", "max(broker_time)").alias("lag_seconds"),
             )
         )
         return (
             progress.join(unread, "topic_partition", "full")
-            .fillna(0, ["flushes", "messages", "backlog", "lag"])
-            .withColumn("consumer", F.lit(consumer))
-            .selectExpr(
-                "current_timestamp() AS checked_at",
-                "consumer",
+            .fillna(0, [*_TOTALS, "backlog", "lag_seconds"])
+            .select(
+                F.current_timestamp().alias("checked_at"),
+                F.lit(consumer).alias("consumer"),
                 "topic_partition",
-                "flushes",
-                "last_flush_at",
-                "messages",
-                f"round(try_divide(messages * {clock.SECOND}D, busy), 2) AS messages_per_second",
-                "next_offset",
+                *_TOTALS,
+                *_LATEST,
+                F.expr("round(try_divide(messages, busy_seconds), 2) AS messages_per_second"),
                 "backlog",
-                f"lag / {clock.SECOND} AS lag_seconds",
-                f"lag_seconds > {self._max_lag_seconds} AS is_behind",
+                "lag_seconds",
+                (F.col("lag_seconds") > self._max_lag_seconds).alias("is_behind"),
             )
         )

@@ -150,7 +150,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     readings = _traffic(chance, sensors=9, quarters=96 * 9)
     readings += [reading(event_time=text, occupancy_rate=90.0) for text in ODD_TIMES]
     readings += [reading(zone=zone, sensor_id=f"Z{n}") for n, zone in enumerate(ZONES)]
-    readings += [{}, reading(sensor_id=""), reading(sensor_id=None), reading(road_id=""), reading(road_id=None)]
+    readings += [{}, *(reading(**{key: gap}) for key in ("sensor_id", "road_id") for gap in ("", None))]
     readings += [
         reading(at(seconds=1), average_speed=INFINITY, occupancy_rate=-INFINITY, road_type=None, lane=None),
         reading(at(seconds=2), vehicle_count=-4, average_speed=-3.335, occupancy_rate=140.0, zone="Ouest"),
@@ -176,12 +176,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     links += [("ROCADE-1", "R1"), ("R1", "R2"), ("R2", "U1"), ("ROCADE-1", "R3"), ("R3", "U1")]
 
     def sometime():
-        return chance.choice([None, at(days=-400), *(at(minutes=chance.randrange(0, 13000, 5)) for _ in "12345")])
+        moments = [at(minutes=chance.randrange(0, 13000, 5)) for _ in range(5)]
+        return chance.choice([None, at(days=-400), *moments])
 
     return {
         "lake_readings": readings,
         "topic_messages": [row for row in as_messages(payloads) if row["message_id"] % 97 != 96],
-        "lake_files": _lake_files(sent + [line for line in storable for _ in "12"]),
+        "lake_files": _lake_files(sent + [line for line in storable for _ in range(2)]),
         "roads": [
             {"road_id": road, "road_type": kind, "zone": zone, "length_m": length, "speed_limit": limit}
             for road, kind, zone, length, limit in [

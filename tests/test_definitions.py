@@ -9,15 +9,6 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = catalog.all_queries()
 DEFINED = [name for name in QUERIES if catalog.has_sql(name)]
 
-# Columns that a definition cannot state. Other tests look at them.
-OPEN_COLUMNS = {
-    "stream_ingest": "ingestion_time",
-    "dead_letters": "timestamp",
-    "congestion_alerts": "alert_time",
-    "publish_readings": "payload",
-    "lake_compaction": "files_after",
-}
-
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
@@ -25,7 +16,7 @@ def test_query_matches_its_definition(spark, overlapped, sample_dir, odd_dir, na
     def compare(name, tables):
         data_dir = {"sample": sample_dir, "odd": odd_dir}[tables]
         expected = run_sql(catalog.sql(name), data_dir)
-        result = QUERIES[name](spark, data_dir).drop(OPEN_COLUMNS.get(name, ""))
+        result = QUERIES[name](spark, data_dir).drop(catalog.OPEN_COLUMNS.get(name, ""))
 
         assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
         assert len(expected) > 0

@@ -68,6 +68,14 @@ def test_a_folder_tree_has_the_same_views_as_its_packed_form(spark, odd_dir, roo
         inputs.packed_lake(spark, odd_dir).unpack(str(root))
 
 
+def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, root):
+    sent = [payload(timestamp=number) for number in range(30_000)]
+    write_files(root, {f"{DAY}/zone=Nord/batch_1.json": "\r\n\n".join(sent)})
+    lines = Lake(spark, str(root)).lines().selectExpr("line", "spark_partition_id() AS task").collect()
+    assert sorted(row.line for row in lines) == sorted(sent)
+    assert len({row.task for row in lines}) > 1
+
+
 def test_single_days_are_read_without_listing_the_rest(small_lake):
     lines = small_lake.lines([date(2024, 2, 13), date(2024, 2, 14)])
     assert len(lines.inputFiles()) == 1 and lines.first().line == payload(at(days=1))
@@ -79,7 +87,7 @@ def test_landing_keeps_payloads_whole_and_errors_apart(spark, root):
     lake = Lake(spark, str(root))
     lake_upkeep.land(frame(spark, "topic_messages", as_messages(sent)), lake)
 
-    stored = {path.rpartition("/")[0]: text for path, text in files_in(root).items() if path.endswith(".json")}
+    stored = {path.rpartition("/")[0]: text for path, text in files_in(root).items()}
     assert {folder: [json.loads(line) for line in text.splitlines()] for folder, text in stored.items()} == {
         f"{DAY}/zone=Pr%C3%A9_Est": [json.loads(sent[0])],
         "_error/unknown_date": [json.loads(sent[1])],

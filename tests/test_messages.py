@@ -98,6 +98,22 @@ def test_event_keys_fall_back_on_the_arrival_time(assess):
     ]
 
 
+def test_huge_and_deep_payloads_stop_nothing(assess):
+    escapes = '\\"\n' * 200_000
+    nested = "[" * 200 + "]" * 200
+    rows = assess(
+        payload(lane=escapes),
+        payload(a=escapes, b="\U0001f6a7" * 300_000),
+        payload(deep=0).replace('"deep": 0', f'"deep": {nested}'),
+        payload(**{f"key{number}": number for number in range(20_000)}),
+        "[" * 100_000,
+        '{"zone":' * 100_000,
+        payload().replace("12,", "1" * 5000 + ","),
+    )
+    assert [row["lands"] for row in rows] == [True] * 4 + [False] * 3
+    assert rows[0]["lane"] == escapes
+
+
 def strictly_parsed(text):
     def no_constant(name):
         raise ValueError(name)

@@ -1,6 +1,7 @@
 """Held-out accuracy and freedom from leaks for the forecasts; brute force for the rest."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from roadflow.sources.scratch import materialize
 from roadflow.sources.tables import read_table
 from tests.support import assert_same_rows, at, defined, frame, numbered, reading
 
-HOUR = at(hours=1) - at()
+HOUR = timedelta(hours=1)
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +28,9 @@ def hours(sample_dir):
     return {(row["road_id"], row["hour_start"]): row for row in defined("road_hourly_series", sample_dir)}
 
 
-def held_out_pairs(hours):
+def held_out_pairs(hours, column):
     return {
-        (road, start): (row, hours[road, start - HOUR])
+        (road, start): (row[column], hours[road, start - HOUR][column])
         for (road, start), row in hours.items()
         if start >= learned.CUTOFF and (road, start - HOUR) in hours
     }
@@ -41,13 +42,13 @@ def keyed(table, *columns):
 
 def altered_from(series, moment):
     later = F.col("hour_start") >= clock.instant(moment)
-    changes = {"avg_speed": 3.0, "avg_occupancy_rate": 99.0, "avg_vehicle_count": 1.0, "congested_readings": 1}
-    return series.withColumns({name: F.when(later, new).otherwise(F.col(name)) for name, new in changes.items()})
+    new = {"avg_speed": 3.0, "avg_occupancy_rate": 99.0, "avg_vehicle_count": 1.0, "congested_readings": 1}
+    return series.withColumns({name: F.when(later, new[name]).otherwise(F.col(name)) for name in new})
 
 
 def test_speed_forecast_beats_the_last_hour(spark, sample_dir, hours):
     table = learned.speed_forecast(spark, sample_dir).toArrow().to_pandas()
-    pairs = {key: (now["avg_speed"], last["avg_speed"]) for key, (now, last) in held_out_pairs(hours).items()}
+    pairs = held_out_pairs(hours, "avg_speed")
     known = {key: pytest.approx(pair) for key, pair in pairs.items() if None not in pair}
     assert keyed(table, "actual_speed", "previous_speed") == known
     assert table.predicted_speed.between(0, 1000).all()
@@ -57,8 +58,7 @@ def test_speed_forecast_beats_the_last_hour(spark, sample_dir, hours):
 
 def test_congestion_forecast_beats_the_last_hour(spark, sample_dir, hours):
     table = learned.congestion_forecast(spark, sample_dir).toArrow().to_pandas()
-    flags = {k: (now["is_congested"], last["is_congested"]) for k, (now, last) in held_out_pairs(hours).items()}
-    assert keyed(table, "is_congested", "was_congested") == flags
+    assert keyed(table, "is_congested", "was_congested") == held_out_pairs(hours, "is_congested")
     assert table.probability.between(0, 1).all()
     error = ((table.probability - table.is_congested) ** 2).mean()
     assert error < 0.65 * (table.was_congested != table.is_congested).mean()

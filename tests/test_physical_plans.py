@@ -52,4 +52,4 @@ def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, odd_dir):
 def test_touched_partitions_are_pruned_in_the_scan(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, date string", ["date"])
     table.replace(spark.range(3).selectExpr("id", "string(id) AS date"))
-    assert re.search(r"PartitionFilters: .*date=1", plan_of(table.read(["date=1"])))
+    assert re.search(r"PartitionFilters: .*date=1", plan_of(table.read_for_update(["date=1"])))

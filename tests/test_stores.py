@@ -65,7 +65,8 @@ def test_a_stop_at_any_point_of_a_load_loses_nothing(rows, reopen, moves):
     reopen().replace(rows(*before))
     with stopping_at_move(moves):
         reopen().upsert(rows((1, 2, "a"), (4, 2, "b")), ["key"], ["version"])
-    assert content(reopen()) == (after if moves else before)
+    reopen().upsert(rows((5, 1, "a")), ["key"], ["version"])
+    assert content(reopen()) == [*(after if moves else before), (5, 1, "a")]
 
 
 def test_a_named_load_applies_once_and_can_empty_a_partition(rows, reopen):

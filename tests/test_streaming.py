@@ -1,5 +1,6 @@
 """Streams end in the same state whatever the order of messages, the batch cuts and the crashes."""
 
+import json
 import logging
 import random
 import time
@@ -18,6 +19,7 @@ from roadflow.sources.tables import stream_parquet
 from roadflow.sources.topic import FolderTopic
 from roadflow.streaming import boards, feeds
 from roadflow.streaming.consumers import Ingestor, KpiRefresher, LakeWriter
+from roadflow.streaming.job import step_together
 from roadflow.streaming.monitor import LagMonitor
 from tests.support import Stop, arrow_table, as_messages, assert_same_rows, at, defined, files_in, payload
 
@@ -181,3 +183,44 @@ def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, topic, send, cap
     ]
     assert all(row.messages_per_second > 0 for row in standing)
     assert "ingestor is behind by 3 messages" in caplog.text
+
+    ingestor.drain()
+    caught_up = monitor.check().orderBy("topic_partition").select(*columns).collect()
+    assert list(map(tuple, caught_up)) == [(2, 5, 5, 0, 0.0, False), (2, 4, 4, 0, 0.0, False)]
+
+
+def test_the_ingestor_can_pass_both_outputs_on_to_topics(spark, tmp_path, topic, send):
+    onward = [FolderTopic(str(tmp_path / name)) for name in ("validated", "errors")]
+    send(payload(vehicle_count="7"), "not JSON")
+    Ingestor(spark, topic, str(tmp_path / "job"), *onward).drain()
+    (valid,), (error,) = ([json.loads(row.payload) for row in t.retained(spark).collect()] for t in onward)
+    assert (valid["vehicle_count"], valid["day"]) == (7, 12) and valid["ingestion_time"]
+    assert (error["original_data"], error["error"]) == ("not JSON", "Validation failed")
+
+
+@pytest.mark.parametrize("seconds", [0.0, 0.3, 0.8])
+def test_a_writer_interrupted_inside_a_batch_lands_every_line_once(spark, tmp_path, topic, send, seconds):
+    lake, entered = Lake(spark, str(tmp_path / "lake")), Event()
+    sent = [payload(zone=f"Z{number % 9}", timestamp=number) for number in range(90)]
+    send(*sent)
+
+    class Watched(LakeWriter):
+        def deliver(self, assessed, batch_id):
+            entered.set()
+            super().deliver(assessed, batch_id)
+
+    query = Watched(spark, topic, str(tmp_path / "job"), lake).start()
+    assert entered.wait(120)
+    time.sleep(seconds)
+    query.stop()
+    LakeWriter(spark, topic, str(tmp_path / "job"), lake).drain()
+    assert sorted(row.line for row in lake.lines().collect()) == sorted(sent)
+
+
+def test_a_step_leaves_the_rest_of_the_topic_unread(spark, tmp_path, topic, send):
+    send(payload(), payload())
+    send(payload(), payload())
+    ingestor = Ingestor(spark, topic, str(tmp_path / "job"), batch_size=1, interval_seconds=86_400)
+    step_together(ingestor)
+    assert ingestor.totals().first().messages == 2
+    assert ingestor.drain().totals().first().messages == 4

@@ -17,7 +17,7 @@ def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir)
             groups[row["zone"], row["road_type"]].append(row["average_speed"])
 
     result = kpis.approx_speed_quantiles(spark, sample_dir).collect()
-    assert {(row.zone, row.road_type): row.readings for row in result} == {k: len(v) for k, v in groups.items()}
+    assert {row[:2]: row.readings for row in result} == {key: len(speeds) for key, speeds in groups.items()}
     for row in result:
         speeds = np.array(groups[row.zone, row.road_type])
         for name, fraction in summaries.SPEED_QUANTILES.items():
@@ -30,8 +30,12 @@ def test_active_sensors_are_counted_once_across_days(spark, odd_dir):
     for row in defined("prepare_readings", odd_dir):
         for period in (row["date"], "all") if row["date"] else ():
             groups[row["zone"], period].append(row)
+
+    def distinct(rows, name):
+        return len({row[name] for row in rows if row[name]})
+
     expected = {
-        key: (len(rows), *(len({row[name] for row in rows if row[name]}) for name in ("sensor_id", "road_id")))
+        key: (len(rows), distinct(rows, "sensor_id"), distinct(rows, "road_id"))
         for key, rows in groups.items()
     }
     assert {row[:2]: row[2:] for row in kpis.approx_active_sensors(spark, odd_dir).collect()} == expected
