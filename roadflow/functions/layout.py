@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The folder of a day and zone, and the service folders beside the dated ones.
-DATED_FOLDER = "year=%s/month=%s/day=%s/zone=%s/"
+DAY_FOLDER = "year=%s/month=%s/day=%s/"
+DATED_FOLDER = DAY_FOLDER + "zone=%s/"
 ERROR_FOLDER = "_error/unknown_date/"
 ARCHIVE_FOLDER = "_archive/"
 TEMPORARY_FOLDER = "_tmp/"

@@ -57,11 +57,7 @@ class Lake:
 
     def lines(self, days: Sequence[date] | None = None) -> DataFrame:
         """The lines of the whole live lake, or of the folders of some days only."""
-        # Service folders are not descended into, so a large archive does not slow the listing.
-        patterns = ["[!_]*", "_" + "*/" * layout.SCAN_DEPTH + "*" + layout.DATA_SUFFIX]
-        if days is not None:
-            patterns = [layout.DATED_FOLDER % (*day.isoformat().split("-"), "*") for day in days]
-        paths = list(filter(self._files.matches_any, (f"{self.root}/{p}" for p in patterns)))
+        paths = self._scan_roots(days)
         if not paths:
             return no_rows(self.spark, "file_path string, line string")
 
@@ -181,6 +177,15 @@ class Lake:
         system, base = arrow_fs.FileSystem.from_uri(address)
         return arrow_fs.SubTreeFileSystem(base, system)
 
+    def _scan_roots(self, days: Sequence[date] | None) -> list[str]:
+        if days is not None:
+            folders = (layout.DAY_FOLDER % tuple(day.isoformat().split("-")) for day in days)
+            return list(filter(self._files.exists, (f"{self.root}/{folder}" for folder in folders)))
+        roots = [f"{self.root}/{name}" for name in self._files.children(self.root)]
+        # Service folders are only searched down to scan depth, so a large archive costs nothing.
+        strays = f"{self.root}/_{'*/' * layout.SCAN_DEPTH}*{layout.DATA_SUFFIX}"
+        return [*roots, strays] if self._files.matches_any(strays) else roots
+
     def _journal(self, writer: str) -> Journal:
         return Journal(self._files, f"{self.root}/{layout.TEMPORARY_FOLDER}_{writer}", self._publish)
 
