@@ -11,12 +11,12 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow import scratch
 from roadflow.jobs import kpi_run, lake_upkeep, merges, replays
 from roadflow.operators import lake_audit
 from roadflow.plans import catalog
 from roadflow.schemas import TABLES
 from roadflow.session import open_session
-from roadflow.sources import scratch
 from roadflow.sources.kpi_store import KpiHistory, KpiStore
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.tables import stream_parquet

@@ -4,9 +4,6 @@ They go through the session's Hadoop file system, so they reach whatever storage
 streaming checkpoints, they rely on renames being atomic, as on HDFS, ABFS and POSIX file systems.
 """
 
-from collections.abc import Callable
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
 
@@ -56,41 +53,3 @@ class FileSystem:
     def remove_own(self, path: str) -> None:
         """Delete a folder. Only for folders that the caller itself made in the current run."""
         self._system.delete(self._path(path), True)
-
-
-class Journal:
-    """Makes a write to several folders happen exactly once, wherever the job is stopped.
-
-    Spark writes a load into a draft folder, and one rename makes the draft *ready*. ``publish`` then
-    moves the contents to their place. If it is cut short, the next use calls it again on what is
-    left. A load's name is remembered, so a replayed micro-batch is not written twice.
-    """
-
-    def __init__(self, files: FileSystem, folder: str, publish: Callable[[str, str], None]) -> None:
-        self._files = files
-        self._folder = folder
-        self._publish = publish
-
-    def recover(self) -> None:
-        """Finish publishing any load that an earlier run left ready."""
-        for load in self._files.children(f"{self._folder}/ready"):
-            self._finish(load)
-            self._files.move(f"{self._folder}/ready/{load}", f"{self._folder}/done/{load}/recovered")
-
-    def is_done(self, load: str) -> bool:
-        self.recover()
-        return self._files.exists(f"{self._folder}/done/{load}")
-
-    def apply(self, load: str, write: Callable[[str], None]) -> None:
-        """Call ``write`` with a new folder and publish the result, unless ``load`` is done."""
-        if self.is_done(load):
-            return
-        draft, ready = f"{self._folder}/draft-{uuid4().hex}", f"{self._folder}/ready/{load}"
-        write(draft)
-        self._files.move(draft, ready)
-        self._finish(load)
-        self._files.remove_own(ready)
-
-    def _finish(self, load: str) -> None:
-        self._publish(f"{self._folder}/ready/{load}", load)
-        self._files.make_folder(f"{self._folder}/done/{load}")

@@ -8,6 +8,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadflow.functions.choices import first_match
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 QUARTER = 15 * MINUTE
@@ -98,5 +100,5 @@ def is_weekend(time: str) -> Column:
 
 def time_period(hour: str) -> Column:
     """The label of the period of the day that an hour belongs to."""
-    labels = [F.when(F.col(hour).between(*hours), label) for label, hours in TIME_PERIODS.items()]
-    return F.coalesce(*labels, F.lit(OTHER_PERIOD))
+    periods = ((F.col(hour).between(*hours), label) for label, hours in TIME_PERIODS.items())
+    return first_match(periods, OTHER_PERIOD)

@@ -6,6 +6,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadflow.functions.choices import first_match
+from roadflow.functions.numbers import is_finite
+
 OTHER_ROADS = "other"
 
 # Per road class, worst grade first: (occupancy above, in percent; or speed below, in km/h).
@@ -28,22 +31,16 @@ def road_class(road_type: Column) -> Column:
 
 
 def congestion_grade(occupancy: Column, speed: Column, road_type: Column) -> Column:
-    """The worst grade whose limits are strictly passed; null if either measure is null."""
+    """The worst grade whose limits are strictly passed; null unless both measures are finite."""
 
     def ladder(limits: Mapping[str, tuple[int, int]]) -> Column:
-        steps = [
-            F.when((occupancy > fuller) | (speed < slower), grade)
-            for grade, (fuller, slower) in limits.items()
-        ]
-        return F.coalesce(*steps, F.lit(GRADES[0]))
+        steps = (((occupancy > above) | (speed < below), grade) for grade, (above, below) in limits.items())
+        return first_match(steps, GRADES[0])
 
-    by_class = [
-        F.when(road_type == name, ladder(limits))
-        for name, limits in GRADE_LIMITS.items()
-        if name != OTHER_ROADS
-    ]
-    grade = F.coalesce(*by_class, ladder(GRADE_LIMITS[OTHER_ROADS]))
-    return F.when(occupancy.isNotNull() & speed.isNotNull(), grade)
+    ladders = {name: ladder(limits) for name, limits in GRADE_LIMITS.items()}
+    fallback = ladders.pop(OTHER_ROADS)
+    grade = first_match(((road_type == name, steps) for name, steps in ladders.items()), fallback)
+    return F.when(is_finite(occupancy) & is_finite(speed), grade)
 
 
 @cache
@@ -59,5 +56,5 @@ def is_congested(grade: str) -> Column:
 
 def severity(mean_occupancy: str) -> Column:
     """The severity label of a hotspot."""
-    steps = [F.when(F.col(mean_occupancy) > above, name) for name, above in SEVERITY_LIMITS.items()]
-    return F.coalesce(*steps, F.lit(MODERATE))
+    steps = ((F.col(mean_occupancy) > above, name) for name, above in SEVERITY_LIMITS.items())
+    return first_match(steps, MODERATE)

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 BILLION = 1e9
 
 
+def is_finite(value: Column) -> Column:
+    """False for the infinities and for NaN, which Spark sorts above them."""
+    return F.abs(value) < float("inf")
+
+
 def finite(value: Column) -> Column:
     """The value, or null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(is_finite(value), value)
 
 
 def billionths(measure: str) -> Column:

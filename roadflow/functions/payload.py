@@ -11,27 +11,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadflow.functions.numbers import finite
-from roadflow.schemas import READING_TYPES, ddl
+from roadflow.schemas import MEASURES, READING_TYPES, ddl
 
 NUMERIC_TYPES = {name: kind for name, kind in READING_TYPES.items() if kind != "string"}
 
 _INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
+# Standard JSON that is sure to fit a column type. Quantifiers are possessive, so that matching takes
+# one pass and no stack, however long a value is.
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_USUAL_VALUES = {
+    "string": rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"',
+    "int": r"(?:0|[1-9]\d{0,8}+)",
+    "bigint": r"(?:0|[1-9]\d{0,17}+)",
+    "double": r"(?:0|[1-9]\d{0,8}+)(?:\.\d{1,20}+)?+",
+}
+
+# The keys whose JSON type matters beyond their value, with the variant types that are proper for them.
+_PROPER_TYPES = {
+    **dict.fromkeys(("sensor_id", "zone"), "^STRING"),
+    **dict.fromkeys(MEASURES, "^(?:BIGINT|DECIMAL|DOUBLE|BOOLEAN)"),
+}
+
 
 def _usual_layout() -> str:
-    """The ten keys in wire order with values that fit; the lane and one more key are optional."""
-    characters = r'[^"\\\x00-\x1f]*+'
-    values = {
-        "string": rf'"{characters}(?:\\(?:u\p{{XDigit}}{{4}}|["\\/bfnrt]){characters})*+"',
-        "int": r"(?:0|[1-9]\d{0,8}+)",
-        "bigint": r"(?:0|[1-9]\d{0,17}+)",
-        "double": r"(?:0|[1-9]\d{0,8}+)(?:\.\d{1,20}+)?+",
-    }
-    first, *others = (f'"{name}": ?+{values[kind]}' for name, kind in READING_TYPES.items())
+    """A pattern for the ten keys in wire order; the lane, and one more key at the end, are optional."""
+    first, *others = (f'"{name}": ?+{_USUAL_VALUES[kind]}' for name, kind in READING_TYPES.items())
     members = (f"(?:, ?+{text})?+" if text.startswith('"lane"') else f", ?+{text}" for text in others)
-    known = "|".join(READING_TYPES)
-    extra = rf'(?:, ?+"(?!(?:{known})")\w++": ?+(?:{values["string"]}|{values["double"]}))?+'
+    new_key = rf'"(?!(?:{"|".join(READING_TYPES)})")\w++"'
+    extra = f"(?:, ?+{new_key}: ?+(?:{_USUAL_VALUES['string']}|{_USUAL_VALUES['double']}))?+"
     return rf"\A\{{{first}{''.join(members)}{extra}\}}\z"
 
 
@@ -111,27 +120,26 @@ def examined(text: Column) -> Column:
 
     * ``status``: see :func:`status`;
     * ``absent``: the reading keys that the payload lacks;
-    * ``non_text``: its keys whose value is no string;
-    * ``non_numeric``: its keys whose value is neither a number nor a boolean;
+    * ``mistyped``: a sensor or zone that is no string, and measures that are no number or boolean;
     * the four numeric fields after conversion, null where that is impossible.
     """
 
-    def describe(tree: Column, members: Column) -> Column:
-        def keys_other_than(kinds: str) -> Column:
-            return F.map_keys(F.map_filter(members, lambda _, v: ~F.schema_of_variant(v).rlike(kinds)))
+    def describe(tree: Column) -> Column:
+        def member(name: str) -> Column:
+            return F.try_variant_get(tree, f"$.{name}", "variant")
 
+        mistyped = (
+            F.when(~F.schema_of_variant(member(name)).rlike(proper), name)
+            for name, proper in _PROPER_TYPES.items()
+        )
         return F.struct(
             status(text, tree).alias("status"),
-            F.array_except(F.lit(list(READING_TYPES)), F.map_keys(members)).alias("absent"),
-            keys_other_than("^STRING").alias("non_text"),
-            keys_other_than("^(?:BIGINT|DECIMAL|DOUBLE|BOOLEAN)").alias("non_numeric"),
-            *(_converted(members[name], kind).alias(name) for name, kind in NUMERIC_TYPES.items()),
+            F.array_except(F.lit(list(READING_TYPES)), F.json_object_keys(text)).alias("absent"),
+            F.array_compact(F.array(*mistyped)).alias("mistyped"),
+            *(_converted(member(name), kind).alias(name) for name, kind in NUMERIC_TYPES.items()),
         )
 
-    def opened(tree: Column) -> Column:
-        return _bind(tree.try_cast("map<string, variant>"), lambda members: describe(tree, members))
-
-    return _bind(standard_json(text), opened)
+    return _bind(standard_json(text), describe)
 
 
 def stored_fields(line: Column, sent: Column) -> Column:
@@ -149,7 +157,7 @@ def stored_fields(line: Column, sent: Column) -> Column:
 
 def single_line(text: Column) -> Column:
     """Valid JSON on one line. Raw line breaks only occur between tokens, so no value changes."""
-    return F.trim(F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
+    return F.trim(F.regexp_replace(text, r"[\r\n]", " "))
 
 
 def as_payload(*columns: Column | str) -> Column:

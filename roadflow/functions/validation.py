@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadflow.functions.choices import first_match
+
 # Values and inclusive ranges that the strict rules accept.
 ROAD_TYPES = ("autoroute", "boulevard", "avenue", "rue")
 STRICT_RANGES = {"vehicle_count": (0, 500), "average_speed": (0, 200), "occupancy_rate": (0, 100)}
@@ -30,7 +32,7 @@ STORAGE_RANGES = {"vehicle_count": (0, 1000), "average_speed": (0, 300), "occupa
 
 def first_broken(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule that is false or null; null if all hold."""
-    return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()))
+    return first_match((~holds.eqNullSafe(True), name) for name, holds in rules.items())
 
 
 @cache
@@ -61,7 +63,7 @@ def storage_reason() -> Column:
         {
             "decode": F.col("status") == "object",
             "missing_key": ~F.arrays_overlap("absent", F.lit(list(STORAGE_KEYS))),
-            "not_number": ~F.arrays_overlap("non_numeric", F.lit(list(STORAGE_RANGES))),
+            "not_number": ~F.arrays_overlap("mistyped", F.lit(list(STORAGE_RANGES))),
             "out_of_range": reduce(and_, in_range),
             "event_time": F.col("event_timestamp").isNotNull(),
         }

@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 from roadflow.operators import kpis
 from roadflow.operators.readings import prepare
+from roadflow.scratch import materialize
 from roadflow.sources.kpi_store import KpiStore
 from roadflow.sources.lake import Lake, typed_readings
-from roadflow.sources.scratch import materialize
 from roadflow.sources.stores import partition_names
 from roadflow.sources.topic import Topic
 from roadflow.streaming.consumers import LakeWriter

@@ -10,7 +10,7 @@ from roadflow.operators import messages
 from roadflow.operators.common import latest
 from roadflow.operators.readings import REPORTED, deduplicate
 from roadflow.schemas import READING_TYPES, ddl
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 from roadflow.sources.stores import PartitionedTable
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from roadflow.functions.payload import wire_payload
 from roadflow.operators import messages
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 from roadflow.sources.stores import BatchTable
 from roadflow.sources.topic import Topic
 

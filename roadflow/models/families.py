@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import checkpoint, materialize
+from roadflow.scratch import checkpoint, materialize
 
 _SEEDS = range(10)
 

@@ -8,7 +8,7 @@ from roadflow.operators.readings import attributable, deduplicate
 from roadflow.operators.sensors import REPORTING_INTERVAL, with_installation
 from roadflow.operators.sequences import running_totals, with_previous
 from roadflow.schemas import MEASURES
-from roadflow.sources.scratch import checkpoint, materialize
+from roadflow.scratch import checkpoint, materialize
 
 SYMPTOMS = {
     "missing_values": "share of readings that lack a measure",

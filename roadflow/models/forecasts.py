@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock
 from roadflow.models.history import with_history
 from roadflow.models.linear import fit
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 # How many hours of a road's own evidence the network's daily shape is worth.
 _NETWORK_PRIOR = 0.5

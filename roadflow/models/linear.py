@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import checkpoint
+from roadflow.scratch import checkpoint
 
 _RIDGE = 1e-4
 _BOUND = 1000

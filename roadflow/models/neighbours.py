@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import checkpoint, materialize
+from roadflow.scratch import checkpoint, materialize
 
 MAX_CELLS = 1024
 TILE = 2048

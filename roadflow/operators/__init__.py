@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They neither open nor publish tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They neither open nor publish tables. Most are lazy; those that need an intermediate result more than
+once, or iterate, compute it when called and keep it in :mod:`roadflow.scratch`.
+"""

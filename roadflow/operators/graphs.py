@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import checkpoint, materialize
+from roadflow.scratch import checkpoint, materialize
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame, limit: float | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from roadflow.functions.numbers import percentage
 from roadflow.operators.messages import classify
 from roadflow.operators.sequences import running_totals
 from roadflow.schemas import READING_TYPES
-from roadflow.sources.scratch import checkpoint, materialize
+from roadflow.scratch import checkpoint, materialize
 
 AUDIT_BATCH_SIZE = 100
 _BATCHES_PER_BLOCK = 10_000

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, grading
-from roadflow.functions.numbers import billionths, finite, mean_of_billionths, percentage, two_places
-from roadflow.operators.readings import with_grade
+from roadflow.functions.numbers import billionths, mean_of_billionths, percentage, two_places
+from roadflow.operators.readings import with_finite_measures, with_grade
 
 ROAD_KEYS = ("road_id", "road_type", "zone")
 _COUNTERS = (
@@ -206,8 +206,7 @@ def road_summary(tallies: DataFrame) -> DataFrame:
 
 def zone_snapshot(readings: DataFrame) -> DataFrame:
     """Each zone over all its readings, with :data:`SNAPSHOT_DEFAULTS` filled in before grading."""
-    measures = {name: finite(F.col(name)) for name in ("average_speed", "occupancy_rate")}
-    filled = readings.withColumns(measures).fillna(SNAPSHOT_DEFAULTS)
+    filled = with_finite_measures(readings).fillna(SNAPSHOT_DEFAULTS)
     roads = tally(with_grade(filled)).groupBy("zone", "road_id").agg(*_sums())
     return (
         roads.groupBy("zone")

@@ -45,8 +45,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Adds ``status`` and, for objects, the ten reading fields, with numbers sent as text converted
     and the default lane filled in, and ``event_timestamp``. What conversion hides is kept in
-    ``sent_count``, the count before truncation, and in the key lists ``absent``, ``non_text`` and
-    ``non_numeric``, which are empty for a payload that has every field with its proper type.
+    ``sent_count``, the count before truncation, and in the key lists ``absent`` and ``mistyped``;
+    see :func:`roadflow.functions.payload.examined`.
     """
     fields = {name: f"sent.{name}" for name in READING_FIELDS}
     fields["lane"] = f"coalesce(sent.lane, '{validation.DEFAULT_LANE}')"
@@ -55,21 +55,21 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumns(_parsers()).withColumn(
         "sent", F.expr("if(unusual.status <> 'object', NULL, sent)")
     )
-    decoded = evaluated_once(parsed, "sent", "unusual").selectExpr(
+    decoded = parsed.selectExpr(
         *messages.columns,
         "coalesce(unusual.status, 'object') AS status",
         *(f"{value} AS {name}" for name, value in fields.items()),
         "coalesce(sent.vehicle_count, unusual.vehicle_count) AS sent_count",
         "coalesce(unusual.absent, array()) AS absent",
-        "coalesce(unusual.non_text, array()) AS non_text",
-        "coalesce(unusual.non_numeric, array()) AS non_numeric",
+        "coalesce(unusual.mistyped, array()) AS mistyped",
     )
-    return with_event_timestamp(decoded)
+    added = decoded.columns[len(messages.columns) :]
+    return with_event_timestamp(evaluated_once(decoded, *added))
 
 
 @cache
 def _folder() -> Column:
-    routable = F.col("event_timestamp").isNotNull() & ~F.array_contains("non_text", "zone")
+    routable = F.col("event_timestamp").isNotNull() & ~F.array_contains("mistyped", "zone")
     dated = layout.dated_folder(F.col("event_time"), F.col("zone"))
     return F.when(routable, dated).otherwise(layout.ERROR_FOLDER)
 
@@ -143,7 +143,7 @@ def with_event_key(assessed: DataFrame) -> DataFrame:
     message with an unusable sensor or timestamp is keyed by its arrival time alone.
     """
     arrival = F.unix_millis("broker_time")
-    sensor = F.when(~F.array_contains("non_text", "sensor_id"), F.translate("sensor_id", "/", "_"))
+    sensor = F.when(~F.array_contains("mistyped", "sensor_id"), F.translate("sensor_id", "/", "_"))
     millis = F.when(F.array_contains("absent", "timestamp"), arrival).otherwise(F.col("timestamp"))
     stem = F.coalesce(
         F.concat(sensor, F.lit("_"), millis), F.concat(F.lit(f"{layout.UNKNOWN}_"), arrival)

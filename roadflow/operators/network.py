@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.operators import graphs
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 
 def clean_links(road_links: DataFrame) -> DataFrame:

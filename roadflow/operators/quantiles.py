@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 _BANDS_PER_DOUBLING = 8
 

@@ -34,13 +34,15 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_finite_measures(rows: DataFrame) -> DataFrame:
+    """Replace speeds and occupancies that are NaN or infinite by null."""
+    return rows.withColumns({name: finite(F.col(name)) for name in ("average_speed", "occupancy_rate")})
+
+
 def with_grade(rows: DataFrame) -> DataFrame:
-    """Null the non-finite measures, then add ``congestion_level`` and ``is_congested``."""
-    return (
-        rows.withColumns({name: finite(F.col(name)) for name in ("average_speed", "occupancy_rate")})
-        .withColumn("congestion_level", grading.reading_grade())
-        .withColumn("is_congested", grading.is_congested("congestion_level"))
-    )
+    """Add ``congestion_level`` and ``is_congested``, and null the non-finite measures."""
+    graded = with_finite_measures(rows.withColumn("congestion_level", grading.reading_grade()))
+    return graded.withColumn("is_congested", grading.is_congested("congestion_level"))
 
 
 def prepare(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from roadflow.functions import clock
 from roadflow.functions.numbers import billionths, mean_of_billionths
 from roadflow.functions.validation import DEFAULT_LANE
 from roadflow.operators.quantiles import exact_percentiles, histogram
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 # What makes one reading comparable with another.
 SITUATION = ("road_id", "is_weekend", "hour_of_day")

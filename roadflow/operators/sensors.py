@@ -12,7 +12,7 @@ from roadflow.functions import clock
 from roadflow.operators.quantiles import exact_percentiles, histogram
 from roadflow.operators.sequences import as_of, runs, with_previous
 from roadflow.schemas import MEASURES
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 REPORTING_INTERVAL = clock.QUARTER
 

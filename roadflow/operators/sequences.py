@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 
 SLICE = 6 * clock.HOUR
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.sources.scratch import checkpoint
+from roadflow.scratch import checkpoint
 
 SPEED_QUANTILES = {"p15_speed": 0.15, "p50_speed": 0.5, "p85_speed": 0.85, "p95_speed": 0.95}
 ACTIVITY = "zone string, date string, readings bigint, sensors binary, roads binary"

@@ -7,7 +7,7 @@ from roadflow.jobs import replays
 from roadflow.operators import ingest_stats, messages
 from roadflow.plans import inputs
 from roadflow.schemas import READING, READING_FIELDS
-from roadflow.sources.scratch import new_folder
+from roadflow.scratch import new_folder
 from roadflow.sources.tables import read_table
 from roadflow.sources.topic import FolderTopic
 from roadflow.streaming.consumers import Ingestor

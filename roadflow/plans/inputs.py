@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import kpis, messages, network, readings, roads
+from roadflow.scratch import new_folder
 from roadflow.sources.lake import Lake, PackedLake
-from roadflow.sources.scratch import new_folder
 from roadflow.sources.tables import read_table, spread_if_small, table_path
 from roadflow.sources.topic import FolderTopic
 

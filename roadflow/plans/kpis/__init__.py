@@ -10,9 +10,9 @@ from roadflow.functions import clock
 from roadflow.jobs.kpi_run import PREVIEW_ROWS, run_kpi_job, run_topic_to_kpis
 from roadflow.operators import kpis, lateness, readings, summaries
 from roadflow.plans import inputs
+from roadflow.scratch import new_folder
 from roadflow.sources.kpi_store import KpiHistory, KpiStore
 from roadflow.sources.lake import Lake
-from roadflow.sources.scratch import new_folder
 from roadflow.sources.stores import PartitionedTable
 from roadflow.sources.tables import table_path
 from roadflow.sources.topic import FolderTopic, replay

@@ -11,8 +11,8 @@ from roadflow.jobs.merges import KeyedMessages, ReadingHistory
 from roadflow.operators import lake_audit
 from roadflow.plans import inputs
 from roadflow.schemas import READING_FIELDS
+from roadflow.scratch import new_folder
 from roadflow.sources.lake import Lake, PackedLake, typed_readings
-from roadflow.sources.scratch import new_folder
 from roadflow.sources.tables import read_table
 from roadflow.sources.topic import instalments
 from roadflow.streaming.consumers import LakeWriter

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadflow.operators.ingest_stats import positions
 from roadflow.plans import inputs
 from roadflow.schemas import TABLES
+from roadflow.scratch import new_folder
 from roadflow.sources.lake import Lake
-from roadflow.sources.scratch import new_folder
 from roadflow.sources.tables import stream_parquet, table_path
 from roadflow.sources.topic import FolderTopic, instalments, replay
 from roadflow.streaming import boards, feeds

@@ -1 +1 @@
-"""Where data lives: the message topic, the JSON lake, Parquet tables and scratch space."""
+"""Where data lives: the message topic, the JSON lake and Parquet tables."""

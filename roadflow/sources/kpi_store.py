@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.filesystem import FileSystem
 from roadflow.operators.kpis import latest_versions
 from roadflow.schemas import column_names
 from roadflow.session import side_by_side
-from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable, PartitionedTable
 from roadflow.sources.tables import no_rows
 

@@ -14,9 +14,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.filesystem import FileSystem
 from roadflow.functions import layout, payload
 from roadflow.operators.common import evaluated_once
-from roadflow.sources.filesystem import FileSystem, Journal
+from roadflow.sources.journal import Journal
 from roadflow.sources.tables import no_rows
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,12 +30,16 @@ _NESTED, _FLAT = "/=%", ";@,"
 _WHOLE_FILE_BYTES = 4 * 2**20
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_path", r"explode(split(replace(content, '\r\n', '\n'), '\n')) AS line")
+def _cut_at_line_feeds(files: DataFrame) -> DataFrame:
+    # The added CRLF ends the last line, which therefore keeps a CR of its own.
+    return files.selectExpr("file_path", r"explode(split(content || '\r\n', '\n')) AS value")
 
 
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(F.btrim("line", F.lit(" \t")) != "")
+def _as_lines(pieces: DataFrame) -> DataFrame:
+    """Drop the CR of each CRLF, and the lines of only spaces and tabs."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    filled = r"startswith(line, '{') OR btrim(line, ' \t') <> ''"
+    return pieces.selectExpr("file_path", f"{line} AS line").where(filled)
 
 
 def typed_readings(lines: DataFrame) -> DataFrame:
@@ -75,10 +80,8 @@ class Lake:
             )
 
         small = scan("binaryFile", "<=").select(file_path, F.col("content").cast("string"))
-        large = scan("text", ">", lineSep="\n").select(
-            file_path, F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-        )
-        return _non_blank(_split_lines(small).union(large))
+        large = scan("text", ">", lineSep="\n").select(file_path, "value")
+        return _as_lines(_cut_at_line_feeds(small).union(large))
 
     def files(self) -> DataFrame:
         """Every file, hidden and empty ones too, with its ``stored_path``.
@@ -215,7 +218,7 @@ class PackedLake:
         )
 
     def lines(self) -> DataFrame:
-        return _non_blank(_split_lines(self.table.where(layout.is_scanned("file_path"))))
+        return _as_lines(_cut_at_line_feeds(self.table.where(layout.is_scanned("file_path"))))
 
     def unpack(self, root: str) -> Lake:
         """Write every file into the new folder ``root``, on the executors."""

@@ -6,9 +6,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.filesystem import FileSystem
 from roadflow.operators.common import latest
 from roadflow.schemas import column_names
-from roadflow.sources.filesystem import FileSystem, Journal
+from roadflow.sources.journal import Journal
 from roadflow.sources.tables import no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

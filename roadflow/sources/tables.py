@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.filesystem import FileSystem
 from roadflow.schemas import TABLES
-from roadflow.sources.filesystem import FileSystem
 
 # Spark gives a scan task at least this many bytes; JSON text is worth a task at far fewer.
 _SMALLEST_SPLIT = 4 * 2**20

@@ -8,8 +8,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.filesystem import FileSystem
 from roadflow.schemas import MESSAGE
-from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.tables import spread_if_small, stream_parquet
 
 DEFAULT_TOPIC = "traffic-events"

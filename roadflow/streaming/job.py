@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.filesystem import FileSystem
 from roadflow.operators.messages import assess
-from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable
 from roadflow.sources.topic import Topic
 

@@ -16,6 +16,7 @@ def spark():
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time and a half-hour offset: no result may depend on it.

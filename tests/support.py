@@ -15,9 +15,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from roadflow.filesystem import FileSystem
 from roadflow.plans import catalog
 from roadflow.schemas import TABLES
-from roadflow.sources.filesystem import FileSystem
 
 MONDAY = datetime(2024, 2, 12, tzinfo=UTC)
 ABSENT = object()

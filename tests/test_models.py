@@ -11,7 +11,7 @@ from roadflow.functions import clock
 from roadflow.models import families, faults, forecasts, neighbours
 from roadflow.operators.incidents import incident_periods
 from roadflow.plans import inputs, learned
-from roadflow.sources.scratch import materialize
+from roadflow.scratch import materialize
 from roadflow.sources.tables import read_table
 from tests.support import assert_same_rows, at, defined, frame, numbered, reading
 

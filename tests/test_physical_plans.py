@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from roadflow.operators import messages
 from roadflow.plans import catalog, inputs
 from roadflow.sources.stores import PartitionedTable
 
@@ -36,6 +37,16 @@ def test_filters_do_not_repeat_the_parsing(spark, odd_dir):
     assert plan.count("from_json") == plan.count("parseJson") == plan.count("0001-01-01T") == 1
 
 
+def test_generated_code_stays_short_enough_to_be_compiled(spark, odd_dir, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which halves the throughput.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    messages.alerts(messages.valid_readings(inputs.raw_messages(session, odd_dir))).explain("codegen")
+    messages.with_event_key(inputs.assessed(session, odd_dir).where("lands")).explain("codegen")
+    QUERIES["congestion_hotspots"](session, odd_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_deduplication_reads_only_what_is_used_and_filters_in_the_scan(spark, odd_dir):
     plan = plan_of(QUERIES["peak_hours"](spark, odd_dir))
     assert re.findall("ReadSchema: (.*)", plan) == [

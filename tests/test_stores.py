@@ -4,11 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from roadflow import scratch
+from roadflow.filesystem import FileSystem
 from roadflow.jobs import replays
 from roadflow.operators.messages import valid_readings
 from roadflow.schemas import MESSAGE, READING_FIELDS
-from roadflow.sources import scratch
-from roadflow.sources.filesystem import FileSystem
 from roadflow.sources.stores import BatchTable, PartitionedTable
 from roadflow.sources.topic import FolderTopic, KafkaTopic, instalments, open_topic
 from tests.support import (
