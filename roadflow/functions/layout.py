@@ -90,7 +90,12 @@ def stored_path(path: Column | str) -> Column:
     return F.when(3 * F.octet_length(path) < _LONGEST_NAME, text).otherwise(shortened)
 
 
+def stored_file_path(path: Column | str) -> Column:
+    """:func:`stored_path` of a file, whose own name may be empty, as in an object store's folder markers."""
+    return F.regexp_replace(stored_path(path), r"(?<![^/])\z", "%")
+
+
 def plain_path(stored: Column) -> Column:
     """Undo :func:`stored_path`. Paths that another tool wrote unencoded are returned as they are."""
-    text = F.regexp_replace(_replaced(stored, ("+", "%2B")), r"(?<![^/])%/", "/")
+    text = F.regexp_replace(_replaced(stored, ("+", "%2B")), r"(?<![^/])%(?![^/])", "")
     return F.coalesce(F.try_url_decode(text), stored)

@@ -5,25 +5,28 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.operators.readings import attributable, deduplicate
-from roadflow.operators.sensors import REPORTING_INTERVAL, with_installation
+from roadflow.operators.roads import NORMAL_MAD
+from roadflow.operators.sensors import CLOCK_TOLERANCE_MS, REPORTING_INTERVAL, with_installation
 from roadflow.operators.sequences import running_totals, with_previous
 from roadflow.schemas import MEASURES
 from roadflow.scratch import checkpoint, materialize
 
+# Each symptom, with the spread that is taken as normal even in a fleet that shows none.
 SYMPTOMS = {
-    "missing_values": "share of readings that lack a measure",
-    "frozen_values": "share of readings that repeat the one before although vehicles passed",
-    "silence": "share of due readings that never came while it stayed on one road",
-    "clock_error": "share of readings whose two clocks are more than five seconds apart",
-    "misregistered": "share of readings that disagree with the installation log",
-    "speed_bias": "mean log ratio of its speed to the same road's other sensors, given its lane",
-    "occupancy_bias": "the same for occupancy",
+    "missing_values": 0.02,  # share of readings that lack a measure
+    "frozen_values": 0.02,  # share that repeat the one before although vehicles passed
+    "silence": 0.05,  # share of due readings that never came while the sensor stayed on one road
+    "clock_error": 0.1,  # share whose two clocks disagree
+    "misregistered": 0.1,  # share that disagree with the installation log
+    "speed_bias": 0.03,  # mean log ratio of its speed to the road's other sensors, given its lane
+    "occupancy_bias": 0.05,  # the same for occupancy
 }
 
 # Rates are diluted by this many sound readings, so a short record cannot top the list by chance.
 _BENEFIT_OF_DOUBT = 20
-# A fleet that is nearly perfect in some respect still gets this much normal spread in it.
-_LEAST_SPREAD = 0.02
+# A longer gap is put down to a reset clock or a new mounting, not to an outage.
+_LONGEST_OUTAGE = 30 * clock.DAY
+_NOTABLE_EXCESS = 3.5
 
 
 def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
@@ -37,23 +40,21 @@ def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
 
     incomplete = " OR ".join(f"{name} IS NULL" for name in MEASURES)
     repeated = " AND ".join(f"{name} = previous.{name}" for name in MEASURES)
-    intervals = clock.micros_between("previous.event_timestamp", "event_timestamp") / REPORTING_INTERVAL
+    outage = f"previous.road_id = road_id AND gap BETWEEN {REPORTING_INTERVAL} AND {_LONGEST_OUTAGE}"
+    missed = f"sum(if({outage}, rint(gap / {REPORTING_INTERVAL}) - 1, 0))"
     continuity = (
         with_previous(current.drop("lane"), "sensor_id", "event_timestamp")
-        .withColumn("missed", F.when(F.expr("previous.road_id = road_id"), F.rint(intervals) - 1))
+        .withColumn("gap", clock.micros_between("previous.event_timestamp", "event_timestamp"))
         .groupBy("sensor_id")
         .agg(
             F.expr("count(*) AS readings"),
             F.expr(f"{rate(incomplete)} AS missing_values"),
             F.expr(f"{rate(f'vehicle_count > 0 AND {repeated}')} AS frozen_values"),
-            F.expr("1 - count(*) / (count(*) + sum(greatest(missed, 0))) AS silence"),
+            F.expr(f"{missed} / (count(*) + {missed}) AS silence"),
         )
     )
-    clocks = (
-        attributable(readings)
-        .groupBy("sensor_id")
-        .agg(F.expr(f"{rate('abs(double(timestamp) - unix_millis(event_timestamp)) > 5000')} AS clock_error"))
-    )
+    skewed = f"abs(double(timestamp) - unix_millis(event_timestamp)) > {CLOCK_TOLERANCE_MS}"
+    clocks = attributable(readings).groupBy("sensor_id").agg(F.expr(f"{rate(skewed)} AS clock_error"))
     register = (
         with_installation(current.drop(*MEASURES), installs)
         .groupBy("sensor_id")
@@ -97,27 +98,28 @@ def _biases(current: DataFrame) -> DataFrame:
 def rank_faults(sensors: DataFrame) -> DataFrame:
     """Rank the result of :func:`symptoms`, the most suspect sensor first.
 
-    Normal is learned from the fleet: the median of each symptom, and the distance from there to its
-    90th percentile as the unit. ``fault_score`` is the length of a sensor's vector of excesses over
-    normal, and ``main_symptom`` the greatest of them, if it exceeds one unit.
+    Normal is learned from the fleet: the median of each symptom, and a standard deviation estimated
+    from its upper quartile, so that up to a quarter of the sensors may share a fault. ``fault_score``
+    is the length of a sensor's vector of excesses over normal, and ``main_symptom`` names the greatest
+    of them if it is notable.
     """
     sensors, fleet = checkpoint(
         sensors,
         *(
             F.expr(f"coalesce(percentile_approx({name}, {fraction}), 0) AS {name}_{label}")
             for name in SYMPTOMS
-            for label, fraction in (("median", 0.5), ("high", 0.9))
+            for label, fraction in (("median", 0.5), ("quartile", 0.75))
         ),
     )
     excesses = {}
-    for name in SYMPTOMS:
+    for name, least_spread in SYMPTOMS.items():
         median = fleet[f"{name}_median"]
-        spread = max(fleet[f"{name}_high"] - median, _LEAST_SPREAD)
+        spread = max((fleet[f"{name}_quartile"] - median) / NORMAL_MAD, least_spread)
         excesses[name] = f"greatest({name} - {median}D, 0) / {spread}D"
     labelled = ", ".join(f"struct({sql} AS excess, '{name}' AS name)" for name, sql in excesses.items())
     scored = sensors.selectExpr(
         "*",
-        "sensor_id IS NOT NULL AS fleet",
+        "true AS fleet",
         f"sqrt({' + '.join(f'pow({sql}, 2)' for sql in excesses.values())}) AS fault_score",
         f"greatest({labelled}) AS worst",
     )
@@ -133,7 +135,7 @@ def rank_faults(sensors: DataFrame) -> DataFrame:
         "sensor_id",
         "through - ties + 1 AS fault_rank",
         "fault_score",
-        "if(worst.excess > 1, worst.name, NULL) AS main_symptom",
+        f"if(worst.excess > {_NOTABLE_EXCESS}, worst.name, NULL) AS main_symptom",
         "readings",
         *SYMPTOMS,
     )

@@ -1,13 +1,15 @@
-"""Exact percentiles that never gather a group's values in one place."""
+"""Exact percentiles that never gather a large group's values in one place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.scratch import materialize
 
-_BANDS_PER_DOUBLING = 8
+# The most distinct values of one group that a single task is asked to sort.
+SORT_LIMIT = 200_000
+_BANDS_PER_DOUBLING = 256
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,49 +19,57 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_percentiles(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], interpolate: bool = True
+    counts: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    interpolate: bool = True,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """Per group of a :func:`histogram`, its ``size`` and the percentiles named in ``fractions``.
 
     Percentile p lies at position p (size - 1) among the sorted values. Between two values it is
     interpolated linearly, or else is the lower one. Keys and values must not be null.
 
-    Values are first counted in narrow logarithmic bands. That tells which bands hold the wanted
-    positions, and only the values in those are sorted.
+    Measures have few decimals, so even the busiest group usually has a short histogram, which is
+    simply sorted. If any is longer than ``sort_limit``, the search is first narrowed to bands.
     """
-    magnitude = f"log2(1 + abs(double(value))) * {_BANDS_PER_DOUBLING}"
-    banded = counts.withColumn("band", F.expr(f"floor(signum(value) * {magnitude})"))
     positions = {name: f"({fraction}D * (size - 1))" for name, fraction in fractions.items()}
-
-    def holds(rank: str, weight: str) -> str:
-        return f"({rank} >= below AND {rank} < below + {weight})"
-
-    by_band = Window.partitionBy(*keys).orderBy("band")
-    ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
-    wanted = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("band_weight"))
-        .withColumns(
-            {
-                "below": F.sum("band_weight").over(by_band) - F.col("band_weight"),
-                "size": F.sum("band_weight").over(Window.partitionBy(*keys)),
-            }
-        )
-        .where(" OR ".join(holds(rank, "band_weight") for rank in ranks))
-    )
+    if counts.groupBy(*keys).count().where(f"count > {sort_limit}").isEmpty():
+        scope, size = keys, F.sum("weight").over(Window.partitionBy(*keys))
+        candidates = counts.withColumns({"below": F.lit(0), "size": size})
+    else:
+        scope, candidates = [*keys, "band"], _wanted_bands(counts, keys, positions.values())
 
     def percentile(position: str) -> str:
-        lower, upper = (
-            f"max(value) FILTER (WHERE {holds(f'{side}({position})', 'weight')})"
-            for side in ("floor", "ceil")
-        )
+        lower, upper = (f"max(value) FILTER (WHERE {holds})" for holds in _holding(position))
         return f"{lower} + {position} % 1 * ({upper} - {lower})" if interpolate else lower
 
-    in_band = Window.partitionBy(*keys, "band").orderBy("value")
-    so_far = F.sum("weight").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = Window.partitionBy(*scope).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.join(wanted, [*keys, "band"])
-        .withColumn("below", F.col("below") + so_far - F.col("weight"))
+        candidates.withColumn("below", F.col("below") + F.sum("weight").over(so_far) - F.col("weight"))
         .groupBy(*keys, "size")
         .agg(*(F.expr(f"{percentile(position)} AS {name}") for name, position in positions.items()))
     )
+
+
+def _holding(position: str) -> list[str]:
+    """Conditions for the ``weight`` values after ``below`` others to include each neighbour of a position."""
+    return [f"{side}({position}) BETWEEN below AND below + weight - 1" for side in ("floor", "ceil")]
+
+
+def _wanted_bands(counts: DataFrame, keys: Sequence[str], positions: Iterable[str]) -> DataFrame:
+    """The values in the narrow logarithmic bands that hold the positions.
+
+    Adds their ``band``, the group's ``size``, and how many of its values are ``below`` the band.
+    """
+    magnitude = f"log2(1 + abs(double(value))) * {_BANDS_PER_DOUBLING}"
+    banded = counts.withColumn("band", F.expr(f"floor(signum(value) * {magnitude})"))
+    group = Window.partitionBy(*keys)
+    wanted = (
+        banded.groupBy(*keys, "band")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("below", F.sum("weight").over(group.orderBy("band")) - F.col("weight"))
+        .withColumn("size", F.sum("weight").over(group))
+        .where(" OR ".join(holds for position in positions for holds in _holding(position)))
+    )
+    return banded.join(wanted.drop("weight"), [*keys, "band"])

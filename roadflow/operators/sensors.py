@@ -15,13 +15,14 @@ from roadflow.schemas import MEASURES
 from roadflow.scratch import materialize
 
 REPORTING_INTERVAL = clock.QUARTER
+CLOCK_TOLERANCE_MS = 5000
 
 # Timestamps lie within 2**_TIME_BITS microseconds of the epoch.
 _TIME_BITS = 58
 _QUARTERS_PER_MASK = 48
 
 
-def clock_skew(timed: DataFrame, tolerance_ms: int = 5000) -> DataFrame:
+def clock_skew(timed: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataFrame:
     """Per sensor and day, how far its epoch ``timestamp`` is from its written event time."""
     skews = timed.where("sensor_id <> '' AND timestamp IS NOT NULL AND event_timestamp IS NOT NULL").select(
         "sensor_id",

@@ -218,7 +218,11 @@ class PackedLake:
         )
 
     def lines(self) -> DataFrame:
-        return _as_lines(_cut_at_line_feeds(self.table.where(layout.is_scanned("file_path"))))
+        """The lines of a large file are shared out, so that one task does not have to parse them all."""
+        live = self.table.where(layout.is_scanned("file_path"))
+        large = F.octet_length("content") > _WHOLE_FILE_BYTES
+        shared = _cut_at_line_feeds(live.where(large)).hint("rebalance")
+        return _as_lines(_cut_at_line_feeds(live.where(~large)).union(shared))
 
     def unpack(self, root: str) -> Lake:
         """Write every file into the new folder ``root``, on the executors."""
@@ -240,7 +244,7 @@ class PackedLake:
                 yield batch.select(["stored_path"])
 
         files = self.table.select(
-            layout.stored_path("file_path").alias("stored_path"),
+            layout.stored_file_path("file_path").alias("stored_path"),
             F.expr("coalesce(content, '') AS content"),
         )
         files.mapInArrow(write, "stored_path string").count()

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,10 +117,10 @@ class FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port[,...][/name][?option=value&...]``, or else in that folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC)
+        return KafkaTopic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, dict(parse_qsl(parts.query)))
     return FolderTopic(address)
 
 

@@ -138,6 +138,7 @@ def _lake_files(lines: list[str]) -> list[dict]:
         f"_archive/{day}/zone=Nord/batch_2.json": lines[0],
         "_error/unknown_date/batch_1.json": payload(zone=None),
         "top.json": "é",
+        "year=2024/": "",
     }
     return [
         {"file_path": path, "modified_at": at(hours=place), "content": content}

@@ -104,8 +104,8 @@ NAMES = st.text(st.sampled_from("a_.%+*=: é́\n\\'"), max_size=6)
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(NAMES, min_size=1, max_size=5), min_size=40, max_size=60))
 def test_stored_paths_are_safe_and_reversible(spark, name_lists):
-    paths = spark.createDataFrame([("/".join(names) + "x",) for names in name_lists], "path string")
-    stored = paths.withColumn("stored", layout.stored_path("path"))
+    paths = spark.createDataFrame([("/".join(names),) for names in name_lists], "path string")
+    stored = paths.withColumn("stored", layout.stored_file_path("path"))
     for path, on_disk, again in stored.withColumn("again", layout.plain_path(F.col("stored"))).collect():
         assert again == path
         assert on_disk.isascii() and on_disk.count("/") == path.count("/")

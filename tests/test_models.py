@@ -1,7 +1,10 @@
 """Held-out accuracy and freedom from leaks for the forecasts; brute force for the rest."""
 
 import random
+from collections import Counter, defaultdict
 from datetime import timedelta
+from math import dist
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock
 from roadflow.models import families, faults, forecasts, neighbours
 from roadflow.operators.incidents import incident_periods
+from roadflow.operators.readings import deduplicate
+from roadflow.operators.roads import hourly_series
 from roadflow.plans import inputs, learned
 from roadflow.scratch import materialize
 from roadflow.sources.tables import read_table
@@ -131,6 +136,36 @@ def test_estimates_exist_for_odd_readings_with_or_without_training(spark, overla
     assert len(estimates) > 100 and np.isfinite(estimates).all() and estimates.min() >= 0
 
 
+def test_a_regular_road_is_forecast_exactly_whatever_else_is_in_the_table(spark):
+    def count(hour):
+        return 10 + hour % 24 if hour // 24 % 7 < 5 else 4
+
+    regular = [reading(at(hours=hour), vehicle_count=count(hour)) for hour in range(24 * 12)]
+    brief = [reading(at(hours=hour), sensor_id="S2", road_id="R2") for hour in range(71)]
+    odd = [{}, reading(event_time="?"), reading(at(days=5), sensor_id="S2", road_id="R2", vehicle_count=None)]
+    current = deduplicate(frame(spark, "lake_readings", numbered(regular + regular[:9] + brief + odd)))
+    result = forecasts.forecast_volume(hourly_series(current), at(days=11)).orderBy("hour_start").collect()
+    expected = [count(hour) for hour in range(24 * 11, 24 * 16)]
+    assert [row.predicted_count for row in result] == pytest.approx(expected)
+    assert [row.actual_count for row in result] == expected[:24] + [None] * 96
+
+
+def test_families_and_neighbours_of_the_odd_roads(spark, odd_dir):
+    values = defaultdict(lambda: defaultdict(list))
+    for row in defined("dedup_readings", odd_dir):
+        if row["occupancy_rate"] is not None and row["event_timestamp"].weekday() < 5:
+            values[row["road_id"]][row["hour_of_day"]].append(row["occupancy_rate"])
+    profiles = {road: [fmean(day[h]) for h in range(24)] for road, day in values.items() if len(day) == 24}
+
+    clustered = learned.road_profile_clusters(spark, odd_dir).collect()
+    assert {row.road_id: pytest.approx(row.profile) for row in clustered} == profiles
+    similar = learned.approx_similar_roads(spark, odd_dir).collect()
+    assert len(similar) == 3 * len(profiles) > 0
+    for road, position, other, distance in similar:
+        assert distance == pytest.approx(dist(profiles[road], profiles[other]))
+        assert distance <= 1.2 * sorted(dist(profiles[road], each) for each in profiles.values())[position]
+
+
 def profile_table(spark, points):
     rows = [(f"R{number:04}", point.tolist()) for number, point in enumerate(points)]
     return spark.createDataFrame(rows, "road_id string, profile array<double>")
@@ -208,3 +243,10 @@ def test_planted_faults_top_the_maintenance_list(spark):
         assert row.fault_rank == 1 + sum(other.fault_score > row.fault_score for other in ranked)
         assert row.main_symptom == (row.sensor_id if row.sensor_id in defects else None)
         assert (row.fault_rank <= len(defects)) == (row.sensor_id in defects)
+
+
+def test_every_odd_sensor_gets_one_finite_score(spark, odd_dir):
+    ranked = learned.sensor_fault_scoring(spark, odd_dir).toArrow().to_pandas()
+    sensors = Counter(row["sensor_id"] for row in defined("dedup_readings", odd_dir))
+    assert sorted(zip(ranked.sensor_id, ranked.readings)) == sorted(sensors.items())
+    assert np.isfinite(ranked[["fault_score", *faults.SYMPTOMS]]).all(axis=None)

@@ -13,11 +13,6 @@ from roadflow.plans import network
 from tests.support import assert_same_rows, defined, run_sql
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def road_map(data_dir):
     roads = {road["road_id"]: road for road in run_sql("FROM roads", data_dir).to_pylist()}
     return roads, [tuple(link.values()) for link in defined("links", data_dir)]

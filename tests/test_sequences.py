@@ -82,8 +82,9 @@ def test_as_of(spark, width):
     assert_same_rows(sequences.as_of(table(spark, rows), states, "key", "time", width), expected)
 
 
+@pytest.mark.parametrize("sort_limit", [100, quantiles.SORT_LIMIT])
 @pytest.mark.parametrize("method", ["linear", "lower"])
-def test_exact_percentiles(spark, method):
+def test_exact_percentiles(spark, method, sort_limit):
     chance = np.random.default_rng(1)
     groups = {
         "one": [3.5],
@@ -99,4 +100,5 @@ def test_exact_percentiles(spark, method):
         | {name: float(np.quantile(values, p, method=method)) for name, p in fractions.items()}
         for key, values in groups.items()
     ]
-    assert_same_rows(quantiles.exact_percentiles(counts, ["key"], fractions, method == "linear"), expected)
+    result = quantiles.exact_percentiles(counts, ["key"], fractions, method == "linear", sort_limit)
+    assert_same_rows(result, expected)

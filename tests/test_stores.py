@@ -104,12 +104,13 @@ def test_instalments_hold_every_message_once_in_order(spark):
 
 
 def test_kafka_addresses_options_and_records(spark):
-    topic = open_topic("kafka://one:9092,two:9092")
+    topic = open_topic("kafka://one:9092,two:9092?minPartitions=64")
     assert topic.read_options(100) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "traffic-events",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "100",
+        "minPartitions": "64",
     }
     assert open_topic("kafka://one:9092/replay").write_options()["topic"] == "replay"
     assert open_topic("hdfs://cluster/topic") == FolderTopic("hdfs://cluster/topic")

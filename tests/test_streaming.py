@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadflow.operators.ingest_stats import positions
-from roadflow.plans import inputs
+from roadflow.plans import inputs, live
 from roadflow.schemas import TABLES
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.tables import stream_parquet
@@ -189,6 +189,15 @@ def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, topic, send, cap
     assert list(map(tuple, caught_up)) == [(2, 5, 5, 0, 0.0, False), (2, 4, 4, 0, 0.0, False)]
 
 
+def test_every_check_accounts_for_all_that_has_arrived(spark, odd_dir):
+    log = live.consumer_lag_monitor(spark, odd_dir).toArrow().to_pandas()
+    total = len(defined("validate_strict", odd_dir))
+    for _, checks in log.groupby("consumer"):
+        sums = checks.groupby("check_no")[["messages", "backlog"]].sum().values.tolist()
+        burst = sums[0][1]
+        assert 0 < burst < total and sums == [[0, burst], [burst, total - burst], [total, 0]]
+
+
 def test_the_ingestor_can_pass_both_outputs_on_to_topics(spark, tmp_path, topic, send):
     onward = [FolderTopic(str(tmp_path / name)) for name in ("validated", "errors")]
     send(payload(vehicle_count="7"), "not JSON")

@@ -10,13 +10,13 @@ from roadflow.plans import kpis
 from tests.support import defined
 
 
-def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
+def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    for row in defined("prepare_readings", sample_dir):
+    for row in defined("prepare_readings", data_dir):
         if row["average_speed"] is not None:
             groups[row["zone"], row["road_type"]].append(row["average_speed"])
 
-    result = kpis.approx_speed_quantiles(spark, sample_dir).collect()
+    result = kpis.approx_speed_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.readings for row in result} == {key: len(speeds) for key, speeds in groups.items()}
     for row in result:
         speeds = np.array(groups[row.zone, row.road_type])
@@ -25,9 +25,9 @@ def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir)
             assert (speeds <= row[name]).sum() >= (fraction - 0.01) * len(speeds) - 1
 
 
-def test_active_sensors_are_counted_once_across_days(spark, odd_dir):
+def test_active_sensors_are_counted_once_across_days(spark, data_dir):
     groups = defaultdict(list)
-    for row in defined("prepare_readings", odd_dir):
+    for row in defined("prepare_readings", data_dir):
         for period in (row["date"], "all") if row["date"] else ():
             groups[row["zone"], period].append(row)
 
@@ -38,7 +38,7 @@ def test_active_sensors_are_counted_once_across_days(spark, odd_dir):
         key: (len(rows), distinct(rows, "sensor_id"), distinct(rows, "road_id"))
         for key, rows in groups.items()
     }
-    assert {row[:2]: row[2:] for row in kpis.approx_active_sensors(spark, odd_dir).collect()} == expected
+    assert {row[:2]: row[2:] for row in kpis.approx_active_sensors(spark, data_dir).collect()} == expected
 
 
 def test_large_counts_are_close_and_ignore_repeats(spark):
