@@ -1,6 +1,6 @@
 import os
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -8,6 +8,8 @@ from roadflow.session import open_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,9 +40,9 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir):
+    return {"sample": sample_dir, "odd": odd_dir}
 
 
 @pytest.fixture(scope="session")
@@ -48,26 +50,31 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session")
-def background():
-    pool = ThreadPoolExecutor(6)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's tests that are marked ``overlap`` together, as each keeps only one core busy.
 
-@pytest.fixture
-def overlapped(request, background):
-    """``overlapped(work)`` returns ``work(**parameters)`` for this case of a parametrized test.
-
-    A query on small tables keeps one core busy, so the first case starts the work of all of them.
+    They may take parameters, ``tmp_path``, and fixtures that the whole module shares.
     """
-    pool, started = background
-
-    def result(work: Callable):
-        if request.node.nodeid not in started:
-            for case in request.session.items:
-                if case.function is request.function:
-                    started[case.nodeid] = pool.submit(work, **case.callspec.params)
-        return started[request.node.nodeid].result()
-
-    return result
+    if not pyfuncitem.get_closest_marker("overlap"):
+        return None
+    shared = pyfuncitem.funcargs["shared_fixture"]
+
+    def argument(test, name):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return shared("tmp_path_factory").mktemp("test") if name == "tmp_path" else shared(name)
+
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(6) as pool:
+            for test in pyfuncitem.session.items:
+                if test.module is pyfuncitem.module and test.get_closest_marker("overlap"):
+                    arguments = {name: argument(test, name) for name in signature(test.function).parameters}
+                    test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(autouse=True)
+def shared_fixture(request):
+    return request.getfixturevalue

@@ -110,13 +110,13 @@ def defined(name: str, data_dir: str) -> list[dict]:
     return run_sql(catalog.sql(name), data_dir).to_pylist()
 
 
-def _order(row: dict) -> tuple:
-    exact = [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
-    return exact, [value for _, value in sorted(row.items()) if isinstance(value, float)]
+def _order(row: tuple) -> tuple:
+    doubles = [value for value in row if type(value) is float]
+    return repr([0.0 if type(value) is float else value for value in row]), doubles
 
 
 def _close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
+    if type(left) is type(right) is float:
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right and type(left) is type(right)
 
@@ -126,16 +126,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
     def normalized(rows):
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        in_utc = (
-            {k: v.astimezone(UTC) if isinstance(v, datetime) else v for k, v in row.items()}
-            for row in rows
-        )
-        return sorted(in_utc, key=_order)
+        names = sorted({name for row in rows for name in row})
+        columns = ([row[name] for row in rows] for name in names)
+        in_utc = ([v.astimezone(UTC) if type(v) is datetime else v for v in column] for column in columns)
+        return names, sorted(zip(*in_utc), key=_order)
 
-    actual, expected = normalized(actual), normalized(expected)
+    (names, actual), (expected_names, expected) = normalized(actual), normalized(expected)
+    assert names == expected_names
     for got, wanted in zip(actual, expected):
-        if got.keys() != wanted.keys() or not all(_close(got[key], wanted[key]) for key in wanted):
-            raise AssertionError(f"first difference:\n   got {got}\nwanted {wanted}")
+        assert all(map(_close, got, wanted)), f"first difference in {names}:\n   got {got}\nwanted {wanted}"
     assert len(actual) == len(expected)
 
 

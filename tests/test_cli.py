@@ -6,6 +6,8 @@ from roadflow import cli
 from roadflow.sources.kpi_store import KpiStore
 from tests.support import as_messages, at, files_in, numbered, payload, reading, write_tables
 
+pytestmark = pytest.mark.overlap
+
 # Commands to run in order, each with the folder in which the last must leave files.
 SCRIPTS = {
     "ingest": (["publish {history} {out}/topic", "ingest {out}/topic {out}/job --once"], "job/validated"),
@@ -34,16 +36,13 @@ def data(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SCRIPTS)
-def test_commands_run_and_write(spark, overlapped, data, tmp_path_factory, name):
-    def run(name):
-        commands, written = SCRIPTS[name]
-        places = {"data": data, "out": tmp_path_factory.mktemp(name)}
-        places |= {"topic": f"{data}/topic_messages.parquet", "history": f"{data}/lake_readings.parquet"}
-        for command in commands:
-            assert cli.main([word.format(**places) for word in command.split()], spark) == 0
-        return files_in(places["out"] / written)
-
-    assert overlapped(run)
+def test_commands_run_and_write(spark, data, tmp_path, name):
+    commands, written = SCRIPTS[name]
+    places = {"topic": f"{data}/topic_messages.parquet", "history": f"{data}/lake_readings.parquet"}
+    for command in commands:
+        words = [word.format(data=data, out=tmp_path, **places) for word in command.split()]
+        assert cli.main(words, spark) == 0
+    assert files_in(tmp_path / written)
 
 
 def test_a_rerun_of_the_whole_system_counts_nothing_twice(spark, data, tmp_path):

@@ -6,27 +6,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadflow.plans import catalog
 from tests.support import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.overlap
+
 QUERIES = catalog.all_queries()
 DEFINED = [name for name in QUERIES if catalog.has_sql(name)]
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, overlapped, sample_dir, odd_dir, name, tables):
-    def compare(name, tables):
-        data_dir = {"sample": sample_dir, "odd": odd_dir}[tables]
-        expected = run_sql(catalog.sql(name), data_dir)
-        result = QUERIES[name](spark, data_dir).drop(catalog.OPEN_COLUMNS.get(name, ""))
-
-        assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-        assert len(expected) > 0
-        assert_same_rows(result, expected.to_pylist())
+def test_query_matches_its_definition(spark, data_dirs, name, tables):
+    expected = run_sql(catalog.sql(name), data_dirs[tables])
+    result = QUERIES[name](spark, data_dirs[tables]).drop(catalog.OPEN_COLUMNS.get(name, ""))
 
-    overlapped(compare)
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert len(expected) > 0
+    assert_same_rows(result, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, overlapped, empty_dir, name):
-    rows = overlapped(lambda name: len(QUERIES[name](spark, empty_dir).collect()))
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
     # A route always has its start.
-    assert rows == (name == "peak_travel_times")
+    assert len(QUERIES[name](spark, empty_dir).collect()) == (name == "peak_travel_times")

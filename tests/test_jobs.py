@@ -37,14 +37,9 @@ def folder_lines(lake):
     return Counter((path.rpartition("/")[0], line) for path, line in lake.lines().collect())
 
 
-@pytest.fixture
-def root(tmp_path):
-    return tmp_path / "raw lake"
-
-
-@pytest.fixture
-def small_lake(spark, root):
-    """A lake as another tool would write it, with names that are not encoded."""
+def new_lake(spark, tmp_path):
+    """A small lake as another tool would write it, with names that are not encoded, and its root."""
+    root = tmp_path / "raw lake"
     jam = payload(zone="Val d'Or", occupancy_rate=95.0)
     write_files(
         root,
@@ -56,10 +51,12 @@ def small_lake(spark, root):
             "_error/unknown_date/batch_1.json": jam,
         },
     )
-    return Lake(spark, str(root))
+    return Lake(spark, str(root)), root
 
 
-def test_a_folder_tree_has_the_same_views_as_its_packed_form(spark, odd_dir, root):
+@pytest.mark.overlap
+def test_a_folder_tree_has_the_same_views_as_its_packed_form(spark, tmp_path, odd_dir):
+    root = tmp_path / "raw lake"
     lake = inputs.packed_lake(spark, odd_dir).unpack(str(root))
     inventory = lake_audit.inventory(lake.files(), typed_readings(lake.lines()))
     assert_same_rows(inventory, defined("lake_inventory", odd_dir))
@@ -68,7 +65,9 @@ def test_a_folder_tree_has_the_same_views_as_its_packed_form(spark, odd_dir, roo
         inputs.packed_lake(spark, odd_dir).unpack(str(root))
 
 
-def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, root):
+@pytest.mark.overlap
+def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, tmp_path):
+    root = tmp_path / "raw lake"
     sent = [payload(timestamp=number) for number in range(30_000)]
     write_files(root, {f"{DAY}/zone=Nord/batch_1.json": "\r\n\n".join(sent)})
     lines = Lake(spark, str(root)).lines().selectExpr("line", "spark_partition_id() AS task").collect()
@@ -76,12 +75,16 @@ def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, root):
     assert len({row.task for row in lines}) > 1
 
 
-def test_single_days_are_read_without_listing_the_rest(small_lake):
-    lines = small_lake.lines([date(2024, 2, 13), date(2024, 2, 14)])
+@pytest.mark.overlap
+def test_single_days_are_read_without_listing_the_rest(spark, tmp_path):
+    lake, _ = new_lake(spark, tmp_path)
+    lines = lake.lines([date(2024, 2, 13), date(2024, 2, 14)])
     assert len(lines.inputFiles()) == 1 and lines.first().line == payload(at(days=1))
 
 
-def test_landing_keeps_payloads_whole_and_errors_apart(spark, root):
+@pytest.mark.overlap
+def test_landing_keeps_payloads_whole_and_errors_apart(spark, tmp_path):
+    root = tmp_path / "raw lake"
     unusual = json.dumps(json.loads(payload(firmware={"v": 4}, zone="Pré/Est")), indent=1)
     sent = [unusual, payload(zone=None), payload(average_speed=301)]
     lake = Lake(spark, str(root))
@@ -96,98 +99,111 @@ def test_landing_keeps_payloads_whole_and_errors_apart(spark, root):
 
 
 @pytest.mark.parametrize("moves", range(4))
-def test_a_stopped_append_adds_each_line_once(spark, small_lake, moves):
+def test_a_stopped_append_adds_each_line_once(spark, tmp_path, moves):
+    lake, _ = new_lake(spark, tmp_path)
     added = [(f"{DAY}/zone=Nord/", "old folder"), (f"{DAY}/zone=Sud/", "new folder")]
     lines = spark.createDataFrame(added, "folder string, line string").coalesce(1)
-    expected = folder_lines(small_lake) + Counter((folder[:-1], line) for folder, line in added)
+    expected = folder_lines(lake) + Counter((folder[:-1], line) for folder, line in added)
     with stopping_at_move(moves):
-        small_lake.append(lines, "writer", "7")
+        lake.append(lines, "writer", "7")
     for _ in range(2):
-        small_lake.append(lines, "writer", "7")
-    assert folder_lines(small_lake) == expected
+        lake.append(lines, "writer", "7")
+    assert folder_lines(lake) == expected
 
 
-def test_a_rerun_of_the_kpi_job_replaces_rows_and_adds_a_report(spark, tmp_path, root, small_lake, capsys):
+def test_a_rerun_of_the_kpi_job_replaces_rows_and_adds_a_report(spark, tmp_path, capsys):
+    lake, root = new_lake(spark, tmp_path)
     output = str(tmp_path / "kpis")
-    assert kpi_run.run_kpi_job(small_lake, KpiStore(spark, output))
+    assert kpi_run.run_kpi_job(lake, KpiStore(spark, output))
     assert "EXTRÊME" in capsys.readouterr().out
 
     write_files(root, {f"{DAY}/zone=Val_d'Or/batch_1.json": payload(zone="Val d'Or")})
     store = KpiStore(spark, output)
-    kpi_run.run_kpi_job(small_lake, store, preview=False)
+    kpi_run.run_kpi_job(lake, store, preview=False)
     assert [store.read(name).count() for name in KPI_TABLES] == [3, 3, 3, 0]
     assert spark.read.parquet(f"{output}/zone_metrics").where("processing_time IS NOT NULL").count() == 3
     reports = store.reports().drop("processing_time").collect()
-    assert list(map(tuple, reports)) == [(small_lake.root, output, 4, 2, 1, 4)] * 2
+    assert list(map(tuple, reports)) == [(lake.root, output, 4, 2, 1, 4)] * 2
 
 
-def test_the_kpi_job_can_keep_every_run(spark, tmp_path, root, small_lake):
+@pytest.mark.overlap
+def test_the_kpi_job_can_keep_every_run(spark, tmp_path):
+    lake, root = new_lake(spark, tmp_path)
     store = KpiHistory(spark, str(tmp_path / "kpis"))
-    kpi_run.run_kpi_job(small_lake, store, preview=False)
+    kpi_run.run_kpi_job(lake, store, preview=False)
     first_run = files_in(tmp_path / "kpis")
     write_files(root, {f"{DAY}/zone=Nord/batch_2.json": payload()})
-    kpi_run.run_kpi_job(small_lake, store, preview=False)
+    kpi_run.run_kpi_job(lake, store, preview=False)
 
     assert first_run.items() < files_in(tmp_path / "kpis").items()
     latest = store.read("zone_metrics").select("total_measurements", "first_run", "versions", "revised")
     assert sorted(map(tuple, latest.collect())) == [(1, 1, 2, False), (1, 1, 2, False), (3, 1, 2, True)]
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("files", [{}, {f"{DAY}/zone=Nord/batch_1.json": " \n"}])
-def test_the_kpi_job_writes_nothing_without_readings(spark, tmp_path, root, files):
+def test_the_kpi_job_writes_nothing_without_readings(spark, tmp_path, files):
+    root = tmp_path / "raw lake"
     write_files(root, files)
     assert not kpi_run.run_kpi_job(Lake(spark, str(root)), KpiStore(spark, str(tmp_path / "kpis")))
     assert not (tmp_path / "kpis").exists()
 
 
-def test_a_second_backfill_appends_nothing(spark, root, small_lake):
+@pytest.mark.overlap
+def test_a_second_backfill_appends_nothing(spark, tmp_path):
+    lake, root = new_lake(spark, tmp_path)
     sent = [payload(), payload(sensor_id=None), payload(sensor_id=None, vehicle_count=1), "?"]
     messages, before = frame(spark, "topic_messages", as_messages(sent)), files_in(root)
-    runs = [lake_upkeep.backfill(messages, small_lake) for _ in range(2)]
+    runs = [lake_upkeep.backfill(messages, lake) for _ in range(2)]
     assert [(r.total, r.appended, r.skipped, r.failed) for r in runs] == [(4, 1, 2, 1), (4, 0, 3, 1)]
     assert [text.decode() for _, text in files_in(root).items() ^ before.items()] == [sent[2] + "\n"]
 
 
-def test_compaction_splits_large_folders_resumes_and_catches_up(spark, tmp_path, root, small_lake):
+def test_compaction_splits_large_folders_resumes_and_catches_up(spark, tmp_path):
+    lake, root = new_lake(spark, tmp_path)
     write_files(root, {f"{DAY}/zone=Sud/batch_{n}.json": "x" * 99 + f"\n{n:0101}" for n in range(40)})
     target = Lake(spark, str(tmp_path / "compact"))
     with stopping_at_move(4):
-        lake_upkeep.compact(small_lake, target, file_bytes=3000)
+        lake_upkeep.compact(lake, target, file_bytes=3000)
     published = {folder for folder, _ in folder_lines(target)}
     assert 0 < len(published) < 4
-    assert folder_lines(target) == {k: n for k, n in folder_lines(small_lake).items() if k[0] in published}
+    assert folder_lines(target) == {k: n for k, n in folder_lines(lake).items() if k[0] in published}
 
     write_files(root, {f"{DAY}/zone=Nord/batch_2.json": payload()})
     for _ in range(2):
-        lake_upkeep.compact(small_lake, target, file_bytes=3000)
-        assert folder_lines(target) == folder_lines(small_lake)
+        lake_upkeep.compact(lake, target, file_bytes=3000)
+        assert folder_lines(target) == folder_lines(lake)
     assert len(files_in(tmp_path / "compact" / DAY / "zone=Sud")) == 3
 
 
-def test_compaction_publishes_nothing_if_a_line_goes_missing(spark, tmp_path, small_lake):
+def test_compaction_publishes_nothing_if_a_line_goes_missing(spark, tmp_path):
+    lake, _ = new_lake(spark, tmp_path)
     target, append = Lake(spark, str(tmp_path / "compact")), Lake.append
 
-    def lossy(lake, lines, **options):
-        append(lake, lines.limit(3), **options)
+    def lossy(self, lines, **options):
+        append(self, lines.limit(3), **options)
 
     with patch.object(Lake, "append", lossy), pytest.raises(RuntimeError, match="lose or double"):
-        lake_upkeep.compact(small_lake, target)
+        lake_upkeep.compact(lake, target)
     assert target.lines().isEmpty()
 
 
-def test_archiving_resumes_and_never_overwrites(root, small_lake):
+@pytest.mark.overlap
+def test_archiving_resumes_and_never_overwrites(spark, tmp_path):
+    lake, root = new_lake(spark, tmp_path)
     write_files(root, {f"_archive/{DAY}/zone=Nord/batch_1.json": "taken"})
     contents = Counter(files_in(root).values())
-    moved = lake_upkeep.archive(small_lake, date(2024, 2, 13)).collect()
+    moved = lake_upkeep.archive(lake, date(2024, 2, 13)).collect()
     assert [row.old_path for row in moved] == [f"{DAY}/zone=Val_d'Or/batch_1.json"]
-    assert moved[0].file_path in files_in(root) and small_lake.lines().count() == 3
+    assert moved[0].file_path in files_in(root) and lake.lines().count() == 3
 
-    assert lake_upkeep.archive(small_lake, date(2024, 2, 14)).count() == 1
-    assert lake_upkeep.archive(small_lake, date(2024, 2, 14)).isEmpty()
+    assert lake_upkeep.archive(lake, date(2024, 2, 14)).count() == 1
+    assert lake_upkeep.archive(lake, date(2024, 2, 14)).isEmpty()
     assert Counter(files_in(root).values()) == contents
 
 
-def test_keyed_loads_may_overlap_and_come_out_of_order(spark, odd_dir, tmp_path):
+@pytest.mark.overlap
+def test_keyed_loads_may_overlap_and_come_out_of_order(spark, tmp_path, odd_dir):
     messages = inputs.raw_messages(spark, odd_dir)
     for condition in ("message_id % 3 > 0", "message_id % 3 < 2"):
         keyed = merges.KeyedMessages(spark, str(tmp_path))
@@ -196,7 +212,8 @@ def test_keyed_loads_may_overlap_and_come_out_of_order(spark, odd_dir, tmp_path)
     assert_same_rows(stored, defined("keyed_upsert", odd_dir))
 
 
-def test_merging_again_changes_no_value(spark, odd_dir, tmp_path):
+@pytest.mark.overlap
+def test_merging_again_changes_no_value(spark, tmp_path, odd_dir):
     for _ in range(2):
         history = merges.ReadingHistory(spark, str(tmp_path))
         history.initialize(inputs.history(spark, odd_dir))
@@ -205,7 +222,8 @@ def test_merging_again_changes_no_value(spark, odd_dir, tmp_path):
     assert_same_rows(merged, [r if r["action"] == "kept" else r | {"action": "unchanged"} for r in once])
 
 
-def test_every_reject_is_recovered_once_or_stays_in_quarantine(spark, odd_dir, tmp_path):
+@pytest.mark.overlap
+def test_every_reject_is_recovered_once_or_stays_in_quarantine(spark, tmp_path, odd_dir):
     messages, roads = inputs.raw_messages(spark, odd_dir), read_table(spark, odd_dir, "roads")
     for _ in range(2):
         outputs = replays.repair_rejects(messages, roads, str(tmp_path))

@@ -8,6 +8,8 @@ from roadflow.operators.readings import prepare
 from roadflow.plans import inputs
 from tests.support import assert_same_rows, defined, frame, numbered, reading
 
+pytestmark = pytest.mark.overlap
+
 COLUMNS = ("road_id", "road_type", "zone", "event_time", "vehicle_count", "average_speed", "occupancy_rate")
 SIX_READINGS = [
     ("R0", "autoroute", "Nord", "2024-03-01T08:00:00", 120, 35.0, 90.0),

@@ -20,6 +20,8 @@ from roadflow.scratch import materialize
 from roadflow.sources.tables import read_table
 from tests.support import assert_same_rows, at, defined, frame, numbered, reading
 
+pytestmark = pytest.mark.overlap
+
 HOUR = timedelta(hours=1)
 
 
@@ -130,8 +132,8 @@ def test_later_reports_do_not_change_incident_scores(spark, sample_dir, series):
 
 @pytest.mark.parametrize("days", [-9000, 5])
 @pytest.mark.parametrize("name", ["speed_forecast", "congestion_forecast", "incident_detection"])
-def test_estimates_exist_for_odd_readings_with_or_without_training(spark, overlapped, odd_dir, name, days):
-    rows = overlapped(lambda name, days: getattr(learned, name)(spark, odd_dir, at(days=days)).toArrow())
+def test_estimates_exist_for_odd_readings_with_or_without_training(spark, odd_dir, name, days):
+    rows = getattr(learned, name)(spark, odd_dir, at(days=days)).toArrow()
     estimates = rows.columns[-1].to_numpy()
     assert len(estimates) > 100 and np.isfinite(estimates).all() and estimates.min() >= 0
 
@@ -180,11 +182,9 @@ def blobs(size, twins):
 
 
 @pytest.mark.parametrize("size, twins, slack", [(900, 300, 1.2), (400, 0, 1.0), (3, 0, 1.2), (1, 0, 1.2)])
-def test_neighbours_are_within_the_slack_of_the_true_ones(spark, overlapped, size, twins, slack):
-    def search(size, twins, slack):
-        return neighbours.similar_roads(profile_table(spark, blobs(size, twins)), 3, slack, tile=64).collect()
-
-    found, points = overlapped(search), blobs(size, twins)
+def test_neighbours_are_within_the_slack_of_the_true_ones(spark, size, twins, slack):
+    points = blobs(size, twins)
+    found = neighbours.similar_roads(profile_table(spark, points), 3, slack, tile=64).collect()
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     nearest = np.sort(distances, axis=1)
     assert len({(row.road_id, row.similar_road_id) for row in found}) == len(found) == size * min(3, size - 1)
@@ -209,11 +209,9 @@ def test_families_of_the_sample_roads(spark, sample_dir):
 
 
 @pytest.mark.parametrize("size, twins, expected", [(600, 200, 5), (300, 296, 5), (30, 28, 3), (4, 4, 1)])
-def test_families_despite_many_equal_profiles(spark, overlapped, size, twins, expected):
-    def cluster(size, twins, expected):
-        return families.cluster_profiles(profile_table(spark, blobs(size, twins))).toArrow().to_pandas()
-
-    assert_sound_families(overlapped(cluster), expected)
+def test_families_despite_many_equal_profiles(spark, size, twins, expected):
+    clustered = families.cluster_profiles(profile_table(spark, blobs(size, twins)))
+    assert_sound_families(clustered.toArrow().to_pandas(), expected)
 
 
 def test_planted_faults_top_the_maintenance_list(spark):

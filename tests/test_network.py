@@ -12,6 +12,8 @@ from roadflow.operators import graphs
 from roadflow.plans import network
 from tests.support import assert_same_rows, defined, run_sql
 
+pytestmark = pytest.mark.overlap
+
 
 def road_map(data_dir):
     roads = {road["road_id"]: road for road in run_sql("FROM roads", data_dir).to_pylist()}
@@ -34,7 +36,9 @@ def adjacency(names, links):
     return matrix
 
 
-def test_travel_times_match_dijkstra(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_travel_times_match_dijkstra(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     roads, links = road_map(data_dir)
     speeds = {name: road["speed_limit"] or 0 for name, road in roads.items()}
     speeds |= road_means(data_dir, "average_speed", range(7, 10))
@@ -60,7 +64,9 @@ def test_travel_times_match_dijkstra(spark, data_dir):
             assert (previous, road) in links and cost == pytest.approx(best[previous] + seconds[road])
 
 
-def test_importance_matches_power_iteration(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_importance_matches_power_iteration(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     roads, links = road_map(data_dir)
     names, volumes = list(roads), road_means(data_dir, "vehicle_count")
     weights = np.array([volumes.get(name, 0) for name in names])
@@ -76,7 +82,9 @@ def test_importance_matches_power_iteration(spark, data_dir):
     assert_same_rows(network.road_importance(spark, data_dir), expected)
 
 
-def test_estimates_solve_the_linear_system(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_estimates_solve_the_linear_system(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     roads, links = road_map(data_dir)
     names, means = list(roads), road_means(data_dir, "occupancy_rate", range(7, 10), above=-1)
     matrix = np.maximum(adjacency(names, links), adjacency(names, links).T)

@@ -18,12 +18,14 @@ def plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("name", [*ANALYSES, *KPIS, "kpi_rollup", "validator_disagreement"])
-def test_no_python_no_all_pairs_and_no_single_task(spark, overlapped, odd_dir, name):
-    plan = overlapped(lambda name: plan_of(QUERIES[name](spark, odd_dir)))
+def test_no_python_no_all_pairs_and_no_single_task(spark, odd_dir, name):
+    plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.findall("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("name", KPIS)
 def test_a_kpi_is_one_pruned_scan_and_one_shuffle(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))

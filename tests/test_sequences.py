@@ -11,6 +11,8 @@ from roadflow.functions import clock
 from roadflow.operators import quantiles, sequences
 from tests.support import assert_same_rows, at
 
+pytestmark = pytest.mark.overlap
+
 WIDTHS = [clock.MINUTE, 50 * clock.MINUTE, 400 * clock.DAY]
 
 

@@ -42,47 +42,44 @@ def without(column, rows):
     return [{name: value for name, value in row.items() if name != column} for row in rows]
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, overlapped, odd_dir, tmp_path_factory, name):
-    def run(name):
-        folder = tmp_path_factory.mktemp(name)
-
-        def arrive(part):
-            for table in ("topic_messages", "incident_reports"):
-                rows = pq.read_table(f"{odd_dir}/{table}.parquet")
-                order = random.Random(1).sample(range(len(rows)), len(rows))
-                (folder / table).mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[part::3]), folder / table / f"{part}.parquet")
-
-        def restarted():
-            lake, history = Lake(spark, f"{folder}/lake"), inputs.history(spark, odd_dir)
-            reports = stream_parquet(spark, f"{folder}/incident_reports", TABLES["incident_reports"])
-            more = {
-                LakeWriter: [lake],
-                KpiRefresher: [lake, history],
-                feeds.SlowTraffic: [history],
-                feeds.IncidentMatches: [reports],
-            }
-            topic = FolderTopic(f"{folder}/topic_messages")
-            return JOBS[name](spark, topic, f"{folder}/job", *more.get(JOBS[name], []), batch_size=1)
-
-        arrive(0)
-        restarted().drain()
-        arrive(1)
-        arrive(2)
-        doomed = restarted()
-        store = doomed.store
-
-        def store_and_die(batch, batch_id):
-            store(batch, batch_id)
-            raise Stop
-
-        doomed.store = store_and_die
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            doomed.drain()
-        return restarted().drain()
-
-    job, expected = overlapped(run), defined(name, odd_dir)
+def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, name):
+    def arrive(part):
+        for table in ("topic_messages", "incident_reports"):
+            rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+            order = random.Random(1).sample(range(len(rows)), len(rows))
+            (tmp_path / table).mkdir(exist_ok=True)
+            pq.write_table(rows.take(order[part::3]), tmp_path / table / f"{part}.parquet")
+
+    def restarted():
+        lake, history = Lake(spark, f"{tmp_path}/lake"), inputs.history(spark, odd_dir)
+        reports = stream_parquet(spark, f"{tmp_path}/incident_reports", TABLES["incident_reports"])
+        more = {
+            LakeWriter: [lake],
+            KpiRefresher: [lake, history],
+            feeds.SlowTraffic: [history],
+            feeds.IncidentMatches: [reports],
+        }
+        topic = FolderTopic(f"{tmp_path}/topic_messages")
+        return JOBS[name](spark, topic, f"{tmp_path}/job", *more.get(JOBS[name], []), batch_size=1)
+
+    arrive(0)
+    restarted().drain()
+    arrive(1)
+    arrive(2)
+    doomed = restarted()
+    store = doomed.store
+
+    def store_and_die(batch, batch_id):
+        store(batch, batch_id)
+        raise Stop
+
+    doomed.store = store_and_die
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        doomed.drain()
+
+    job, expected = restarted().drain(), defined(name, odd_dir)
     if name == "stream_ingest":
         assert_same_rows(job.validated.read().select(*expected[0]), expected)
         rejected = job.dead_letters.read().where("timestamp IS NOT NULL").drop("timestamp", "batch_id")
@@ -100,25 +97,22 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, overlapped, odd_dir,
         assert job.totals().first().batches == 3
 
 
-@pytest.fixture
-def topic(tmp_path):
-    (tmp_path / "topic").mkdir()
-    return FolderTopic(str(tmp_path / "topic"))
+def new_topic(tmp_path):
+    """An empty topic, and a function that sends payloads to it as one file."""
+    folder, sent = tmp_path / "topic", []
+    folder.mkdir()
 
-
-@pytest.fixture
-def send(topic):
-    sent = []
-
-    def append(*payloads):
+    def send(*payloads):
         rows = arrow_table("topic_messages", as_messages(payloads, first_id=len(sent)))
         sent.extend(payloads)
-        pq.write_table(rows, f"{topic.path}/{len(sent)}.parquet")
+        pq.write_table(rows, folder / f"{len(sent)}.parquet")
 
-    return append
+    return FolderTopic(str(folder)), send
 
 
-def test_a_late_alert_joins_two_sessions_across_midnight(spark, tmp_path, topic, send):
+@pytest.mark.overlap
+def test_a_late_alert_joins_two_sessions_across_midnight(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
     job = boards.AlertSessions(spark, topic, str(tmp_path / "job"))
     send(*(payload(at(minutes=minute), occupancy_rate=99) for minute in (-30, 30)))
     assert job.drain().result().count() == 2
@@ -127,7 +121,9 @@ def test_a_late_alert_joins_two_sessions_across_midnight(spark, tmp_path, topic,
     assert_same_rows(job.drain().result().select(*merged), [merged])
 
 
-def test_a_late_reading_corrects_its_own_utc_date_only(spark, tmp_path, topic, send):
+@pytest.mark.overlap
+def test_a_late_reading_corrects_its_own_utc_date_only(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
     lake = Lake(spark, str(tmp_path / "lake"))
     job = KpiRefresher(spark, topic, str(tmp_path / "job"), lake)
     send(payload(at(days=0)), payload(at(days=1)))
@@ -143,7 +139,9 @@ def test_a_late_reading_corrects_its_own_utc_date_only(spark, tmp_path, topic, s
     assert [row.date for row in job.kpis.read("congestion_hotspots").collect()] == ["2024-02-13"]
 
 
-def test_the_last_partial_batch_is_written_on_shutdown(spark, tmp_path, topic, send):
+@pytest.mark.overlap
+def test_the_last_partial_batch_is_written_on_shutdown(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
     lake, shutdown = Lake(spark, str(tmp_path / "lake")), Event()
     writer = LakeWriter(spark, topic, str(tmp_path / "job"), lake, interval_seconds=86_400)
     send(payload())
@@ -160,14 +158,17 @@ def test_the_last_partial_batch_is_written_on_shutdown(spark, tmp_path, topic, s
     assert writer.totals().first().asDict() == {"messages": 3, "accepted": 2, "rejected": 1, "batches": 2}
 
 
-def test_a_folder_that_lost_its_checkpoint_is_refused(spark, tmp_path, topic):
+@pytest.mark.overlap
+def test_a_folder_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    topic, _ = new_topic(tmp_path)
     Ingestor(spark, topic, str(tmp_path / "job"))
     (tmp_path / "job/checkpoint").rmdir()
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         Ingestor(spark, topic, str(tmp_path / "job"))
 
 
-def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, topic, send, caplog):
+def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, caplog):
+    topic, send = new_topic(tmp_path)
     ingestor = Ingestor(spark, topic, str(tmp_path / "job"))
     monitor = LagMonitor(spark, topic, {"ingestor": ingestor.folder}, str(tmp_path / "lag"), 200)
     send(*[payload()] * 4)
@@ -189,6 +190,7 @@ def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, topic, send, cap
     assert list(map(tuple, caught_up)) == [(2, 5, 5, 0, 0.0, False), (2, 4, 4, 0, 0.0, False)]
 
 
+@pytest.mark.overlap
 def test_every_check_accounts_for_all_that_has_arrived(spark, odd_dir):
     log = live.consumer_lag_monitor(spark, odd_dir).toArrow().to_pandas()
     total = len(defined("validate_strict", odd_dir))
@@ -198,7 +200,9 @@ def test_every_check_accounts_for_all_that_has_arrived(spark, odd_dir):
         assert 0 < burst < total and sums == [[0, burst], [burst, total - burst], [total, 0]]
 
 
-def test_the_ingestor_can_pass_both_outputs_on_to_topics(spark, tmp_path, topic, send):
+@pytest.mark.overlap
+def test_the_ingestor_can_pass_both_outputs_on_to_topics(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
     onward = [FolderTopic(str(tmp_path / name)) for name in ("validated", "errors")]
     send(payload(vehicle_count="7"), "not JSON")
     Ingestor(spark, topic, str(tmp_path / "job"), *onward).drain()
@@ -208,7 +212,8 @@ def test_the_ingestor_can_pass_both_outputs_on_to_topics(spark, tmp_path, topic,
 
 
 @pytest.mark.parametrize("seconds", [0.0, 0.3, 0.8])
-def test_a_writer_interrupted_inside_a_batch_lands_every_line_once(spark, tmp_path, topic, send, seconds):
+def test_a_writer_interrupted_inside_a_batch_lands_every_line_once(spark, tmp_path, seconds):
+    topic, send = new_topic(tmp_path)
     lake, entered = Lake(spark, str(tmp_path / "lake")), Event()
     sent = [payload(zone=f"Z{number % 9}", timestamp=number) for number in range(90)]
     send(*sent)
@@ -226,7 +231,9 @@ def test_a_writer_interrupted_inside_a_batch_lands_every_line_once(spark, tmp_pa
     assert sorted(row.line for row in lake.lines().collect()) == sorted(sent)
 
 
-def test_a_step_leaves_the_rest_of_the_topic_unread(spark, tmp_path, topic, send):
+@pytest.mark.overlap
+def test_a_step_leaves_the_rest_of_the_topic_unread(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
     send(payload(), payload())
     send(payload(), payload())
     ingestor = Ingestor(spark, topic, str(tmp_path / "job"), batch_size=1, interval_seconds=86_400)

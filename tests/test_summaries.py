@@ -9,8 +9,12 @@ from roadflow.operators import summaries
 from roadflow.plans import kpis
 from tests.support import defined
 
+pytestmark = pytest.mark.overlap
 
-def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     groups = defaultdict(list)
     for row in defined("prepare_readings", data_dir):
         if row["average_speed"] is not None:
@@ -25,7 +29,9 @@ def test_speed_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
             assert (speeds <= row[name]).sum() >= (fraction - 0.01) * len(speeds) - 1
 
 
-def test_active_sensors_are_counted_once_across_days(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_active_sensors_are_counted_once_across_days(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     groups = defaultdict(list)
     for row in defined("prepare_readings", data_dir):
         for period in (row["date"], "all") if row["date"] else ():
