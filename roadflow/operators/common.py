@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_HOT_KEYS = 1000
+_MOST_SALTS = 1024
+
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on costly columns from computing them again.
@@ -26,3 +29,27 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
+
+
+def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 100) -> DataFrame:
+    """An inner join that spreads each hot key of ``skewed`` over several tasks.
+
+    Spark splits a skewed join by the size of its input, which misses a hub whose few megabytes of
+    links multiply into billions of rows. Only the busiest keys are salted, which bounds the table
+    that is broadcast; any other key has less than a thousandth of the rows.
+    """
+    hot = F.broadcast(
+        skewed.groupBy(key)
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .orderBy(F.desc("count"), key)
+        .limit(_MOST_HOT_KEYS)
+        .selectExpr(key, f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts")
+    )
+    salts = F.coalesce("salts", F.lit(1))
+    spread = skewed.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*skewed.columns), salts))
+    copied = other.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A stated number of tasks keeps Spark from merging them again for their small input.
+    tasks = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread, copied = (side.repartition(tasks, key, "salt") for side in (spread, copied))
+    return spread.join(copied, [key, "salt"]).drop("salt", "salts")

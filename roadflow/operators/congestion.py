@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, grading
+from roadflow.operators.common import salted_join
 from roadflow.operators.sequences import streak_number, with_previous
+from roadflow.scratch import materialize
 
 
 def episodes(current: DataFrame) -> DataFrame:
@@ -158,14 +160,14 @@ def spillback(jams: DataFrame, links: DataFrame, within_minutes: int = 30) -> Da
     Episodes start on quarter hours, so the time range is a join on a few exact lags.
     """
     step = clock.QUARTER // clock.MINUTE
-    starts = jams.select("road_id", clock.slot("episode_start", clock.MINUTE).alias("minute"))
+    starts = materialize(jams.select("road_id", clock.slot("episode_start", clock.MINUTE).alias("minute")))
     followers = (
         starts.withColumn("lag", F.explode(F.lit(list(range(step, within_minutes + 1, step)))))
         .groupBy(F.col("road_id").alias("from_road_id"), F.expr("minute - lag AS minute"))
         .agg(F.min("lag").alias("lag"))
     )
     return (
-        links.join(starts.withColumnRenamed("road_id", "to_road_id"), "to_road_id")
+        salted_join(links, starts.withColumnRenamed("road_id", "to_road_id"), "to_road_id")
         .join(followers, ["from_road_id", "minute"], "left")
         .groupBy("from_road_id", "to_road_id")
         .agg(

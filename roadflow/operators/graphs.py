@@ -2,7 +2,7 @@
 
 Every pass ends on shared storage, so plans stay short and a lost executor costs one pass at the
 most. Only a few totals per pass leave the executors. Neighbourhoods are always reduced by partial
-aggregates and never gathered, so a hub needs no special care.
+aggregates and never gathered, and edges are stored first, so that Spark can size and split their joins.
 """
 
 import math
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.common import salted_join
 from roadflow.scratch import checkpoint, materialize
 
 
@@ -77,7 +78,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, passes: int) -
     edge is handed back to all nodes by weight.
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    shares = materialize(edges.join(degrees, "source"))
+    shares = materialize(salted_join(edges, degrees, "source"))
     state, seen = checkpoint(
         nodes.select("node", "weight"), F.expr("sum(weight) AS weight"), F.expr("count(*) AS nodes")
     )

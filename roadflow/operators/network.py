@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.operators import graphs
+from roadflow.operators.common import salted_join
 from roadflow.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def _morning_peak(current: DataFrame) -> DataFrame:
 def congestion_clusters(series: DataFrame, links: DataFrame) -> DataFrame:
     """Gridlock areas: linked roads that an hourly series marks as congested in the same hour."""
     jammed = materialize(series.where("is_congested").select("hour_start", "road_id", "congested_readings"))
-    edges = jammed.selectExpr("hour_start", "road_id AS source").join(_edges(links), "source")
+    edges = salted_join(_edges(links), jammed.selectExpr("hour_start", "road_id AS source"), "source")
     edges = edges.join(jammed.selectExpr("hour_start", "road_id AS target"), ["hour_start", "target"], "semi")
     roots = graphs.component_roots(edges, ["hour_start"]).withColumnRenamed("node", "road_id")
     members = jammed.join(roots, ["hour_start", "road_id"], "left").withColumn(
@@ -105,9 +106,10 @@ def upstream_reach(reports: DataFrame, roads: DataFrame, links: DataFrame, metre
     passable = roads.where(f"length_m BETWEEN 0 AND {metres}")
     edges = against.join(passable.selectExpr("road_id AS source", "length_m AS weight"), "source")
     reach = graphs.shortest_paths(feeders, edges, limit=metres)
-    return reports.join(reach.where("node <> origin"), F.expr("road_id = origin")).selectExpr(
-        "incident_id", "node AS upstream_road_id", "cost AS distance_m"
+    upstream = reach.where("node <> origin").selectExpr(
+        "origin AS road_id", "node AS upstream_road_id", "cost AS distance_m"
     )
+    return salted_join(reports.select("incident_id", "road_id"), upstream, "road_id").drop("road_id")
 
 
 def peak_occupancy(current: DataFrame, roads: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from roadflow.operators import graphs
+from roadflow.operators.common import salted_join
 from roadflow.plans import network
 from tests.support import assert_same_rows, defined, run_sql
 
@@ -103,6 +104,12 @@ def test_estimates_solve_the_linear_system(spark, data_dirs, tables):
         assert result[name].occupancy == (pytest.approx(values[place], rel=1e-4) if reached[place] else None)
 
 
+def test_a_salted_join_equals_the_plain_one(spark):
+    links = spark.range(3000).selectExpr("id % 1500 AS link", "if(id % 3 = 0, 0, nullif(id % 50, 7)) AS road")
+    jams = spark.range(120).selectExpr("id AS jam", "nullif(id % 40, 9) AS road")
+    assert_same_rows(salted_join(links, jams, "road", rows_per_salt=45), links.join(jams, "road"))
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(3).sample(range(1000, 1300), 300)
     parts = {0: list(range(300)), 1000: shuffled}
