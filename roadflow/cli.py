@@ -157,6 +157,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job; its help text is the first line of the job's docstring."""
     parser = argparse.ArgumentParser(prog="roadflow", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; not needed with spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")

@@ -29,6 +29,7 @@ class FileSystem:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def matches_any(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 
     def children(self, folder: str) -> list[str]:

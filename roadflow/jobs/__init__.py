@@ -1 +1,4 @@
-"""Batch jobs that read from storage and publish to it. Each is safe to run again after a stop."""
+"""Batch jobs that read from storage and write to it.
+
+All are safe to run again after a stop, except that publishing to a topic sends its messages again.
+"""

@@ -34,6 +34,7 @@ class LinearModel:
     logistic: bool
 
     def prediction(self) -> Column:
+        """The estimate for a row; a probability if the model is logistic."""
         terms = (f"{w}D * {_defined(feature)}" for w, feature in zip(self.weights, self.features))
         total = " + ".join([f"{self.intercept}D", *terms])
         return F.expr(f"1 / (1 + exp(-({total})))" if self.logistic else total)

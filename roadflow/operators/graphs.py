@@ -53,10 +53,12 @@ def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         edges.selectExpr(*scope, "greatest(source, target) AS node", "least(source, target) AS other")
     )
     while True:
+        # Large star: what points at a node now points at that node's least neighbour.
         parents = pointers.groupBy(*keys).agg(F.min("other").alias("parent"))
         lifted = pointers.join(
             parents.withColumnRenamed("node", "other"), [*scope, "other"], "left"
         ).selectExpr(*keys, "coalesce(parent, other) AS other", "parent IS NOT NULL AS moved")
+        # Small star: a node, and all it points at, now point at the least of those.
         least = lifted.groupBy(*keys).agg(F.min("other").alias("least"))
         gathered = (
             lifted.join(least, keys)
@@ -121,6 +123,8 @@ def harmonic_fill(known: DataFrame, edges: DataFrame, tolerance: float = 1e-7) -
         )
         .selectExpr("*", "0D AS value", "0D AS direction", "0D AS effect")
     )
+    # ``response`` is the system's matrix applied to the scaled residual, and ``effect`` the same for
+    # the search ``direction``. ``reached`` spreads alongside, to leave out what no known node leads to.
     last_norm, step = math.inf, 1.0
     while True:
         sent = state.join(inner, F.expr("node = source")).selectExpr(
@@ -146,13 +150,12 @@ def harmonic_fill(known: DataFrame, edges: DataFrame, tolerance: float = 1e-7) -
             value = F.least(F.greatest("value", least), greatest)
             return state.where("reached").select("node", value.alias("value"))
 
-        keep = 0.0
         if seen["unsettled"]:
             keep = seen["norm"] / last_norm
             step = seen["norm"] / (seen["curvature"] - keep * seen["norm"] / step)
             last_norm = seen["norm"]
         else:
-            step = 0.0
+            keep = step = 0.0
         state = state.selectExpr(
             "node",
             "degree",

@@ -40,6 +40,7 @@ def queries(area: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries of all areas."""
     return {name: query for area in AREAS for name, query in queries(area).items()}
 
 
@@ -50,6 +51,7 @@ def _definitions() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a definition of that name."""
     return name in _definitions()
 
 

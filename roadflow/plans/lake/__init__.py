@@ -36,7 +36,7 @@ def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the retained topic in an empty lake as one batch, and count each folder's lines."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    lake_upkeep.land(inputs.raw_messages(spark, data_dir), lake)
+    lake_upkeep.land(inputs.raw_messages(spark, data_dir), lake, load="retained")
     return _landed(lake).groupBy("folder").agg(F.count("*").alias("lines"))
 
 

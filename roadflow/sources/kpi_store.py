@@ -16,6 +16,8 @@ from roadflow.sources.tables import no_rows
 
 
 class KpiTable(NamedTuple):
+    """The columns of a KPI table. ``size_column`` counts the readings behind a row."""
+
     keys: str
     figures: str
     size_column: str = "total_measurements"
@@ -64,6 +66,7 @@ class KpiStore:
         self.tables = {name: self._open(name, table.schema) for name, table in KPI_TABLES.items()}
 
     def read(self, name: str) -> DataFrame:
+        """One of :data:`KPI_TABLES` as stored."""
         return self.tables[name].read()
 
     def write(self, results: Mapping[str, DataFrame], **options) -> None:
@@ -81,6 +84,7 @@ class KpiStore:
         ).write.mode("append").json(f"{self.root}/reports")
 
     def reports(self) -> DataFrame:
+        """The reports of all runs."""
         if not FileSystem(self.spark, self.root).exists(f"{self.root}/reports"):
             return no_rows(self.spark, REPORT)
         return self.spark.read.schema(REPORT).json(f"{self.root}/reports")

@@ -45,6 +45,7 @@ class BatchTable:
         self._files = FileSystem(spark, path)
 
     def numbers(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
         return sorted(int(name.partition("=")[2]) for name in self._files.children(self.path))
 
     def add(self, rows: DataFrame, number: int) -> None:
@@ -60,6 +61,7 @@ class BatchTable:
             self._files.move(draft, target)
 
     def read(self) -> DataFrame:
+        """All batches, with their number as the last column."""
         if not self._files.exists(self.path):
             return no_rows(self.spark, self._schema)
         return self.spark.read.load(self.path, format=self._format, schema=self._schema)
@@ -85,6 +87,7 @@ class PartitionedTable:
         self._own_partitions: set[str] = set()
 
     def read(self) -> DataFrame:
+        """The whole table; empty before its first load."""
         if not self._files.exists(self.path):
             return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(self.path).select(*column_names(self._schema))
@@ -99,6 +102,7 @@ class PartitionedTable:
         return self._journal.is_done(load)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The :func:`partition_names` of rows in this table."""
         return partition_names(rows, self._partitions)
 
     def replace(self, rows: DataFrame, load: str | None = None, covering: Iterable[str] = ()) -> None:

@@ -18,11 +18,13 @@ _ROW_NUMBER_BITS = 33
 
 
 class Topic(Protocol):
+    """A partitioned log of raw messages."""
+
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
 
-    def retained(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic holds now."""
+    def retained(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        """The messages that the topic holds now: all, or those from an epoch millisecond on."""
 
     def publish(self, payloads: DataFrame) -> None:
         """Append the ``payload`` column as messages without a key."""
@@ -40,17 +42,19 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_options(self, batch_size: int | None = None) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            **limit,
-            **self.options,
-        }
+    def read_options(self, batch_size: int | None = None, since_ms: int | None = None) -> dict[str, str]:
+        """The connector's options for reading."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        if since_ms is None:
+            options["startingOffsets"] = "earliest"
+        else:
+            options |= {"startingTimestamp": str(since_ms), "startingOffsetsByTimestampStrategy": "latest"}
+        if batch_size:
+            options["maxOffsetsPerTrigger"] = str(batch_size)
+        return {**options, **self.options}
 
     def write_options(self) -> dict[str, str]:
+        """The connector's options for writing: compressed, and acknowledged by all replicas."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
@@ -73,8 +77,8 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         return self.as_messages(spark.readStream.load(format="kafka", **self.read_options(batch_size)))
 
-    def retained(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.load(format="kafka", **self.read_options()))
+    def retained(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        return self.as_messages(spark.read.load(format="kafka", **self.read_options(since_ms=since_ms)))
 
     def publish(self, payloads: DataFrame) -> None:
         payloads.selectExpr("payload AS value").write.save(format="kafka", **self.write_options())
@@ -93,8 +97,11 @@ class FolderTopic:
         messages = stream_parquet(spark, self.path, MESSAGE, batch_size)
         return spread_if_small(messages, self.path, "message_id")
 
-    def retained(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).parquet(self.path)
+    def retained(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        messages = spark.read.schema(MESSAGE).parquet(self.path)
+        if since_ms is None:
+            return messages
+        return messages.where(f"broker_time >= timestamp_millis({since_ms})")
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their ids, positions and arrival times."""

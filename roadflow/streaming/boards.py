@@ -14,6 +14,8 @@ from roadflow.streaming.job import StreamJob
 
 
 class Board(StreamJob):
+    """Keeps a table with the columns in ``schema``, one of which is its ``partition``."""
+
     schema: str
     partition: str
 

@@ -99,6 +99,7 @@ class KpiRefresher(LakeWriter):
         self._tallies = PartitionedTable(spark, f"{folder}/tallies", kpis.CONDENSED, ["date"])
 
     def start(self, until_idle: bool = False) -> StreamingQuery:
+        """Load the history, unless an earlier run has, and start the stream."""
         if not all(table.has_load("history") for table in self.kpis.tables.values()):
             history = typed_readings(self.lake.lines()) if self._history is None else self._history
             self._tallies.replace(kpis.condense(prepare(history)), "history")

@@ -14,6 +14,8 @@ from roadflow.streaming.job import StreamJob
 
 
 class Feed(StreamJob):
+    """Appends each micro-batch, with the columns in ``schema``, to its output."""
+
     schema: str
 
     @cached_property

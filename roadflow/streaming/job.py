@@ -164,7 +164,8 @@ def receipts_in(spark: SparkSession, folder: str) -> BatchTable:
 class Consumer(StreamJob):
     """A job that accepts or rejects every message and keeps a receipt for each.
 
-    The receipts are its counters and its audit trail, and outlast any restart.
+    The receipts are its counters and its audit trail, and outlast any restart. ``verdict`` names the
+    column of an assessed message that accepts it, and ``needs`` the others that :meth:`deliver` uses.
     """
 
     name: str

@@ -17,31 +17,26 @@ log = logging.getLogger(__name__)
 
 LAG = (
     "checked_at timestamp, consumer string, topic_partition int, flushes bigint, messages bigint, "
-    "busy_seconds double, last_batch bigint, last_flush_at timestamp, next_offset bigint, "
-    "messages_per_second double, backlog bigint, lag_seconds double, is_behind boolean"
+    "busy_seconds double, last_batch bigint, last_flush_at timestamp, last_broker_time timestamp, "
+    "next_offset bigint, messages_per_second double, backlog bigint, lag_seconds double, is_behind boolean"
 )
 _TOTALS = ("flushes", "messages", "busy_seconds")
-_LATEST = ("last_batch", "last_flush_at", "next_offset")
+_LATEST = ("last_batch", "last_flush_at", "last_broker_time", "next_offset")
 
 
 def _seconds(start: str, end: str) -> Column:
     return clock.micros_between(start, end) / clock.SECOND
 
 
-def _progress(receipts: BatchTable, before: DataFrame) -> DataFrame:
+def _progress(before: DataFrame, new_receipts: DataFrame) -> DataFrame:
     """A consumer's work per partition: that of the check ``before``, plus the batches since."""
-    (counted,) = before.selectExpr("coalesce(max(last_batch), -1)").first()
-    flushes = (
-        receipts.read()
-        .where(f"batch_id > {counted}")
-        .groupBy("topic_partition", F.col("batch_id").alias("last_batch"))
-        .agg(
-            F.expr("1L AS flushes"),
-            F.expr("count(*) AS messages"),
-            _seconds("min(started_at)", "max(flushed_at)").alias("busy_seconds"),
-            F.expr("max(flushed_at) AS last_flush_at"),
-            F.expr("max(topic_offset) + 1 AS next_offset"),
-        )
+    flushes = new_receipts.groupBy("topic_partition", F.col("batch_id").alias("last_batch")).agg(
+        F.expr("1L AS flushes"),
+        F.expr("count(*) AS messages"),
+        _seconds("min(started_at)", "max(flushed_at)").alias("busy_seconds"),
+        F.expr("max(flushed_at) AS last_flush_at"),
+        F.expr("max(broker_time) AS last_broker_time"),
+        F.expr("max(topic_offset) + 1 AS next_offset"),
     )
     return (
         flushes.union(before.select(*flushes.columns))
@@ -76,10 +71,7 @@ class LagMonitor:
         """Record where every consumer stands in every partition, warn of those behind, return it."""
         last = max(self.checks.numbers(), default=0)
         before = self.checks.read().where(f"check_no = {last}")
-        standings = (
-            self._standing(name, _progress(receipts, before.where(F.col("consumer") == name)))
-            for name, receipts in self._receipts.items()
-        )
+        standings = (self._standing(name, before.where(F.col("consumer") == name)) for name in self._receipts)
         self.checks.add(reduce(DataFrame.union, standings), last + 1)
         recorded = self.checks.read().where(f"check_no = {last + 1}")
         behind = recorded.where("is_behind").groupBy("consumer").agg(F.sum("backlog"), F.max("lag_seconds"))
@@ -88,15 +80,22 @@ class LagMonitor:
         return recorded
 
     def run_until(self, shutdown: Event, interval_seconds: float = 60) -> None:
+        """Check at once, and then at every interval until ``shutdown`` is set."""
         self.check()
         while not shutdown.wait(interval_seconds):
             self.check()
 
-    def _standing(self, consumer: str, progress: DataFrame) -> DataFrame:
+    def _standing(self, consumer: str, before: DataFrame) -> DataFrame:
+        """Reads only the receipts and messages that the check ``before`` had not settled."""
+        counted, since_ms = before.selectExpr(
+            "coalesce(max(last_batch), -1)",
+            "if(every(flushes > 0), unix_millis(min(last_broker_time)), NULL)",
+        ).first()
+        progress = _progress(before, self._receipts[consumer].read().where(f"batch_id > {counted}"))
         # There is one position per topic partition.
         positions = F.broadcast(progress.select("topic_partition", "next_offset"))
         unread = (
-            self.topic.retained(self.spark)
+            self.topic.retained(self.spark, since_ms)
             .join(positions, "topic_partition", "left")
             .where("next_offset IS NULL OR topic_offset >= next_offset")
             .groupBy("topic_partition")

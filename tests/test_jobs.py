@@ -88,7 +88,8 @@ def test_landing_keeps_payloads_whole_and_errors_apart(spark, tmp_path):
     unusual = json.dumps(json.loads(payload(firmware={"v": 4}, zone="Pré/Est")), indent=1)
     sent = [unusual, payload(zone=None), payload(average_speed=301)]
     lake = Lake(spark, str(root))
-    lake_upkeep.land(frame(spark, "topic_messages", as_messages(sent)), lake)
+    for _ in range(2):
+        lake_upkeep.land(frame(spark, "topic_messages", as_messages(sent)), lake, load="first")
 
     stored = {path.rpartition("/")[0]: text for path, text in files_in(root).items()}
     assert {folder: [json.loads(line) for line in text.splitlines()] for folder, text in stored.items()} == {

@@ -112,6 +112,7 @@ def test_kafka_addresses_options_and_records(spark):
         "maxOffsetsPerTrigger": "100",
         "minPartitions": "64",
     }
+    assert topic.read_options(since_ms=5)["startingTimestamp"] == "5"
     assert open_topic("kafka://one:9092/replay").write_options()["topic"] == "replay"
     assert open_topic("hdfs://cluster/topic") == FolderTopic("hdfs://cluster/topic")
 

@@ -91,6 +91,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, n
     else:
         assert_same_rows(job.result().drop("alert_time"), expected)
 
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/2").read_text()
     if name in ("stream_ingest", "stream_landing"):
         standing = [row for row in defined("stream_resume", odd_dir) if row["consumer"] == job.name]
         assert_same_rows(positions(job.receipts.read()), without("consumer", standing))
