@@ -4,6 +4,8 @@ They go through the session's Hadoop file system, so they reach whatever storage
 streaming checkpoints, they rely on renames being atomic, as on HDFS, ABFS and POSIX file systems.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,12 @@ class FileSystem:
         """Whether anything matches a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 
+    def folders(self, pattern: str) -> list[str]:
+        """The folders that match a glob pattern, each escaped so as to match only itself."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        paths = (entry.getPath().toString() for entry in found if entry.isDirectory())
+        return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, leaving out those that Spark hides; none if it does not exist."""
         if not self.exists(folder):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.session import shuffle_tasks
+
 _MOST_HOT_KEYS = 1000
 _MOST_SALTS = 1024
 
@@ -49,7 +51,6 @@ def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: in
     salts = F.coalesce("salts", F.lit(1))
     spread = skewed.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*skewed.columns), salts))
     copied = other.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # A stated number of tasks keeps Spark from merging them again for their small input.
-    tasks = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(skewed.sparkSession)
     spread, copied = (side.repartition(tasks, key, "salt") for side in (spread, copied))
     return spread.join(copied, [key, "salt"]).drop("salt", "salts")

@@ -42,6 +42,11 @@ def open_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Stating it keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, for writes too small to fill the cluster.
 

@@ -7,6 +7,7 @@ line of the live data files. See :mod:`roadflow.functions.layout` for the paths.
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ _NESTED, _FLAT = "/=%", ";@,"
 # Files up to this size are read whole, which costs far less than setting up a line reader for each.
 # Larger ones are streamed by line, and can be split between tasks.
 _WHOLE_FILE_BYTES = 4 * 2**20
+_DAY_DEPTH = layout.DAY_FOLDER.count("/")
 
 
 def _cut_at_line_feeds(files: DataFrame) -> DataFrame:
@@ -91,32 +93,23 @@ class Lake:
         tree = self.for_executors()
         schema = "stored_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
 
+        def walk(entry: dict, levels: float) -> Iterator[dict]:
+            if entry["is_file"] or not levels:
+                yield entry
+                return
+            for info in tree.get_file_info(arrow_fs.FileSelector(entry["stored_path"], allow_not_found=True)):
+                child = {"stored_path": info.path, "is_file": info.is_file}
+                yield from walk(child | {"size_bytes": info.size or 0, "modified_at": info.mtime}, levels - 1)
+
         def list_tree(batches: Batches, levels: float) -> Batches:
-            todo = [(entry, levels) for batch in batches for entry in batch.to_pylist()]
-            found = []
-            while todo:
-                entry, remaining = todo.pop()
-                if entry["is_file"] or not remaining:
-                    found.append(entry)
-                else:
-                    folder = arrow_fs.FileSelector(entry["stored_path"], allow_not_found=True)
-                    todo += [(describe(info), remaining - 1) for info in tree.get_file_info(folder)]
-                if len(found) == 10_000 or (found and not todo):
-                    yield pa.RecordBatch.from_pylist(found)
-                    found = []
-
-        def describe(info: arrow_fs.FileInfo) -> dict:
-            return {
-                "stored_path": info.path,
-                "is_file": info.is_file,
-                "size_bytes": info.size or 0,
-                "modified_at": info.mtime,
-            }
+            starts = (entry for batch in batches for entry in batch.to_pylist())
+            found = (entry for start in starts for entry in walk(start, levels))
+            while entries := list(islice(found, 10_000)):
+                yield pa.RecordBatch.from_pylist(entries)
 
         top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS stored_path", "false AS is_file")
-        day_depth = layout.SCAN_DEPTH - 1
         return (
-            top.mapInArrow(lambda batches: list_tree(batches, day_depth), schema)
+            top.mapInArrow(lambda batches: list_tree(batches, _DAY_DEPTH), schema)
             .repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
             .mapInArrow(lambda batches: list_tree(batches, float("inf")), schema)
             .where(~F.col("stored_path").rlike(r"(?<![^/])\.[^/]+\.crc\z"))
@@ -184,7 +177,8 @@ class Lake:
         if days is not None:
             folders = (layout.DAY_FOLDER % tuple(day.isoformat().split("-")) for day in days)
             return list(filter(self._files.exists, (f"{self.root}/{folder}" for folder in folders)))
-        roots = [f"{self.root}/{name}" for name in self._files.children(self.root)]
+        # Spark lists many roots on the executors, but would walk a single one of this shape by itself.
+        roots = self._files.folders(self.root + "/[!_.]*" * _DAY_DEPTH)
         # Service folders are only searched down to scan depth, so a large archive costs nothing.
         strays = f"{self.root}/_{'*/' * layout.SCAN_DEPTH}*{layout.DATA_SUFFIX}"
         return [*roots, strays] if self._files.matches_any(strays) else roots

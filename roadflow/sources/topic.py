@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow.filesystem import FileSystem
 from roadflow.schemas import MESSAGE
+from roadflow.session import shuffle_tasks
 from roadflow.sources.tables import spread_if_small, stream_parquet
 
 DEFAULT_TOPIC = "traffic-events"
@@ -132,15 +134,20 @@ def open_topic(address: str) -> Topic:
 
 
 def instalments(messages: DataFrame, count: int) -> list[DataFrame]:
-    """Split messages into ``count`` equal spans of arrival time, earliest first."""
+    """Split messages into ``count`` equal spans of arrival time, earliest first.
+
+    A log is stored in that order, so each span is spread over the tasks afresh.
+    """
     first, last = messages.selectExpr(
         "coalesce(unix_micros(min(broker_time)), 0)", "coalesce(unix_micros(max(broker_time)), 0)"
     ).first()
     cuts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
-    return [
-        messages.where(f"broker_time >= timestamp_micros({a}) AND broker_time < timestamp_micros({b})")
-        for a, b in zip(cuts, cuts[1:])
-    ]
+    spans = (
+        f"broker_time >= timestamp_micros({since}) AND broker_time < timestamp_micros({until})"
+        for since, until in pairwise(cuts)
+    )
+    tasks = shuffle_tasks(messages.sparkSession)
+    return [messages.where(span).repartition(tasks, "message_id") for span in spans]
 
 
 def replay(messages: DataFrame, topic: FolderTopic, count: int) -> Iterator[int]:

@@ -58,7 +58,7 @@ class StreamJob(ABC):
     between batches. A new object on the same folder carries on where the last one stopped.
     """
 
-    default_interval_seconds = 1.0
+    default_interval_seconds = 10.0
     output_mode = "append"
 
     def __init__(

@@ -75,6 +75,14 @@ def test_a_large_file_is_split_between_tasks_without_losing_a_line(spark, tmp_pa
     assert len({row.task for row in lines}) > 1
 
 
+@pytest.mark.overlap
+def test_a_long_history_and_foreign_folder_names_are_read(spark, tmp_path):
+    files = {f"year={year}/month=01/day=01/zone=Nord/a.json": "x" for year in range(1980, 2024)}
+    files |= {"copy [1]/{a,b}/?/100% sûr/a.json": "y", "copy [1]/{a,b}/c/d/a.json": "z"}
+    write_files(tmp_path, files)
+    assert sorted(Lake(spark, str(tmp_path)).lines().collect()) == sorted(files.items())
+
+
 @pytest.mark.overlap
 def test_single_days_are_read_without_listing_the_rest(spark, tmp_path):
     lake, _ = new_lake(spark, tmp_path)
