@@ -164,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     details = {
         "topic": {"type": open_topic},
         "cutoff": {"type": date.fromisoformat, "help": "the first day that stays, as YYYY-MM-DD"},
-        "name": {"choices": catalog.all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+        "name": {"choices": catalog.all_queries(), "metavar": "name", "help": "one of those below"},
         "folder": {"help": "where the job keeps its output and progress"},
     }
 
@@ -206,11 +206,10 @@ def build_parser() -> argparse.ArgumentParser:
     lag.add_argument("--max-lag", type=float, default=600, help="seconds (default: %(default)s)")
     lag.add_argument("--once", action="store_true", help="check once instead of every minute")
 
-    for report in (
-        add("inventory", _inventory, "lake"),
-        add("storage", _storage, "lake"),
-        add("query", _query, "name", "data_dir"),
-    ):
+    query = add("query", _query, "name", "data_dir")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:27}{each.__doc__}" for name, each in catalog.all_queries().items())
+    for report in (query, add("inventory", _inventory, "lake"), add("storage", _storage, "lake")):
         report.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 

@@ -7,6 +7,7 @@ aggregates and never gathered, and edges are stored first, so that Spark can siz
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +15,55 @@ from pyspark.sql import functions as F
 from roadflow.operators.common import salted_join
 from roadflow.scratch import checkpoint, materialize
 
+# A new path must be cheaper than a known one by more than the noise of adding doubles in another order.
+_MARGIN = 1 + 1e-12
 
-def shortest_paths(starts: DataFrame, edges: DataFrame, limit: float | None = None) -> DataFrame:
+
+def shortest_paths(
+    starts: DataFrame, edges: DataFrame, limit: float | None = None, patience: int = 32
+) -> DataFrame:
     """The cheapest path from each ``origin`` to every ``node`` it reaches within ``limit``.
 
     ``starts`` and the result have ``origin``, ``node``, ``cost`` and ``previous``. ``edges`` has
-    ``source``, ``target`` and a ``weight`` of zero or more. Each pass extends only the paths that
-    the pass before improved, and an equally cheap path never replaces a known one, so following
-    ``previous`` always leads back to a start.
+    ``source``, ``target`` and a ``weight`` of zero or more. Each pass extends, by one edge, the paths
+    that the pass before improved. A search that outlasts ``patience`` passes is following long chains,
+    so from then on every pass also adds shortcuts of twice the length along them.
     """
-    edges = materialize(edges)
+    edges = shortcuts = materialize(edges.selectExpr("source", "target", "weight", "source AS last_node"))
     offers = starts.selectExpr("origin", "node", "cost", "true AS improved", "previous")
-    while True:
-        best = offers.groupBy("origin", "node").agg(F.expr("min(struct(cost, improved, previous)) AS path"))
+    cheapest = f"min(struct(if(improved, cost * {_MARGIN}D, cost) AS bid, improved, cost, previous))"
+    for passes in count(1):
         paths, seen = checkpoint(
-            best.select("origin", "node", "path.*"), F.expr("count_if(improved) AS improved")
+            offers.groupBy("origin", "node")
+            .agg(F.expr(f"{cheapest} AS path"))
+            .select("origin", "node", "path.cost", "path.improved", "path.previous"),
+            F.expr("count_if(improved) AS improved"),
         )
         if not seen["improved"]:
             return paths.drop("improved")
+        if passes > patience and not shortcuts.isEmpty():
+            shortcuts = materialize(_doubled(shortcuts))
+            edges = edges.union(shortcuts)
         extended = (
             paths.where("improved")
             .join(edges, F.expr("node = source"))
-            .selectExpr("origin", "target", "cost + weight AS cost", "true", "source")
+            .selectExpr("origin", "target", "cost + weight AS cost", "true", "last_node")
         )
         known = paths.withColumn("improved", F.lit(False))
         offers = known.union(extended if limit is None else extended.where(F.col("cost") <= limit))
 
 
+def _doubled(edges: DataFrame) -> DataFrame:
+    """Two successive edges as one, among nodes with at most two ways out, so that their number stays low."""
+    chain_nodes = edges.groupBy("source").count().where("count <= 2")
+    links = edges.join(chain_nodes, "source", "semi")
+    return (
+        links.alias("a")
+        .join(links.alias("b"), F.expr("a.target = b.source AND b.target <> a.source"))
+        .selectExpr("a.source", "b.target", "a.weight + b.weight AS weight", "b.last_node")
+    )
+
+
 def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The least node (``root``) of its connected component, for every other ``node`` in it.
 

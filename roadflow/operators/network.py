@@ -104,7 +104,7 @@ def upstream_reach(reports: DataFrame, roads: DataFrame, links: DataFrame, metre
         "source AS origin", "target AS node", "0L AS cost", "source AS previous"
     )
     passable = roads.where(f"length_m BETWEEN 0 AND {metres}")
-    edges = against.join(passable.selectExpr("road_id AS source", "length_m AS weight"), "source")
+    edges = against.join(passable.selectExpr("road_id AS source", "bigint(length_m) AS weight"), "source")
     reach = graphs.shortest_paths(feeders, edges, limit=metres)
     upstream = reach.where("node <> origin").selectExpr(
         "origin AS road_id", "node AS upstream_road_id", "cost AS distance_m"

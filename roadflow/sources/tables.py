@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.filesystem import FileSystem
 from roadflow.schemas import TABLES
+from roadflow.session import shuffle_tasks
 
+_USUAL_SPLIT = 128 * 2**20
 # Spark gives a scan task at least this many bytes; JSON text is worth a task at far fewer.
 _SMALLEST_SPLIT = 4 * 2**20
 _JSON_BYTES_PER_TASK = 64 * 2**10
@@ -28,10 +30,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or a folder that Parquet files keep arriving in, as a stream."""
+    """A Parquet file, or a folder that Parquet files keep arriving in, as a stream.
+
+    By default a batch has about one file split per shuffle task, however large the backlog is.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _USUAL_SPLIT * shuffle_tasks(spark))
     if FileSystem(spark, path).is_file(path):
         # The file source watches folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

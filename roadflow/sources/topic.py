@@ -15,7 +15,11 @@ from roadflow.session import shuffle_tasks
 from roadflow.sources.tables import spread_if_small, stream_parquet
 
 DEFAULT_TOPIC = "traffic-events"
+_MESSAGES_PER_TASK = 500_000
+
+# A message id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 22
+# Spark's monotonic ids end in this many bits for the row's number within its task.
 _ROW_NUMBER_BITS = 33
 
 
@@ -77,7 +81,8 @@ class KafkaTopic:
         )
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        return self.as_messages(spark.readStream.load(format="kafka", **self.read_options(batch_size)))
+        options = self.read_options(batch_size or _MESSAGES_PER_TASK * shuffle_tasks(spark))
+        return self.as_messages(spark.readStream.load(format="kafka", **options))
 
     def retained(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
         return self.as_messages(spark.read.load(format="kafka", **self.read_options(since_ms=since_ms)))

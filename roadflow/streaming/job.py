@@ -54,8 +54,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A job that reads a topic and keeps its checkpoint and outputs together in ``folder``.
 
-    ``batch_size`` caps a micro-batch, in the topic's own unit, and ``interval_seconds`` is the time
-    between batches. A new object on the same folder carries on where the last one stopped.
+    ``batch_size`` caps a micro-batch, in the topic's own unit; the default cap follows the number of
+    shuffle partitions. ``interval_seconds`` is the time between batches.
+
+    A new object on the same folder carries on where the last one stopped.
     """
 
     default_interval_seconds = 10.0

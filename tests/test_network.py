@@ -131,6 +131,25 @@ def test_free_cycles_neither_loop_nor_corrupt_predecessors(spark):
     assert found == {"b": (0, None), "a": (0, "b"), "d": (1, "a"), "c": (2, "d")}
 
 
+@pytest.mark.parametrize("two_way", [False, True])
+def test_a_ring_of_thousands_of_roads_does_not_take_a_pass_for_each(spark, two_way):
+    size = 3000
+    weights = np.random.default_rng(1).uniform(1, 9, size).tolist()
+    edges = [(node, (node + 1) % size, weight) for node, weight in enumerate(weights)]
+    edges += [(b, a, weight) for a, b, weight in edges if two_way]
+    paths = graphs.shortest_paths(
+        spark.createDataFrame([(0, 0, 0.0, None)], "origin int, node int, cost double, previous int"),
+        spark.createDataFrame(edges, "source int, target int, weight double"),
+        patience=2,
+    )
+    expected = []
+    for node, ahead in enumerate(np.cumsum([0, *weights[:-1]]).tolist()):
+        forward, backward = (ahead, node - 1 if node else None), (sum(weights) - ahead, (node + 1) % size)
+        cost, previous = min(forward, backward) if two_way else forward
+        expected.append({"origin": 0, "node": node, "cost": cost, "previous": previous})
+    assert_same_rows(paths, expected)
+
+
 def test_page_rank_without_weights_starts_evenly(spark):
     nodes = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "node string, weight double")
     edges = spark.createDataFrame([("a", "b")], "source string, target string")

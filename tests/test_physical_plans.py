@@ -62,6 +62,15 @@ def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, odd_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit", tree)
 
 
+@pytest.mark.overlap
+@pytest.mark.parametrize("name", ["sensor_outages", "congestion_transitions"])
+def test_joining_up_slices_does_not_scan_twice(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    result.collect()
+    executed = plan_of(result).split("Initial Plan")[0]
+    assert executed.count("Scan parquet") == executed.count("ReusedExchange") == 1
+
+
 def test_touched_partitions_are_pruned_in_the_scan(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, date string", ["date"])
     table.replace(spark.range(3).selectExpr("id", "string(id) AS date"))
