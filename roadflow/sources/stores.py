@@ -1,4 +1,4 @@
-"""Output tables that tolerate stops and replays. Any engine can read them as partitioned files."""
+"""Output tables that tolerate stops and replays. ``spark.read`` sees plain partitioned files."""
 
 from collections.abc import Iterable, Sequence
 from uuid import uuid4

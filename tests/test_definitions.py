@@ -1,10 +1,14 @@
 """Every query that has a SQL definition returns exactly the rows it states."""
 
+import json
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.plans import catalog
-from tests.support import assert_same_rows, run_sql
+from roadflow.schemas import READING_FIELDS
+from tests.support import assert_same_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.overlap
 
@@ -27,3 +31,19 @@ def test_query_matches_its_definition(spark, data_dirs, name, tables):
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     # A route always has its start.
     assert len(QUERIES[name](spark, empty_dir).collect()) == (name == "peak_travel_times")
+
+
+def test_published_payloads_have_the_ten_keys_in_wire_order(spark, odd_dir):
+    for row in QUERIES["publish_readings"](spark, odd_dir).collect():
+        assert list(json.loads(row.payload).items()) == [(name, row[name]) for name in READING_FIELDS]
+
+
+def test_a_small_folder_is_compacted_into_one_file(spark, odd_dir):
+    assert {row.files_after for row in QUERIES["lake_compaction"](spark, odd_dir).collect()} == {1}
+
+
+@pytest.mark.parametrize("name", ["stream_ingest", "dead_letters", "congestion_alerts"])
+def test_rows_are_stamped_with_the_time_of_processing(spark, odd_dir, name):
+    started = datetime.now(UTC).replace(microsecond=0)
+    stamps = [row[catalog.OPEN_COLUMNS[name]] for row in rows_of(QUERIES[name](spark, odd_dir))]
+    assert started <= min(stamps) and max(stamps) <= datetime.now(UTC)
