@@ -5,7 +5,9 @@ streaming checkpoints, they rely on renames being atomic, as on HDFS, ABFS and P
 """
 
 import re
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ class FileSystem:
         """The absolute path with its scheme and authority."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def for_executors(self, folder: str) -> arrow_fs.SubTreeFileSystem:
+        """The tree beneath a folder as a file system that can be sent to Python workers."""
+        address = quote(self.qualified(folder).replace("s3a://", "s3://", 1), safe=":/@")
+        system, base = arrow_fs.FileSystem.from_uri(address)
+        return arrow_fs.SubTreeFileSystem(base, system)
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -33,8 +33,10 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
 
 
-def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 100) -> DataFrame:
-    """An inner join that spreads each hot key of ``skewed`` over several tasks.
+def salted_join(
+    skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 100, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join that spreads each hot key of ``skewed`` over several tasks, by all or some columns.
 
     Spark splits a skewed join by the size of its input, which misses a hub whose few megabytes of
     links multiply into billions of rows. Only the busiest keys are salted, which bounds the table
@@ -49,7 +51,8 @@ def salted_join(skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: in
         .selectExpr(key, f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts")
     )
     salts = F.coalesce("salts", F.lit(1))
-    spread = skewed.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*skewed.columns), salts))
+    salt = F.pmod(F.xxhash64(*(spread_by or skewed.columns)), salts)
+    spread = skewed.join(hot, key, "left").withColumn("salt", salt)
     copied = other.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     tasks = shuffle_tasks(skewed.sparkSession)
     spread, copied = (side.repartition(tasks, key, "salt") for side in (spread, copied))

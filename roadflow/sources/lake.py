@@ -8,7 +8,6 @@ line of the live data files. See :mod:`roadflow.functions.layout` for the paths.
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import islice
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -169,9 +168,7 @@ class Lake:
 
     def for_executors(self) -> arrow_fs.FileSystem:
         """The tree as a file system that can be sent to Python workers."""
-        address = quote(self.root.replace("s3a://", "s3://", 1), safe=":/@")
-        system, base = arrow_fs.FileSystem.from_uri(address)
-        return arrow_fs.SubTreeFileSystem(base, system)
+        return self._files.for_executors(self.root)
 
     def _scan_roots(self, days: Sequence[date] | None) -> list[str]:
         if days is not None:
