@@ -64,7 +64,6 @@ def _marked(wanted: Column, mark: Column) -> Column:
 
 
 def _points(rows: pa.Table) -> list[Point]:
-    rows = rows.sort_by("node")
     numbers = (rows[name].to_pylist() for name in ("node", "size", "copies"))
     shingles = (np.sort(listed.values.to_numpy()) for listed in rows["shingles"])
     return list(map(Point, *numbers, shingles, map(tuple, rows["marks"].to_pylist())))
@@ -72,7 +71,8 @@ def _points(rows: pa.Table) -> list[Point]:
 
 def _join_in_tasks(members: DataFrame, space: Space, depth: int) -> DataFrame:
     def join(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([link._asdict() for link in space.join(_points(rows), depth)], _LINKS)
+        links = space.join(_points(rows.sort_by("node")), depth)
+        return pa.Table.from_pylist([link._asdict() for link in links], _LINKS)
 
     # Regions cost more than their bytes suggest, so Spark must not merge the tasks.
     spread = members.select(*_MEMBER).repartition(shuffle_tasks(members.sparkSession), "region")
@@ -91,7 +91,8 @@ def _place(members: DataFrame, space: Space, depth: int) -> DataFrame:
     blocks = members.select(*_MEMBER, F.pmod(F.xxhash64(draw), "blocks").alias("block"))
 
     def place(rows: pa.Table, drawn: pa.Table) -> pa.Table:
-        homes, cells, in_core = space.place(_points(rows), space.pivots(_points(drawn))) if rows else ([], [], [])
+        pivots = space.pivots(_points(drawn.sort_by("node")))
+        homes, cells, in_core = space.place(_points(rows), pivots) if rows else ([], [], [])
         return (
             rows.append_column("home", pa.array(homes, pa.int64()))
             .append_column("cells", pa.array(map(np.flatnonzero, cells), pa.list_(pa.int64())))
