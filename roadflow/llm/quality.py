@@ -32,6 +32,7 @@ RULES = {
     "tiny_vocabulary": "n_distinct_words * n_distinct_words < n_words",
     "unfinished_lines": "100 * n_finished_lines < 30 * n_lines",
     "under_fifty_words": "n_words < 50",
+    "stuttering": "100 * n_echo_words > 30 * n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -67,6 +68,7 @@ STANDARD = Policy(
         "few_lettered_words",
         "shouting",
         "tiny_vocabulary",
+        "stuttering",
     ),
 )
 STRICT = Policy("strict-1", (*STANDARD.rules, "unfinished_lines", "under_fifty_words"))
@@ -144,6 +146,7 @@ def _measurements(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(tokens, hashes),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
+            "n_echo_words": F.size(F.filter(hashes, lambda own, i: own == F.get(hashes, i - 1))),
             "n_lettered_words": F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*+")),
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}++", "")),
             "n_lines": F.size(lines),
