@@ -11,6 +11,11 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 
@@ -45,8 +50,7 @@ class FileSystem:
     def folders(self, pattern: str) -> list[str]:
         """The folders that match a glob pattern, each escaped so as to match only itself."""
         found = self._system.globStatus(self._path(pattern)) or ()
-        paths = (entry.getPath().toString() for entry in found if entry.isDirectory())
-        return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+        return [literal(entry.getPath().toString()) for entry in found if entry.isDirectory()]
 
     def children(self, folder: str) -> list[str]:
         """The names in a folder, leaving out those that Spark hides; none if it does not exist."""
@@ -55,6 +59,13 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def descendants(self, folder: str, depth: int) -> list[str]:
+        """The paths ``depth`` levels of :meth:`children` below a folder, each starting with a slash."""
+        paths = [""]
+        for _ in range(depth):
+            paths = [f"{path}/{name}" for path in paths for name in self.children(folder + path)]
+        return paths
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -19,11 +19,16 @@ class Journal:
         self._folder = folder
         self._publish = publish
 
+    def pending(self) -> dict[str, str]:
+        """The loads that are ready but not wholly published, with the folders that hold the rest."""
+        ready = f"{self._folder}/ready"
+        return {load: f"{ready}/{load}" for load in self._files.children(ready)}
+
     def recover(self) -> None:
         """Finish publishing any load that an earlier run left ready."""
-        for load in self._files.children(f"{self._folder}/ready"):
+        for load, ready in self.pending().items():
             self._finish(load)
-            self._files.move(f"{self._folder}/ready/{load}", f"{self._folder}/done/{load}/recovered")
+            self._files.move(ready, f"{self._folder}/done/{load}/recovered")
 
     def is_done(self, load: str) -> bool:
         """Whether ``load`` has been published, after finishing any that was ready."""

@@ -1,6 +1,7 @@
 """Output tables that tolerate stops and replays. ``spark.read`` sees plain partitioned files."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,8 +73,9 @@ class PartitionedTable:
 
     Spark's dynamic overwrite deletes a partition before the new one is in place, so a stop can lose
     rows that exist nowhere else. Here the new partitions are complete before the first swap, and an
-    interrupted swap is finished by the next writer. A replaced partition is deleted only if this same
-    object wrote it; one from an earlier run is kept under ``_superseded``.
+    interrupted swap is finished by the next writer; until then :meth:`read` takes the rest from where
+    they are staged. A replaced partition is deleted only if this same object wrote it; one from an
+    earlier run is kept under ``_superseded``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitions: Sequence[str]) -> None:
@@ -87,10 +89,14 @@ class PartitionedTable:
         self._own_partitions: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The whole table; empty before its first load."""
+        """The whole table as of its last load, even one that was stopped while being published."""
         if not self._files.exists(self.path):
             return no_rows(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(self.path).select(*column_names(self._schema))
+        rows = self._scan(self.path)
+        for ready in self._journal.pending().values():
+            waiting = [unquote(partition[1:]) for partition in self._partitions_in(ready)]
+            rows = rows.where(~_partition_name(self._partitions).isin(waiting)).union(self._scan(ready))
+        return rows
 
     def read_for_update(self, partitions: Sequence[str]) -> DataFrame:
         """Finish any interrupted load, then read the partitions named as by :func:`partition_names`."""
@@ -135,11 +141,14 @@ class PartitionedTable:
         finally:
             changes.unpersist()
 
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(folder).select(*column_names(self._schema))
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return self._files.descendants(folder, len(self._partitions))
+
     def _swap_in(self, ready: str, load: str) -> None:
-        partitions = [""]
-        for _ in self._partitions:
-            partitions = [f"{p}/{name}" for p in partitions for name in self._files.children(ready + p)]
-        for partition in partitions:
+        for partition in self._partitions_in(ready):
             live = self.path + partition
             if self._files.exists(live):
                 if partition in self._own_partitions:

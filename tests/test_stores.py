@@ -65,10 +65,20 @@ def test_a_stop_at_any_point_of_a_load_loses_nothing(rows, reopen, moves):
     reopen().replace(rows(*before))
     with stopping_at_move(moves):
         reopen().upsert(rows((1, 2, "a"), (4, 2, "b")), ["key"], ["version"])
+    assert content(reopen()) == (after if moves else before)
     reopen().upsert(rows((5, 1, "a")), ["key"], ["version"])
     assert content(reopen()) == [*(after if moves else before), (5, 1, "a")]
 
 
+@pytest.mark.parametrize("moves", range(1, 3))
+def test_a_stopped_load_already_empties_and_replaces_this_runs_partitions(rows, reopen, moves):
+    table = reopen()
+    table.replace(rows((1, 1, "a:b"), (2, 1, "b"), (3, 1, None)))
+    with stopping_at_move(moves):
+        table.replace(rows((1, 2, "a:b")), covering=["date=b"])
+    assert content(reopen()) == [(1, 2, "a:b"), (3, 1, None)]
+
+
 def test_a_named_load_applies_once_and_can_empty_a_partition(rows, reopen):
     reopen().replace(rows((1, 1, "a"), (2, 1, "b")), "first")
     reopen().replace(rows((1, 2, "a")), "second", covering=["date=b"])
