@@ -2,14 +2,16 @@
 
 Sensors send decimals, and a KPI of 49.975 must be published as 49.98 whatever the order of the
 rows. Adding doubles cannot promise that, and Spark's wide decimals are slow and can overflow.
-Measures are therefore added as whole numbers of billionths, which doubles add exactly. One
-division then gives the double nearest to the true mean, whose decimal spelling is rounded.
+Published means are therefore added as whole hundredths and a rest of whole billionths, which is
+exact for hundreds of billions of readings, and only each group's division is done in decimals.
+Means that are not rounded need only a repeatable sum, for which whole billionths are enough.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BILLION = 1e9
+_BILLIONTHS_PER_HUNDREDTH = 10**7
 
 
 def is_finite(value: Column) -> Column:
@@ -32,6 +34,24 @@ def mean_of_billionths(total: str, count: str) -> Column:
     return F.expr(f"try_divide({total}, {count} * {BILLION}D)")
 
 
+def exact_parts(measure: str, name: str) -> dict[str, Column]:
+    """A decimal measure as two whole numbers to be summed, ``<name>_hundredths`` and ``<name>_rest``."""
+    hundredths = f"rint({measure} * 100D)"
+    rest = f"try_cast(rint(({measure} * 100D - {hundredths}) * {_BILLIONTHS_PER_HUNDREDTH}) AS bigint)"
+    return {f"{name}_hundredths": F.expr(hundredths), f"{name}_rest": F.expr(rest)}
+
+
+def rounded_mean(name: str, count: str) -> Column:
+    """The mean, to two places with ties away from zero, of ``count`` summed :func:`exact_parts`."""
+    total = f"(cast({name}_hundredths AS decimal(20)) * {_BILLIONTHS_PER_HUNDREDTH} + {name}_rest)"
+    unit = f"(cast({count} AS decimal(20)) * {_BILLIONTHS_PER_HUNDREDTH})"
+    return F.expr(
+        f"""CASE WHEN {count} > 0 AND abs({name}_hundredths) < {2**53}D
+                 THEN (2 * {total} + bigint(sign({total})) * {unit}) div (2 * {unit}) / 100D
+                 ELSE round(try_divide({name}_hundredths, {count} * 100D), 2) END"""
+    )
+
+
 def two_places(value: Column | str) -> Column:
     """The value to two decimal places, ties away from zero."""
     return F.round(value, 2)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, grading
-from roadflow.functions.numbers import billionths, mean_of_billionths, percentage, two_places
+from roadflow.functions.numbers import exact_parts, percentage, rounded_mean, two_places
 from roadflow.operators.readings import with_finite_measures, with_grade
 
 ROAD_KEYS = ("road_id", "road_type", "zone")
@@ -19,16 +19,18 @@ _COUNTERS = (
     "congested",
     "vehicles",
     "vehicles_known",
-    "speed",
+    "speed_hundredths",
+    "speed_rest",
     "speed_known",
-    "occupancy",
+    "occupancy_hundredths",
+    "occupancy_rest",
     "occupancy_known",
 )
 CONDENSED = (
     "road_id string, road_type string, zone string, date string, is_congested boolean, "
     "hour_of_day int, by_road boolean, readings bigint, congested bigint, vehicles bigint, "
-    "vehicles_known bigint, speed double, speed_known bigint, occupancy double, "
-    "occupancy_known bigint"
+    "vehicles_known bigint, speed_hundredths double, speed_rest bigint, speed_known bigint, "
+    "occupancy_hundredths double, occupancy_rest bigint, occupancy_known bigint"
 )
 
 # What a zone snapshot assumes for a missing value.
@@ -52,7 +54,7 @@ def tally(prepared: DataFrame) -> DataFrame:
         "bigint(vehicle_count IS NOT NULL) AS vehicles_known",
         "bigint(average_speed IS NOT NULL) AS speed_known",
         "bigint(occupancy_rate IS NOT NULL) AS occupancy_known",
-    ).withColumns({"speed": billionths("average_speed"), "occupancy": billionths("occupancy_rate")})
+    ).withColumns(exact_parts("average_speed", "speed") | exact_parts("occupancy_rate", "occupancy"))
 
 
 def _sums() -> list[Column]:
@@ -69,8 +71,8 @@ def _figures(tallies: DataFrame, *keys: str) -> DataFrame:
                 "total_measurements": F.col("readings"),
                 "total_vehicles": F.col("vehicles"),
                 "avg_vehicle_count": two_places(F.try_divide("vehicles", "vehicles_known")),
-                "avg_speed": two_places(mean_of_billionths("speed", "speed_known")),
-                "avg_occupancy_rate": two_places(mean_of_billionths("occupancy", "occupancy_known")),
+                "avg_speed": rounded_mean("speed", "speed_known"),
+                "avg_occupancy_rate": rounded_mean("occupancy", "occupancy_known"),
                 "congestion_rate": percentage("congested", "readings"),
             }
         )
@@ -178,16 +180,15 @@ def kpi_tables(condensed: DataFrame) -> dict[str, DataFrame]:
 
 
 def coverage(tallies: DataFrame) -> DataFrame:
-    """How many readings, zones and roads there are, null being one of each; no row if none."""
+    """How many readings, zones and roads there are, null being one of each."""
     return (
         tallies.groupBy("zone", "road_id")
         .agg(F.sum("readings").alias("readings"))
         .selectExpr(
-            "sum(readings) AS records_processed",
+            "coalesce(sum(readings), 0) AS records_processed",
             "count(DISTINCT struct(zone)) AS zones_count",
             "count(DISTINCT struct(road_id)) AS roads_count",
         )
-        .where("records_processed > 0")
     )
 
 
@@ -214,8 +215,8 @@ def zone_snapshot(readings: DataFrame) -> DataFrame:
         .select(
             "zone",
             two_places(F.try_divide("vehicles", "readings")).alias("avg_vehicle_count"),
-            two_places(mean_of_billionths("speed", "readings")).alias("avg_speed"),
-            two_places(mean_of_billionths("occupancy", "readings")).alias("avg_occupancy_rate"),
+            rounded_mean("speed", "readings").alias("avg_speed"),
+            rounded_mean("occupancy", "readings").alias("avg_occupancy_rate"),
             percentage("congested", "readings").alias("congestion_rate"),
             F.col("vehicles").alias("total_vehicles"),
             "road_count",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
-from roadflow.functions.numbers import mean_of_billionths, percentage, two_places
+from roadflow.functions.numbers import percentage, rounded_mean
 from roadflow.operators.kpis import tally
 
 # Classes of delay, in microseconds, with both ends included.
@@ -36,7 +36,7 @@ def arrival_lateness(prepared: DataFrame) -> DataFrame:
 def restatements(prepared: DataFrame, grace_minutes: int = 5) -> DataFrame:
     """The zone KPIs that changed after their day closed, ``grace_minutes`` past midnight UTC."""
     close = (clock.slot("event_timestamp", clock.DAY) + 1) * clock.DAY + grace_minutes * clock.MINUTE
-    counters = ("readings", "congested", "speed", "speed_known")
+    counters = ("readings", "congested", "speed_hundredths", "speed_rest", "speed_known")
     sums = (
         tally(prepared.where("event_timestamp IS NOT NULL"))
         .withColumn("late", (F.unix_micros("ingestion_time") >= close).eqNullSafe(True))
@@ -51,7 +51,7 @@ def restatements(prepared: DataFrame, grace_minutes: int = 5) -> DataFrame:
         for version in ("first", "final")
         for name, figure in {
             "measurements": F.col(f"{version}_readings"),
-            "avg_speed": two_places(mean_of_billionths(f"{version}_speed", f"{version}_speed_known")),
+            "avg_speed": rounded_mean(f"{version}_speed", f"{version}_speed_known"),
             "congestion_rate": percentage(f"{version}_congested", f"{version}_readings"),
         }.items()
     ]

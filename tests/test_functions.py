@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock, layout, numbers
+from roadflow.operators import kpis
 from roadflow.operators.readings import prepare, with_grade
 from tests.support import frame, numbered, reading, rows_of
 
@@ -90,14 +91,27 @@ def test_time_periods(spark):
 def test_every_mean_that_is_a_tie_goes_up(spark):
     pairs = spark.range(-30_000, 30_000).selectExpr("id", "explode(array(id, id + 1)) AS hundredths")
     means = (
-        pairs.groupBy("id")
-        .agg(F.sum(numbers.billionths("hundredths / 100")).alias("total"), F.count("*").alias("n"))
-        .select("id", numbers.two_places(numbers.mean_of_billionths("total", "n")))
+        pairs.withColumns(numbers.exact_parts("hundredths / 100", "x"))
+        .groupBy("id")
+        .agg(*(F.sum(name).alias(name) for name in ("x_hundredths", "x_rest")), F.count("*").alias("n"))
+        .select("id", numbers.rounded_mean("x", "n"))
     )
     for number, mean in means.collect():
         assert mean == float((Decimal(2 * number + 1) / 200).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
+@pytest.mark.parametrize("tasks", [4, 64])
+def test_a_tie_among_sixty_million_readings_goes_up(spark, tasks):
+    readings = spark.range(0, 60_000_000, 1, tasks).selectExpr(
+        *(f"'x' AS {name}" for name in (*kpis.ROAD_KEYS, "date")),
+        "true AS is_congested",
+        "1 AS vehicle_count",
+        "if(id = 0, 10.004999999D, 10.005D) AS average_speed",
+        "80.005D AS occupancy_rate",
+    )
+    assert kpis.congestion_hotspots(kpis.tally(readings)).first()[-4:] == (80.01, 10.0, 1.0, "EXTRÊME")
+
+
 NAMES = st.text(st.sampled_from("a_.%+*=: é́\n\\'"), max_size=6)
 
 
