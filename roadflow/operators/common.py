@@ -33,6 +33,11 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
 
 
+def busiest(counts: DataFrame, key: str, above: int) -> DataFrame:
+    """The keys with the highest ``count`` over a limit, never too many to broadcast."""
+    return counts.where(f"count > {above}").orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS)
+
+
 def salted_join(
     skewed: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 100, spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,14 +47,8 @@ def salted_join(
     links multiply into billions of rows. Only the busiest keys are salted, which bounds the table
     that is broadcast; any other key has less than a thousandth of the rows.
     """
-    hot = F.broadcast(
-        skewed.groupBy(key)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), key)
-        .limit(_MOST_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts")
-    )
+    hot = busiest(skewed.groupBy(key).count(), key, rows_per_salt)
+    hot = F.broadcast(hot.selectExpr(key, f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts"))
     salts = F.coalesce("salts", F.lit(1))
     salt = F.pmod(F.xxhash64(*(spread_by or skewed.columns)), salts)
     spread = skewed.join(hot, key, "left").withColumn("salt", salt)

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.functions.numbers import billionths, mean_of_billionths
-from roadflow.operators.sequences import running_totals
+from roadflow.operators.common import salted_join
+from roadflow.scratch import materialize
 
 ASSUMED_DURATION = clock.HOUR
 COMPARISON_PERIOD = clock.HOUR
 
+# Widths of time blocks in microseconds, each with that of the block it is part of. Days are part of all time.
+_BLOCKS = {1: clock.SECOND, clock.SECOND: 5 * clock.MINUTE, 5 * clock.MINUTE: clock.DAY, clock.DAY: 0}
+
 
 def incident_periods(reports: DataFrame) -> DataFrame:
     """The usable reports with an ``ended_at``, assumed where no later clearing time is given."""
@@ -25,49 +29,58 @@ def incident_periods(reports: DataFrame) -> DataFrame:
 def impact(current: DataFrame, periods: DataFrame) -> DataFrame:
     """Traffic on a road during each incident, compared with the hour before it.
 
-    Joining readings to the incidents that cover them multiplies the two on a busy road. Instead,
-    each incident reads the road's running totals at three moments, and takes differences.
+    Joining readings to the incidents that cover them multiplies the two on a busy road. Instead, the
+    readings of roads with incidents are summed into nested time blocks, and a window adds up the widest
+    blocks that fit inside it. No reading outside a window can affect it, and nothing is sorted.
     """
-    marks = periods.withColumn("earlier", clock.shifted("started_at", -COMPARISON_PERIOD)).selectExpr(
-        "incident_id",
-        "road_id",
-        "stack(3, 'earlier', earlier, 'started', started_at, 'ended', ended_at) AS (mark, moment)",
-    )
-    readings = current.select(
-        "road_id",
-        F.col("event_timestamp").alias("moment"),
-        F.lit(1).alias("readings"),
-        F.expr("int(is_congested) AS congested"),
-        F.expr("int(average_speed IS NOT NULL) AS known"),
-        billionths("average_speed").alias("speeds"),
+    widths = ", ".join(f"({width}L AS width, {parent}L AS parent_width)" for width, parent in _BLOCKS.items())
+
+    def start(time: str, width: str) -> str:
+        return f"if({width} = 0, 0, {time} - pmod({time}, {width}))"
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key", F.struct("road_id", "width", "parent"))
+
+    periods = materialize(periods)
+    readings = materialize(current.select("road_id", "event_timestamp", "is_congested", "average_speed"))
+    blocks = (
+        salted_join(readings, periods.select("road_id").distinct(), "road_id", rows_per_salt=100_000)
+        .selectExpr("*", f"inline(array({widths}))")
+        .withColumn("block", F.expr(start("unix_micros(event_timestamp)", "width")))
+        .groupBy("road_id", "width", "block", F.expr(f"{start('block', 'parent_width')} AS parent"))
+        .agg(
+            F.expr("count(*) AS readings"),
+            F.expr("count_if(is_congested) AS congested"),
+            F.expr("count(average_speed) AS known"),
+            F.sum(billionths("average_speed")).alias("speeds"),
+        )
     )
-    amounts = readings.columns[2:]
-    totals = running_totals(
-        readings.unionByName(marks, allowMissingColumns=True),
-        key="road_id",
-        block=clock.slot("moment", clock.HOUR),
-        order=["moment", F.asc_nulls_last("mark")],
-        amounts={name: name for name in amounts},
-        wanted="mark IS NOT NULL",
+    # A window needs the blocks of a width only where their parent holds one of its two ends.
+    began, ends = "unix_micros(started_at)", (start(end, "parent_width") for end in ("since - 1", "until"))
+    spans = f"true, {began}, unix_micros(ended_at), false, {began} - {COMPARISON_PERIOD}, {began}"
+    edges = (
+        periods.selectExpr("incident_id", "road_id", f"stack(2, {spans}) AS (during, since, until)")
+        .selectExpr("*", f"inline(array({widths}))")
+        .selectExpr("*", f"explode(array_distinct(array({', '.join(ends)}))) AS parent")
     )
 
-    def mean_speed(since: str, until: str) -> Column:
-        return mean_of_billionths(f"{until}.speeds - {since}.speeds", f"({until}.known - {since}.known)")
+    def mean_speed(window: str) -> Column:
+        return mean_of_billionths(f"sum(speeds) FILTER (WHERE {window})", f"sum(known) FILTER (WHERE {window})")
 
-    return (
-        totals.groupBy("incident_id", "road_id")
-        .pivot("mark", ["earlier", "started", "ended"])
-        .agg(F.first(F.struct("moment", *amounts), ignorenulls=True))
-        .select(
-            "incident_id",
-            "road_id",
-            F.expr("started.moment AS started_at"),
-            F.expr("ended.moment AS ended_at"),
-            F.expr("ended.readings - started.readings AS readings"),
-            F.expr("ended.congested - started.congested AS congested_readings"),
-            mean_speed("started", "ended").alias("speed_during"),
-            mean_speed("earlier", "started").alias("speed_before"),
+    totals = (
+        salted_join(with_key(edges), with_key(blocks).drop("road_id", "width", "parent"), "key")
+        .where("block >= since AND block + width <= until")
+        .groupBy("incident_id")
+        .agg(
+            F.expr("sum(readings) FILTER (WHERE during) AS readings"),
+            F.expr("sum(congested) FILTER (WHERE during) AS congested_readings"),
+            mean_speed("during").alias("speed_during"),
+            mean_speed("NOT during").alias("speed_before"),
         )
+    )
+    return (
+        periods.join(totals, "incident_id", "left")
+        .fillna(0, ["readings", "congested_readings"])
         .withColumn("speed_ratio", F.try_divide("speed_during", "speed_before"))
     )
 

@@ -4,12 +4,13 @@
 a whole road only ever see rows that were first aggregated to the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
 from roadflow.functions.numbers import billionths, mean_of_billionths
 from roadflow.functions.validation import DEFAULT_LANE
+from roadflow.operators.common import busiest
 from roadflow.operators.quantiles import exact_percentiles, histogram
 from roadflow.scratch import materialize
 
@@ -251,50 +252,58 @@ def lane_imbalance(current: DataFrame) -> DataFrame:
     )
 
 
-def rolling_speed(current: DataFrame, minutes: int = 60) -> DataFrame:
+def rolling_speed(current: DataFrame, minutes: int = 60, rows_per_task: int = 100_000) -> DataFrame:
     """Attach to every reading the state of its whole road over the preceding ``minutes``.
 
     A sliding frame would add up each window afresh, in one task per road. Here time is cut into
     blocks one window long. A window is the head of its own block plus the tail of the block before,
-    so every reading is also carried into the next block, and two running sums give both parts.
+    so every reading is also carried into the next block, and two running sums give both parts. A block
+    of more than ``rows_per_task`` rows is cut into slices, each of which gets the totals of the others.
     """
-    width = minutes * clock.MINUTE
-    block = Window.partitionBy("block", "road_id")
-    head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    width, block = minutes * clock.MINUTE, ["block", "road_id"]
     amounts = {
         "window_readings": "1",
         "window_congested": "int(is_congested)",
         "speeds": "coalesce(average_speed, 0)",
         "known": "int(average_speed IS NOT NULL)",
     }
-    return (
-        current.withColumn("carried", F.expr("explode(array(0, 1))"))
-        .select(
-            "sensor_id",
-            "road_id",
-            "is_congested",
-            "average_speed",
-            "carried",
-            (clock.slot("event_timestamp", width) + F.col("carried")).alias("block"),
-            F.expr(f"pmod(unix_micros(event_timestamp), {width}) AS offset"),
-        )
-        .withColumns(
-            {
-                name: F.expr(f"sum((1 - carried) * {amount})").over(head)
-                + F.coalesce(F.expr(f"sum(carried * {amount})").over(tail), F.lit(0))
-                for name, amount in amounts.items()
-            }
-        )
-        .where("carried = 0")
-        .selectExpr(
-            "sensor_id",
-            f"timestamp_micros(block * {width} + offset) AS event_timestamp",
-            "road_id",
-            "window_readings",
-            "window_congested",
-            "try_divide(speeds, known) AS rolling_speed",
+    readings = current.select("sensor_id", "event_timestamp", "road_id", "is_congested", "average_speed")
+    rows = (
+        materialize(readings)
+        .withColumn("carried", F.expr("explode(array(0, 1))"))
+        .withColumn("block", clock.slot("event_timestamp", width) + F.col("carried"))
+        .withColumn("offset", F.expr(f"pmod(unix_micros(event_timestamp), {width})"))
+        .drop("event_timestamp")
+    )
+    peaks = rows.groupBy(*block).count().groupBy("road_id").agg(F.max("count").alias("count"))
+    busy = materialize(busiest(peaks, "road_id", rows_per_task))
+    slice_width = f"ceil({width} / ceil(count / {rows_per_task}))"
+    rows = rows.join(F.broadcast(busy), "road_id", "left").withColumn("slice", F.expr(f"offset div {slice_width}"))
+
+    def running(own: str, carried: str, keys: list[str], order: str, last: int) -> Column:
+        head = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
+        tail = Window.partitionBy(*keys).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
+        sums = (F.expr(f"sum({own})").over(head), F.expr(f"sum({carried})").over(tail))
+        return F.coalesce(sums[0], F.lit(0)) + F.coalesce(sums[1], F.lit(0))
+
+    parts = {name: (f"(1 - carried) * {amount}", f"carried * {amount}") for name, amount in amounts.items()}
+    inside = {name: running(*both, [*block, "slice"], "offset", 0) for name, both in parts.items()}
+    totals = rows.withColumns(inside).where("carried = 0")
+    if not busy.isEmpty():
+        sums = (F.expr(f"struct(sum({a}) AS own, sum({b}) AS carried) AS {name}") for name, (a, b) in parts.items())
+        around = (running(f"{name}.own", f"{name}.carried", block, "slice", -1).alias(name) for name in amounts)
+        slices = rows.where("slice IS NOT NULL").groupBy(*block, "slice").agg(*sums)
+        outside = slices.select(*block, "slice", F.struct(*around).alias("outside"))
+        totals = totals.join(outside, [*block, "slice"], "left").withColumns(
+            {name: F.expr(f"{name} + coalesce(outside.{name}, 0)") for name in amounts}
         )
+    return totals.selectExpr(
+        "sensor_id",
+        f"timestamp_micros(block * {width} + offset) AS event_timestamp",
+        "road_id",
+        "window_readings",
+        "window_congested",
+        "try_divide(speeds, known) AS rolling_speed",
     )
 
 
