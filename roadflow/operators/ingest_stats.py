@@ -180,10 +180,10 @@ def positions(receipts: DataFrame) -> DataFrame:
     return (
         receipts.groupBy("topic_partition")
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(accepted) AS accepted"),
-            F.expr("min(topic_offset) AS first_offset"),
-            F.expr("max(topic_offset) + 1 AS next_offset"),
+            F.expr("sum(messages) AS messages"),
+            F.expr("sum(accepted) AS accepted"),
+            F.expr("min(first_offset) AS first_offset"),
+            F.expr("max(next_offset) AS next_offset"),
         )
         .withColumn("missing_offsets", F.expr("next_offset - first_offset - messages"))
     )

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from roadflow.operators import incidents, ingest_stats, messages, roads
 from roadflow.operators.readings import deduplicate
 from roadflow.schemas import READING, READING_FIELDS
+from roadflow.session import shuffle_tasks
 from roadflow.sources.stores import BatchTable
 from roadflow.sources.topic import Topic
 from roadflow.streaming.job import StreamJob
 
+_FEWEST_SALTS = 8
+
 
 class Feed(StreamJob):
     """Appends each micro-batch, with the columns in ``schema``, to its output."""
@@ -84,19 +87,26 @@ class QualityCounters(Feed):
 
 
 class IncidentMatches(Feed):
-    """Alerts paired with the incidents in the stream ``reports``, whichever arrives first."""
+    """Alerts paired with the incidents in the stream ``reports``, whichever arrives first.
+
+    One road's alerts are spread over ``salts`` state partitions, by default a third of them all. The
+    stored state depends on that number, so the folder keeps the one it was first started with.
+    """
 
     schema = (
         "incident_id bigint, message_id bigint, road_id string, kind string, "
         "event_timestamp timestamp, congestion_level string"
     )
 
-    def __init__(self, spark: SparkSession, topic: Topic, folder: str, reports: DataFrame, **pace) -> None:
+    def __init__(
+        self, spark: SparkSession, topic: Topic, folder: str, reports: DataFrame, salts: int = 0, **pace
+    ) -> None:
         super().__init__(spark, topic, folder, **pace)
         self._reports = reports
+        self.salts = int(self.settled("salts", str(salts or max(shuffle_tasks(spark) // 3, _FEWEST_SALTS))))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return incidents.match_alerts(messages.valid_readings(stream), self._reports)
+        return incidents.match_alerts(messages.valid_readings(stream), self._reports, salts=self.salts)
 
 
 class SlowTraffic(Feed):

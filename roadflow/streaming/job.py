@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.filesystem import FileSystem
+from roadflow.functions import clock
+from roadflow.functions.numbers import percentage, two_places
 from roadflow.operators.messages import assess
 from roadflow.sources.stores import BatchTable
 from roadflow.sources.topic import Topic
@@ -32,8 +34,8 @@ _starting = Lock()
 _POLL_SECONDS = 0.1
 
 RECEIPT = (
-    "message_id bigint, topic_partition int, topic_offset bigint, broker_time timestamp, "
-    "accepted boolean, started_at timestamp, flushed_at timestamp"
+    "topic_partition int, messages bigint, accepted bigint, first_offset bigint, next_offset bigint, "
+    "last_broker_time timestamp, started_at timestamp, flushed_at timestamp"
 )
 
 
@@ -115,20 +117,23 @@ class StreamJob(ABC):
                 pass
         self.drain()
 
+    def settled(self, name: str, proposal: str) -> str:
+        """A value that stays with the folder: the first that was ever proposed under this name."""
+        files, record = FileSystem(self.spark, self.folder), f"{self.folder}/_{name}"
+        if not files.children(record):
+            files.make_folder(f"{record}/{proposal}")
+        return files.children(record)[0]
+
     def _claim_folder(self) -> str:
         """A random name that stays with the folder, to tell its batch numbers from another job's."""
         files = FileSystem(self.spark, self.folder)
-        names = files.children(f"{self.folder}/_identity")
-        if names and not files.exists(self._checkpoint):
+        if files.children(f"{self.folder}/_identity") and not files.exists(self._checkpoint):
             raise RuntimeError(
                 f"{self.folder} has lost its checkpoint, so new batches would be mistaken for "
                 "stored ones; start in a new folder"
             )
-        if not names:
-            names = [uuid4().hex[:12]]
-            files.make_folder(self._checkpoint)
-            files.make_folder(f"{self.folder}/_identity/{names[0]}")
-        return names[0]
+        files.make_folder(self._checkpoint)
+        return self.settled("identity", uuid4().hex[:12])
 
 
 @contextmanager
@@ -164,7 +169,7 @@ def receipts_in(spark: SparkSession, folder: str) -> BatchTable:
 
 
 class Consumer(StreamJob):
-    """A job that accepts or rejects every message and keeps a receipt for each.
+    """A job that accepts or rejects every message, and keeps a receipt for each batch and partition.
 
     The receipts are its counters and its audit trail, and outlast any restart. ``verdict`` names the
     column of an assessed message that accepts it, and ``needs`` the others that :meth:`deliver` uses.
@@ -191,16 +196,17 @@ class Consumer(StreamJob):
         batch.persist()
         try:
             self.deliver(batch, batch_id)
-            receipts = batch.selectExpr(
-                "message_id",
-                "topic_partition",
-                "topic_offset",
-                "broker_time",
-                f"{self.verdict} AS accepted",
-                f"timestamp_seconds({started}D) AS started_at",
-                f"timestamp_seconds({time.time()}D) AS flushed_at",
-            ).observe(counts, F.expr("count(*) AS messages"), F.expr("count_if(accepted) AS accepted"))
-            self.receipts.add(receipts, batch_id)
+            receipts = batch.groupBy("topic_partition").agg(
+                F.expr("count(*) AS messages"),
+                F.expr(f"count_if({self.verdict}) AS accepted"),
+                F.expr("min(topic_offset) AS first_offset"),
+                F.expr("max(topic_offset) + 1 AS next_offset"),
+                F.expr("max(broker_time) AS last_broker_time"),
+                F.expr(f"timestamp_seconds({started}D) AS started_at"),
+                F.expr(f"timestamp_seconds({time.time()}D) AS flushed_at"),
+            )
+            sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "accepted"))
+            self.receipts.add(receipts.coalesce(1).observe(counts, *sums), batch_id)
         finally:
             batch.unpersist()
         messages, accepted = counts.get["messages"], counts.get["accepted"]
@@ -211,10 +217,16 @@ class Consumer(StreamJob):
         )
 
     def totals(self) -> DataFrame:
-        """One row: the ``messages``, ``accepted``, ``rejected`` and ``batches`` of all runs so far."""
-        return self.receipts.read().selectExpr(
-            "count(*) AS messages",
-            "count_if(accepted) AS accepted",
-            "count_if(NOT accepted) AS rejected",
-            "count(DISTINCT batch_id) AS batches",
+        """One row on all runs so far. Time is counted from the first batch's start to the last one's end."""
+        sums = self.receipts.read().select(
+            F.expr("coalesce(sum(messages), 0) AS messages"),
+            F.expr("coalesce(sum(accepted), 0) AS accepted"),
+            F.expr("coalesce(sum(messages - accepted), 0) AS rejected"),
+            F.expr("count(DISTINCT batch_id) AS batches"),
+            (clock.micros_between("min(started_at)", "max(flushed_at)") / clock.SECOND).alias("elapsed_seconds"),
         )
+        rates = {
+            "messages_per_second": two_places(F.try_divide("messages", "elapsed_seconds")),
+            "valid_percentage": percentage("accepted", "messages"),
+        }
+        return sums.withColumns(rates).fillna(0.0)

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 LAG = (
     "checked_at timestamp, consumer string, topic_partition int, flushes bigint, messages bigint, "
     "busy_seconds double, last_batch bigint, last_flush_at timestamp, last_broker_time timestamp, "
-    "next_offset bigint, messages_per_second double, backlog bigint, lag_seconds double, is_behind boolean"
+    "next_offset bigint, messages_per_second double, backlog bigint, lag_seconds double, "
+    "is_stalled boolean, is_behind boolean"
 )
 _TOTALS = ("flushes", "messages", "busy_seconds")
 _LATEST = ("last_batch", "last_flush_at", "last_broker_time", "next_offset")
@@ -30,13 +31,15 @@ def _seconds(start: str, end: str) -> Column:
 
 def _progress(before: DataFrame, new_receipts: DataFrame) -> DataFrame:
     """A consumer's work per partition: that of the check ``before``, plus the batches since."""
-    flushes = new_receipts.groupBy("topic_partition", F.col("batch_id").alias("last_batch")).agg(
+    flushes = new_receipts.select(
+        "topic_partition",
         F.expr("1L AS flushes"),
-        F.expr("count(*) AS messages"),
-        _seconds("min(started_at)", "max(flushed_at)").alias("busy_seconds"),
-        F.expr("max(flushed_at) AS last_flush_at"),
-        F.expr("max(broker_time) AS last_broker_time"),
-        F.expr("max(topic_offset) + 1 AS next_offset"),
+        "messages",
+        _seconds("started_at", "flushed_at").alias("busy_seconds"),
+        F.expr("batch_id AS last_batch"),
+        F.expr("flushed_at AS last_flush_at"),
+        "last_broker_time",
+        "next_offset",
     )
     return (
         flushes.union(before.select(*flushes.columns))
@@ -50,7 +53,9 @@ class LagMonitor:
 
     ``consumers`` gives their folders by name. Nothing else is needed, so the monitor can run in
     another application and sees a consumer that has died. A consumer is behind in a partition when
-    its oldest unread message arrived more than ``max_lag_seconds`` before the newest.
+    its oldest unread message arrived more than ``max_lag_seconds`` before the newest, or when it is
+    stalled with any backlog: it has never flushed, has not flushed since a check that already saw a
+    backlog, or has let messages wait that long without a flush. So check less often than consumers flush.
     """
 
     def __init__(
@@ -102,11 +107,18 @@ class LagMonitor:
             .agg(
                 F.count("*").alias("backlog"),
                 _seconds("min(broker_time)", "max(broker_time)").alias("lag_seconds"),
+                F.min("broker_time").alias("oldest_unread"),
             )
         )
+        earlier = before.where("backlog > 0").selectExpr("topic_partition", "flushes AS earlier_flushes")
+        waited = _seconds("greatest(oldest_unread, last_flush_at)", "current_timestamp()")
+        never_ran = not self._receipts[consumer].numbers()
+        idle = F.expr("flushes <=> earlier_flushes") | (waited > self._max_lag_seconds) | never_ran
         return (
             progress.join(unread, "topic_partition", "full")
+            .join(earlier, "topic_partition", "left")
             .fillna(0, [*_TOTALS, "backlog", "lag_seconds"])
+            .withColumn("is_stalled", (F.col("backlog") > 0) & idle)
             .select(
                 F.current_timestamp().alias("checked_at"),
                 F.lit(consumer).alias("consumer"),
@@ -116,6 +128,7 @@ class LagMonitor:
                 F.expr("round(try_divide(messages, busy_seconds), 2) AS messages_per_second"),
                 "backlog",
                 "lag_seconds",
-                (F.col("lag_seconds") > self._max_lag_seconds).alias("is_behind"),
+                "is_stalled",
+                F.expr(f"is_stalled OR lag_seconds > {self._max_lag_seconds} AS is_behind"),
             )
         )

@@ -156,7 +156,9 @@ def test_the_last_partial_batch_is_written_on_shutdown(spark, tmp_path):
             shutdown.set()
         running.result()
     assert lake.lines().count() == 2
-    assert writer.totals().first().asDict() == {"messages": 3, "accepted": 2, "rejected": 1, "batches": 2}
+    totals = writer.totals().first().asDict()
+    assert totals.pop("messages_per_second") == pytest.approx(3 / totals.pop("elapsed_seconds"), abs=0.01)
+    assert totals == {"messages": 3, "accepted": 2, "rejected": 1, "batches": 2, "valid_percentage": 66.67}
 
 
 @pytest.mark.overlap
@@ -241,3 +243,28 @@ def test_a_step_leaves_the_rest_of_the_topic_unread(spark, tmp_path):
     step_together(ingestor)
     assert ingestor.totals().first().messages == 2
     assert ingestor.drain().totals().first().messages == 4
+
+
+@pytest.mark.overlap
+def test_a_stalled_consumer_is_behind_with_any_backlog(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
+    ingestor = Ingestor(spark, topic, str(tmp_path / "job"))
+    monitor = LagMonitor(spark, topic, {"ingestor": ingestor.folder}, str(tmp_path / "lag"))
+
+    def behind():
+        return [row.topic_partition for row in monitor.check().where("is_behind").collect()]
+
+    send(payload())
+    assert behind() == [0]
+    send(*[payload()] * 6)
+    assert ingestor.drain().receipts.read().count() == 2
+    send(payload())
+    assert [behind(), behind()] == [[], [1]]
+
+
+def test_incident_matching_keeps_the_spread_that_it_began_with(spark, tmp_path):
+    topic, _ = new_topic(tmp_path)
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "3000")
+    jobs = (feeds.IncidentMatches(session, topic, str(tmp_path / "job"), None) for session in (large, spark))
+    assert [job.salts for job in jobs] == [1000, 1000]
