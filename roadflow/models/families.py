@@ -14,7 +14,8 @@ def cluster_profiles(profiles: DataFrame, families: int = 5) -> DataFrame:
     """Add to each ``profile`` its k-means ``cluster_id`` and its ``distance`` from the cluster's mean.
 
     K-means sees each distinct profile once, with a weight, so a mass of equal profiles cannot crowd
-    the others out of the starting centres. A run that leaves a family empty is started afresh.
+    the others out of the starting centres. A run that leaves a family empty is started afresh, and it is an
+    error if every start does.
     """
     profiles = materialize(profiles)
     distinct, seen = checkpoint(
@@ -38,6 +39,8 @@ def cluster_profiles(profiles: DataFrame, families: int = 5) -> DataFrame:
         )
         if found["families"] == k:
             break
+    else:
+        raise RuntimeError(f"{len(_SEEDS)} starts of k-means all left one of {k} families empty")
 
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
     # There is one centre per family.

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock
 from roadflow.operators.readings import attributable, deduplicate
 from roadflow.operators.roads import NORMAL_MAD
-from roadflow.operators.sensors import CLOCK_TOLERANCE_MS, REPORTING_INTERVAL, with_installation
+from roadflow.operators.sensors import (
+    CLOCK_TOLERANCE_MS,
+    REPORTING_INTERVAL,
+    availability_in_quarters,
+    with_installation,
+)
 from roadflow.operators.sequences import running_totals, with_previous
 from roadflow.schemas import MEASURES
 from roadflow.scratch import checkpoint, materialize
@@ -15,7 +20,8 @@ from roadflow.scratch import checkpoint, materialize
 SYMPTOMS = {
     "missing_values": 0.02,  # share of readings that lack a measure
     "frozen_values": 0.02,  # share that repeat the one before although vehicles passed
-    "silence": 0.05,  # share of due readings that never came while the sensor stayed on one road
+    "silence": 0.05,  # share of due readings that never came while the sensor was mounted
+    "unreadable_time": 0.05,  # share whose event time cannot be read
     "clock_error": 0.1,  # share whose two clocks disagree
     "misregistered": 0.1,  # share that disagree with the installation log
     "speed_bias": 0.03,  # mean log ratio of its speed to the road's other sensors, given its lane
@@ -24,13 +30,17 @@ SYMPTOMS = {
 
 # Rates are diluted by this many sound readings, so a short record cannot top the list by chance.
 _BENEFIT_OF_DOUBT = 20
-# A longer gap is put down to a reset clock or a new mounting, not to an outage.
-_LONGEST_OUTAGE = 30 * clock.DAY
+# The fleet counts as observed from the first to the last quarter hour with this share of its peak.
+_OBSERVED_SHARE = 0.2
 _NOTABLE_EXCESS = 3.5
 
 
 def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
-    """Each sensor's number of ``readings`` and its value for each of :data:`SYMPTOMS`."""
+    """Each sensor's number of ``readings`` and its value for each of :data:`SYMPTOMS`.
+
+    A sensor is listed if it was heard, however unreadably, or mounted while the fleet was observed. One
+    that the log does not show as mounted then is taken to be so between its readings from one road.
+    """
     current = materialize(
         deduplicate(readings).select("sensor_id", "event_timestamp", "road_id", "lane", *MEASURES)
     )
@@ -40,7 +50,10 @@ def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
 
     incomplete = " OR ".join(f"{name} IS NULL" for name in MEASURES)
     repeated = " AND ".join(f"{name} = previous.{name}" for name in MEASURES)
-    outage = f"previous.road_id = road_id AND gap BETWEEN {REPORTING_INTERVAL} AND {_LONGEST_OUTAGE}"
+    begin, end = _observed_quarters(current)
+    outage = f"""previous.road_id = road_id AND gap >= {REPORTING_INTERVAL}
+        AND unix_micros(previous.event_timestamp) >= {begin * clock.QUARTER}
+        AND unix_micros(event_timestamp) < {end * clock.QUARTER}"""
     missed = f"sum(if({outage}, rint(gap / {REPORTING_INTERVAL}) - 1, 0))"
     continuity = (
         with_previous(current.drop("lane"), "sensor_id", "event_timestamp")
@@ -50,7 +63,7 @@ def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
             F.expr("count(*) AS readings"),
             F.expr(f"{rate(incomplete)} AS missing_values"),
             F.expr(f"{rate(f'vehicle_count > 0 AND {repeated}')} AS frozen_values"),
-            F.expr(f"{missed} / (count(*) + {missed}) AS silence"),
+            F.expr(f"{missed} / (count(*) + {missed}) AS gaps"),
         )
     )
     skewed = f"abs(double(timestamp) - unix_millis(event_timestamp)) > {CLOCK_TOLERANCE_MS}"
@@ -60,8 +73,30 @@ def symptoms(readings: DataFrame, installs: DataFrame) -> DataFrame:
         .groupBy("sensor_id")
         .agg(F.expr(f"{rate('problem IS NOT NULL')} AS misregistered"))
     )
-    joined = continuity.join(clocks, "sensor_id").join(register, "sensor_id")
-    return joined.join(_biases(current), "sensor_id", "left").fillna(0.0, list(SYMPTOMS))
+    unreadable = (
+        readings.where("sensor_id <> ''")
+        .withColumn("instant", clock.event_instant(F.col("event_time")))
+        .groupBy("sensor_id")
+        .agg(F.expr(f"{rate('instant IS NULL')} AS unreadable_time"))
+    )
+    unheard = f"sum(expected_quarters - reported_quarters) / (sum(expected_quarters) + {_BENEFIT_OF_DOUBT})"
+    mounted = availability_in_quarters(current, installs.where("sensor_id <> ''"), begin, end)
+    sensors = unreadable.join(mounted.groupBy("sensor_id").agg(F.expr(f"{unheard} AS unheard")), "sensor_id", "full")
+    for part in (continuity, clocks, register, _biases(current)):
+        sensors = sensors.join(part, "sensor_id", "left")
+    return (
+        sensors.withColumn("silence", F.coalesce("unheard", "gaps"))
+        .select("sensor_id", "readings", *SYMPTOMS)
+        .fillna(0)
+    )
+
+
+def _observed_quarters(current: DataFrame) -> tuple[int, int]:
+    """The period that the readings cover, which a few wrong clocks cannot stretch."""
+    quarters = current.groupBy(clock.slot("event_timestamp", clock.QUARTER).alias("quarter"))
+    heard = materialize(quarters.agg(F.count_distinct("sensor_id").alias("sensors")))
+    busy = heard.where(F.col("sensors") >= _OBSERVED_SHARE * heard.agg(F.max("sensors")).scalar())
+    return tuple(busy.selectExpr("coalesce(min(quarter), 0)", "coalesce(max(quarter) + 1, 0)").first())
 
 
 def _biases(current: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark ML fits them with one distributed pass for least squares, and a handful fo
 kind. Scoring is a sum of products, so it needs no model object and works on streams too.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 
 from roadflow.scratch import checkpoint
 
-_RIDGE = 1e-4
-_BOUND = 1000
-_ROWS_PER_FEATURE = 3
+log = logging.getLogger(__name__)
+
+_LEAST_RIDGE = 1e-4
+# Speeds, percentages and their differences stay within this size.
+_USUAL_SIZE = 200.0
 
 
 def _defined(feature: str) -> str:
-    """A feature with null as zero, held within bounds so that no wild reading can overflow a fit."""
-    return f"greatest(least(coalesce(double({feature}), 0), {_BOUND}), -{_BOUND})"
+    """A feature with null, NaN and the infinities as zero."""
+    return f"if(abs(double({feature})) < double('inf'), double({feature}), 0D)"
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,28 @@ class LinearModel:
 
 
 def fit(rows: DataFrame, label: str, features: Sequence[str], logistic: bool = False) -> LinearModel | None:
-    """Fit ``label`` on ``features``; ``None`` if the rows are too few or the label never varies."""
+    """Fit ``label`` on ``features``; ``None``, with a warning, if there is no label or it never varies.
+
+    A row with a wild value is scaled down to the usual size by its weight, so it cannot dominate the
+    fit. The fewer the rows, the stronger the ridge.
+    """
     inputs = ", ".join(map(_defined, features))
+    size = f"greatest(abs(label), array_max(inputs), -array_min(inputs), {_USUAL_SIZE}D)"
     examples, seen = checkpoint(
-        rows.selectExpr(f"{_defined(label)} AS label", f"array({inputs}) AS inputs"),
+        rows.selectExpr(f"{_defined(label)} AS label", f"array({inputs}) AS inputs").withColumn(
+            "weight", F.expr(f"pow({_USUAL_SIZE}D / {size}, 2)")
+        ),
         F.expr("count(*) AS rows"),
         F.expr("min(label) < max(label) AS varies"),
     )
-    if not seen["varies"] or seen["rows"] < _ROWS_PER_FEATURE * len(features):
+    if not seen["varies"]:
+        log.warning("nothing to learn about %s from %d rows; a fixed rule is used", label, seen["rows"])
         return None
     estimator = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", regParam=_RIDGE, tol=1e-3
+        family="binomial" if logistic else "gaussian",
+        regParam=max(_LEAST_RIDGE, 1 / seen["rows"]),
+        tol=1e-3,
+        weightCol="weight",
     )
-    model = estimator.fit(examples.select("label", array_to_vector(F.col("inputs")).alias("features")))
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
     return LinearModel(features, model.coefficients.toArray().tolist(), model.intercept, logistic)

@@ -1,4 +1,4 @@
-"""Nearest neighbours among road profiles, without comparing all pairs.
+"""Nearest neighbours among road profiles with a proven bound; :mod:`.forest` is faster without one.
 
 Profile space is divided into the cells around a sample of the profiles. A road first searches its
 own cell, and then only those cells whose border is near enough to hold a clearly better neighbour
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roadflow.scratch import checkpoint, materialize
 
-MAX_CELLS = 1024
 TILE = 2048
 
 
@@ -26,7 +25,7 @@ def similar_roads(profiles: DataFrame, count: int = 3, slack: float = 1.2, tile:
     a slack of 1 gives exact neighbours. A task compares about ``tile`` roads with as many at a time.
     """
     profiles, seen = checkpoint(profiles, F.expr("count(*) AS roads"))
-    cells = min(math.isqrt(seen["roads"] // 4) + 1, MAX_CELLS)
+    cells = math.isqrt(seen["roads"] // 4) + 1
     sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(cells)
     centres = np.array([profile for (profile,) in sample.collect()])
 
@@ -37,11 +36,11 @@ def similar_roads(profiles: DataFrame, count: int = 3, slack: float = 1.2, tile:
         homes.withColumn("twin", F.row_number().over(twins)).where(f"twin <= {count + 1}").drop("twin")
     )
 
-    near = materialize(_best(_search(homes, targets, count, tile), count))
+    near = materialize(nearest_first(_search(homes, targets, count, tile), count))
     reach = near.where(f"position = {count}").selectExpr("road_id", f"distance / {slack} AS reach")
     visits = _with_cells(profiles.join(reach, "road_id", "left").fillna({"reach": math.inf}), centres)
     further = _search(materialize(visits), targets, count, tile)
-    return _best(near.drop("position").unionByName(further), count)
+    return nearest_first(near.drop("position").unionByName(further), count)
 
 
 def _with_cells(roads: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -51,7 +50,7 @@ def _with_cells(roads: DataFrame, centres: np.ndarray) -> DataFrame:
         return (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[start : start + TILE] for whole in batches for start in range(0, len(whole), TILE)):
             squared = squared_distances(np.stack(batch["profile"]))
             rows, cells = np.arange(len(batch)), squared.argmin(1)
             if "reach" in batch:
@@ -70,9 +69,8 @@ def _search(seekers: DataFrame, targets: DataFrame, count: int, tile: int) -> Da
 
     def tiled(roads: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
         for name, rows in ((side, roads), (other_side, others)):
-            # One row per cell, so at most MAX_CELLS.
             tiles = rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile}) AS {name}s"))
-            roads = roads.join(F.broadcast(tiles), "cell")
+            roads = roads.join(tiles, "cell")
         return roads.selectExpr(
             "road_id",
             "profile",
@@ -107,8 +105,9 @@ def _search(seekers: DataFrame, targets: DataFrame, count: int, tile: int) -> Da
     )
 
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    nearest_first = Window.partitionBy("road_id").orderBy("distance", "similar_road_id")
+def nearest_first(candidates: DataFrame, count: int) -> DataFrame:
+    """Each road's ``count`` nearest candidates, with their ``position``."""
+    order = Window.partitionBy("road_id").orderBy("distance", "similar_road_id")
     return candidates.select(
-        "road_id", F.row_number().over(nearest_first).alias("position"), "similar_road_id", "distance"
+        "road_id", F.row_number().over(order).alias("position"), "similar_road_id", "distance"
     ).where(f"position <= {count}")

@@ -85,14 +85,18 @@ def assignment_history(current: DataFrame) -> DataFrame:
 
 
 def availability(timed: DataFrame, installs: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per sensor and day, the share of the quarter hours it was mounted for in which it reported.
+    """Per sensor and day, the share of the quarter hours it was mounted for in which it reported."""
+    begin, end = (clock.epoch_micros(day) // clock.QUARTER for day in (first_day, last_day + timedelta(days=1)))
+    return availability_in_quarters(timed, installs, begin, end)
+
+
+def availability_in_quarters(timed: DataFrame, installs: DataFrame, begin: int, end: int) -> DataFrame:
+    """:func:`availability` from one quarter hour, counted from the epoch, to just before another.
 
     The quarters of half a day are the bits of one number. Repeated readings and overlapping
     installations then collapse in a plain aggregate, and the join has two rows per sensor and day.
     """
     width = _QUARTERS_PER_MASK
-    begin = clock.epoch_micros(first_day) // clock.QUARTER
-    end = clock.epoch_micros(last_day + timedelta(days=1)) // clock.QUARTER
 
     def first_quarter_from(time: str) -> str:
         return f"(unix_micros({time}) + pmod(-unix_micros({time}), {clock.QUARTER})) div {clock.QUARTER}"

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models import families, faults, forecasts, neighbours
+from roadflow.models import families, faults, forecasts, forest
 from roadflow.operators import incidents, roads
 from roadflow.plans import inputs
 from roadflow.sources.tables import read_table
@@ -40,7 +40,7 @@ def road_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each road, three with a similar weekday pattern, to stand in during sensor outages."""
-    return neighbours.similar_roads(roads.weekday_profiles(inputs.current(spark, data_dir)))
+    return forest.similar_roads(roads.weekday_profiles(inputs.current(spark, data_dir)))
 
 
 def sensor_fault_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
-from roadflow.models import families, faults, forecasts, neighbours
+from roadflow.models import families, faults, forecasts, forest, linear, neighbours
 from roadflow.operators.incidents import incident_periods
 from roadflow.operators.readings import deduplicate
 from roadflow.operators.roads import hourly_series
@@ -194,6 +194,35 @@ def test_neighbours_are_within_the_slack_of_the_true_ones(spark, size, twins, sl
         assert distance <= slack * nearest[here, position] + 1e-9
 
 
+@pytest.mark.parametrize("size, twins, rows_per_task", [(2000, 700, 300), (400, 0, 9999), (3, 0, 9999), (1, 0, 9)])
+def test_the_forest_finds_nearly_all_neighbours_within_a_fifth(spark, size, twins, rows_per_task):
+    points = blobs(size, twins)
+    found = forest.similar_roads(profile_table(spark, points), rows_per_task=rows_per_task).collect()
+    assert len({(row.road_id, row.similar_road_id) for row in found}) == len(found) == size * min(3, size - 1)
+    misses = 0
+    for road, position, other, distance in found:
+        distances = np.linalg.norm(points - points[int(road[1:])], axis=1)
+        assert road != other and distance == pytest.approx(distances[int(other[1:])])
+        misses += distance > 1.2 * np.sort(distances)[position] + 1e-9
+    assert misses <= 0.01 * len(found)
+
+
+@pytest.mark.parametrize("size", [250, 1000, 4000])
+def test_the_forest_compares_each_road_with_a_few_leaves_only(spark, size):
+    points = profile_table(spark, np.random.default_rng(0).uniform(size=(size, 24)))
+    found = forest.leaf_neighbours(points.selectExpr("profile", "road_id point", "array(road_id) roads"), 3, 16, size)
+    (compared,) = found.dropDuplicates(["point", "tree"]).agg(F.sum("compared")).first()
+    assert compared < 12 * size * size.bit_length()
+
+
+def test_a_model_is_fitted_on_few_rows_and_despite_a_wild_one(spark):
+    few = linear.fit(spark.range(2).selectExpr("id AS x", "id = 1 AS y"), "y", ["x", "x * x"], logistic=True)
+    assert min(few.weights) > 0
+    rows = spark.range(5000).selectExpr("if(id = 0, 3.4e38, id % 90) AS x", "if(id = 1, 1e300, id % 90 * 2) AS y")
+    model = linear.fit(rows, "y", ["x"])
+    assert spark.sql("SELECT 5000 AS x").select(model.prediction()).first()[0] == pytest.approx(10_000, rel=0.02)
+
+
 def assert_sound_families(table, expected):
     points, labels = np.stack(table.profile), table.cluster_id.to_numpy()
     assert set(labels) == set(range(expected))
@@ -220,6 +249,9 @@ def test_planted_faults_top_the_maintenance_list(spark):
         "missing_values": lambda row, n: row | {"average_speed": None} if n % 2 else row,
         "frozen_values": lambda row, n: row | {"average_speed": 50.0, "occupancy_rate": 30.0},
         "silence": lambda row, n: None if 20 < n < 80 else row,
+        "silence, for good": lambda row, n: row if n < 8 else None,
+        "silence, from the start": lambda row, n: None,
+        "unreadable_time": lambda row, n: row | {"event_time": "?"},
         "clock_error": lambda row, n: row | {"timestamp": row["timestamp"] // 1000},
         "misregistered": lambda row, n: row | {"lane": "Voie_2"},
         "speed_bias": lambda row, n: row | {"average_speed": row["average_speed"] * 1.6},
@@ -236,15 +268,17 @@ def test_planted_faults_top_the_maintenance_list(spark):
 
     history = frame(spark, "lake_readings", numbered(filter(None, readings)))
     ranked = faults.rank_faults(faults.symptoms(history, frame(spark, "sensor_installs", installs))).collect()
-    assert len(ranked) == 67
+    assert len(ranked) == 70
     for row in ranked:
         assert row.fault_rank == 1 + sum(other.fault_score > row.fault_score for other in ranked)
-        assert row.main_symptom == (row.sensor_id if row.sensor_id in defects else None)
+        assert row.main_symptom == (row.sensor_id.partition(",")[0] if row.sensor_id in defects else None)
         assert (row.fault_rank <= len(defects)) == (row.sensor_id in defects)
 
 
 def test_every_odd_sensor_gets_one_finite_score(spark, odd_dir):
     ranked = learned.sensor_fault_scoring(spark, odd_dir).toArrow().to_pandas()
     sensors = Counter(row["sensor_id"] for row in defined("dedup_readings", odd_dir))
-    assert sorted(zip(ranked.sensor_id, ranked.readings)) == sorted(sensors.items())
+    heard = ranked[ranked.readings > 0]
+    assert ranked.sensor_id.is_unique and sorted(zip(heard.sensor_id, heard.readings)) == sorted(sensors.items())
+    assert (ranked.query("readings == 0").eval("silence + unreadable_time") > 0).all()
     assert np.isfinite(ranked[["fault_score", *faults.SYMPTOMS]]).all(axis=None)
