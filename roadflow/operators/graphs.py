@@ -7,6 +7,7 @@ aggregates and never gathered, and edges are stored first, so that Spark can siz
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from roadflow.scratch import checkpoint, materialize
 
 # A new path must be cheaper than a known one by more than the noise of adding doubles in another order.
 _MARGIN = 1 + 1e-12
+_BROADCAST_BYTES = 32 * 2**20
+_MOST_FRONTIERS = 32
 
 
 def shortest_paths(
@@ -28,29 +31,41 @@ def shortest_paths(
     ``source``, ``target`` and a ``weight`` of zero or more. Each pass extends, by one edge, the paths
     that the pass before improved. A search that outlasts ``patience`` passes is following long chains,
     so from then on every pass also adds shortcuts of twice the length along them.
+
+    A pass stores only its frontier. Of the paths settled before, it regroups only those to the nodes
+    that it reaches, and the stored frontiers are merged only when there are many.
     """
+    keys = ["origin", "node"]
+
+    def cheapest(*offers: DataFrame) -> DataFrame:
+        best = f"min(struct(if(improved, cost * {_MARGIN}D, cost) AS bid, improved, cost, previous)) AS path"
+        paths = reduce(lambda a, b: a.union(b), offers).groupBy(*keys).agg(F.expr(best))
+        return paths.select(*keys, "path.cost", "path.improved", "path.previous")
+
     edges = shortcuts = materialize(edges.selectExpr("source", "target", "weight", "source AS last_node"))
-    offers = starts.selectExpr("origin", "node", "cost", "true AS improved", "previous")
-    cheapest = f"min(struct(if(improved, cost * {_MARGIN}D, cost) AS bid, improved, cost, previous))"
+    offers, settled = starts.selectExpr(*keys, "cost", "true AS improved", "previous"), []
+    key_bytes = F.expr("coalesce(sum(octet_length(to_json(struct(origin, node)))), 0) AS bytes")
     for passes in count(1):
-        paths, seen = checkpoint(
-            offers.groupBy("origin", "node")
-            .agg(F.expr(f"{cheapest} AS path"))
-            .select("origin", "node", "path.cost", "path.improved", "path.previous"),
-            F.expr("count_if(improved) AS improved"),
-        )
-        if not seen["improved"]:
-            return paths.drop("improved")
+        offers, seen = checkpoint(cheapest(offers), key_bytes)
+        if settled:
+            reached = offers.select(*keys)
+            reached = F.broadcast(reached) if seen["bytes"] <= _BROADCAST_BYTES else reached
+            rivals = reduce(lambda a, b: a.union(b), settled).join(reached, keys, "semi")
+            offers, seen = checkpoint(cheapest(offers, rivals).where("improved"), key_bytes)
+        settled.append(offers.withColumn("improved", F.lit(False)))
+        if not seen["bytes"]:
+            return cheapest(*settled).drop("improved")
+        if len(settled) >= _MOST_FRONTIERS:
+            settled = [materialize(cheapest(*settled))]
         if passes > patience and not shortcuts.isEmpty():
             shortcuts = materialize(_doubled(shortcuts))
             edges = edges.union(shortcuts)
-        extended = (
-            paths.where("improved")
-            .join(edges, F.expr("node = source"))
-            .selectExpr("origin", "target", "cost + weight AS cost", "true", "last_node")
+        frontier = F.broadcast(offers) if 2 * seen["bytes"] <= _BROADCAST_BYTES else offers
+        offers = frontier.join(edges, F.expr("node = source")).selectExpr(
+            "origin", "target AS node", "cost + weight AS cost", "true AS improved", "last_node AS previous"
         )
-        known = paths.withColumn("improved", F.lit(False))
-        offers = known.union(extended if limit is None else extended.where(F.col("cost") <= limit))
+        if limit is not None:
+            offers = offers.where(F.col("cost") <= limit)
 
 
 def _doubled(edges: DataFrame) -> DataFrame:
