@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import scratch
 from roadflow.jobs import kpi_run, lake_upkeep, merges, replays
+from roadflow.jobs.lake_table import LakeTable
 from roadflow.operators import lake_audit
 from roadflow.plans import catalog
 from roadflow.schemas import TABLES
@@ -85,7 +86,23 @@ def _stream(kind: type[StreamJob], needs: Sequence[str], spark: SparkSession, ar
 def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Scan the lake, and write the four KPI tables and a run report."""
     store = (KpiHistory if args.append else KpiStore)(spark, args.folder)
-    kpi_run.run_kpi_job(Lake(spark, args.lake), store)
+    run = partial(kpi_run.run_kpi_job, Lake(spark, args.lake), store, with_archive=not args.live_only)
+    shutdown = _shutdown_on_signal() if args.every else None
+    while True:
+        with scratch.tidied(spark):
+            run()
+        if shutdown is None or shutdown.wait(args.every):
+            return
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a range of dates in the KPI tables from the lake and its archive."""
+    kpi_run.rebuild_dates(Lake(spark, args.lake), KpiStore(spark, args.folder), args.first, args.last)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Add the lake's new files to a typed table that is partitioned by day."""
+    LakeTable(spark, args.folder).load(Lake(spark, args.lake))
 
 
 def _system(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +165,7 @@ def _lag(spark: SparkSession, args: Namespace) -> None:
     if args.once:
         monitor.check().show(SHOWN_ROWS, truncate=False)
     else:
-        monitor.run_until(_shutdown_on_signal())
+        monitor.run_until(_shutdown_on_signal(), args.interval_seconds)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
     details = {
         "topic": {"type": open_topic},
         "cutoff": {"type": date.fromisoformat, "help": "the first day that stays, as YYYY-MM-DD"},
+        "first": {"type": date.fromisoformat, "help": "the first date, as YYYY-MM-DD"},
+        "last": {"type": date.fromisoformat, "help": "the last date, included"},
         "name": {"choices": catalog.all_queries(), "metavar": "name", "help": "one of those below"},
         "folder": {"help": "where the job keeps its output and progress"},
     }
@@ -192,6 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     kpis = add("kpis", _kpis, "lake", "folder")
     kpis.add_argument("--append", action="store_true", help="keep the rows of every run")
+    kpis.add_argument("--live-only", action="store_true", help="leave archived readings out")
+    kpis.add_argument("--every", type=float, metavar="SECONDS", help="repeat until stopped")
+    add("rebuild", _rebuild, "lake", "folder", "first", "last")
+    add("load", _load, "lake", "folder")
     add("system", _system, "topic", "folder", "lake")
     add("publish", _publish, "history", "topic")
     add("repair", _repair, "topic", "folder", "roads")
@@ -204,7 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
     lag = add("lag", _lag, "topic", "folder")
     lag.add_argument("consumer", nargs="+", help="folder of an ingest, land or refresh job")
     lag.add_argument("--max-lag", type=float, default=600, help="seconds (default: %(default)s)")
-    lag.add_argument("--once", action="store_true", help="check once instead of every minute")
+    lag.add_argument("--interval-seconds", type=float, default=60, help="longer than any consumer's")
+    lag.add_argument("--once", action="store_true", help="check once instead of repeatedly")
 
     query = add("query", _query, "name", "data_dir")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

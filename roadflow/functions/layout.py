@@ -2,7 +2,8 @@
 
 Paths are relative to the lake root. Tables and reports show them as plain text, such as
 ``year=2024/month=02/day=28/zone=Pré_Vantou/``. On disk they are percent-encoded, so that zones
-which differ only in Unicode form stay apart, and no character or locale can fail a write.
+which differ only in Unicode form stay apart, and no character or locale can fail a write. A name too
+long for a file system is stored under an alias, which the lake's register of names turns back.
 """
 
 from pyspark.sql import Column
@@ -14,11 +15,14 @@ DATED_FOLDER = DAY_FOLDER + "zone=%s/"
 ERROR_FOLDER = "_error/unknown_date/"
 ARCHIVE_FOLDER = "_archive/"
 TEMPORARY_FOLDER = "_tmp/"
+SUPERSEDED_FOLDER = "_superseded/"
+# No stored path can lead here, as an underscore below the top is always escaped.
+NAMES_FOLDER = "_names/_long/"
 UNKNOWN = "unknown"
 
 SCAN_DEPTH = 4
 DATA_SUFFIX = ".json"
-SHORTENED = "~~"
+ALIAS = "~~"
 
 _DAY_PREFIX = r"\Ayear=(\d{4})/month=(\d\d)/day=(\d\d)/"
 _PARTITION = _DAY_PREFIX + r"zone=([^/]*)/\z"
@@ -79,15 +83,20 @@ def stored_path(path: Column | str) -> Column:
     """How a path is spelled on disk.
 
     Names that Spark would hide or a file system would resolve (``_x``, ``.x``, ``..``, the empty
-    name) are escaped too, apart from the service folders at the top. A name too long to store is
-    cut and ends in :data:`SHORTENED` and a digest.
+    name) are escaped too, apart from the service folders at the top. A name too long to store becomes
+    :data:`ALIAS` and the digest of that name alone, so that a folder has one alias for all its files.
     """
     readable = (("+", "%20"), ("*", "%2A"), ("%3D", "="), ("%2F", "/"), ("/_", "/%5F"))
     rooted = F.concat(F.lit("/"), _replaced(F.url_encode(path), *readable))
     text = F.substr(_replaced(rooted, ("/.", "/%2E"), ("//", "/%/"), ("//", "/%/")), F.lit(2))
-    too_long = rf"(?<![^/])(?=[^/]{{{_LONGEST_NAME}}})([^/%]{{0,64}})[^/]*?(\{DATA_SUFFIX})?(?![^/])"
-    shortened = F.regexp_replace(text, too_long, F.format_string(f"$1{SHORTENED}%s$2", F.md5(path)))
-    return F.when(3 * F.octet_length(path) < _LONGEST_NAME, text).otherwise(shortened)
+
+    def storable(name: Column) -> Column:
+        suffix = F.when(name.endswith(DATA_SUFFIX), DATA_SUFFIX)
+        alias = F.concat_ws("", F.lit(ALIAS), F.substring(F.sha2(name, 256), 1, 40), suffix)
+        return F.when(F.length(name) < _LONGEST_NAME, name).otherwise(alias)
+
+    aliased = F.array_join(F.transform(F.split(text, "/"), storable), "/")
+    return F.when(3 * F.octet_length(path) < _LONGEST_NAME, text).otherwise(aliased)
 
 
 def stored_file_path(path: Column | str) -> Column:
@@ -99,3 +108,9 @@ def plain_path(stored: Column) -> Column:
     """Undo :func:`stored_path`. Paths that another tool wrote unencoded are returned as they are."""
     text = F.regexp_replace(_replaced(stored, ("+", "%2B")), r"(?<![^/])%(?![^/])", "")
     return F.coalesce(F.try_url_decode(text), stored)
+
+
+def path_parts(path: Column | str) -> tuple[Column, Column, Column]:
+    """A path's archive prefix, if any, its folder and its file name."""
+    prefix = F.regexp_extract(path, rf"\A(?:{ARCHIVE_FOLDER})*+", 0)
+    return prefix, F.substr(folder_of(path), F.length(prefix) + 1), F.substring_index(path, "/", -1)

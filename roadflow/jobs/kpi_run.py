@@ -1,9 +1,13 @@
 """The KPI batch job, alone or behind the lake writer."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadflow.functions import layout
 from roadflow.operators import kpis
 from roadflow.operators.readings import prepare
 from roadflow.scratch import materialize
@@ -18,27 +22,64 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def run_kpi_job(lake: Lake, store: KpiStore, preview: bool = True) -> bool:
-    """Scan the lake once, and write the four KPI tables and a run report.
+def run_kpi_job(lake: Lake, store: KpiStore, preview: bool = True, with_archive: bool = True) -> bool:
+    """Scan the live lake once, and write its dates in the four KPI tables, and a run report.
 
-    Returns false, and writes nothing, if the lake is missing or has no lines. With ``preview`` it
-    prints the first zone rows and the worst extreme hotspots.
+    The archived readings of those dates count too, so that a straggler for an archived day corrects it
+    instead of replacing it; without ``with_archive`` they do not. Returns false, and writes nothing, if
+    the lake is missing or has no lines. With ``preview`` it prints the first zone rows and the worst
+    extreme hotspots.
     """
-    tallies = materialize(kpis.condense(prepare(typed_readings(lake.lines()))))
+    tallies = materialize(_tallies(lake.lines()))
     dates = partition_names(tallies, ["date"])
     if not dates:
         log.warning("no readings under %s; nothing written", lake.root)
         return False
+    if with_archive and lake.has_archive():
+        named = tallies.select(F.col("date").try_cast("date")).where("year(date) BETWEEN 1 AND 9999")
+        days = [day for (day,) in named.distinct().collect()]
+        tallies = tallies.union(materialize(_tallies(lake.archived_lines(_with_neighbours(days)), days)))
 
-    tables = kpis.kpi_tables(tallies)
-    store.write(tables, covering=dates)
-    store.add_report(kpis.coverage(tallies.where("by_road")), lake.root)
+    tables = _write(lake, store, tallies, dates)
     if preview:
         tables["zone_metrics"].orderBy("date", "zone", ascending=[False, True]).show(PREVIEW_ROWS, False)
         kpis.worst_hotspots(tables["congestion_hotspots"], PREVIEW_ROWS).show(truncate=False)
     return True
 
 
+def rebuild_dates(lake: Lake, store: KpiStore, first: date, last: date) -> None:
+    """Replace the dates from ``first`` to ``last`` in the KPI tables, and write a run report.
+
+    Only the live and archived zone folders of those days and their neighbours are listed and read. A date
+    left without readings is emptied, and all other dates stay untouched.
+    """
+    if last < first:
+        raise ValueError(f"{last} is before {first}")
+    days = [date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]
+    nearby = _with_neighbours(days)
+    in_zone_folder = layout.partition_values(layout.folder_of("file_path"))["zone_key"].isNotNull()
+    lines = lake.lines(nearby).union(lake.archived_lines(nearby)).where(in_zone_folder)
+    _write(lake, store, materialize(_tallies(lines, days)), [f"date={day}" for day in days])
+
+
+def _with_neighbours(days: Collection[date]) -> set[date]:
+    """The lake files readings by their written date, which can be a day off their UTC date."""
+    near = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    return {date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()}
+
+
+def _tallies(lines: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    tallies = kpis.condense(prepare(typed_readings(lines)))
+    return tallies if days is None else tallies.where(F.col("date").isin([str(day) for day in days]))
+
+
+def _write(lake: Lake, store: KpiStore, tallies: DataFrame, dates: list[str]) -> dict[str, DataFrame]:
+    tables = kpis.kpi_tables(tallies)
+    store.write(tables, covering=dates)
+    store.add_report(kpis.coverage(tallies.where("by_road")), lake.root)
+    return tables
+
+
 def run_topic_to_kpis(
     spark: SparkSession, topic: Topic, lake_root: str, output: str, batch_size: int | None = None
 ) -> KpiStore:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.operators import kpis, messages, network, readings, roads
 from roadflow.scratch import new_folder
 from roadflow.sources.lake import Lake, PackedLake
-from roadflow.sources.tables import read_table, spread_if_small, table_path
+from roadflow.sources.tables import read_table, table_path
 from roadflow.sources.topic import FolderTopic
 
 
@@ -45,9 +45,8 @@ def topic(data_dir: str) -> FolderTopic:
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained messages as a table that is ready to be parsed."""
-    source = topic(data_dir)
-    return spread_if_small(source.retained(spark), source.path, "message_id")
+    """The retained messages as a table."""
+    return topic(data_dir).retained(spark)
 
 
 def assessed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def assessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_lake(spark: SparkSession, data_dir: str) -> PackedLake:
     """The raw lake, read in place from its table."""
-    files = read_table(spark, data_dir, "lake_files")
-    return PackedLake(spread_if_small(files, table_path(data_dir, "lake_files"), "file_path"))
+    return PackedLake(read_table(spark, data_dir, "lake_files"))
 
 
 def unpacked_lake(spark: SparkSession, data_dir: str) -> Lake:

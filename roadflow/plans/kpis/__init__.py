@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import clock
-from roadflow.jobs.kpi_run import PREVIEW_ROWS, run_kpi_job, run_topic_to_kpis
+from roadflow.jobs.kpi_run import PREVIEW_ROWS, rebuild_dates, run_kpi_job, run_topic_to_kpis
 from roadflow.operators import kpis, lateness, readings, summaries
 from roadflow.plans import inputs
 from roadflow.scratch import new_folder
@@ -119,14 +119,14 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a JSON run report on the reading history, and read its counts back."""
     store = KpiStore(spark, new_folder(spark, "kpis"))
     tallies = kpis.tally(readings.with_grade(inputs.history(spark, data_dir)))
-    store.add_report(kpis.coverage(tallies), table_path(data_dir, "lake_readings"))
+    store.add_report(kpis.coverage(tallies).where("records_processed > 0"), table_path(data_dir, "lake_readings"))
     return store.reports().select(*_REPORT_COUNTS)
 
 
 def kpi_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch job on the raw lake, and return its report with the sizes of the four tables."""
+    """Run the batch job on the live lake, and return its report with the sizes of the four tables."""
     store = KpiStore(spark, new_folder(spark, "kpis"))
-    run_kpi_job(inputs.unpacked_lake(spark, data_dir), store)
+    run_kpi_job(inputs.unpacked_lake(spark, data_dir), store, with_archive=False)
     tables = {
         "zone_rows": "zone_metrics",
         "road_rows": "road_metrics",
@@ -137,6 +137,16 @@ def kpi_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reports().select(*_REPORT_COUNTS).withColumns(sizes)
 
 
+def kpi_range_rebuild(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 2, 28), last: date = date(2024, 2, 29)
+) -> DataFrame:
+    """Rebuild some dates of the live lake's KPI tables with the archive too; return the hourly table."""
+    lake, store = inputs.unpacked_lake(spark, data_dir), KpiStore(spark, new_folder(spark, "kpis"))
+    run_kpi_job(lake, store, preview=False, with_archive=False)
+    rebuild_dates(lake, store, first, last)
+    return store.read("hourly_metrics").drop("processing_time")
+
+
 def topic_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system, from the topic through a new lake to KPI tables; return the hotspots."""
     lake_root, output = new_folder(spark, "lake"), new_folder(spark, "kpis")

@@ -5,25 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions import layout
+from roadflow.functions import clock, layout
 from roadflow.jobs import lake_upkeep
+from roadflow.jobs.lake_table import LakeTable
 from roadflow.jobs.merges import KeyedMessages, ReadingHistory
 from roadflow.operators import lake_audit
 from roadflow.plans import inputs
 from roadflow.schemas import READING_FIELDS
 from roadflow.scratch import new_folder
 from roadflow.sources.lake import Lake, PackedLake, typed_readings
-from roadflow.sources.tables import read_table
 from roadflow.sources.topic import instalments
 from roadflow.streaming.consumers import LakeWriter
 
 
 def _landed(lake: Lake) -> DataFrame:
-    """A lake's readings with their folders. A folder name that was cut short is spelled in full."""
-    shortened = F.col("file_path").contains(layout.SHORTENED)
-    in_full = layout.dated_folder(F.col("event_time"), F.col("zone"))
-    folder = F.when(shortened, in_full).otherwise(layout.folder_of("file_path"))
-    return typed_readings(lake.lines()).select(folder.alias("folder"), *READING_FIELDS)
+    """A lake's readings with their folders."""
+    return typed_readings(lake.lines()).select(layout.folder_of("file_path").alias("folder"), *READING_FIELDS)
 
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +42,14 @@ def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_readings(inputs.unpacked_lake(spark, data_dir).lines())
 
 
+def lake_table_load(spark: SparkSession, data_dir: str, first_run: date = date(2024, 2, 29)) -> DataFrame:
+    """Load the lake into a table partitioned by day, as of ``first_run`` and as of now; read it back."""
+    lake, table = inputs.packed_lake(spark, data_dir), LakeTable(spark, new_folder(spark, "table"))
+    table.load(PackedLake(lake.table.where(F.col("modified_at") < clock.instant(first_run))))
+    table.load(lake)
+    return table.read()
+
+
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake folder with its files, lines and unreadable lines."""
     lake = inputs.packed_lake(spark, data_dir)
@@ -53,7 +58,7 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, file count and last write of the lake root and of every folder beneath it."""
-    return lake_audit.storage_stats(PackedLake(read_table(spark, data_dir, "lake_files")).files())
+    return lake_audit.storage_stats(inputs.packed_lake(spark, data_dir).files())
 
 
 def lake_misplaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:

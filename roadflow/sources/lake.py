@@ -5,7 +5,7 @@ Both forms give the same two views: ``files()`` has ``file_path``, ``size_bytes`
 line of the live data files. See :mod:`roadflow.functions.layout` for the paths.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from itertools import islice
 
@@ -14,7 +14,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.filesystem import FileSystem
+from roadflow.filesystem import FileSystem, literal
 from roadflow.functions import layout, payload
 from roadflow.operators.common import evaluated_once
 from roadflow.sources.journal import Journal
@@ -22,12 +22,12 @@ from roadflow.sources.tables import no_rows
 
 Batches = Iterator[pa.RecordBatch]
 
+REWRITER = "rewrite"
+
 # A staged file's target folder is flattened into one name, with characters Spark leaves alone.
 _NESTED, _FLAT = "/=%", ";@,"
 
-# Files up to this size are read whole, which costs far less than setting up a line reader for each.
-# Larger ones are streamed by line, and can be split between tasks.
-_WHOLE_FILE_BYTES = 4 * 2**20
+_LARGE_PACKED_FILE_BYTES = 4 * 2**20
 _DAY_DEPTH = layout.DAY_FOLDER.count("/")
 
 
@@ -43,6 +43,14 @@ def _as_lines(pieces: DataFrame) -> DataFrame:
     return pieces.selectExpr("file_path", f"{line} AS line").where(filled)
 
 
+def _day_folder(day: date) -> str:
+    return layout.DAY_FOLDER % tuple(day.isoformat().split("-"))
+
+
+def _stored_folder(staged_name: str) -> str:
+    return staged_name.removeprefix("to=").translate(str.maketrans(_FLAT, _NESTED))
+
+
 def typed_readings(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the ten reading fields it holds; a damaged line gives ten nulls."""
     parsed = evaluated_once(lines.withColumn("sent", payload.sent_fields(F.col("line"))), "sent")
@@ -57,32 +65,30 @@ class Lake:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        self._names = f"{self.root}/{layout.NAMES_FOLDER}register"
 
     def exists(self) -> bool:
         return self._files.exists(self.root)
 
-    def lines(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The lines of the whole live lake, or of the folders of some days only."""
-        paths = self._scan_roots(days)
-        if not paths:
-            return no_rows(self.spark, "file_path string, line string")
+    def has_archive(self) -> bool:
+        return self._files.exists(f"{self.root}/{layout.ARCHIVE_FOLDER}")
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
+        """The lines of the whole live lake, or of the folders of some days only.
 
-        url = F.col("_metadata.file_path")
-        depth = len(list(filter(None, self.root.split("/")))) + layout.SCAN_DEPTH
-        stored = layout.plain_path(F.substring_index(url, "/", -layout.SCAN_DEPTH - 1))
-        file_path = layout.plain_path(stored).alias("file_path")
+        Files of any size are streamed by the same reader, and large ones are split between tasks. A
+        byte-order mark that starts a file, and a CR that ends one, belong to no line.
+        """
+        return self._scan(self._all_roots() if days is None else self._day_roots("", days), days)
 
-        def scan(file_format: str, sizes: str, **options: str) -> DataFrame:
-            listing = {"pathGlobFilter": f"*{layout.DATA_SUFFIX}", "recursiveFileLookup": "true"}
-            return (
-                self.spark.read.load(paths, file_format, **listing, **options)
-                .where(f"_metadata.file_size {sizes} {_WHOLE_FILE_BYTES}")
-                .where(url.rlike(rf"\A(?:[^/]++/++){{{depth}}}[^/]++\z"))
-            )
+    def archived_lines(self, days: Collection[date]) -> DataFrame:
+        """The lines of some days' archived files, under the paths that they had when live."""
+        return self._read(self._day_roots(layout.ARCHIVE_FOLDER, days), layout.ARCHIVE_FOLDER)
 
-        small = scan("binaryFile", "<=").select(file_path, F.col("content").cast("string"))
-        large = scan("text", ">", lineSep="\n").select(file_path, "value")
-        return _as_lines(_cut_at_line_feeds(small).union(large))
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some live data :meth:`files`, few enough for Spark to index in one job."""
+        paths = (literal(f"{self.root}/{path}") for (path,) in files.select("stored_path").collect())
+        return self._read(list(paths))
 
     def files(self) -> DataFrame:
         """Every file, hidden and empty ones too, with its ``stored_path``.
@@ -107,14 +113,14 @@ class Lake:
                 yield pa.RecordBatch.from_pylist(entries)
 
         top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS stored_path", "false AS is_file")
-        return (
+        listed = (
             top.mapInArrow(lambda batches: list_tree(batches, _DAY_DEPTH), schema)
             .repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
             .mapInArrow(lambda batches: list_tree(batches, float("inf")), schema)
             .where(~F.col("stored_path").rlike(r"(?<![^/])\.[^/]+\.crc\z"))
-            .withColumn("file_path", layout.plain_path(F.col("stored_path")))
-            .select("file_path", "size_bytes", "modified_at", "stored_path")
+            .where(~F.col("stored_path").startswith(layout.NAMES_FOLDER))
         )
+        return self._with_file_path(listed).select("file_path", "size_bytes", "modified_at", "stored_path")
 
     def move(self, moves: DataFrame) -> int:
         """Rename files from ``stored_path`` to ``target`` on the executors; returns how many moved.
@@ -148,14 +154,17 @@ class Lake:
 
         A ``writer``'s ``load`` is added only once, and its files are named after it. ``check`` is
         given what was written, as ``stored_folder`` and ``line``, before any reader can see it, and
-        stops the load by raising an error.
+        stops the load by raising an error. The loads of the writer :data:`REWRITER` replace their
+        folders instead of adding to them.
         """
 
         def write(draft: str) -> None:
             target = F.translate(layout.stored_path("folder"), _NESTED, _FLAT)
-            # Readers take one CR before the LF as part of the line end.
-            line = F.expr(r"if(endswith(line, '\r'), line || '\r', line)")
+            # Readers drop one CR before an LF, and a byte-order mark unless something precedes it.
+            line = F.expr(r"if(startswith(line, '\uFEFF'), '\n', '') || line || if(endswith(line, '\r'), '\r', '')")
             lines.select(target.alias("to"), line).write.partitionBy("to").text(draft, "none")
+            if self._files.matches_any(f"{literal(draft)}/*{layout.ALIAS}*"):
+                self.register_names(lines.select("folder"))
             if check:
                 written = self.spark.read.schema("line string, to string").text(draft, lineSep="\n")
                 check(written.select(F.translate("to", _FLAT, _NESTED).alias("stored_folder"), "line"))
@@ -170,24 +179,108 @@ class Lake:
         """The tree as a file system that can be sent to Python workers."""
         return self._files.for_executors(self.root)
 
-    def _scan_roots(self, days: Sequence[date] | None) -> list[str]:
-        if days is not None:
-            folders = (layout.DAY_FOLDER % tuple(day.isoformat().split("-")) for day in days)
-            return list(filter(self._files.exists, (f"{self.root}/{folder}" for folder in folders)))
+    def register_names(self, paths: DataFrame) -> None:
+        """Record the folders and file names, among one column of paths, that are stored under an alias."""
+        _, *names = layout.path_parts(paths.columns[0])
+        pairs = paths.select(F.explode(F.array(*names)).alias("plain")).distinct()
+        aliased = pairs.select(layout.stored_path("plain").alias("stored"), "plain")
+        new = aliased.where(F.col("stored").contains(layout.ALIAS))
+        if self._files.exists(self._names):
+            new = new.subtract(self._registered())
+        new.write.mode("append").parquet(self._names)
+
+    def _registered(self) -> DataFrame:
+        return self.spark.read.schema("stored string, plain string").parquet(self._names).distinct()
+
+    def _with_file_path(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_path`` that each ``stored_path`` stands for."""
+        if not self._files.exists(self._names):
+            return rows.withColumn("file_path", layout.plain_path(F.col("stored_path")))
+        path, *parts = layout.path_parts("stored_path")
+        for name, part in zip(("long_folder", "long_name"), parts):
+            register = self._registered().toDF("stored", name)
+            rows = rows.join(register, part == F.col("stored"), "left").drop("stored")
+            path = F.concat(path, F.coalesce(name, layout.plain_path(part)))
+        return rows.withColumn("file_path", path)
+
+    def _scan(self, roots: list[str], days: Collection[date] | None) -> DataFrame:
+        """Live folders, and the old content of any that a stopped rewrite has taken away but not replaced."""
+        ready = self._journal(REWRITER).pending()
+        wanted = ("",) if days is None else tuple(map(_day_folder, days))
+        for load, staged in ready.items():
+            folders = (_stored_folder(name) for name in self._files.children(staged))
+            aside = f"{self.root}/{layout.SUPERSEDED_FOLDER}{load}/"
+            taken = (aside + folder for folder in folders if folder.startswith(wanted))
+            roots = [*roots, *map(literal, filter(self._files.exists, taken))]
+        return self._read(roots, f"(?:{layout.SUPERSEDED_FOLDER}[^/]++/)?" if ready else "")
+
+    def _read(self, roots: list[str], prefix_pattern: str = "") -> DataFrame:
+        if not roots:
+            return no_rows(self.spark, "file_path string, line string")
+        url, name = F.col("_metadata.file_path"), "(?:[^/]++/++)"
+        above = len(list(filter(None, self.root.split("/"))))
+        listing = {"pathGlobFilter": f"*{layout.DATA_SUFFIX}", "recursiveFileLookup": "true"}
+        pieces = (
+            self.spark.read.text(roots, lineSep="\n", **listing)
+            .where(url.rlike(rf"\A{name}{{{above}}}{prefix_pattern}{name}{{{layout.SCAN_DEPTH}}}[^/]++\z"))
+            .withColumn("stored_path", layout.plain_path(F.substring_index(url, "/", -layout.SCAN_DEPTH - 1)))
+        )
+        return _as_lines(self._with_file_path(pieces))
+
+    def _day_roots(self, prefix: str, days: Collection[date]) -> list[str]:
+        folders = (f"{self.root}/{prefix}{_day_folder(day)}" for day in sorted(set(days)))
+        return [literal(folder) for folder in folders if self._files.exists(folder)]
+
+    def _all_roots(self) -> list[str]:
         # Spark lists many roots on the executors, but would walk a single one of this shape by itself.
-        roots = self._files.folders(self.root + "/[!_.]*" * _DAY_DEPTH)
+        roots = self._files.folders(literal(self.root) + "/[!_.]*" * _DAY_DEPTH)
         # Service folders are only searched down to scan depth, so a large archive costs nothing.
-        strays = f"{self.root}/_{'*/' * layout.SCAN_DEPTH}*{layout.DATA_SUFFIX}"
+        strays = f"{literal(self.root)}/_{'*/' * layout.SCAN_DEPTH}*{layout.DATA_SUFFIX}"
         return [*roots, strays] if self._files.matches_any(strays) else roots
 
     def _journal(self, writer: str) -> Journal:
-        return Journal(self._files, f"{self.root}/{layout.TEMPORARY_FOLDER}_{writer}", self._publish)
+        publish = self._swap_folders if writer == REWRITER else self._publish
+        return Journal(self._files, f"{self.root}/{layout.TEMPORARY_FOLDER}_{writer}", publish)
+
+    def _swap_folders(self, ready: str, load: str) -> None:
+        """On the executors, name the staged files and put each folder in place of its live one."""
+        tree, ready = self.for_executors(), ready.removeprefix(f"{self.root}/")
+        unflatten, suffix = str.maketrans(_FLAT, _NESTED), layout.DATA_SUFFIX
+        aside = f"{layout.SUPERSEDED_FOLDER}{load}"
+
+        def children(folder: str, start: str) -> list[arrow_fs.FileInfo]:
+            found = tree.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+            return [entry for entry in found if entry.base_name.startswith(start)]
+
+        def move(source: str, target: str) -> None:
+            tree.create_dir(target.rpartition("/")[0])
+            tree.move(source, target)
+
+        def list_staged(_: Batches) -> Batches:
+            yield pa.record_batch({"name": pa.array((e.base_name for e in children(ready, "to=")), pa.string())})
+
+        def swap(batches: Batches) -> Batches:
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    staged, live = f"{ready}/{name}", name.removeprefix("to=").translate(unflatten)[:-1]
+                    for part in children(staged, "part-"):
+                        final = part.base_name.replace("part-", f"batch_{load}_").replace(".txt", suffix)
+                        tree.move(part.path, f"{staged}/{final}")
+                    # A retried task finds the folders that it has done no longer staged.
+                    if children(staged, "batch_"):
+                        if tree.get_file_info(live).type != arrow_fs.FileType.NotFound:
+                            move(live, f"{aside}/{live}")
+                        move(staged, live)
+                yield batch
+
+        names = self.spark.range(0, 1, 1, 1).mapInArrow(list_staged, "name string")
+        shared = names.repartition(self.spark.sparkContext.defaultParallelism, "name")
+        shared.mapInArrow(swap, "name string").count()
 
     def _publish(self, ready: str, load: str) -> None:
         """Move staged files into their folders. A new folder appears with all its files at once."""
         for name in self._files.children(ready):
-            folder = name.removeprefix("to=").translate(str.maketrans(_FLAT, _NESTED))
-            staged, live = f"{ready}/{name}", f"{self.root}/{folder}"
+            staged, live = f"{ready}/{name}", f"{self.root}/{_stored_folder(name)}"
             home = live if self._files.exists(live) else staged
             for part in self._files.children(staged):
                 final = part.replace("part-", f"batch_{load}_").replace(".txt", layout.DATA_SUFFIX)
@@ -211,10 +304,14 @@ class PackedLake:
     def lines(self) -> DataFrame:
         """The lines of a large file are shared out, so that one task does not have to parse them all."""
         live = self.table.where(layout.is_scanned("file_path"))
-        large = F.octet_length("content") > _WHOLE_FILE_BYTES
+        large = F.octet_length("content") > _LARGE_PACKED_FILE_BYTES
         shared = _cut_at_line_feeds(live.where(large)).hint("rebalance")
         return _as_lines(_cut_at_line_feeds(live.where(~large)).union(shared))
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some :meth:`files`."""
+        return PackedLake(self.table.join(files.select("file_path"), "file_path", "semi")).lines()
+
     def unpack(self, root: str) -> Lake:
         """Write every file into the new folder ``root``, on the executors."""
         lake = Lake(self.table.sparkSession, root)
@@ -238,5 +335,7 @@ class PackedLake:
             layout.stored_file_path("file_path").alias("stored_path"),
             F.expr("coalesce(content, '') AS content"),
         )
-        files.mapInArrow(write, "stored_path string").count()
+        aliases = F.count_if(F.col("stored_path").contains(layout.ALIAS))
+        if files.mapInArrow(write, "stored_path string").agg(aliases).first()[0]:
+            lake.register_names(self.table.select("file_path"))
         return lake

@@ -7,9 +7,6 @@ from roadflow.schemas import TABLES
 from roadflow.session import shuffle_tasks
 
 _USUAL_SPLIT = 128 * 2**20
-# Spark gives a scan task at least this many bytes; JSON text is worth a task at far fewer.
-_SMALLEST_SPLIT = 4 * 2**20
-_JSON_BYTES_PER_TASK = 64 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,19 +40,3 @@ def stream_parquet(
         # The file source watches folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
-
-
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Share a small table of JSON text, read from ``path``, among the cores.
-
-    Such text compresses tenfold and is slow to parse, so a few megabytes keep one core busy for
-    seconds while the others idle. A table that splits well by itself is not shuffled.
-    """
-    spark = rows.sparkSession
-    size = FileSystem(spark, path).size(path)
-    cores = spark.sparkContext.defaultParallelism
-    useful = min(cores, size // _JSON_BYTES_PER_TASK)
-    if useful < 2 * (size // _SMALLEST_SPLIT + 1):
-        return rows
-    # A stream's later batches may be larger than its first.
-    return rows.repartition(cores if rows.isStreaming else useful, key)

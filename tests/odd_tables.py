@@ -129,6 +129,12 @@ def _lake_files(lines: list[str]) -> list[dict]:
         f"{day}/zone=/batch_1.json": payload(zone="") + "\n",
         f"{day}/zone=Pré_d'Or_Est/batch 1.json": payload(zone="Pré d'Or/Est"),
         f"{day}/zone=a:b%41+*=#?/.batch.json": lines[1],
+        **{f"{day}/zone={'é' * n}/batch_{k}.json": payload(zone="é" * n) for n in (33, 300) for k in (1, 2)},
+        f"{day}/zone={'é' * 300}/{'ü' * 300}.json": lines[1],
+        f"_archive/{day}/zone={'è' * 300}/batch_1.json": lines[1],
+        "year=2024/month=02/day=28/zone=Nord/batch_1.json": payload(at(days=16)),
+        "year=2024/month=02/day=20/zone=Sud/misfiled.json": payload(at(days=17), zone="Sud"),
+        "_archive/year=2024/month=02/day=27/zone=Nord/a.json": payload(event_time="2024-02-27T23:30-01:00"),
         f"{day}/shallow.json": lines[0],
         f"{day}/zone=Nord/deep/batch_1.json": lines[0],
         "year=2024/month=02/day=29/zone=Nord/batch_1.json": lines[0],

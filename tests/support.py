@@ -2,17 +2,20 @@
 
 import json
 import math
+import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
 from roadflow.filesystem import FileSystem
@@ -156,6 +159,27 @@ def stopping_at_move(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_on_executors(target: str) -> Iterator[None]:
+    """Fail every task's rename to the path ``target``; the block must be stopped."""
+    for_executors = FileSystem.for_executors
+
+    def fragile(files: FileSystem, folder: str) -> SimpleNamespace:
+        tree = for_executors(files, folder)
+
+        def move(source: str, destination: str) -> None:
+            if destination == target:
+                # The other tasks get time to finish, so that the outcome is the same every time.
+                time.sleep(3)
+                raise InterruptedError
+            tree.move(source, destination)
+
+        return SimpleNamespace(get_file_info=tree.get_file_info, create_dir=tree.create_dir, move=move)
+
+    with patch.object(FileSystem, "for_executors", fragile), pytest.raises(PythonException, match="Interrupted"):
+        yield
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     """The content of every file beneath a folder, checksum files aside."""
     paths = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")

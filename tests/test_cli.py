@@ -14,6 +14,8 @@ SCRIPTS = {
     "kpis": (["land {topic} {out}/job {out}/lake --once", "kpis {out}/lake {out}/k --append"], "k/reports"),
     "compact": (["backfill {topic} {out}/lake", "compact {out}/lake {out}/small"], "small/year=2024"),
     "archive": (["backfill {topic} {out}/lake", "archive {out}/lake 2024-03-01"], "lake/_archive"),
+    "rebuild": (["rebuild {out}/lake {out}/k 2024-02-12 2024-02-13"], "k/reports"),
+    "load": (["backfill {topic} {out}/lake", "load {out}/lake {out}/table"], "table/readings/year=2024"),
     "storage": (["inventory {data}", "storage {data} --output {out}/report"], "report"),
     "refresh": (["refresh {topic} {out}/job {out}/lake --once --batch-size 1"], "job/zone_metrics"),
     "matches": (["incident-matches {topic} {out} {data}/incident_reports.parquet --once"], "output"),

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from roadflow.jobs import kpi_run, lake_upkeep, merges, replays
+from roadflow.jobs.lake_table import LakeTable
 from roadflow.operators import lake_audit
 from roadflow.plans import inputs
 from roadflow.sources.kpi_store import KPI_TABLES, KpiHistory, KpiStore
@@ -22,6 +23,7 @@ from tests.support import (
     frame,
     payload,
     stopping_at_move,
+    stopping_on_executors,
 )
 
 DAY = "year=2024/month=02/day=12"
@@ -168,12 +170,16 @@ def test_a_second_backfill_appends_nothing(spark, tmp_path):
     assert [text.decode() for _, text in files_in(root).items() ^ before.items()] == [sent[2] + "\n"]
 
 
+def stop_compaction(lake, target):
+    with stopping_on_executors(f"{DAY}/zone=Sud"):
+        lake_upkeep.compact(lake, target, file_bytes=3000)
+
+
 def test_compaction_splits_large_folders_resumes_and_catches_up(spark, tmp_path):
     lake, root = new_lake(spark, tmp_path)
     write_files(root, {f"{DAY}/zone=Sud/batch_{n}.json": "x" * 99 + f"\n{n:0101}" for n in range(40)})
     target = Lake(spark, str(tmp_path / "compact"))
-    with stopping_at_move(4):
-        lake_upkeep.compact(lake, target, file_bytes=3000)
+    stop_compaction(lake, target)
     published = {folder for folder, _ in folder_lines(target)}
     assert 0 < len(published) < 4
     assert folder_lines(target) == {k: n for k, n in folder_lines(lake).items() if k[0] in published}
@@ -183,6 +189,14 @@ def test_compaction_splits_large_folders_resumes_and_catches_up(spark, tmp_path)
         lake_upkeep.compact(lake, target, file_bytes=3000)
         assert folder_lines(target) == folder_lines(lake)
     assert len(files_in(tmp_path / "compact" / DAY / "zone=Sud")) == 3
+    assert len(files_in(tmp_path / "compact" / DAY / "zone=Nord")) == 1
+
+    before = folder_lines(target)
+    write_files(root, {f"{DAY}/zone=Sud/late.json": "late"})
+    stop_compaction(lake, target)
+    assert not (tmp_path / "compact" / DAY / "zone=Sud").exists() and folder_lines(target) == before
+    lake_upkeep.compact(lake, target, file_bytes=3000)
+    assert folder_lines(target) == folder_lines(lake)
 
 
 def test_compaction_publishes_nothing_if_a_line_goes_missing(spark, tmp_path):
@@ -238,3 +252,66 @@ def test_every_reject_is_recovered_once_or_stays_in_quarantine(spark, tmp_path,
         outputs = replays.repair_rejects(messages, roads, str(tmp_path))
     handled = [number for output in outputs for (number,) in output.select("message_id").collect()]
     assert sorted(handled) == sorted(row["message_id"] for row in defined("dead_letters", odd_dir))
+
+
+@pytest.mark.overlap
+def test_files_of_any_size_are_read_alike_by_one_scan(spark, tmp_path):
+    padding = {"small": "", "large": (" " * 1000 + "\n") * 5000}
+    write_files(tmp_path, {f"{DAY}/zone=Z/{name}.json": f"\ufeffa\n{pad}b\rc\r" for name, pad in padding.items()})
+    lines = Lake(spark, str(tmp_path)).lines()
+    assert Counter(row.line for row in lines.collect()) == {"a": 2, "b\rc": 2}
+    assert lines._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+@pytest.mark.overlap
+def test_written_lines_and_long_folder_names_come_back_exactly(spark, tmp_path):
+    lake, added = Lake(spark, str(tmp_path)), [(f"{DAY}/zone={'é' * n}/", "\ufeffa\r") for n in (1, 33, 3000)]
+    for load in "12":
+        lake.append(spark.createDataFrame(added, "folder string, line string"), "writer", load)
+    assert folder_lines(lake) == {(folder[:-1], line): 2 for folder, line in added}
+
+
+def measurements(store):
+    return dict(store.read("zone_metrics").groupBy("date").sum("total_measurements").collect())
+
+
+@pytest.mark.overlap
+def test_a_straggler_adds_to_its_archived_day(spark, tmp_path):
+    root, store = tmp_path / "lake", KpiStore(spark, str(tmp_path / "kpis"))
+    write_files(root, {f"{DAY}/zone=Nord/batch_1.json": "\n".join([payload()] * 50 + [payload(at(days=-1))])})
+    lake = Lake(spark, str(root))
+    kpi_run.run_kpi_job(lake, store, preview=False)
+    lake_upkeep.archive(lake, date(2024, 2, 13))
+    write_files(root, {f"{DAY}/zone=Nord/batch_2.json": payload()})
+    kpi_run.run_kpi_job(lake, store, preview=False)
+    assert measurements(store) == {"2024-02-11": 1, "2024-02-12": 51}
+    assert not (tmp_path / "kpis/zone_metrics/_superseded").exists()
+
+
+@pytest.mark.overlap
+def test_a_rebuild_replaces_its_dates_only_and_ignores_archiving(spark, tmp_path):
+    (lake, root), store = new_lake(spark, tmp_path), KpiStore(spark, str(tmp_path / "kpis"))
+    write_files(root, {"year=2024/month=02/day=20/zone=Nord/far.json": payload() + "\n" + payload(at(days=-1))})
+    kpi_run.run_kpi_job(lake, store, preview=False)
+    other_day = files_in(tmp_path / "kpis/zone_metrics/date=2024-02-13")
+    for _ in range(2):
+        kpi_run.rebuild_dates(lake, store, date(2024, 2, 11), date(2024, 2, 12))
+        assert measurements(store) == {"2024-02-12": 3, "2024-02-13": 1}
+        lake_upkeep.archive(lake, date(2024, 3, 1))
+    assert files_in(tmp_path / "kpis/zone_metrics/date=2024-02-13") == other_day
+    assert store.reports().count() == 3
+
+
+@pytest.mark.parametrize("moves", [0, 2, 4])
+def test_a_table_load_resumes_and_takes_each_file_once(spark, tmp_path, moves):
+    (lake, root), table = new_lake(spark, tmp_path), LakeTable(spark, str(tmp_path / "table"))
+    write_files(root, {f"{DAY}/zone=[N]/cut.json": "{"})
+    with stopping_at_move(moves):
+        table.load(lake)
+    write_files(root, {"year=2020/month=01/day=01/zone=Nord/old.json": payload(event_time="2024-02-12T07+05:00")})
+    assert [table.load(lake, files_per_load=3) for _ in range(2)] == [1 if moves else 5, 0]
+    calendar = Counter(map(tuple, table.read().select("year", "day", "hour").collect()))
+    assert calendar == {(2024, 12, 0): 3, (2024, 13, 0): 1, (2020, 1, 7): 1}
+    assert list(map(tuple, table.quarantine().collect())) == [(f"{DAY}/zone=[N]/cut.json", "{")]
+    plan = table.read().where("day = 13")._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
