@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from roadflow.llm.jaccard.metric import Space
 from roadflow.llm.jaccard.neighbourhoods import root_regions
 from roadflow.llm.jaccard.regions import join_regions
-from roadflow.llm.jaccard.shingles import shingle_profiles
+from roadflow.llm.jaccard.shingles import BATCH_BYTES, shingle_profiles
 from roadflow.llm.staging import keep_rows, stage
 from roadflow.operators.common import salted_join
 from roadflow.operators.graphs import component_roots
 
 
-def find_near_copies(docs: DataFrame, width: int = 5, space: Space = Space()) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, width: int = 5, space: Space = Space(), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each document's ``n_shingles``, ``component_id``, ``n_links``, ``kept`` flag and ``row_key``.
 
     A document's set has its distinct runs of ``width`` words, with A to Z lowered; a shorter text is one
@@ -28,10 +30,11 @@ def find_near_copies(docs: DataFrame, width: int = 5, space: Space = Space()) ->
     has no words links with nothing. ``component_id`` is the smallest ``doc_id`` reachable by links, and null
     only if all are; that document is ``kept``. Repeated rows are documents of their own and link like copies.
     """
-    profiles = shingle_profiles(docs, width, space.percent)
+    profiles = shingle_profiles(docs, width, space.percent, batch_bytes)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     candidates = profiles.where("digest IS NOT NULL")
-    # Documents with the same set are one point of the space.
+    # Documents that differ only in shingles of their own are equally far from any other, and so are one
+    # point of the space. That covers copies, and any number of pages filled in from one template.
     points = stage(
         candidates.groupBy("digest", F.col("n_shingles").alias("size"), "n_probes")
         .agg(
@@ -43,14 +46,17 @@ def find_near_copies(docs: DataFrame, width: int = 5, space: Space = Space()) ->
     )
     links = join_regions(root_regions(points), space)
     roots = component_roots(links.where("node <> anchor").selectExpr("node AS source", "anchor AS target"))
+    alike = f"100L * size(shingles) >= {space.percent} * (2 * size - size(shingles))"
     placed = stage(
-        points.join(roots, "node", "left")
-        .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .selectExpr("digest", "first", "coalesce(root, node) AS root", "copies - 1 + nvl(n_links, 0) AS n_links")
+        points.selectExpr("node", "digest", "first", f"if({alike}, copies - 1, 0) AS inside")
+        .join(roots, "node", "left")
+        .join(links.groupBy("node").agg(F.sum("n_links").alias("outside")), "node", "left")
+        .selectExpr("digest", "first", "coalesce(root, node) AS root", "inside + coalesce(outside, 0) AS n_links")
     )
     keepers = placed.groupBy("root").agg(F.min("first").alias("keeper"))
     verdicts = salted_join(placed.drop("first"), keepers, "root")
-    linked = salted_join(candidates.select("doc_id", "row_key", "n_shingles", "digest"), verdicts, "digest")
+    judged = salted_join(candidates.select("doc_id", "row_key", "n_shingles", "digest"), verdicts, "digest")
+    linked = judged.withColumn("keeper", F.when(F.col("n_links") > 0, F.col("keeper")).otherwise(first))
     alone = profiles.where("digest IS NULL").withColumns({"keeper": first, "n_links": F.lit(0)})
     columns = (
         "doc_id",
@@ -63,6 +69,6 @@ def find_near_copies(docs: DataFrame, width: int = 5, space: Space = Space()) ->
     return linked.selectExpr(*columns).union(alone.selectExpr(*columns))
 
 
-def drop_near_copies(docs: DataFrame, width: int = 5, space: Space = Space()) -> DataFrame:
-    """One row of each component, that with the smallest ``doc_id``, with all its columns."""
-    return keep_rows(docs, find_near_copies(docs, width, space))
+def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """The one row of each component that :func:`find_near_copies` keeps, with all its columns."""
+    return keep_rows(docs, find_near_copies(docs, **options))

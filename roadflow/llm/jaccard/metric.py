@@ -21,7 +21,7 @@ _DENSE_COLUMNS = 2048
 
 
 class Point(NamedTuple):
-    """A distinct set of ``size`` shingles, of which only those that others may hold too are listed."""
+    """``copies`` documents of ``size`` shingles each: the listed ones, and others that no other document has."""
 
     node: int
     size: int

@@ -3,14 +3,18 @@
 One row per shingle would shuffle several times the corpus. Instead, documents are stored in batches. Each
 batch sends its distinct shingles, four bytes each and already counted, to the tasks that own their hash
 ranges, and gets one byte of frequency back for each. A shingle in every document costs one entry per batch.
+
+What a batch sends to one range shrinks as the corpus grows. Beyond a few terabytes, batches of 64 MiB keep
+these parcels worth their rows, at about ten times that in memory per task.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 8 * 2**20
 _BATCHES_PER_RANGE = 3
+# What a row counts beyond its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 100
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _COUNTS = pa.schema({"range": pa.int64(), "batch": pa.int64(), "prints": pa.binary(), "counts": pa.binary()})
@@ -51,16 +57,16 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def shingle_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int) -> DataFrame:
     """Each document's ``doc_id``, ``row_key`` and ``n_shingles``, and the set of those that may link.
 
     A document that shares under ``percent`` of its shingles with the rest of the corpus is too far from
-    every other, and has no ``digest``. The others have a digest of their set, and their shared ``shingles``,
-    rarest first, on at least one row per digest. Two sets that link have a shingle in common among the first
-    ``n_probes`` of each.
+    every other, and has no ``digest``. The others have a digest of their size and shared ``shingles``, and
+    those shingles, rarest first, on at least one row per digest. Two sets that link have a shingle in common
+    among the first ``n_probes`` of each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), row_key(), or_empty("text").cast("binary").alias("text"))
-    packed = texts.mapInArrow(partial(_pack, limit=BATCH_BYTES), "docs binary")
+    packed = texts.mapInArrow(partial(_pack, limit=batch_bytes), "docs binary")
     # Stored, so that both passes, and any retried task, see the same batches.
     batches = stage(packed.withColumn("batch", F.monotonically_increasing_id()))
     ranges = max(batches.count() // _BATCHES_PER_RANGE, shuffle_tasks(docs.sparkSession))
@@ -78,15 +84,22 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _pack(batches: Batches, limit: int) -> Batches:
+    """Regroup rows into compressed batches of about ``limit`` bytes. A longer text stays whole."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        offset = 0
+        for batch in batches:
+            ends = offset + np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+            numbers, starts = np.unique(ends // limit, return_index=True)
+            yield from zip(numbers, (batch[start:end] for start, end in pairwise([*starts, len(batch)])))
+            offset = ends[-1]
+
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in batches:
-        filled = np.cumsum([len(text.as_buffer()) for text in batch["text"]])
-        shares = np.linspace(0, filled[-1], filled[-1] // limit + 2)[1:-1]
-        for start, end in pairwise(sorted({0, *np.searchsorted(filled, shares), len(batch)})):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-                stream.write_batch(batch[start:end])
-            yield pa.record_batch({"docs": [sink.getvalue().to_pybytes()]})
+    for _, together in groupby(pieces(), key=lambda piece: piece[0]):
+        docs, sink = pa.Table.from_batches(rows for _, rows in together), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, docs.schema, options=options) as stream:
+            stream.write_table(docs)
+        yield pa.record_batch({"docs": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(packed: pa.Scalar, width: int) -> tuple[pa.Table, list[np.ndarray]]:
@@ -126,8 +139,9 @@ def _profile(batch: pa.Table, answers: pa.Table, width: int, percent: int) -> pa
         row["n_shingles"] = size = len(shingles)
         shared, needed = np.count_nonzero(level), -(-size * percent // 100)
         if shared >= max(needed, 1):
-            row |= {"digest": xxhash.xxh3_128_digest(shingles), "n_probes": shared - needed + 1}
+            rarest_first = shingles[np.argsort(level, kind="stable")[-shared:]].view(np.int64)
+            row |= {"digest": xxhash.xxh3_128_digest(rarest_first, size), "n_probes": shared - needed + 1}
             if row["digest"] not in stored:
                 stored.add(row["digest"])
-                row["shingles"] = shingles[np.argsort(level, kind="stable")[-shared:]].view(np.int64)
+                row["shingles"] = rarest_first
     return pa.Table.from_pylist(rows, _PROFILES)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadflow.llm import jaccard, queries
-from roadflow.llm.jaccard import regions, shingles
+from roadflow.llm.jaccard import regions
 from roadflow.llm.jaccard.metric import POINT_LOAD, Point, Space
 from tests.llm.support import documents, odd_documents, ordered, prose, stored, tuples
 
@@ -123,10 +123,23 @@ def test_a_tight_family_is_linked_without_replication(spark):
     assert tuples(links, "anchor", "n_links") == [(0, 2999)] * 3000
 
 
-def test_batches_smaller_than_a_text_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(shingles, "BATCH_BYTES", 300)
+@pytest.mark.overlap
+def test_batches_smaller_than_a_text_change_nothing(spark):
     chance = random.Random(3)
     rows = [(i, edited(prose(i % 7, 10 + i % 7 * 20), chance, i % 3)) for i in range(60)]
+    assert tuples(jaccard.find_near_copies(documents(spark, rows), batch_bytes=300), *COLUMNS) == expected(rows)
+
+
+@pytest.mark.overlap
+def test_pages_of_a_template_link_by_the_length_of_their_own_part(spark):
+    own_words = {"apart": [20], "together": [5], "bridged": [5, 20, 32]}
+    texts = [
+        f"{prose(template, 104)} {prose(f'{template} {length} {page}', length)}"
+        for template, lengths in own_words.items()
+        for length in lengths
+        for page in range(20)
+    ]
+    rows = list(enumerate(texts))
     assert tuples(jaccard.find_near_copies(documents(spark, rows)), *COLUMNS) == expected(rows)
 
 
