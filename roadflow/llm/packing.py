@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.columns import row_key
 from roadflow.llm.staging import numbered, stage
 from roadflow.llm.tokenizer import Tokenizer
+from roadflow.operators.common import salted_join
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -111,7 +112,7 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id:
         return F.concat(tokens, padding).alias("ids")
 
     return (
-        places.join(texts, "row_key")
+        salted_join(places, texts, "row_key", spread_by=["copy"])
         .select("doc_id", "at", tokenizer.ids("text").alias("ids"))
         .select("doc_id", "ids", F.explode("at").alias("at"))
         .select("doc_id", "at.*", cut(F.col("at")))

@@ -25,9 +25,7 @@ LEARNED_PREFIX = "like_"
 _CONTEXT_CHARS = 80
 _SHORTEST_IDENTIFIER = 6
 # A run of letters, digits and joining marks that has a digit or an @, without trailing marks.
-_IDENTIFIER = (
-    r"(?<![\p{L}0-9_.@%+/-])(?=[\p{L}_.%+/-]*+[0-9@])[\p{L}0-9_.@%+/-]*[\p{L}0-9]"
-)
+_IDENTIFIER = r"(?<![\p{L}0-9_.@%+/-])(?=[\p{L}_.%+/-]*+[0-9@])[\p{L}0-9_.@%+/-]*[\p{L}0-9]"
 
 
 def _digits(value: Column) -> Column:
