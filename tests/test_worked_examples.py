@@ -7,6 +7,7 @@ import pytest
 from roadflow.plans import catalog
 from tests.support import assert_same_rows, at, numbered, reading, write_tables
 
+ANALYSES = [name for area in ("sensors", "congestion", "roads") for name in catalog.queries(area)]
 MONDAY, TUESDAY, DAY = "2024-02-12", "2024-02-13", 24 * 60
 TICK = 1 / 60_000_000
 MEDIUM, HIGH, CRITICAL = 50.0, 70.0, 90.0
@@ -30,8 +31,13 @@ def skewed(minutes, skew):
     return r(minutes) | {"timestamp": r(minutes)["timestamp"] + skew}
 
 
-def road_day(road, readings, congested):
-    return [r(n, HIGH if n < congested else 20.0, sensor=road, road=road) for n in range(readings)]
+def road_days(**roads):
+    """Readings for roads that are given with their numbers of all and of congested readings."""
+    return [
+        r(n, HIGH if n < congested else 20.0, sensor=road, road=road)
+        for road, (readings, congested) in roads.items()
+        for n in range(readings)
+    ]
 
 
 # Per query: its readings, the columns that are checked, and their rows.
@@ -92,7 +98,7 @@ EXAMPLES = {
         [("LOW", "LOW", 1, 1 / 3), ("LOW", "HIGH", 2, 2 / 3)],
     ),
     "worst_roads_per_zone": (
-        [row for day in [("few", 11, 11), ("a", 12, 6), ("B", 12, 6), ("c", 14, 7), ("d", 12, 1)] for row in road_day(*day)],
+        road_days(few=(11, 11), a=(12, 6), B=(12, 6), c=(14, 7), d=(12, 1)),
         "position road_id congested_share",
         [(1, "c", 0.5), (2, "B", 0.5), (3, "a", 0.5)],
     ),
@@ -206,7 +212,7 @@ OTHER_TABLES = defaultdict(
 
 
 @pytest.mark.overlap
-@pytest.mark.parametrize("name", [name for area in ("sensors", "congestion", "roads") for name in catalog.queries(area)])
+@pytest.mark.parametrize("name", ANALYSES)
 def test_a_worked_example(spark, tmp_path, name):
     readings, columns, rows = EXAMPLES[name]
     data_dir = write_tables(tmp_path, lake_readings=numbered(readings), **OTHER_TABLES[name])
