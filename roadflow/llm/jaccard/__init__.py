@@ -44,17 +44,7 @@ def find_near_copies(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = join_regions(root_regions(points), space)
-    roots = component_roots(links.where("node <> anchor").selectExpr("node AS source", "anchor AS target"))
-    alike = f"100L * size(shingles) >= {space.percent} * (2 * size - size(shingles))"
-    placed = stage(
-        points.selectExpr("node", "digest", "first", f"if({alike}, copies - 1, 0) AS inside")
-        .join(roots, "node", "left")
-        .join(links.groupBy("node").agg(F.sum("n_links").alias("outside")), "node", "left")
-        .selectExpr("digest", "first", "coalesce(root, node) AS root", "inside + coalesce(outside, 0) AS n_links")
-    )
-    keepers = placed.groupBy("root").agg(F.min("first").alias("keeper"))
-    verdicts = salted_join(placed.drop("first"), keepers, "root")
+    verdicts = _components(points, join_regions(root_regions(points), space), space.percent)
     judged = salted_join(candidates.select("doc_id", "row_key", "n_shingles", "digest"), verdicts, "digest")
     linked = judged.withColumn("keeper", F.when(F.col("n_links") > 0, F.col("keeper")).otherwise(first))
     alone = profiles.where("digest IS NULL").withColumns({"keeper": first, "n_links": F.lit(0)})
@@ -72,3 +62,28 @@ def find_near_copies(
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The one row of each component that :func:`find_near_copies` keeps, with all its columns."""
     return keep_rows(docs, find_near_copies(docs, **options))
+
+
+def _components(points: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Each point's ``digest`` and ``n_links``, and the ``keeper`` of its component.
+
+    Regions have tied their points to anchors already, so only the anchors need connecting.
+    """
+    tied = links.groupBy("node").agg(F.sum("n_links").alias("outside"), F.collect_set("anchor").alias("anchors"))
+    alike = f"100L * size(shingles) >= {percent} * (2 * size - size(shingles))"
+    placed = stage(
+        points.selectExpr("node", "digest", "first", f"if({alike}, copies - 1, 0) AS inside")
+        .join(tied, "node", "left")
+        .withColumn("anchor", F.coalesce(F.array_min("anchors"), "node"))
+        .selectExpr("digest", "first", "anchors", "anchor", "inside + coalesce(outside, 0) AS n_links")
+    )
+    bridges = placed.selectExpr("anchor AS source", "explode(anchors) AS target").where("source <> target")
+    anchors = stage(
+        placed.groupBy("anchor")
+        .agg(F.min("first").alias("first"))
+        .join(component_roots(bridges.distinct()), F.expr("anchor = node"), "left")
+        .selectExpr("anchor", "first", "coalesce(root, anchor) AS root")
+    )
+    keepers = anchors.groupBy("root").agg(F.min("first").alias("keeper"))
+    by_anchor = salted_join(anchors.drop("first"), keepers, "root").drop("root")
+    return salted_join(placed.select("digest", "n_links", "anchor"), by_anchor, "anchor")

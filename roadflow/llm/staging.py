@@ -1,7 +1,7 @@
 """Steps between operators: stored intermediate tables, lookups, global numbering and row selection."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.columns import row_key
-from roadflow.scratch import materialize
+from roadflow.scratch import materialize, new_folder, tidied
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -39,6 +39,16 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stage` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    folder = new_folder(spark, "rows")
+    with tidied(spark):
+        rows = build()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table may be broadcast, going by its measured size as text."""
     return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
