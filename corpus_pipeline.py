@@ -5,11 +5,13 @@ last return the documents' own columns, extra ones included. Null texts count as
 rules, ids may be null or repeated, a null source is a source, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import exact_dedup, jaccard, mixing, packing, quality
 from roadflow.llm.queries import read_table
-from roadflow.llm.staging import stage
+from roadflow.llm.staging import stage_only
 from roadflow.llm.tokenizer import Tokenizer
 
 
@@ -52,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_only(spark, partial(step, spark, docs, sf_dir))
     return docs
