@@ -172,15 +172,17 @@ def repair(rejected: DataFrame, roads: DataFrame) -> DataFrame:
     Takes and returns assessed messages, adding ``road_type_repaired`` and ``zone_repaired``.
     """
     register = roads.selectExpr(
-        "road_id", "road_type AS listed_road_type", "zone AS listed_zone", "true AS listed"
+        "road_id", "road_type AS listed_road_type", "zone AS listed_zone", "true AS listed", "0L AS salt"
     )
     sound = {"road_type": F.col("road_type").isin(*validation.ROAD_TYPES), "zone": F.col("zone") != ""}
     listed = F.col("listed").isNotNull()
+    # Rejects without a road, which may be most of them, match nothing and so can go to any task.
     return (
-        rejected.join(register, "road_id", "left")
+        rejected.withColumn("salt", F.expr("if(road_id IS NULL, message_id, 0)"))
+        .join(register, ["road_id", "salt"], "left")
         .withColumns({f"{name}_repaired": listed & ~ok.eqNullSafe(True) for name, ok in sound.items()})
         .withColumns({name: F.expr(f"if({name}_repaired, listed_{name}, {name})") for name in sound})
         .withColumn("strict_reason", validation.strict_reason())
         .withColumn("is_valid", F.col("strict_reason").isNull())
-        .drop("listed", "listed_road_type", "listed_zone")
+        .drop("listed", "listed_road_type", "listed_zone", "salt")
     )

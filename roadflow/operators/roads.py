@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import clock
 from roadflow.functions.numbers import billionths, mean_of_billionths
 from roadflow.functions.validation import DEFAULT_LANE
-from roadflow.operators.common import busiest
+from roadflow.operators.common import busiest, salted_join
 from roadflow.operators.quantiles import exact_percentiles, histogram
 from roadflow.scratch import materialize
 
@@ -182,8 +182,10 @@ def speed_anomalies(current: DataFrame, min_readings: int = 12, limit: float = 3
         *keys, "median_speed", "abs(value - median_speed) AS value", "weight"
     )
     spreads = exact_percentiles(materialize(deviations), [*keys, "median_speed"], {"mad_speed": 0.5})
+    situation = F.struct(*keys).alias("situation")
+    norms = spreads.where("mad_speed >= 0.001").select(situation, "median_speed", "mad_speed")
     return (
-        readings.join(spreads.where("mad_speed >= 0.001"), keys)
+        salted_join(readings.select("*", situation), norms, "situation", rows_per_salt=100_000)
         .selectExpr(
             "sensor_id",
             "event_timestamp",

@@ -111,7 +111,8 @@ class AlertSessions(Board):
 
     Spark's session windows must either drop late alerts or emit every session on every batch. Here
     the stored sessions are the state. A batch is merged with those it can reach, which may extend,
-    backdate or join them; sessions are filed under the date on which they begin.
+    backdate or join them; sessions are filed under the date on which they end, so a batch opens
+    no date before its earliest alert.
     """
 
     schema = (
@@ -129,7 +130,7 @@ class AlertSessions(Board):
         load, gap = f"batch-{batch_id}", self.gap_minutes * clock.MINUTE
         if self.table.has_load(load):
             return
-        date = clock.utc_date("first_alert")
+        date = clock.utc_date("last_alert")
         spans = congestion.alert_spans(batch, gap).withColumn("date", date).persist()
         try:
             dates = self.table.partitions_of(spans.unionByName(self._reachable(spans, gap)))
@@ -150,6 +151,7 @@ class AlertSessions(Board):
             )
 
         (earliest,) = spans.selectExpr(f"coalesce(unix_micros(min(first_alert)), 0) - {gap}").first()
-        recent = self.table.read().where(f"last_alert >= timestamp_micros({earliest})")
+        first_day = clock.day_date(F.lit(earliest // clock.DAY))
+        recent = self.table.read().where(F.col("date").cast("date") >= first_day)
         touched = days(spans, gap).select("road_id", "day").distinct()
         return days(recent, 0).join(touched, ["road_id", "day"], "semi").select(*spans.columns)
