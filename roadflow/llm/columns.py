@@ -15,9 +15,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def spaced(text: Column) -> Column:
+    """The text with a plain space for each ASCII white space character."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def ascii_lower(text: Column) -> Column:

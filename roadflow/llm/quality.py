@@ -7,16 +7,18 @@ rule contributes, reads the ledger and never the texts.
 A null or empty text has no words and fails ``too_few_words``. Every input row gets its own ledger row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.columns import WORD, let, or_empty, total, words
+from roadflow.llm.columns import WORD, let, or_empty, spaced, total, words
 from roadflow.operators.common import evaluated_once
 
 REPEAT_WINDOW = 8
+_HALF_WINDOWS = [1, 2, 4]
 
 # When a text fails each rule. A rule's bit is its place here, and stored ledgers depend on it: add new
 # rules at the end, and change a limit by adding a rule and a policy.
@@ -139,6 +141,7 @@ def ablations(entries: DataFrame, *policies: Policy) -> DataFrame:
 
 def _measurements(text: Column) -> Column:
     def measure(tokens: Column, hashes: Column, lines: Column) -> Column:
+        unlettered = F.regexp_count(F.concat(F.lit(" "), spaced(text)), F.lit(r" [^\p{L} ]++(?![^ ])"))
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
@@ -147,7 +150,7 @@ def _measurements(text: Column) -> Column:
             "n_repeat_words": _repeated_words(tokens, hashes),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_echo_words": F.size(F.filter(hashes, lambda own, i: own == F.get(hashes, i - 1))),
-            "n_lettered_words": F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*+")),
+            "n_lettered_words": F.size(tokens) - unlettered,
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}++", "")),
             "n_lines": F.size(lines),
             "n_finished_lines": F.regexp_count(text, F.lit(r"""[.!?"'。][\x20\x09\x0B-\x0D]*+(?:\n|\z)""")),
@@ -163,26 +166,38 @@ def _measurements(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column, hashes: Column) -> Column:
-    """Hashes clear the many texts without a repeated window; the others have their windows sorted."""
-    n_windows = F.size(tokens) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
+    """Only the windows whose hash repeats are spelled out and compared, and most texts have none."""
+    n_windows, low_half = F.size(tokens) - REPEAT_WINDOW + 1, 2**32 - 1
 
-    def window(items: Column, start: Column) -> list[Column]:
-        return [items[start + step] for step in range(REPEAT_WINDOW)]
+    def widened(mixed: Column, width: Column) -> Column:
+        """The hashes of windows twice as wide; null for those that would pass the end."""
+        later = F.slice(mixed, width + 1, F.size(mixed))
+        return F.zip_with(mixed, later, lambda own, rest: F.call_function("shiftleft", own, width).bitwiseXOR(rest))
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(tokens, start)).alias("text"), start.alias("start"))
+        window = (tokens[start + step] for step in range(REPEAT_WINDOW))
+        return F.struct(F.concat_ws(" ", *window).alias("text"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return own["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def counted(windows: Column) -> Column:
+        # A window's start rides in the low half of its hash, as plain numbers sort fastest.
+        tagged = F.transform(windows, lambda mixed, start: mixed.bitwiseAND(~low_half) + start)
+        suspects = _with_twins(tagged, lambda tag: F.shiftright(tag, 32))
+        starts = F.transform(suspects, lambda tag: tag.bitwiseAND(low_half).cast("int"))
+        repeated = _with_twins(F.transform(starts, spelled), lambda window: window["text"])
+        exact = let(F.sort_array(repeated["start"]), covered)
+        return F.when(F.size(F.array_distinct(windows)) < n_windows, exact).otherwise(0)
 
-    def covered(found: Column) -> Column:
-        steps = F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(REPEAT_WINDOW)))
-        return total(steps)
+    all_windows = F.slice(F.aggregate(F.lit(_HALF_WINDOWS), hashes, widened), 1, n_windows)
+    return F.when(n_windows > 1, let(all_windows, counted)).otherwise(0)
 
-    distinct = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(hashes, start))))
-    exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(n_windows < 2, 0).when(F.size(distinct) == n_windows, 0).otherwise(exact)
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, i: key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(items), beside_a_twin)

@@ -26,8 +26,9 @@ COMMON_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.b
 # A prior weighs between this few and this many pages.
 _WEAKEST, _STRONGEST = 2.0, 1000.0
 _PARTS = r"://([^/?#]*+)([^?#]*+)"
-_HIDDEN = r"(?is)<(script|style|head|nav)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)"
-_LINE_TAGS = r"(?i)</?(?:br|div|h[1-6]|li|p|tr)\b[^<>]*+>"
+_HIDDEN = r"<(?is:(script|style|head|nav)\b.*?(?:</\1\s*+>|\z)|!--.*?(?:-->|\z))"
+_LINE_TAGS = r"</?(?i:br|div|h[1-6]|li|p|tr)\b[^<>]*+>"
+_MARKUP = r"[<&](?:(?<=<)[^<>]*+>|(?<=&)#?\w++;)"
 
 
 class Rule(NamedTuple):
@@ -54,7 +55,7 @@ def page_outcomes(pages: DataFrame, policy: quality.Policy = quality.STANDARD) -
     A page without ``html`` was not fetched, and has no label.
     """
     lines = F.regexp_replace(F.regexp_replace("html", _HIDDEN, " "), _LINE_TAGS, "\n")
-    text = F.regexp_replace(lines, r"<[^<>]*+>|&#?\w++;", " ")
+    text = F.regexp_replace(lines, _MARKUP, " ")
     page = F.struct("url", F.col("html").isNotNull().alias("fetched"))
     entries = quality.ledger(pages.select(page.alias("page"), text.alias("text")), key="page")
     return entries.select("page.url", F.when(F.col("page.fetched"), ~policy.accepts()).alias("bad"))
