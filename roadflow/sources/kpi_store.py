@@ -1,6 +1,6 @@
 """The output folder of the KPI jobs: four Parquet tables and the run reports."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -69,9 +69,16 @@ class KpiStore:
         """One of :data:`KPI_TABLES` as stored."""
         return self.tables[name].read()
 
-    def write(self, results: Mapping[str, DataFrame], **options) -> None:
-        """Store results by table name; ``options`` are those of :meth:`PartitionedTable.replace`."""
-        self._each(results, lambda table, rows: table.replace(rows, **options))
+    def write(self, results: Mapping[str, DataFrame], load: str | None = None, covering: Sequence[str] = ()) -> None:
+        """Store results by table name: once under the name ``load``, or as all there is for the dates ``covering``.
+
+        In the second case a date whose figures are unchanged keeps its files and its ``processing_time``, so
+        a repeated job sets aside only what it has revised.
+        """
+        if covering:
+            self._each(results, lambda table, rows: table.replace_changed(rows, covering, ["processing_time"]))
+        else:
+            self._each(results, lambda table, rows: table.replace(rows, load))
 
     def add_report(self, coverage: DataFrame, input_path: str) -> None:
         """Append the report of a run, given its :func:`~roadflow.operators.kpis.coverage`."""

@@ -127,6 +127,22 @@ class PartitionedTable:
         name = load or uuid4().hex
         self._journal.apply(name, write)
 
+    def replace_changed(self, rows: DataFrame, covering: Sequence[str], ignoring: Sequence[str] = ()) -> None:
+        """Like :meth:`replace`, but leave the partitions alone that differ only in the ``ignoring`` columns.
+
+        ``covering`` must name all partitions of the rows. They are compared by count and checksum.
+        """
+        name = _partition_name(self._partitions)
+        if self._files.exists(self.path):
+            compared = F.struct(*(column for column in column_names(self._schema) if column not in ignoring))
+            checksum = F.sum(F.xxhash64(F.to_json(compared)).cast("decimal(20)"))
+            sides = (rows, self.read_for_update(covering))
+            new, old = (set(side.groupBy(name).agg(F.count("*"), checksum).collect()) for side in sides)
+            covering = sorted({partition for partition, *_ in new ^ old})
+            rows = rows.where(name.isin(covering))
+        if covering:
+            self.replace(rows, covering=covering)
+
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], load: str | None = None
     ) -> None:

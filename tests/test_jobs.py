@@ -133,6 +133,8 @@ def test_a_rerun_of_the_kpi_job_replaces_rows_and_adds_a_report(spark, tmp_path,
     kpi_run.run_kpi_job(lake, store, preview=False)
     assert [store.read(name).count() for name in KPI_TABLES] == [3, 3, 3, 0]
     assert spark.read.parquet(f"{output}/zone_metrics").where("processing_time IS NOT NULL").count() == 3
+    superseded = files_in(tmp_path / "kpis/zone_metrics/_superseded")
+    assert {path.split("/")[1] for path in superseded} == {"date=2024-02-12"}
     reports = store.reports().drop("processing_time").collect()
     assert list(map(tuple, reports)) == [(lake.root, output, 4, 2, 1, 4)] * 2
 
