@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
 }
 _starting = Lock()
 _POLL_SECONDS = 0.1
+# The version of what jobs keep in their folders.
+_FORMAT = "2"
 
 RECEIPT = (
     "topic_partition int, messages bigint, accepted bigint, first_offset bigint, next_offset bigint, "
@@ -127,7 +129,10 @@ class StreamJob(ABC):
     def _claim_folder(self) -> str:
         """A random name that stays with the folder, to tell its batch numbers from another job's."""
         files = FileSystem(self.spark, self.folder)
-        if files.children(f"{self.folder}/_identity") and not files.exists(self._checkpoint):
+        used = files.children(f"{self.folder}/_identity")
+        if self.settled("format", "1" if used else _FORMAT) != _FORMAT:
+            raise RuntimeError(f"{self.folder} holds state in another version's format; start in a new folder")
+        if used and not files.exists(self._checkpoint):
             raise RuntimeError(
                 f"{self.folder} has lost its checkpoint, so new batches would be mistaken for "
                 "stored ones; start in a new folder"

@@ -170,6 +170,13 @@ def test_a_folder_that_lost_its_checkpoint_is_refused(spark, tmp_path):
         Ingestor(spark, topic, str(tmp_path / "job"))
 
 
+@pytest.mark.overlap
+def test_a_folder_in_an_older_format_is_refused(spark, tmp_path):
+    (tmp_path / "job/_identity/0123").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="another version"):
+        Ingestor(spark, new_topic(tmp_path)[0], str(tmp_path / "job"))
+
+
 def test_the_monitor_reports_backlog_and_warns(spark, tmp_path, caplog):
     topic, send = new_topic(tmp_path)
     ingestor = Ingestor(spark, topic, str(tmp_path / "job"))
