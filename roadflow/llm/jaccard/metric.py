@@ -75,7 +75,7 @@ class Space:
         """One pivot for each cluster of the sample: the shingles that most of the cluster has."""
         pivots = []
         while sample:
-            near = _distances(sample, sample[0].shingles) <= 2 * self.radius
+            near = _measure(sample, [sample[0].shingles])[1][:, 0] <= 2 * self.radius
             near[0] = True
             cluster = [point.shingles for point, is_near in zip(sample, near) if is_near]
             shingles, holders = np.unique(np.concatenate(cluster), return_counts=True)
@@ -87,13 +87,17 @@ class Space:
         """Put each point into its Voronoi cell, and into the earlier cells where it may have a partner.
 
         If x links with y, then d(x, pivot of y) <= d(x, pivot of x) + 2 * radius. That holds both ways, so it
-        is enough that the point of the later cell visits the earlier one. Unmarked points within half the
-        radius of their pivot are its core, and all link with each other.
+        is enough that the point of the later cell visits the earlier one.
+
+        The number of shingles in which two sets differ obeys the triangle inequality too, and sets link when
+        it is at most (1 - t) / (1 + t) of their two sizes, at threshold t. So the unmarked points that differ
+        from their pivot in at most that share of their own size all link with each other: they are its core.
         """
-        distances = np.column_stack([_distances(points, pivot) for pivot in pivots])
+        differences, distances = _measure(points, pivots)
         homes, nearest = distances.argmin(axis=1), distances.min(axis=1)
         in_window = distances <= (nearest + 2 * self.radius + _SLACK)[:, None]
-        in_core = (nearest <= self.radius / 2 - _SLACK) & [not point.marks for point in points]
+        allowance = [-1 if point.marks else (100 - self.percent) * point.size for point in points]
+        in_core = (100 + self.percent) * differences[np.arange(len(points)), homes] <= allowance
         return Placement(homes, in_window & (np.arange(len(pivots)) <= homes[:, None]), in_core)
 
     def join(self, points: list[Point], depth: int) -> Iterator[Link]:
@@ -143,11 +147,13 @@ def _flatten(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(items) for items in sets])
 
 
-def _distances(points: Sequence[Point], pivot: np.ndarray) -> np.ndarray:
+def _measure(points: Sequence[Point], pivots: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each point and pivot, the number of shingles in just one of them, and their Jaccard distance."""
     items, owners = _flatten([point.shingles for point in points])
-    found = pivot.take(np.searchsorted(pivot, items), mode="clip") == items if len(pivot) else []
-    common = np.bincount(owners[found], minlength=len(points))
-    return 1 - common / (np.array([point.size for point in points]) + len(pivot) - common)
+    found = (pivot.take(np.searchsorted(pivot, items), mode="clip") == items if len(pivot) else [] for pivot in pivots)
+    common = np.column_stack([np.bincount(owners[inside], minlength=len(points)) for inside in found])
+    union = np.add.outer([point.size for point in points], [len(pivot) for pivot in pivots]) - common
+    return union - common, 1 - common / union
 
 
 def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
