@@ -107,7 +107,7 @@ def stored_file_path(path: Column | str) -> Column:
 def plain_path(stored: Column) -> Column:
     """Undo :func:`stored_path`. Paths that another tool wrote unencoded are returned as they are."""
     text = F.regexp_replace(_replaced(stored, ("+", "%2B")), r"(?<![^/])%(?![^/])", "")
-    return F.coalesce(F.try_url_decode(text), stored)
+    return F.coalesce(F.when(stored.contains("%"), F.try_url_decode(text)), stored)
 
 
 def path_parts(path: Column | str) -> tuple[Column, Column, Column]:

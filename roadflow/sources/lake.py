@@ -302,7 +302,10 @@ class PackedLake:
         )
 
     def lines(self) -> DataFrame:
-        """The lines of a large file are shared out, so that one task does not have to parse them all."""
+        """The lines of a large file are shared out, so that one task does not have to parse them all.
+
+        The content is text already, so even a byte-order mark or a final CR is part of its line.
+        """
         live = self.table.where(layout.is_scanned("file_path"))
         large = F.octet_length("content") > _LARGE_PACKED_FILE_BYTES
         shared = _cut_at_line_feeds(live.where(large)).hint("rebalance")
