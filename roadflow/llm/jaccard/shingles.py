@@ -4,8 +4,8 @@ One row per shingle would shuffle several times the corpus. Instead, documents a
 batch sends its distinct shingles, four bytes each and already counted, to the tasks that own their hash
 ranges, and gets one byte of frequency back for each. A shingle in every document costs one entry per batch.
 
-What a batch sends to one range shrinks as the corpus grows. Beyond a few terabytes, batches of 64 MiB keep
-these parcels worth their rows, at about ten times that in memory per task.
+What a batch sends to one range shrinks as the corpus grows. From about a terabyte on, larger batches
+keep these parcels worth their rows; a task needs some twenty times the batch size in memory.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ from roadflow.session import shuffle_tasks
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 _BATCHES_PER_RANGE = 3
 # What a row counts beyond its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 100

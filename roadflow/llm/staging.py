@@ -13,29 +13,39 @@ from roadflow.scratch import materialize, new_folder, tidied
 
 BROADCAST_BYTES = 32 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_users: Counter = Counter()
-_cleanup_lock = Lock()
+# These hold while a table is being stored, unless the session has its own values.
+STAGING_SETTINGS = {
+    # The stored table takes the place of the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batch for Python is sized for narrow rows, not for whole texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_borrowers: Counter = Counter()
+_lending = Lock()
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    with _cleanup_lock:
-        ours = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-        _cleanup_users[spark] += ours
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session :data:`STAGING_SETTINGS` until the last thread that needs them is done."""
+    with _lending:
+        lent = [key for key in STAGING_SETTINGS if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, STAGING_SETTINGS[key])
     try:
         yield
     finally:
-        with _cleanup_lock:
-            _cleanup_users[spark] -= ours
-            if ours and not _cleanup_users[spark]:
-                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _lending:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared scratch folder, and let Spark drop the shuffle files that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    """Store rows in the shared scratch folder, which cuts their lineage and outlives any executor."""
+    with _staging_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -44,7 +54,7 @@ def stage_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame
     folder = new_folder(spark, "rows")
     with tidied(spark):
         rows = build()
-        with _freeing_shuffles(spark):
+        with _staging_settings(spark):
             rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -34,7 +34,7 @@ def test_rows_are_selected_alike_when_too_many_go_to_broadcast(spark, monkeypatc
 
 
 def test_staging_leaves_the_session_as_it_was(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = {key: spark.conf.get(key) for key in staging.STAGING_SETTINGS}
     numbered = staging.numbered(spark.range(1000).selectExpr("id * 37 % 1000 AS value"), "value")
     assert numbered.where("position = value").count() == 1000
-    assert spark.conf.get(setting) == "false"
+    assert {key: spark.conf.get(key) for key in before} == before != staging.STAGING_SETTINGS
