@@ -3,6 +3,8 @@
 A visitor says what each kind of part contributes. Texts go into the formatted string with the template's
 control strings escaped. Attachments become numbered placeholders, and their references and expanded token
 counts are recorded beside the string, as is the loss mask. Conversations are shuffled once.
+
+Texts of any length stay whole, other columns do not matter whatever their names, and no turns give no rows.
 """
 
 import re

@@ -4,6 +4,9 @@ Partitions sort their digests into runs. In each round, ranks that differ only i
 exchange runs: each takes one slice of the digests from all its partners, merges them, and keeps the best
 row of every text. As ranks merge, digest ranges split, so every range has a tree and a root of its own and
 no task holds more than a leaf did. A text with many copies is one entry per run from the first level on.
+
+Texts of any length are hashed whole, other columns do not matter whatever their names, and no documents give
+no rows.
 """
 
 import heapq

@@ -5,7 +5,8 @@ inequality says which documents to replicate across a boundary, and regions are
 be compared directly. That alone cannot separate unrelated texts, which are all at distance 1 from every
 pivot, so the recursion starts from the regions of :mod:`.neighbourhoods` and not from the whole corpus.
 
-Nothing is sampled or capped. Shingles are compared as 64-bit hashes.
+No link is lost to a sample or a cap, and texts of any length are shingled whole. Shingles are compared as 64-bit
+hashes. Other columns do not matter whatever their names, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ def find_near_copies(
     A document's set has its distinct runs of ``width`` words, with A to Z lowered; a shorter text is one
     shingle. Two documents link when their similarity is at least ``space.percent``. A text that is null or
     has no words links with nothing. ``component_id`` is the smallest ``doc_id`` reachable by links, and null
-    only if all are; that document is ``kept``. Repeated rows are documents of their own and link like copies.
+    only if all are; that document is ``kept``. Repeated rows are documents of their own, link like copies and
+    share their flag.
     """
     profiles = shingle_profiles(docs, width, space.percent, batch_bytes)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")

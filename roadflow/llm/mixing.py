@@ -2,7 +2,8 @@
 
 A source's target over its size is its rate. Each document is taken ``floor(rate)`` times, and once more
 when a hash of its id and text falls below the rate's fraction, so reruns and retried tasks agree. A null
-source is a source of its own, a null text has size 0, and repeated rows draw alike.
+source is a source of its own, a null text has size 0, and repeated rows draw alike. Ids may be null,
+documents of any length are taken whole, other columns pass through, and no documents give no rows.
 """
 
 import math

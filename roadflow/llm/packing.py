@@ -3,6 +3,8 @@
 A document is cut into sequences of at most the context length, so no token is lost. The histogram of all
 sequence lengths, which has at most one row per length, gives the best bucket boundaries by dynamic
 programming. Each bucket's sequences are then shuffled and dealt into batches that fit the token budget.
+
+Ids may be null or repeated, other columns do not matter whatever their names, and no documents give no rows.
 """
 
 from collections.abc import Mapping

@@ -6,7 +6,9 @@ values form a graph that is scored in turns, as in Agichtein and Gravano, "Snowb
 as good as the share of its distinct values that are known, and a value as good as its best pattern. Values
 found in one turn vouch for new patterns in the next. Every mention of such a value becomes a span.
 
-Offsets count code points from 0, and ends are exclusive. Texts are scanned once and never shuffled.
+Offsets count code points from 0, and ends are exclusive. Texts of any length are scanned whole, once, and never
+shuffled. Ids may be null or repeated, other columns do not matter whatever their names, and no documents give
+no rows.
 """
 
 from collections.abc import Callable

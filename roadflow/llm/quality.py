@@ -4,7 +4,9 @@ Measuring a text is the costly part, so it is done once: the ledger holds the me
 per failed rule. A policy is a named mask over those bits. Trying another policy, or asking what each
 rule contributes, reads the ledger and never the texts.
 
-A null or empty text has no words and fails ``too_few_words``. Every input row gets its own ledger row.
+A null or empty text has no words and fails ``too_few_words``. Every input row gets its own ledger row,
+even with a null or repeated id. Texts of any length are measured whole, other columns do not matter whatever
+their names, and no documents give no rows.
 """
 
 from collections.abc import Callable

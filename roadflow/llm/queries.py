@@ -81,9 +81,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the stored measurements and failure bits, and the base and standard policies' verdicts."""
+    """Per document, the stored measurements and failure bits, and the base and standard policies' verdicts.
+
+    Where one rule alone rejects a document, ``n_rescued`` says how many would return without that rule.
+    """
     entries = stage(quality.ledger(read_table(spark, data_dir, "documents")))
-    verdicts = quality.apply_policy(entries).withColumn("base_failed", ~quality.BASE.accepts())
+    # One row per rule.
+    rescued = F.broadcast(quality.ablations(entries).selectExpr("rule AS failed_rules", "n_changed AS n_rescued"))
+    verdicts = (
+        quality.apply_policy(entries)
+        .withColumn("base_failed", ~quality.BASE.accepts())
+        .join(rescued, "failed_rules", "left")
+    )
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
 

@@ -1,7 +1,8 @@
 """Exact token statistics from a histogram of encoded lengths.
 
 Texts are encoded once and reduced to one row per distinct length. Suffix sums over those rows answer
-every later question without the texts. Null and empty texts have length 0, and every row counts.
+every later question without the texts. Null and empty texts have length 0, and every row counts, repeated
+or not. Texts of any length are encoded whole, only ``text`` is read, and no documents give no rows.
 """
 
 from collections.abc import Sequence

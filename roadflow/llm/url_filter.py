@@ -4,6 +4,9 @@ Most hosts have too few labelled pages to be judged alone. So each host's share
 prior from its registered domain, each domain's from its public suffix, and each suffix's from the whole
 crawl. The weight of each level's prior is estimated from how much its members differ. A host is blocked
 only when even the lower bound of its posterior is too high.
+
+Ids may be null or repeated, urls and pages of any length are read whole, other columns do not matter whatever
+their names, and no pages give no rows.
 """
 
 from collections.abc import Collection, Sequence

@@ -3,6 +3,9 @@
 An archive that was gzipped as one stream can only be read from its start, by one task. :func:`normalise`
 inflates it once and rewrites each record as a gzip member of its own, with a sidecar index of offsets, after
 which any task can read any record. Executors open the files with PyArrow, which must reach the storage.
+
+Pages of any length stay whole, repeated rows are repeated records, other columns do not matter whatever their
+names, and no pages give no records.
 """
 
 import gzip

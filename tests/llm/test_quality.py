@@ -44,6 +44,8 @@ def test_measurements_match_plain_counting(spark, sample_dir, tmp_path):
     result = queries.quality_verdicts(spark, as_folder(documents(spark, rows), tmp_path))
     assert tuples(result, *result.columns[:7]) == ordered(expected(*row[:2]) for row in rows)
     assert result.where("base_failed AND kept").isEmpty()
+    rescued = Counter(tuples(result.where("n_rescued IS NOT NULL"), "failed_rules", "n_rescued"))
+    assert rescued and all(count == n_rescued for (_, n_rescued), count in rescued.items())
 
 
 def test_each_rule_sets_its_own_bit(spark):
