@@ -3,7 +3,7 @@
 Sensors send decimals, and a KPI of 49.975 must be published as 49.98 whatever the order of the
 rows. Adding doubles cannot promise that, and Spark's wide decimals are slow and can overflow.
 Published means are therefore added as whole hundredths and a rest of whole billionths, which is
-exact for hundreds of billions of readings, and only each group's division is done in decimals.
+exact for hundreds of billions of readings, and are divided and rounded in integers.
 Means that are not rounded need only a repeatable sum, for which whole billionths are enough.
 """
 
@@ -43,12 +43,15 @@ def exact_parts(measure: str, name: str) -> dict[str, Column]:
 
 def rounded_mean(name: str, count: str) -> Column:
     """The mean, to two places with ties away from zero, of ``count`` summed :func:`exact_parts`."""
-    total = f"(cast({name}_hundredths AS decimal(20)) * {_BILLIONTHS_PER_HUNDREDTH} + {name}_rest)"
-    unit = f"(cast({count} AS decimal(20)) * {_BILLIONTHS_PER_HUNDREDTH})"
+    hundredths, half = f"{name}_hundredths", _BILLIONTHS_PER_HUNDREDTH // 2
+    sign = f"if({hundredths} * {_BILLIONTHS_PER_HUNDREDTH} + {name}_rest < 0, -1, 1)"
+    # The whole half-hundredths in the total's size are all that its rounding depends on.
+    rest = f"{sign} * {name}_rest"
+    halves = f"2 * {sign} * bigint({hundredths}) + ({rest} - pmod({rest}, {half})) div {half}"
     return F.expr(
-        f"""CASE WHEN {count} > 0 AND abs({name}_hundredths) < {2**53}D
-                 THEN (2 * {total} + bigint(sign({total})) * {unit}) div (2 * {unit}) / 100D
-                 ELSE round(try_divide({name}_hundredths, {count} * 100D), 2) END"""
+        f"""CASE WHEN {count} > 0 AND abs({hundredths}) < {2**53}D
+                 THEN {sign} * (({halves} + {count}) div (2 * {count}))
+                 ELSE rint(try_divide({hundredths}, {count})) END / 100D"""
     )
 
 
