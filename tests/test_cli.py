@@ -1,5 +1,8 @@
 """The command line reaches every job and reports failure through its exit status."""
 
+from types import SimpleNamespace
+from unittest.mock import patch
+
 import pytest
 
 from roadflow import cli
@@ -55,5 +58,21 @@ def test_a_rerun_of_the_whole_system_counts_nothing_twice(spark, data, tmp_path)
     assert [row.congestion_events for row in store.read("congestion_hotspots").collect()] == [1]
 
 
+def test_a_repeating_kpi_job_sets_none_of_its_own_tables_aside(spark, tmp_path):
+    folder = tmp_path / "lake/year=2024/month=02/day=12/zone=Nord"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text(payload())
+
+    def stop_after_one_more_file(seconds):
+        stopping = (folder / "2.json").exists()
+        (folder / "2.json").write_text(payload())
+        return stopping
+
+    with patch.object(cli, "_shutdown_on_signal", lambda: SimpleNamespace(wait=stop_after_one_more_file)):
+        assert cli.main(["kpis", f"{tmp_path}/lake", f"{tmp_path}/kpis", "--every", "300"], spark) == 0
+    assert KpiStore(spark, f"{tmp_path}/kpis").read("zone_metrics").first().total_measurements == 2
+    assert not list(tmp_path.rglob("_superseded"))
+
+
 def test_an_error_gives_a_failing_status(spark, tmp_path):
     assert cli.main(["query", "zone_metrics", str(tmp_path / "missing")], spark) == 1
