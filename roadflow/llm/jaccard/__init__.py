@@ -12,6 +12,7 @@ hashes. Other columns do not matter whatever their names, and no documents give
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.jaccard.frequencies import FAN_OUT
 from roadflow.llm.jaccard.metric import Space
 from roadflow.llm.jaccard.neighbourhoods import root_regions
 from roadflow.llm.jaccard.regions import join_regions
@@ -22,7 +23,7 @@ from roadflow.operators.graphs import component_roots
 
 
 def find_near_copies(
-    docs: DataFrame, width: int = 5, space: Space = Space(), batch_bytes: int = BATCH_BYTES
+    docs: DataFrame, width: int = 5, space: Space = Space(), batch_bytes: int = BATCH_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Each document's ``n_shingles``, ``component_id``, ``n_links``, ``kept`` flag and ``row_key``.
 
@@ -30,9 +31,9 @@ def find_near_copies(
     shingle. Two documents link when their similarity is at least ``space.percent``. A text that is null or
     has no words links with nothing. ``component_id`` is the smallest ``doc_id`` reachable by links, and null
     only if all are; that document is ``kept``. Repeated rows are documents of their own, link like copies and
-    share their flag.
+    share their flag. ``batch_bytes`` and ``fan_out`` shape the counting of shingles and never the result.
     """
-    profiles = shingle_profiles(docs, width, space.percent, batch_bytes)
+    profiles = shingle_profiles(docs, width, space.percent, batch_bytes, fan_out)
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     candidates = profiles.where("digest IS NOT NULL")
     # Documents that differ only in shingles of their own are equally far from any other, and so are one

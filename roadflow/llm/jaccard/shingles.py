@@ -1,11 +1,7 @@
 """Shingle sets, ordered by how many documents of the whole corpus hold each shingle.
 
-One row per shingle would shuffle several times the corpus. Instead, documents are stored in batches. Each
-batch sends its distinct shingles, four bytes each and already counted, to the tasks that own their hash
-ranges, and gets one byte of frequency back for each. A shingle in every document costs one entry per batch.
-
-What a batch sends to one range shrinks as the corpus grows. From about a terabyte on, larger batches
-keep these parcels worth their rows; a task needs some twenty times the batch size in memory.
+One row per shingle would shuffle several times the corpus. Instead, documents are stored in batches, and each
+batch asks :mod:`.frequencies` about its distinct shingles. A task needs some twenty times a batch in memory.
 """
 
 from collections.abc import Iterator
@@ -21,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.llm.columns import or_empty, row_key
+from roadflow.llm.jaccard.frequencies import PARCELS, Exchange, answer, answered_levels
 from roadflow.llm.staging import stage
 from roadflow.session import shuffle_tasks
 
@@ -32,8 +29,6 @@ _BATCHES_PER_RANGE = 3
 _ROW_BYTES = 100
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_COUNTS = pa.schema({"range": pa.int64(), "batch": pa.int64(), "prints": pa.binary(), "counts": pa.binary()})
-_ANSWERS = pa.schema({"range": pa.int64(), "batch": pa.int64(), "levels": pa.binary()})
 _PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -57,7 +52,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def shingle_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int) -> DataFrame:
+def shingle_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int, fan_out: int) -> DataFrame:
     """Each document's ``doc_id``, ``row_key`` and ``n_shingles``, and the set of those that may link.
 
     A document that shares under ``percent`` of its shingles with the rest of the corpus is too far from
@@ -70,16 +65,13 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int
     # Stored, so that both passes, and any retried task, see the same batches.
     batches = stage(packed.withColumn("batch", F.monotonically_increasing_id()))
     ranges = max(batches.count() // _BATCHES_PER_RANGE, shuffle_tasks(docs.sparkSession))
-    answers = (
-        batches.mapInArrow(partial(_count, width=width, ranges=ranges), from_arrow_schema(_COUNTS))
-        .groupBy("range")
-        .applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
-    )
+    exchange = Exchange.reaching(ranges, fan_out)
+    parcels = batches.mapInArrow(partial(_count, width=width, exchange=exchange), from_arrow_schema(PARCELS))
 
     def describe(batch: pa.Table, received: pa.Table) -> pa.Table:
         return _profile(batch, received, width, percent)
 
-    paired = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
+    paired = batches.groupBy("batch").cogroup(answer(parcels, exchange).groupBy("sender"))
     return stage(paired.applyInArrow(describe, from_arrow_schema(_PROFILES)))
 
 
@@ -107,33 +99,16 @@ def _unpack(packed: pa.Scalar, width: int) -> tuple[pa.Table, list[np.ndarray]]:
     return docs.drop_columns("text"), [shingle_set(text.as_py(), width) for text in docs["text"]]
 
 
-def _count(batches: Batches, width: int, ranges: int) -> Batches:
-    """Within its range a shingle goes by its low 32 bits. A clash only makes it seem more common."""
-    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+def _count(batches: Batches, width: int, exchange: Exchange) -> Batches:
     for rows in batches:
         for packed, batch in zip(rows["docs"], rows["batch"].to_pylist()):
             shingles, counts = np.unique(np.concatenate(_unpack(packed, width)[1]), return_counts=True)
-            prints, counts = shingles.astype(np.uint32), counts.clip(max=255).astype(np.uint8)
-            owners, starts = np.unique(np.searchsorted(edges, shingles), return_index=True)
-            slices = [slice(*ends) for ends in pairwise([*starts, len(shingles)])]
-            parcels = ([values[part].tobytes() for part in slices] for values in (prints, counts))
-            yield pa.record_batch([owners, [batch] * len(slices), *parcels], _COUNTS)
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """Answer each shingle with its count on a log scale, on which only a count of one gives 0."""
-    sent = parcels["counts"].to_pylist()
-    which = np.unique(np.frombuffer(b"".join(parcels["prints"].to_pylist()), np.uint32), return_inverse=True)[1]
-    totals = np.bincount(which, np.frombuffer(b"".join(sent), np.uint8))
-    levels = (6 * np.log2(totals)).clip(max=255).astype(np.uint8)[which]
-    answers = [part.tobytes() for part in np.split(levels, np.cumsum([len(counts) for counts in sent])[:-1])]
-    return pa.table([parcels["range"], parcels["batch"], answers], _ANSWERS)
+            yield from exchange.parcels(batch, shingles, counts).to_batches()
 
 
 def _profile(batch: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.Table:
     docs, sets = _unpack(batch["docs"][0], width)
-    answered = np.frombuffer(b"".join(answers.sort_by("range")["levels"].to_pylist()), np.uint8)
-    levels = answered[np.unique(np.concatenate(sets), return_inverse=True)[1]]
+    levels = answered_levels(answers)[np.unique(np.concatenate(sets), return_inverse=True)[1]]
     rows, stored = docs.to_pylist(), set()
     for row, shingles, level in zip(rows, sets, np.split(levels, np.cumsum([len(one) for one in sets]))):
         row["n_shingles"] = size = len(shingles)

@@ -3,12 +3,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadflow.llm import jaccard, queries
 from roadflow.llm.jaccard import regions
+from roadflow.llm.jaccard.frequencies import FAN_OUT, Exchange, answer, answered_levels
 from roadflow.llm.jaccard.metric import POINT_LOAD, Point, Space
 from tests.llm.support import documents, odd_documents, ordered, prose, stored, tuples
 
@@ -124,10 +127,35 @@ def test_a_tight_family_is_linked_without_replication(spark):
 
 
 @pytest.mark.overlap
-def test_batches_smaller_than_a_text_change_nothing(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 4])
+def test_small_batches_and_relays_change_nothing(spark, fan_out):
     chance = random.Random(3)
     rows = [(i, edited(prose(i % 7, 10 + i % 7 * 20), chance, i % 3)) for i in range(60)]
-    assert tuples(jaccard.find_near_copies(documents(spark, rows), batch_bytes=300), *COLUMNS) == expected(rows)
+    rows += [(60 + i, " " * 400) for i in range(6)]
+    found = jaccard.find_near_copies(documents(spark, rows), batch_bytes=300, fan_out=fan_out)
+    assert tuples(found, *COLUMNS) == expected(rows)
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize("exchange", [Exchange(1, 1), Exchange(5, 2), Exchange(2, 3)], ids=str)
+def test_every_route_answers_with_the_counts_of_the_whole_corpus(spark, exchange):
+    chance = np.random.default_rng(0)
+    pool = np.append(chance.integers(0, 2**64, 2000, np.uint64), np.array([0, 2**64 - 1], np.uint64))
+    sent = [np.unique(np.append(chance.choice(pool, 150), pool[-2:])) for _ in range(30)]
+    holders = Counter(np.concatenate(sent))
+    parcels = pa.concat_tables(exchange.parcels(i, own, np.ones(len(own))) for i, own in enumerate(sent))
+    answers = answer(spark.createDataFrame(parcels), exchange).toArrow()
+    for sender, own in enumerate(sent):
+        levels = answered_levels(answers.filter(pc.field("sender") == sender))
+        assert list(levels) == [int(6 * np.log2(holders[shingle])) for shingle in own]
+
+
+def test_parcels_stay_large_on_the_way_to_millions_of_ranges():
+    exchange = Exchange.reaching(8_000_000)
+    shingles = np.unique(np.random.default_rng(0).integers(0, 2**64, 700_000, np.uint64))
+    parcels = exchange.parcels(7, shingles, np.ones(len(shingles)))
+    assert exchange.hops == 2 and len(parcels) <= FAN_OUT
+    assert pc.min(pc.binary_length(parcels["counts"])).as_py() > 100
 
 
 @pytest.mark.overlap
