@@ -28,6 +28,8 @@ COMMON_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.b
 
 # A prior weighs between this few and this many pages.
 _WEAKEST, _STRONGEST = 2.0, 1000.0
+# The cube root of a gamma variable of smaller shape is too far from normal.
+_FEWEST_PAGES = 0.2
 _PARTS = r"://([^/?#]*+)([^?#]*+)"
 _HIDDEN = r"<(?is:(script|style|head|nav)\b.*?(?:</\1\s*+>|\z)|!--.*?(?:-->|\z))"
 _LINE_TAGS = r"</?(?i:br|div|h[1-6]|li|p|tr)\b[^<>]*+>"
@@ -71,7 +73,7 @@ def host_reputation(
 
     ``outcomes`` has ``url`` and ``bad``. Every row is one observation, but a null ``bad`` is none: a host
     without labels gets its prior. A prior uses the parent's other members only, so that no page counts
-    twice. The bound is the one-sided normal approximation of the beta quantile.
+    twice. The true share lies above the bound with the given ``confidence``.
     """
     hosts = stage(
         outcomes.groupBy(host_of("url").alias("host"))
@@ -86,10 +88,27 @@ def host_reputation(
     for members, parent in ((domains, "suffix"), (hosts, "domain")):
         parents = level.selectExpr(parent, "alpha AS parent_alpha", "weight AS parent_weight")
         level = _shrunk(salted_join(members, parents, parent))
-    mean = F.col("alpha") / F.col("weight")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("weight") + 1))
-    bound = F.greatest(mean - margin, F.lit(0.0))
-    return level.select(*hosts.columns, mean.alias("bad_share"), bound.alias("lower_bound"))
+    alpha, weight = F.col("alpha"), F.col("weight")
+    bound = beta_lower_bound(alpha, weight - alpha, confidence)
+    return level.select(*hosts.columns, (alpha / weight).alias("bad_share"), bound.alias("lower_bound"))
+
+
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The share that a beta distribution exceeds with a ``confidence`` of at least a half.
+
+    The posterior of a host with few pages is too skewed for a normal approximation. But its odds are a ratio
+    of two gamma variables, whose cube roots are close to normal (Paulson, "An Approximate Normalization of
+    the Analysis of Variance Distribution", 1942), and that leaves a quadratic to solve.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
+    z = NormalDist().inv_cdf(confidence)
+    bad_variance, good_variance = (1 / (9 * F.greatest(pages, F.lit(_FEWEST_PAGES))) for pages in (alpha, beta))
+    bad, good = 1 - bad_variance, 1 - good_variance
+    evidence = bad**2 - z**2 * bad_variance
+    root = evidence / (bad * good + z * F.sqrt(good_variance * evidence + good**2 * bad_variance))
+    odds = root**3 * good_variance / bad_variance
+    return F.when(evidence > 0, odds / (1 + odds)).otherwise(0.0)
 
 
 def judge_urls(

@@ -1,9 +1,12 @@
 import random
 import re
+from itertools import product
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.llm import queries, url_filter
 from tests.llm.support import PAGES, as_folder, ordered, prose, stored, table, tuples
@@ -82,6 +85,15 @@ def test_shrinking_beats_raw_shares_and_its_bound_holds(spark):
     assert fmean(row.lower_bound <= truth[row.host] for row in hosts) > 0.92
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95])
+def test_the_bound_is_the_quantile_of_skewed_posteriors_too(spark, confidence):
+    shapes = spark.createDataFrame(product([0.01, 0.5, 1.0, 4.0, 30.0, 1e9], [0.4, 1.0, 3.0, 30.0, 1e9]), ["a", "b"])
+    bounds = shapes.withColumn("bound", url_filter.beta_lower_bound(F.col("a"), F.col("b"), confidence))
+    for alpha, beta, bound in bounds.collect():
+        draws = np.random.default_rng(0).beta(alpha, beta, 200_000)
+        assert bound == pytest.approx(np.quantile(draws, 1 - confidence), abs=0.025)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     hidden = f"<head><title>{'# ' * 99}</title></head><script>{'| ' * 99}</script><!-- {'$ ' * 99} -->"
     rows = [(1, "good", f"{hidden}<p>{prose(0, 40)}</p>"), (2, "junk", "<p>buy now</p>" * 40), (3, "lost")]
