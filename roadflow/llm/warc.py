@@ -270,5 +270,7 @@ def _next_head(inflated: BinaryIO) -> bytes:
         raise ValueError("a record does not start with WARC/")
     head = bytearray(line)
     while line and not head.endswith(_BREAK):
+        if head.endswith(b"\n\n"):
+            raise ValueError("a record's header lines do not end in CRLF")
         head += (line := inflated.readline(_CHUNK_BYTES))
     return bytes(head)

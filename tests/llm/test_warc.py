@@ -72,6 +72,7 @@ def test_damaged_archives_are_reported_and_not_published(spark, tmp_path):
     # Deliberately corrupted for the test.
     whole = record("resource", b"content")
     damaged = [gzip.compress(whole)[:-9], gzip.compress(whole[:-6]), gzip.compress(b"text"), b"not gzip"]
+    damaged.append(gzip.compress(whole.replace(b"\r", b"") + whole))
     (tmp_path / "in").mkdir()
     for number, content in enumerate(damaged):
         (tmp_path / f"in/{number}.gz").write_bytes(content)
