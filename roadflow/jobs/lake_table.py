@@ -86,10 +86,14 @@ class LakeTable:
         self._journal.apply(load, write)
 
     def _read(self, name: str) -> DataFrame:
-        schema, folder = _PARTS[name][0], f"{self.folder}/{name}"
-        if not self._files.exists(folder):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(f"{schema}, load string").parquet(folder).select(*column_names(schema))
+        """One part, including the rest of a load that was stopped while being published."""
+        schema = _PARTS[name][0]
+        rows = no_rows(self.spark, schema)
+        for root in (self.folder, *self._journal.pending().values()):
+            if self._files.exists(f"{root}/{name}"):
+                stored = self.spark.read.schema(f"{schema}, load string").parquet(f"{root}/{name}")
+                rows = rows.union(stored.select(*column_names(schema)))
+        return rows
 
     def _publish(self, ready: str, load: str) -> None:
         for name, (_, partitions) in _PARTS.items():
