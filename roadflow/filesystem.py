@@ -39,9 +39,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files beneath a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def count_files(self, folder: str) -> int:
+        """The number of files at any depth beneath a folder."""
+        return self._system.getContentSummary(self._path(folder)).getFileCount()
 
     def matches_any(self, pattern: str) -> bool:
         """Whether anything matches a glob pattern."""

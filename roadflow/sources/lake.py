@@ -7,6 +7,7 @@ line of the live data files. See :mod:`roadflow.functions.layout` for the paths.
 
 from collections.abc import Callable, Collection, Iterator
 from datetime import date
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ from roadflow.sources.tables import no_rows
 Batches = Iterator[pa.RecordBatch]
 
 REWRITER = "rewrite"
+# Up to this many files are moved sooner by the application than by a Spark job.
+FEW_FILES = 1000
 
 # A staged file's target folder is flattened into one name, with characters Spark leaves alone.
 _NESTED, _FLAT = "/=%", ";@,"
@@ -239,18 +242,18 @@ class Lake:
         return [*roots, strays] if self._files.matches_any(strays) else roots
 
     def _journal(self, writer: str) -> Journal:
-        publish = self._swap_folders if writer == REWRITER else self._publish
+        publish = partial(self._publish_on_executors, replacing=True) if writer == REWRITER else self._publish
         return Journal(self._files, f"{self.root}/{layout.TEMPORARY_FOLDER}_{writer}", publish)
 
-    def _swap_folders(self, ready: str, load: str) -> None:
-        """On the executors, name the staged files and put each folder in place of its live one."""
+    def _publish_on_executors(self, ready: str, load: str, replacing: bool) -> None:
+        """Name the staged files, and add them to their live folders or put them in place of those."""
         tree, ready = self.for_executors(), ready.removeprefix(f"{self.root}/")
         unflatten, suffix = str.maketrans(_FLAT, _NESTED), layout.DATA_SUFFIX
         aside = f"{layout.SUPERSEDED_FOLDER}{load}"
 
-        def children(folder: str, start: str) -> list[arrow_fs.FileInfo]:
+        def children(folder: str, *starts: str) -> list[arrow_fs.FileInfo]:
             found = tree.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
-            return [entry for entry in found if entry.base_name.startswith(start)]
+            return [entry for entry in found if entry.base_name.startswith(starts)]
 
         def move(source: str, target: str) -> None:
             tree.create_dir(target.rpartition("/")[0])
@@ -259,26 +262,35 @@ class Lake:
         def list_staged(_: Batches) -> Batches:
             yield pa.record_batch({"name": pa.array((e.base_name for e in children(ready, "to=")), pa.string())})
 
-        def swap(batches: Batches) -> Batches:
+        def publish_folder(staged: str, live: str) -> None:
+            taken = tree.get_file_info(live).type != arrow_fs.FileType.NotFound
+            home = live if taken and not replacing else staged
+            # A retried task finds the files that it has published no longer staged.
+            parts = children(staged, "part-", "batch_")
+            for part in parts:
+                final = part.base_name.replace("part-", f"batch_{load}_").replace(".txt", suffix)
+                if (staged, part.base_name) != (home, final):
+                    tree.move(part.path, f"{home}/{final}")
+            if parts and home == staged:
+                if taken:
+                    move(live, f"{aside}/{live}")
+                move(staged, live)
+
+        def publish(batches: Batches) -> Batches:
             for batch in batches:
                 for name in batch["name"].to_pylist():
-                    staged, live = f"{ready}/{name}", name.removeprefix("to=").translate(unflatten)[:-1]
-                    for part in children(staged, "part-"):
-                        final = part.base_name.replace("part-", f"batch_{load}_").replace(".txt", suffix)
-                        tree.move(part.path, f"{staged}/{final}")
-                    # A retried task finds the folders that it has done no longer staged.
-                    if children(staged, "batch_"):
-                        if tree.get_file_info(live).type != arrow_fs.FileType.NotFound:
-                            move(live, f"{aside}/{live}")
-                        move(staged, live)
+                    publish_folder(f"{ready}/{name}", name.removeprefix("to=").translate(unflatten)[:-1])
                 yield batch
 
         names = self.spark.range(0, 1, 1, 1).mapInArrow(list_staged, "name string")
         shared = names.repartition(self.spark.sparkContext.defaultParallelism, "name")
-        shared.mapInArrow(swap, "name string").count()
+        shared.mapInArrow(publish, "name string").count()
 
     def _publish(self, ready: str, load: str) -> None:
         """Move staged files into their folders. A new folder appears with all its files at once."""
+        if self._files.count_files(ready) > FEW_FILES:
+            self._publish_on_executors(ready, load, replacing=False)
+            return
         for name in self._files.children(ready):
             staged, live = f"{ready}/{name}", f"{self.root}/{_stored_folder(name)}"
             home = live if self._files.exists(live) else staged

@@ -304,12 +304,26 @@ def test_a_rebuild_replaces_its_dates_only_and_ignores_archiving(spark, tmp_path
     assert store.reports().count() == 3
 
 
+@pytest.mark.parametrize("moves", [1, 2, 4])
+def test_executors_finish_a_large_append_wherever_it_was_stopped(spark, tmp_path, moves):
+    lake, folders = Lake(spark, str(tmp_path)), (f"{DAY}/zone=Known/", f"{DAY}/zone=New/")
+    write_files(tmp_path, {f"{folders[0]}old.json": "old"})
+    expected = folder_lines(lake) + Counter((folder[:-1], line) for folder in folders for line in "01")
+    lines = spark.range(0, 2, 1, 2).selectExpr(f"explode(array{folders}) AS folder", "string(id) AS line")
+    with stopping_at_move(moves):
+        lake.append(lines, "writer", "7")
+    with patch("roadflow.sources.lake.FEW_FILES", 0):
+        lake.append(lines, "writer", "7")
+    assert folder_lines(lake) == expected and not (tmp_path / "_superseded").exists()
+
+
 @pytest.mark.parametrize("moves", [0, 2, 4])
 def test_a_table_load_resumes_and_takes_each_file_once(spark, tmp_path, moves):
     (lake, root), table = new_lake(spark, tmp_path), LakeTable(spark, str(tmp_path / "table"))
     write_files(root, {f"{DAY}/zone=[N]/cut.json": "{"})
     with stopping_at_move(moves):
         table.load(lake)
+    assert (table.read().count(), table.quarantine().count()) == ((4, 1) if moves else (0, 0))
     write_files(root, {"year=2020/month=01/day=01/zone=Nord/old.json": payload(event_time="2024-02-12T07+05:00")})
     assert [table.load(lake, files_per_load=3) for _ in range(2)] == [1 if moves else 5, 0]
     calendar = Counter(map(tuple, table.read().select("year", "day", "hour").collect()))
