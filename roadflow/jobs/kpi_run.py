@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from roadflow.functions import layout
 from roadflow.operators import kpis
 from roadflow.operators.readings import prepare
 from roadflow.scratch import materialize
+from roadflow.session import side_by_side
 from roadflow.sources.kpi_store import KpiStore
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.stores import partition_names
@@ -40,10 +42,11 @@ def run_kpi_job(lake: Lake, store: KpiStore, preview: bool = True, with_archive:
         days = [day for (day,) in named.distinct().collect()]
         tallies = tallies.union(materialize(_tallies(lake.archived_lines(_with_neighbours(days)), days)))
 
-    tables = _write(lake, store, tallies, dates)
+    write = partial(_write, lake, store, tallies, dates)
     if preview:
-        tables["zone_metrics"].orderBy("date", "zone", ascending=[False, True]).show(PREVIEW_ROWS, False)
-        kpis.worst_hotspots(tables["congestion_hotspots"], PREVIEW_ROWS).show(truncate=False)
+        side_by_side(lake.spark, write, partial(_preview, tallies))
+    else:
+        write()
     return True
 
 
@@ -73,11 +76,15 @@ def _tallies(lines: DataFrame, days: Collection[date] | None = None) -> DataFram
     return tallies if days is None else tallies.where(F.col("date").isin([str(day) for day in days]))
 
 
-def _write(lake: Lake, store: KpiStore, tallies: DataFrame, dates: list[str]) -> dict[str, DataFrame]:
-    tables = kpis.kpi_tables(tallies)
-    store.write(tables, covering=dates)
+def _write(lake: Lake, store: KpiStore, tallies: DataFrame, dates: list[str]) -> None:
+    store.write(kpis.kpi_tables(tallies), covering=dates)
     store.add_report(kpis.coverage(tallies.where("by_road")), lake.root)
-    return tables
+
+
+def _preview(tallies: DataFrame) -> None:
+    tables = kpis.kpi_tables(tallies)
+    tables["zone_metrics"].orderBy("date", "zone", ascending=[False, True]).show(PREVIEW_ROWS, False)
+    kpis.worst_hotspots(tables["congestion_hotspots"], PREVIEW_ROWS).show(truncate=False)
 
 
 def run_topic_to_kpis(
