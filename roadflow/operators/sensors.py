@@ -13,6 +13,7 @@ from roadflow.operators.quantiles import exact_percentiles, histogram
 from roadflow.operators.sequences import as_of, runs, with_previous
 from roadflow.schemas import MEASURES
 from roadflow.scratch import materialize
+from roadflow.session import shuffle_tasks
 
 REPORTING_INTERVAL = clock.QUARTER
 CLOCK_TOLERANCE_MS = 5000
@@ -140,7 +141,11 @@ def installation_timeline(installs: DataFrame) -> DataFrame:
     moment against each of a sensor's entries would be quadratic. Instead every period is covered
     by aligned blocks whose lengths are powers of two, the best entry of each block is kept, and a
     moment looks only at the one block of each length that contains it.
+
+    Blocks and lookups are dozens of times as many as the entries, which Spark's size estimates miss. So
+    both are made in a stated number of tasks, and joined by a shuffle rather than a broadcast.
     """
+    tasks = shuffle_tasks(installs.sparkSession)
     end = f"coalesce(until, {1 << _TIME_BITS})"
     periods = installs.selectExpr(
         "sensor_id",
@@ -153,7 +158,8 @@ def installation_timeline(installs: DataFrame) -> DataFrame:
     # as the pairs between make up the blocks of the next level.
     unpaired = "array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))"
     blocks = (
-        periods.withColumn("level", level)
+        periods.repartition(tasks, "since", "until", "sensor_id")
+        .withColumn("level", level)
         .selectExpr("*", "shiftright(since - 1, level) + 1 AS low", f"shiftright({end}, level) AS high")
         .where("low < high")
         .selectExpr("*", f"explode({unpaired}) AS block")
@@ -163,10 +169,11 @@ def installation_timeline(installs: DataFrame) -> DataFrame:
     )
     return (
         periods.selectExpr("sensor_id", "explode(array_compact(array(since, until))) AS moment")
+        .repartition(tasks, "moment", "sensor_id")
         .distinct()
         .withColumn("level", level)
         .withColumn("block", F.expr("shiftright(moment, level)"))
-        .join(blocks, ["block", "level", "sensor_id"], "left")
+        .join(blocks.hint("merge"), ["block", "level", "sensor_id"], "left")
         .where("install IS NOT NULL OR level = 0")
         .groupBy("moment", "sensor_id")
         .agg(F.max("install").alias("install"))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from roadflow.operators import messages
+from roadflow.operators import messages, sensors
 from roadflow.plans import catalog, inputs
 from roadflow.sources.stores import PartitionedTable
+from roadflow.sources.tables import read_table
+from tests.support import at, write_tables
 
 QUERIES = catalog.all_queries()
 ANALYSES = [name for area in ("sensors", "congestion", "roads") for name in catalog.queries(area)]
@@ -75,3 +77,13 @@ def test_touched_partitions_are_pruned_in_the_scan(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, date string", ["date"])
     table.replace(spark.range(3).selectExpr("id", "string(id) AS date"))
     assert re.search(r"PartitionFilters: .*date=1", plan_of(table.read_for_update(["date=1"])))
+
+
+def test_installation_blocks_are_spread_and_never_broadcast(spark, tmp_path):
+    entries = [{"install_id": n, "sensor_id": f"S{n}", "installed_at": at(minutes=n)} for n in range(9)]
+    installs = read_table(spark, write_tables(tmp_path, sensor_installs=entries), "sensor_installs")
+    timeline = sensors.installation_timeline(installs)
+    assert sorted(row.install.install_id for row in timeline.collect()) == list(range(9))
+    plan = plan_of(timeline)
+    assert "Broadcast" not in plan
+    assert set(re.findall(r"hashpartitioning\((\w+)#.*REPARTITION_BY_NUM", plan)) == {"since", "moment"}
