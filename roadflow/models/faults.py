@@ -14,7 +14,7 @@ from roadflow.operators.sensors import (
 )
 from roadflow.operators.sequences import running_totals, with_previous
 from roadflow.schemas import MEASURES
-from roadflow.scratch import checkpoint, materialize
+from roadflow.scratch import materialize
 
 # Each symptom, with the spread that is taken as normal even in a fleet that shows none.
 SYMPTOMS = {
@@ -138,18 +138,14 @@ def rank_faults(sensors: DataFrame) -> DataFrame:
     is the length of a sensor's vector of excesses over normal, and ``main_symptom`` names the greatest
     of them if it is notable.
     """
-    sensors, fleet = checkpoint(
-        sensors,
-        *(
-            F.expr(f"coalesce(percentile_approx({name}, {fraction}), 0) AS {name}_{label}")
-            for name in SYMPTOMS
-            for label, fraction in (("median", 0.5), ("quartile", 0.75))
-        ),
-    )
+    sensors = materialize(sensors)
+    # An aggregate merges its sketches on an executor; as observed metrics, every task's would be collected.
+    quantiles = (f"percentile_approx({name}, array(0.5, 0.75)) AS {name}" for name in SYMPTOMS)
+    fleet = sensors.selectExpr(*quantiles).first()
     excesses = {}
     for name, least_spread in SYMPTOMS.items():
-        median = fleet[f"{name}_median"]
-        spread = max((fleet[f"{name}_quartile"] - median) / NORMAL_MAD, least_spread)
+        median, quartile = fleet[name] or (0.0, 0.0)
+        spread = max((quartile - median) / NORMAL_MAD, least_spread)
         excesses[name] = f"greatest({name} - {median}D, 0) / {spread}D"
     labelled = ", ".join(f"struct({sql} AS excess, '{name}' AS name)" for name, sql in excesses.items())
     scored = sensors.selectExpr(
@@ -166,7 +162,8 @@ def rank_faults(sensors: DataFrame) -> DataFrame:
         order=[F.desc("fault_score")],
         amounts={"through": "ties"},
     )
-    return scored.join(ranks, "fault_score").selectExpr(
+    # Both sides grow with the fleet, and look small while they are compressed.
+    return scored.join(ranks.hint("merge"), "fault_score").selectExpr(
         "sensor_id",
         "through - ties + 1 AS fault_rank",
         "fault_score",
