@@ -47,6 +47,10 @@ class FileSystem:
         """Whether anything matches a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ()) > 0
 
+    def matches(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or ()]
+
     def folders(self, pattern: str) -> list[str]:
         """The folders that match a glob pattern, each escaped so as to match only itself."""
         found = self._system.globStatus(self._path(pattern)) or ()

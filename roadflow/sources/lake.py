@@ -5,6 +5,7 @@ Both forms give the same two views: ``files()`` has ``file_path``, ``size_bytes`
 line of the live data files. See :mod:`roadflow.functions.layout` for the paths.
 """
 
+import logging
 from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from functools import partial
@@ -18,14 +19,19 @@ from pyspark.sql import functions as F
 from roadflow.filesystem import FileSystem, literal
 from roadflow.functions import layout, payload
 from roadflow.operators.common import evaluated_once
+from roadflow.sources import text_files
 from roadflow.sources.journal import Journal
 from roadflow.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 Batches = Iterator[pa.RecordBatch]
 
 REWRITER = "rewrite"
 # Up to this many files are moved sooner by the application than by a Spark job.
 FEW_FILES = 1000
+# Up to this many files are left to Spark's reader, which keeps a list of them in the application.
+INDEXED_FILES = 1000
 
 # A staged file's target folder is flattened into one name, with characters Spark leaves alone.
 _NESTED, _FLAT = "/=%", ";@,"
@@ -91,7 +97,7 @@ class Lake:
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines of some live data :meth:`files`, few enough for Spark to index in one job."""
         paths = (literal(f"{self.root}/{path}") for (path,) in files.select("stored_path").collect())
-        return self._read(list(paths))
+        return self._read_indexed(list(paths))
 
     def files(self) -> DataFrame:
         """Every file, hidden and empty ones too, with its ``stored_path``.
@@ -217,7 +223,27 @@ class Lake:
             roots = [*roots, *map(literal, filter(self._files.exists, taken))]
         return self._read(roots, f"(?:{layout.SUPERSEDED_FOLDER}[^/]++/)?" if ready else "")
 
-    def _read(self, roots: list[str], prefix_pattern: str = "") -> DataFrame:
+    def _read(self, roots: list[str], prefix_pattern: str) -> DataFrame:
+        """The lines of the data files under some glob patterns. Many files are listed on the executors."""
+        starts = [path.removeprefix(self.root).lstrip("/") for root in roots for path in self._files.matches(root)]
+        if not self._too_many_to_index(starts):
+            return self._read_indexed(roots, prefix_pattern)
+        tree, path = self.for_executors(), F.col("path")
+        at_scan_depth = path.rlike(rf"\A{prefix_pattern}(?:[^/]++/){{{layout.SCAN_DEPTH}}}[^/]++\z")
+        files = text_files.list_files(self.spark, tree, starts).where(at_scan_depth & path.endswith(layout.DATA_SUFFIX))
+        stored_path = F.substring_index(path, "/", -layout.SCAN_DEPTH - 1)
+        splits = self._with_file_path(text_files.read_splits(tree, files).withColumn("stored_path", stored_path))
+        pieces = splits.selectExpr("file_path", "explode(lines) AS value")
+        return _as_lines(pieces.withColumn("value", F.col("value").cast("string")))
+
+    def _too_many_to_index(self, starts: list[str]) -> bool:
+        try:
+            return bool(starts) and text_files.more_than(INDEXED_FILES, self.for_executors(), starts)
+        except (pa.ArrowException, OSError) as error:
+            log.warning("PyArrow cannot list %s, so the application will index its files: %s", self.root, error)
+            return False
+
+    def _read_indexed(self, roots: list[str], prefix_pattern: str = "") -> DataFrame:
         if not roots:
             return no_rows(self.spark, "file_path string, line string")
         url, name = F.col("_metadata.file_path"), "(?:[^/]++/++)"
