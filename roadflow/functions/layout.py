@@ -73,7 +73,8 @@ def partition_values(folder: Column) -> dict[str, Column]:
     }
 
 
-def _replaced(text: Column, *changes: tuple[str, str]) -> Column:
+def replaced(text: Column, *changes: tuple[str, str]) -> Column:
+    """Apply each pair of old and new text in turn. Unlike ``translate``, this never decodes the text."""
     for old, new in changes:
         text = F.replace(text, F.lit(old), F.lit(new))
     return text
@@ -87,8 +88,8 @@ def stored_path(path: Column | str) -> Column:
     :data:`ALIAS` and the digest of that name alone, so that a folder has one alias for all its files.
     """
     readable = (("+", "%20"), ("*", "%2A"), ("%3D", "="), ("%2F", "/"), ("/_", "/%5F"))
-    rooted = F.concat(F.lit("/"), _replaced(F.url_encode(path), *readable))
-    text = F.substr(_replaced(rooted, ("/.", "/%2E"), ("//", "/%/"), ("//", "/%/")), F.lit(2))
+    rooted = F.concat(F.lit("/"), replaced(F.url_encode(path), *readable))
+    text = F.substr(replaced(rooted, ("/.", "/%2E"), ("//", "/%/"), ("//", "/%/")), F.lit(2))
 
     def storable(name: Column) -> Column:
         suffix = F.when(name.endswith(DATA_SUFFIX), DATA_SUFFIX)
@@ -106,7 +107,7 @@ def stored_file_path(path: Column | str) -> Column:
 
 def plain_path(stored: Column) -> Column:
     """Undo :func:`stored_path`. Paths that another tool wrote unencoded are returned as they are."""
-    text = F.regexp_replace(_replaced(stored, ("+", "%2B")), r"(?<![^/])%(?![^/])", "")
+    text = F.regexp_replace(replaced(stored, ("+", "%2B")), r"(?<![^/])%(?![^/])", "")
     return F.coalesce(F.when(stored.contains("%"), F.try_url_decode(text)), stored)
 
 

@@ -157,7 +157,8 @@ def stored_fields(line: Column, sent: Column) -> Column:
 
 def single_line(text: Column) -> Column:
     """Valid JSON on one line. Raw line breaks only occur between tokens, so no value changes."""
-    return F.trim(F.regexp_replace(text, r"[\r\n]", " "))
+    ready = F.is_valid_utf8(text) & ~text.contains("\n") & ~text.contains("\r")
+    return F.trim(F.when(ready, text).otherwise(F.regexp_replace(text, r"[\r\n]", " ")))
 
 
 def as_payload(*columns: Column | str) -> Column:

@@ -158,20 +158,26 @@ class Lake:
         writer: str,
         load: str,
         check: Callable[[DataFrame], None] | None = None,
+        busy_folders: DataFrame | None = None,
     ) -> None:
         """Add each ``line`` to its ``folder``, in one new file per folder and task.
 
         A ``writer``'s ``load`` is added only once, and its files are named after it. ``check`` is
         given what was written, as ``stored_folder`` and ``line``, before any reader can see it, and
         stops the load by raising an error. The loads of the writer :data:`REWRITER` replace their
-        folders instead of adding to them.
+        folders instead of adding to them. ``busy_folders`` may give a few distinct values of ``folder``,
+        whose names are then encoded once rather than for each line.
         """
 
         def write(draft: str) -> None:
-            target = F.translate(layout.stored_path("folder"), _NESTED, _FLAT)
+            target = layout.replaced(layout.stored_path("folder"), *zip(_NESTED, _FLAT))
+            rows = lines
+            if busy_folders is not None:
+                rows = lines.join(F.broadcast(busy_folders.select("folder", target.alias("encoded"))), "folder", "left")
+                target = F.coalesce("encoded", target)
             # Readers drop one CR before an LF, and a byte-order mark unless something precedes it.
             line = F.expr(r"if(startswith(line, '\uFEFF'), '\n', '') || line || if(endswith(line, '\r'), '\r', '')")
-            lines.select(target.alias("to"), line).write.partitionBy("to").text(draft, "none")
+            rows.select(target.alias("to"), line).write.partitionBy("to").text(draft, "none")
             if self._files.matches_any(f"{literal(draft)}/*{layout.ALIAS}*"):
                 self.register_names(lines.select("folder"))
             if check:

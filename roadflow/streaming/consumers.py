@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.payload import as_payload
 from roadflow.operators import kpis, messages
-from roadflow.operators.readings import prepare
-from roadflow.schemas import READING_FIELDS
+from roadflow.operators.common import busiest
+from roadflow.operators.readings import prepare, with_calendar, with_grade
+from roadflow.schemas import MEASURES, READING_FIELDS
 from roadflow.session import side_by_side
 from roadflow.sources.kpi_store import KpiStore
 from roadflow.sources.lake import Lake, typed_readings
@@ -70,7 +71,8 @@ class LakeWriter(Consumer):
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
         lines = messages.lake_lines(assessed).select("folder", "line").hint("rebalance", "folder")
-        self.lake.append(lines, writer=self.identity, load=str(batch_id))
+        busy = busiest(assessed.groupBy("folder").count(), "folder", above=1)
+        self.lake.append(lines, writer=self.identity, load=str(batch_id), busy_folders=busy)
 
 
 class KpiRefresher(LakeWriter):
@@ -82,6 +84,7 @@ class KpiRefresher(LakeWriter):
     """
 
     name = "refresher"
+    needs = (*LakeWriter.needs, "event_timestamp", *(f"stored.{name}" for name in (*kpis.ROAD_KEYS, *MEASURES)))
     default_interval_seconds = 300.0
 
     def __init__(
@@ -111,8 +114,7 @@ class KpiRefresher(LakeWriter):
         side_by_side(self.spark, *(partial(step, assessed, batch_id) for step in steps))
 
     def _refresh(self, assessed: DataFrame, batch_id: int) -> None:
-        landed = typed_readings(assessed.where("lands").selectExpr("payload AS line"))
-        fresh = kpis.condense(prepare(landed)).persist()
+        fresh = kpis.condense(with_grade(with_calendar(assessed.where("lands")))).persist()
         try:
             load, dates = f"batch-{batch_id}", self._tallies.partitions_of(fresh)
             if dates:

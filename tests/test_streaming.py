@@ -6,12 +6,15 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadflow.operators import kpis
 from roadflow.operators.ingest_stats import positions
+from roadflow.operators.readings import prepare
 from roadflow.plans import inputs, live
 from roadflow.schemas import TABLES
 from roadflow.sources.lake import Lake, typed_readings
@@ -275,3 +278,15 @@ def test_incident_matching_keeps_the_spread_that_it_began_with(spark, tmp_path):
     large.conf.set("spark.sql.shuffle.partitions", "3000")
     jobs = (feeds.IncidentMatches(session, topic, str(tmp_path / "job"), None) for session in (large, spark))
     assert [job.salts for job in jobs] == [1000, 1000]
+
+
+def test_the_refresher_parses_once_and_tallies_what_the_lake_holds(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
+    send(payload(), payload(vehicle_count=True, average_speed=True), payload(vehicle_count=7.9, road_id=5), "?")
+    job = KpiRefresher(spark, topic, str(tmp_path / "job"), Lake(spark, str(tmp_path / "lake")))
+    with patch.object(kpis, "condense", wraps=kpis.condense) as condense:
+        job.drain()
+    assert "from_json" not in condense.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+    assert str(job.transform(topic.retained(spark))._jdf.queryExecution().optimizedPlan()).count("from_json") == 1
+    scanned = kpis.tally(prepare(typed_readings(job.lake.lines())))
+    assert_same_rows(job.kpis.read("road_metrics").drop("processing_time"), kpis.road_metrics(scanned))
