Drop the cache-filling pass over batches in stream_resume

Symptom: Both consumers made one pass over every micro-batch whose result was thrown away, and the ingestor cached the text of valid messages, which it never writes.
Evidence: On 853,611 messages stream_resume ran 41 stages with 16 cache scans and 17 exchanges; each of the four batches had a count that only filled its cache, up to 183 MB for the ingestor.
Fix: The first step that needs a batch now fills its cache, before any steps run side by side, and the ingestor caches text only for dead letters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 817 -> 834 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 28.28 -> 13.79 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4578 -> 2903 s, shuffle 8.98 -> 8.98 GB, spill 0.00 -> 0.32 GB, read 146.32 -> 81.35 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 860 -> 803 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 28.28 -> 13.79 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.payload import as_payload
@@ -46,6 +47,10 @@ class Ingestor(Consumer):
             (messages.dead_letters, self.dead_letters, error_topic),
         )
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Only dead letters keep their text, so the others are cached without it."""
+        return super().transform(stream).withColumn("payload", F.expr("if(is_valid, NULL, payload)"))
+
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
         for select, table, onward in self._routes:
             rows = select(assessed)
@@ -71,7 +76,8 @@ class LakeWriter(Consumer):
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
         lines = messages.lake_lines(assessed).select("folder", "line").hint("rebalance", "folder")
-        busy = busiest(assessed.groupBy("folder").count(), "folder", above=1)
+        # Fetched before the write, within which Spark would scan for folders and lines side by side.
+        busy = self.spark.createDataFrame(busiest(assessed.groupBy("folder").count(), "folder", above=1).toArrow())
         self.lake.append(lines, writer=self.identity, load=str(batch_id), busy_folders=busy)
 
 
@@ -110,15 +116,18 @@ class KpiRefresher(LakeWriter):
         return super().start(until_idle)
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
-        steps = (super().deliver, self._refresh)
-        side_by_side(self.spark, *(partial(step, assessed, batch_id) for step in steps))
-
-    def _refresh(self, assessed: DataFrame, batch_id: int) -> None:
         fresh = kpis.condense(with_grade(with_calendar(assessed.where("lands")))).persist()
         try:
-            load, dates = f"batch-{batch_id}", self._tallies.partitions_of(fresh)
-            if dates:
-                self._tallies.replace(kpis.combine(self._tallies.read_for_update(dates), fresh), load)
-                self.kpis.write(kpis.kpi_tables(self._tallies.read_for_update(dates)), load=load)
+            dates = self._tallies.partitions_of(fresh)
+            side_by_side(
+                self.spark,
+                partial(super().deliver, assessed, batch_id),
+                partial(self._refresh, fresh, dates, f"batch-{batch_id}"),
+            )
         finally:
             fresh.unpersist()
+
+    def _refresh(self, fresh: DataFrame, dates: list[str], load: str) -> None:
+        if dates:
+            self._tallies.replace(kpis.combine(self._tallies.read_for_update(dates), fresh), load)
+            self.kpis.write(kpis.kpi_tables(self._tallies.read_for_update(dates)), load=load)

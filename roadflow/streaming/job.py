@@ -192,7 +192,11 @@ class Consumer(StreamJob):
 
     @abstractmethod
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
-        """Write the outputs of one batch of assessed messages, once."""
+        """Write the outputs of one batch of assessed messages, once.
+
+        The first scan of the batch parses and caches it. That scan must run alone, as others beside
+        it would each parse the messages again.
+        """
 
     def transform(self, messages: DataFrame) -> DataFrame:
         assessed = assess(messages, with_stored=any(name.startswith("stored.") for name in self.needs))
@@ -203,8 +207,6 @@ class Consumer(StreamJob):
         counts = Observation()
         batch.persist()
         try:
-            # Fill the cache first, or steps that run side by side would each parse the messages.
-            batch.count()
             self.deliver(batch, batch_id)
             receipts = batch.groupBy("topic_partition").agg(
                 F.expr("count(*) AS messages"),

@@ -24,7 +24,7 @@ from roadflow.streaming import boards, feeds
 from roadflow.streaming.consumers import Ingestor, KpiRefresher, LakeWriter
 from roadflow.streaming.job import step_together
 from roadflow.streaming.monitor import LagMonitor
-from tests.support import Stop, arrow_table, as_messages, assert_same_rows, at, defined, files_in, payload
+from tests.support import Stop, arrow_table, as_messages, assert_same_rows, at, defined, files_in, payload, spark_jobs
 
 JOBS = {
     "stream_ingest": Ingestor,
@@ -290,3 +290,32 @@ def test_the_refresher_parses_once_and_tallies_what_the_lake_holds(spark, tmp_pa
     assert str(job.transform(topic.retained(spark))._jdf.queryExecution().optimizedPlan()).count("from_json") == 1
     scanned = kpis.tally(prepare(typed_readings(job.lake.lines())))
     assert_same_rows(job.kpis.read("road_metrics").drop("processing_time"), kpis.road_metrics(scanned))
+
+
+# Made up for the tests: a repeat, a null zone, and payloads that are null, empty or damaged.
+MIXED = (payload(), payload(), payload(zone=None), None, "", "{")
+
+
+@pytest.mark.parametrize(("kind", "accepted", "most_jobs"), [(Ingestor, 2, 4), (LakeWriter, 2, 8)])
+def test_no_pass_over_a_batch_only_fills_its_cache(spark, tmp_path, kind, accepted, most_jobs):
+    topic, send = new_topic(tmp_path)
+    send(*MIXED)
+    more = [Lake(spark, str(tmp_path / "lake"))] if kind is LakeWriter else []
+    job = kind(spark, topic, str(tmp_path / "job"), *more)
+    batch = job.transform(topic.retained(spark))
+    with spark_jobs(spark) as jobs:
+        job.store(batch, 0)
+    job.store(batch.where("message_id < 0"), 1)
+    assert job.totals().select("messages", "accepted").first() == (len(MIXED), accepted)
+    assert len(jobs) <= most_jobs
+
+
+def test_the_ingestor_holds_only_the_text_of_dead_letters(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
+    send(*MIXED)
+    job = Ingestor(spark, topic, str(tmp_path / "job")).drain()
+    assert job.validated.read().count() == 2
+    rejected = job.dead_letters.read().orderBy("message_id")
+    assert tuple(row.original_data for row in rejected.collect()) == MIXED[2:]
+    held = job.transform(topic.retained(spark)).orderBy("message_id")
+    assert [row.payload for row in held.collect()] == [None, None, *MIXED[2:]]
