@@ -61,21 +61,18 @@ def _sums() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in _COUNTERS]
 
 
-def _figures(tallies: DataFrame, *keys: str) -> DataFrame:
-    """Sum tallies by key and add the published means and rate."""
-    return (
-        tallies.groupBy(*keys)
-        .agg(*_sums())
-        .withColumns(
-            {
-                "total_measurements": F.col("readings"),
-                "total_vehicles": F.col("vehicles"),
-                "avg_vehicle_count": two_places(F.try_divide("vehicles", "vehicles_known")),
-                "avg_speed": rounded_mean("speed", "speed_known"),
-                "avg_occupancy_rate": rounded_mean("occupancy", "occupancy_known"),
-                "congestion_rate": percentage("congested", "readings"),
-            }
-        )
+def _figures(tallies: DataFrame, *keys: str, summed: bool = False) -> DataFrame:
+    """Sum tallies by key, unless they are ``summed`` already, and add the published means and rate."""
+    sums = tallies if summed else tallies.groupBy(*keys).agg(*_sums())
+    return sums.withColumns(
+        {
+            "total_measurements": F.col("readings"),
+            "total_vehicles": F.col("vehicles"),
+            "avg_vehicle_count": two_places(F.try_divide("vehicles", "vehicles_known")),
+            "avg_speed": rounded_mean("speed", "speed_known"),
+            "avg_occupancy_rate": rounded_mean("occupancy", "occupancy_known"),
+            "congestion_rate": percentage("congested", "readings"),
+        }
     )
 
 
@@ -106,9 +103,12 @@ def road_metrics(tallies: DataFrame) -> DataFrame:
     )
 
 
-def hourly_metrics(tallies: DataFrame) -> DataFrame:
-    """Hourly traffic figures for each zone, labelled with the period of the day."""
-    return _figures(tallies, "zone", "date", "hour_of_day").select(
+def hourly_metrics(tallies: DataFrame, summed: bool = False) -> DataFrame:
+    """Hourly traffic figures for each zone, labelled with the period of the day.
+
+    ``summed`` promises that there is only one tally for each zone, date and hour.
+    """
+    return _figures(tallies, "zone", "date", "hour_of_day", summed=summed).select(
         "zone",
         "date",
         "hour_of_day",
@@ -120,10 +120,13 @@ def hourly_metrics(tallies: DataFrame) -> DataFrame:
     )
 
 
-def congestion_hotspots(tallies: DataFrame) -> DataFrame:
-    """How often and how badly each road was congested on each day."""
+def congestion_hotspots(tallies: DataFrame, summed: bool = False) -> DataFrame:
+    """How often and how badly each road was congested on each day.
+
+    ``summed`` promises that there is only one congested tally for each road and date.
+    """
     return (
-        _figures(tallies.where("is_congested"), *ROAD_KEYS, "date")
+        _figures(tallies.where("is_congested"), *ROAD_KEYS, "date", summed=summed)
         .selectExpr(
             "zone",
             "road_id",
@@ -168,14 +171,18 @@ def combine(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy(*keys).agg(*_sums())
 
 
-def kpi_tables(condensed: DataFrame) -> dict[str, DataFrame]:
-    """The four published tables, by name, from any union of :func:`condense` results."""
+def kpi_tables(condensed: DataFrame, summed: bool = False) -> dict[str, DataFrame]:
+    """The four published tables, by name, from any union of :func:`condense` results.
+
+    ``summed`` promises a single result of :func:`condense` or :func:`combine`, whose rows are the sums
+    of the hourly and hotspot tables as they stand.
+    """
     by_road, by_hour = condensed.where("by_road"), condensed.where("NOT by_road")
     return {
         "zone_metrics": zone_metrics(by_hour),
         "road_metrics": road_metrics(by_road),
-        "hourly_metrics": hourly_metrics(by_hour),
-        "congestion_hotspots": congestion_hotspots(by_road),
+        "hourly_metrics": hourly_metrics(by_hour, summed),
+        "congestion_hotspots": congestion_hotspots(by_road, summed),
     }
 
 

@@ -112,7 +112,7 @@ class KpiRefresher(LakeWriter):
         if not all(table.has_load("history") for table in self.kpis.tables.values()):
             history = typed_readings(self.lake.lines()) if self._history is None else self._history
             self._tallies.replace(kpis.condense(prepare(history)), "history")
-            self.kpis.write(kpis.kpi_tables(self._tallies.read()), load="history")
+            self._publish(self._tallies.read(), "history")
         return super().start(until_idle)
 
     def deliver(self, assessed: DataFrame, batch_id: int) -> None:
@@ -130,4 +130,15 @@ class KpiRefresher(LakeWriter):
     def _refresh(self, fresh: DataFrame, dates: list[str], load: str) -> None:
         if dates:
             self._tallies.replace(kpis.combine(self._tallies.read_for_update(dates), fresh), load)
-            self.kpis.write(kpis.kpi_tables(self._tallies.read_for_update(dates)), load=load)
+            self._publish(self._tallies.read_for_update(dates), load)
+
+    def _publish(self, tallies: DataFrame, load: str) -> None:
+        """Write the four KPI tables from one read of stored tallies."""
+        tallies.persist()
+        try:
+            tables = kpis.kpi_tables(tallies, summed=True)
+            # One table goes ahead and fills the cache, or writes that run side by side would each do so.
+            self.kpis.write({"zone_metrics": tables.pop("zone_metrics")}, load=load)
+            self.kpis.write(tables, load=load)
+        finally:
+            tallies.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import kpis
 from roadflow.operators.readings import prepare
 from roadflow.plans import inputs
+from roadflow.scratch import materialize
 from tests.support import assert_same_rows, defined, frame, numbered, reading
 
 pytestmark = pytest.mark.overlap
@@ -83,3 +84,11 @@ def test_tables_from_combined_tallies_equal_those_from_readings(spark, odd_dir):
     halves = [kpis.condense(prepared.where(half).repartition(5)) for half in (even, ~even)]
     for name, table in kpis.kpi_tables(kpis.combine(*halves)).items():
         assert_same_rows(table, defined(name, odd_dir))
+
+
+def test_summed_tallies_give_the_hourly_and_hotspot_tables_without_a_shuffle(spark, odd_dir):
+    summed = materialize(kpis.condense(inputs.prepared(spark, odd_dir)))
+    for name, table in kpis.kpi_tables(summed, summed=True).items():
+        shuffled = "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+        assert shuffled == (name in ("zone_metrics", "road_metrics"))
+        assert_same_rows(table, defined(name, odd_dir))

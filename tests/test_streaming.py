@@ -24,7 +24,20 @@ from roadflow.streaming import boards, feeds
 from roadflow.streaming.consumers import Ingestor, KpiRefresher, LakeWriter
 from roadflow.streaming.job import step_together
 from roadflow.streaming.monitor import LagMonitor
-from tests.support import Stop, arrow_table, as_messages, assert_same_rows, at, defined, files_in, payload, spark_jobs
+from tests.support import (
+    Stop,
+    arrow_table,
+    as_messages,
+    assert_same_rows,
+    at,
+    defined,
+    files_in,
+    frame,
+    numbered,
+    payload,
+    reading,
+    spark_jobs,
+)
 
 JOBS = {
     "stream_ingest": Ingestor,
@@ -319,3 +332,54 @@ def test_the_ingestor_holds_only_the_text_of_dead_letters(spark, tmp_path):
     assert tuple(row.original_data for row in rejected.collect()) == MIXED[2:]
     held = job.transform(topic.retained(spark)).orderBy("message_id")
     assert [row.payload for row in held.collect()] == [None, None, *MIXED[2:]]
+
+
+def test_the_kpi_tables_share_one_read_of_the_tallies(spark, tmp_path):
+    topic, send = new_topic(tmp_path)
+    send(*MIXED)
+    history = frame(spark, "lake_readings", numbered([reading()]))
+    job = KpiRefresher(spark, topic, str(tmp_path / "job"), Lake(spark, str(tmp_path / "lake")), history)
+    write, sources = job.kpis.write, []
+
+    def watched(results, load):
+        for rows in results.values():
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            sources.extend(leaves.apply(number).nodeName() for number in range(leaves.size()))
+        write(results, load)
+
+    with patch.object(job.kpis, "write", watched):
+        job.drain()
+    assert sources == ["InMemoryRelation"] * 8
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize("stopped", ["road_metrics", "tallies"])
+def test_a_stop_between_the_refreshers_tables_counts_nothing_twice(spark, tmp_path, stopped):
+    topic, send = new_topic(tmp_path)
+    send(*MIXED, payload(occupancy_rate=99), payload(at(days=1), road_id=None, occupancy_rate=99))
+    past = [reading(occupancy_rate=99), reading(zone=None), reading(event_time=None), reading(average_speed=None)]
+    lake, history = Lake(spark, str(tmp_path / "lake")), frame(spark, "lake_readings", numbered(past) * 2)
+
+    def restarted():
+        return KpiRefresher(spark, topic, str(tmp_path / "job"), lake, history)
+
+    def stop_during(fatal_load):
+        job = restarted()
+        table = job.kpis.tables.get(stopped, job._tallies)
+        replace = table.replace
+
+        def fragile(rows, load):
+            if load == fatal_load:
+                raise Stop(load)
+            replace(rows, load)
+
+        with patch.object(table, "replace", fragile), pytest.raises((Stop, StreamingQueryException), match=fatal_load):
+            job.drain()
+
+    stop_during("history")
+    stop_during("batch-0")
+    job = restarted().drain()
+    readings = history.unionByName(typed_readings(lake.lines()), allowMissingColumns=True)
+    for name in job.kpis.tables:
+        expected = getattr(kpis, name)(kpis.tally(prepare(readings)))
+        assert_same_rows(job.kpis.read(name).drop("processing_time"), expected)
