Work out the partitions of a load more cheaply in keyed_upsert

Symptom: To place its messages, a load encoded each one's whole folder path, and even the first load was cached and scanned an extra time to pick stored partitions that did not exist.
Evidence: On 853,611 messages keyed_upsert took 46.9 CPU seconds in 23 stages, about half of it in the two stages that parse, name and cache the changes (133 MB for the first load).
Fix: Only the zone part of a folder is encoded, giving the same partition names, and a load into an empty table is written in one pass without a cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 784 s, shuffle 3.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2996 -> 2549 s, shuffle 23.68 -> 23.67 GB, spill 1.28 -> 1.24 GB, read 41.26 -> 25.07 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 720 -> 766 s, shuffle 3.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -28,8 +28,11 @@ class KeyedMessages:
     def load(self, raw_messages: DataFrame) -> None:
         """Upsert the messages that the lake writer would land. Loads may overlap or come in any order."""
         keyed = messages.with_event_key(messages.assess(raw_messages).where("lands"))
+        # Encoding is costly and leaves the year, month and day as they are, so only the zone goes through it.
+        day_part, zone_part = F.substring_index("folder", "/", 3), F.substring_index("folder", "/", -2)
+        stored_folder = F.concat_ws("/", day_part, layout.stored_path(zone_part))
         # The folder's own spelling of the zone, in characters that Spark does not escape again.
-        zone = F.substring_index(layout.stored_path("folder"), "/zone=", -1)
+        zone = layout.replaced(F.substring_index(stored_folder, "/zone=", -1), ("%", ","), ("=", "@"), ("/", ""))
         changes = keyed.select(
             "folder",
             "event_key",
@@ -37,7 +40,7 @@ class KeyedMessages:
             "broker_time",
             "payload",
             F.expr("left(event_time, 10) AS day"),
-            F.nullif(F.translate(zone, "%=/", ",@"), F.lit("")).alias("zone_key"),
+            F.nullif(zone, F.lit("")).alias("zone_key"),
         )
         self.table.upsert(changes, keys=["event_key", "folder"], order=messages.ARRIVAL_ORDER)
 

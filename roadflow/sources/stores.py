@@ -150,9 +150,13 @@ class PartitionedTable:
 
         Only partitions that have changes are read and rewritten. A key must imply its partition.
         """
-        changes.persist()
+        self._journal.recover()
         try:
-            stored = self.read_for_update(self.partitions_of(changes))
+            if self._files.children(self.path):
+                stored = self.read_for_update(self.partitions_of(changes.persist()))
+            else:
+                # With no partitions to choose from, the changes are needed only once.
+                stored = no_rows(self.spark, self._schema)
             self.replace(latest(stored.unionByName(changes), keys, order), load)
         finally:
             changes.unpersist()

@@ -6,7 +6,9 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadflow.functions import layout
 from roadflow.jobs import kpi_run, lake_upkeep, merges, replays
 from roadflow.jobs.lake_table import LakeTable
 from roadflow.operators import lake_audit
@@ -15,6 +17,7 @@ from roadflow.sources.kpi_store import KPI_TABLES, KpiHistory, KpiStore
 from roadflow.sources.lake import Lake, typed_readings
 from roadflow.sources.tables import read_table
 from tests.support import (
+    ABSENT,
     as_messages,
     assert_same_rows,
     at,
@@ -237,6 +240,19 @@ def test_keyed_loads_may_overlap_and_come_out_of_order(spark, tmp_path, odd_dir)
     assert_same_rows(stored, defined("keyed_upsert", odd_dir))
 
 
+@pytest.mark.overlap
+def test_keyed_partitions_are_named_after_the_stored_folder(spark, tmp_path):
+    # Made-up zones, with lengths on both sides of the limit for a folder name. The null one never lands.
+    zones = [None, "", "..", "_x", "Pré Vantou", "a/zone=b", "%2F+*=", "z" * 194, "z" * 195, "é" * 32, "é" * 33]
+    keyed = merges.KeyedMessages(spark, str(tmp_path))
+    sent = [payload(zone=ABSENT), *(payload(zone=zone) for zone in zones)]
+    keyed.load(frame(spark, "topic_messages", as_messages([*sent, *sent, None, ""])))
+    spelling = F.translate(F.substring_index(layout.stored_path("folder"), "/zone=", -1), "%=/", ",@")
+    stored = keyed.table.read().select("message_id", "zone_key", spelling).collect()
+    assert len(stored) == len(sent) - 1
+    assert all(number >= len(sent) and name == (expected or None) for number, name, expected in stored)
+
+
 @pytest.mark.overlap
 def test_merging_again_changes_no_value(spark, tmp_path, odd_dir):
     for _ in range(2):

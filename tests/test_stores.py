@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     numbered,
     reading,
+    spark_jobs,
     stopping_at_move,
 )
 
@@ -58,6 +59,22 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(tmp_path, rows, reope
     assert files_in(tmp_path / "date=b") == untouched
 
 
+def test_the_first_upsert_is_one_pass_over_its_changes(spark, rows, reopen):
+    table, changes = reopen(), rows((1, 1, "a"), (1, 2, "a"), (1, 2, "a"), (None, 1, None), (None, 3, None))
+    table.upsert(rows(), ["key"], ["version"])
+    with spark_jobs(spark) as jobs:
+        table.upsert(changes.repartition(2), ["key"], ["version"])
+    assert_same_rows(table.read(), rows((1, 2, "a"), (None, 3, None)))
+    assert len(jobs) <= 4
+
+
+def test_an_upsert_keeps_the_rows_of_a_stopped_first_load(rows, reopen):
+    with stopping_at_move(1):
+        reopen().upsert(rows((1, 1, "a")), ["key"], ["version"])
+    reopen().upsert(rows((2, 1, "a")), ["key"], ["version"])
+    assert content(reopen()) == [(1, 1, "a"), (2, 1, "a")]
+
+
 @pytest.mark.parametrize("moves", range(5))
 def test_a_stop_at_any_point_of_a_load_loses_nothing(rows, reopen, moves):
     before = [(1, 1, "a"), (2, 1, "a"), (3, 1, "b")]
